@@ -15,28 +15,31 @@ NUMBER_PATTERN = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 DATE_PATTERN = r"\A\s*(?!0000)\d{4}(?:(?:-\d\d?){2}[ T]|(?:-\d\d?){0,2}\s*\z)"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(column: str) -> Column:
     """Read an optional sign and ASCII digits that fit 32 bits. ``4.0`` is not an integer."""
-    one_byte = F.octet_length(text) == 1
-    return F.when(one_byte | text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return F.expr(f"""
+        CASE WHEN octet_length({column}) = 1 OR {column} RLIKE r'{INTEGER_PATTERN}'
+             THEN try_cast({column} AS INT) END
+    """)
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """Read a finite decimal number with an optional sign, fraction and exponent."""
-    value = text.try_cast("double")
-    one_byte = F.octet_length(text) == 1
-    return F.when(one_byte | (text.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf"))), value)
+    return F.expr(f"""
+        CASE WHEN octet_length({column}) = 1
+                  OR ({column} RLIKE r'{NUMBER_PATTERN}' AND abs(try_cast({column} AS DOUBLE)) < double('inf'))
+             THEN try_cast({column} AS DOUBLE) END
+    """)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """Read a calendar day of the years 1 to 9999, written ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``.
 
     A full date may be followed by a space or ``T`` and anything, such as a time of day.
     """
-    plain = (
-        (F.octet_length(text) == 10)
-        & text.between("1000", "9999")
-        & (text.substr(5, 1) == "-")
-        & text.substr(10, 1).between("0", "9")
-    )
-    return F.when(plain | text.rlike(DATE_PATTERN), F.try_to_date(text))
+    return F.expr(f"""
+        CASE WHEN (octet_length({column}) = 10 AND {column} >= '1000' AND {column} <= '9999'
+                   AND substr({column}, 5, 1) = '-' AND substr({column}, 10) >= '0' AND substr({column}, 10) <= '9')
+                  OR {column} RLIKE r'{DATE_PATTERN}'
+             THEN try_to_date({column}) END
+    """)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from starsift.functions.measures import is_verified, review_count, share_of
 from starsift.reports.customers import with_known_customer
 from starsift.session import run_together
 from starsift.sources.csv_reports import write_report
-from starsift.sources.workspace import materialize, materialize_measured
+from starsift.sources.workspace import materialize_counted, materialize_measured
 
 SEGMENTS = 5
 RESTARTS = 4
 
+_FEW_POINTS = 100
+
 
 def customer_segments(df: DataFrame, centres_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Give each customer's habits and ``segment``, and write the segments' sizes and centres as CSV."""
@@ -51,11 +53,7 @@ def segment_customers(df: DataFrame, segments: int = SEGMENTS, restarts: int = R
         return (axes[name] - mean) / deviation if deviation else F.lit(0.0)
 
     point = F.array(*map(standardized, axes))
-    distinct = materialize(habits.groupBy(point.alias("point")).count(), "points")
-    points = distinct.select(array_to_vector("point").alias("features"), "count")
-    attempts = [partial(KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2, seed=seed).fit, points) for seed in range(restarts)]
-    model = min(run_together(df.sparkSession, *attempts), key=lambda attempt: attempt.summary.trainingCost)
-
+    model = _best_clustering(habits.groupBy(point.alias("point")).count(), segments, restarts)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     assigned = model.transform(habits.withColumn("features", array_to_vector(point)))
@@ -68,6 +66,19 @@ def segment_centres(customers: DataFrame) -> DataFrame:
     return customers.groupBy("segment").agg(F.count("*").alias("customer_count"), *centres).orderBy("segment")
 
 
+def _best_clustering(counted_points: DataFrame, segments: int, restarts: int) -> KMeansModel:
+    stored, point_count = materialize_counted(counted_points, "points")
+    points = stored.select(array_to_vector("point").alias("features"), "count")
+    # Among a handful of points, the default start may come up with fewer centres than it was asked for.
+    start = "k-means||" if point_count >= _FEW_POINTS else "random"
+    attempts = [
+        KMeans(k=min(segments, point_count), weightCol="count", initMode=start, maxIter=50, tol=1e-2, seed=seed)
+        for seed in range(restarts)
+    ]
+    models = run_together(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _axes() -> dict[str, Column]:
     shares = {name: F.col(name) for name in ("average_rating", "verified_share", "voted_share")}
     return {"log_review_count": F.log("review_count"), **shares}

@@ -30,8 +30,8 @@ def typed_values(numeric: str = "int") -> dict[str, Column]:
     """Give the rating, both vote counts and the date of a raw row, each null if unreadable."""
     if numeric not in _NUMBER_PARSERS:
         raise ValueError(f"numeric must be one of {sorted(_NUMBER_PARSERS)}, not {numeric!r}")
-    numbers = {name: _NUMBER_PARSERS[numeric](F.col(name)) for name in NUMBER_COLUMNS}
-    return {**numbers, "review_date": parse_date(F.col("review_date"))}
+    numbers = {name: _NUMBER_PARSERS[numeric](name) for name in NUMBER_COLUMNS}
+    return {**numbers, "review_date": parse_date("review_date")}
 
 
 def is_valid(numeric: str = "int") -> Column:
@@ -57,7 +57,7 @@ def first_malformed_value() -> Column:
 def rejection_reasons() -> Column:
     """List, with commas, everything that makes a raw row invalid. Empty for a valid row."""
     rating_text, date_text = F.col("star_rating"), F.col("review_date")
-    rating = parse_integer(rating_text)
+    rating = parse_integer("star_rating")
     faults = {
         "missing_review_id": F.col("review_id").isNull(),
         "missing_product_id": F.col("product_id").isNull(),
@@ -65,7 +65,7 @@ def rejection_reasons() -> Column:
         "unreadable_rating": rating_text.isNotNull() & rating.isNull(),
         "rating_out_of_range": ~rating.between(MIN_RATING, MAX_RATING),
         "missing_date": date_text.isNull(),
-        "unreadable_date": date_text.isNotNull() & parse_date(date_text).isNull(),
+        "unreadable_date": date_text.isNotNull() & parse_date("review_date").isNull(),
     }
     return F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
 

@@ -55,5 +55,5 @@ def export_customer_sketches(df: DataFrame, path: str) -> DataFrame:
 
 
 def _empty_as_null(df: DataFrame, key: str) -> DataFrame:
-    """Group empty text with null, as the two read back alike from CSV."""
+    """Group empty text with null, as most readers of CSV cannot tell the two apart."""
     return df.withColumn(key, F.nullif(key, F.lit("")))

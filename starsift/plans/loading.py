@@ -10,7 +10,7 @@ from starsift.functions.dates import review_year
 from starsift.operators.cleaning import clean_reviews, first_malformed_value, rejected_reviews
 from starsift.schema import CLEAN_SCHEMA, REJECTED_SCHEMA
 from starsift.session import run_together
-from starsift.sources.filesystem import join_path
+from starsift.sources.filesystem import join_path, literal_path
 from starsift.sources.review_files import ExportFile, list_files, read_files
 from starsift.sources.store import LogTable, Store
 from starsift.sources.tables import write_table
@@ -56,6 +56,12 @@ def load_strictly(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     )
 
 
+def strict_load_faults(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Give an offending column and value for each export that failed :func:`load_strictly`."""
+    audit = spark.read.parquet(literal_path(join_path(out_dir, "audit")))
+    return audit.where(F.col("status") == "failed").select("file_name", "offending_column", "offending_value")
+
+
 def ingest_new_files(spark: SparkSession, path: str, store_dir: str, files_per_batch: int = FILES_PER_BATCH) -> Store:
     """Add the files at ``path`` that the store has not loaded yet, each exactly once.
 

@@ -101,8 +101,9 @@ def frequent_products(df: DataFrame, min_share: float = 0.005, max_error: float
             review_count("total_reviews"),
             F.call_function("approx_top_k_accumulate", F.col("product_id"), counters).alias("sketch"),
         )
+        # With a constant key, no reviews give no row; there would be no sketch to put in one.
+        .groupBy(F.lit("all"))
         .agg(*sums("total_reviews"), F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"))
-        .where(F.col("total_reviews") > 0)
     )
     return (
         merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)), "total_reviews")

@@ -36,8 +36,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     name, value = names[F.col("column_no")], F.col("value")
     present = value.isNotNull()
-    unreadable = F.when(name.isin(*NUMBER_COLUMNS), present & parse_integer(value).isNull()).when(
-        name == "review_date", present & parse_date(value).isNull()
+    unreadable = F.when(name.isin(*NUMBER_COLUMNS), present & parse_integer("value").isNull()).when(
+        name == "review_date", present & parse_date("value").isNull()
     )
     return (
         counted.count()
@@ -59,7 +59,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def suspect_value_audit(raw: DataFrame) -> DataFrame:
     """Count the valid reviews, and their products, that carry each kind of doubtful value."""
     helpful, total = F.col("helpful_votes"), F.col("total_votes")
-    marked = raw.withColumn("defaulted", parse_integer(helpful).isNull() | parse_integer(total).isNull())
+    marked = raw.withColumn("defaulted", parse_integer("helpful_votes").isNull() | parse_integer("total_votes").isNull())
     issues = {
         "helpful_exceeds_total": helpful > total,
         "negative_votes": (helpful < 0) | (total < 0),

@@ -1,10 +1,12 @@
 """Write reports as standard CSV and read them back without loss.
 
-Quotes are doubled, as spreadsheets expect, and white space is kept. Empty text reads back as null.
+Quotes are doubled, as spreadsheets expect, and white space is kept. Null is an empty field, and
+empty text is a pair of quotes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +50,8 @@ def write_report_per_group(df: DataFrame, path: str, group: str, order: Sequence
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report, or a folder of per-group reports. A row that does not fit ``schema`` is an error."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    # Any text that stands for null is lost as a value, so a text is named that cannot occur.
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
     return reader.csv(literal_path(path), multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
 
 

@@ -62,9 +62,6 @@ class _Table:
     def _folder(self, store: Store, number: int, kind: str = "batch") -> str:
         return join_path(store.root, self.name, f"{kind}={number}")
 
-    def _scan(self, store: Store, folder: str) -> DataFrame:
-        return store.spark.read.schema(self.schema).parquet(literal_path(folder))
-
 
 @dataclass(frozen=True)
 class LogTable(_Table):
@@ -98,7 +95,7 @@ class ReportTable(_Table):
         """Give the rows of the last committed batch."""
         if not store.batch_count:
             return empty_table(store.spark, self.schema)
-        return self._scan(store, self._folder(store, store.batch_count - 1))
+        return store.spark.read.schema(self.schema).parquet(literal_path(self._folder(store, store.batch_count - 1)))
 
 
 @dataclass(frozen=True)
@@ -114,24 +111,32 @@ class KeyedTable(_Table):
     def write(self, store: Store, rows: DataFrame) -> DataFrame:
         """Replace these keys' rows with the coming commit; return them as stored, with any further columns."""
         number = store.batch_count
-        stored = write_table(rows, self._folder(store, number))
+        stored = write_table(rows.withColumn("written_in", F.lit(number)), self._folder(store, number))
         if _span(number) > 1:
             recent = [self._folder(store, number), *self._layers(store, number - 1, after=number - _span(number))]
-            merged = self._resolve([self._scan(store, folder) for folder in recent])
-            write_table(merged, self._folder(store, number, "merged"))
-        return stored
+            write_table(self._newest(self._versions(store, recent)), self._folder(store, number, "merged"))
+        return stored.drop("written_in")
 
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
         """Give the current rows, or only those that equal a row of ``matching`` in all its columns.
 
         Those columns must not change for a key, as they filter before the versions are compared.
         """
-        layers = [self._scan(store, folder) for folder in self._layers(store, store.batch_count - 1)]
-        if not layers:
+        if not store.batch_count:
             return empty_table(store.spark, self.schema)
+        *newer, oldest = self._layers(store, store.batch_count - 1)
         if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi").select(*layer.columns) for layer in layers]
-        return self._resolve(layers)
+            versions = self._versions(store, [*newer, oldest])
+            found = versions.join(matching, matching.columns, "left_semi").select(*versions.columns)
+            current = self._newest(found) if newer else found
+        else:
+            # The oldest layer is by far the largest, so it is only filtered, not ranked.
+            current = self._versions(store, [oldest])
+            if newer:
+                changes = self._versions(store, newer)
+                untouched = current.join(changes.select(*self.key), list(self.key), "left_anti")
+                current = self._newest(changes).unionByName(untouched)
+        return current.drop("written_in")
 
     def _layers(self, store: Store, last: int, after: int = -1) -> list[str]:
         """List, newest first, the fewest folders that cover the batches after ``after`` up to ``last``."""
@@ -141,17 +146,13 @@ class KeyedTable(_Table):
             last -= _span(last)
         return folders
 
-    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
-        """Keep each key's rows from the newest layer that has it. The oldest, largest one is only filtered."""
-        *newer, oldest = layers
-        if not newer:
-            return oldest
-        changes = reduce(DataFrame.unionByName, (layer.withColumn("age", F.lit(age)) for age, layer in enumerate(newer)))
-        untouched = oldest.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(newer) > 1:
-            newness = F.rank().over(Window.partitionBy(*self.key).orderBy("age"))
-            changes = changes.withColumn("age", newness).where(F.col("age") == 1)
-        return changes.drop("age").unionByName(untouched)
+    def _versions(self, store: Store, folders: list[str]) -> DataFrame:
+        reader = store.spark.read.schema(f"{self.schema}, written_in int")
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newness = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))
+        return versions.withColumn("newness", newness).where(F.col("newness") == 1).drop("newness")
 
 
 def _span(number: int) -> int:

@@ -12,12 +12,14 @@ from starsift.operators.cleaning import clean_reviews
 from starsift.schema import EXPORT_SCHEMA, FEED_SCHEMA
 from starsift.sources.filesystem import join_path, literal_path, require_replaceable
 
+REVIEWS_TABLE = "reviews.parquet"
+FEED_TABLE = "review_feed.parquet"
 REVIEWS_VIEW = "clean_reviews"
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``reviews.parquet`` in ``data_dir``: export records split into text fields."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(join_path(data_dir, "reviews.parquet"))
+    return spark.read.schema(EXPORT_SCHEMA).parquet(join_path(data_dir, REVIEWS_TABLE))
 
 
 def valid_reviews(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -27,7 +29,7 @@ def valid_reviews(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``review_feed.parquet`` in ``data_dir``: deliveries of new, edited and deleted reviews."""
-    return spark.read.schema(FEED_SCHEMA).parquet(join_path(data_dir, "review_feed.parquet"))
+    return spark.read.schema(FEED_SCHEMA).parquet(join_path(data_dir, FEED_TABLE))
 
 
 def register_reviews(df: DataFrame, name: str = REVIEWS_VIEW) -> None:

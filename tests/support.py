@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.cleaning import clean_reviews
 from starsift.schema import DETAIL_COLUMNS, EXPORT_COLUMNS, REVIEW_COLUMNS
+from starsift.sources.store import Store
 
 REVIEW_TYPES = pa.schema([(name, pa.string()) for name in EXPORT_COLUMNS])
 FEED_TYPES = pa.schema(
@@ -76,6 +80,26 @@ def write_data_dir(folder: Path, reviews: Iterable[dict] = (), feed: Iterable[di
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(nth: int, after_marker: bool = False) -> Iterator[None]:
+    """Kill a job at its ``nth`` commit: when the batch's tables are written, or just after the commit."""
+    commit, calls = Store.commit, count(1)
+
+    def failing_commit(store: Store, label: str) -> None:
+        stop = next(calls) == nth
+        if after_marker or not stop:
+            commit(store, label)
+        if stop:
+            raise Stopped
+
+    with patch.object(Store, "commit", failing_commit):
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over views of the review tables in ``data_dir``."""
     with duckdb.connect() as database:
