@@ -23,13 +23,14 @@ from starsift.sources.review_files import read_reviews
 from starsift.sources.store import Store
 from starsift.sources.tables import REVIEWS_TABLE, REVIEWS_VIEW, register_reviews, valid_reviews, write_table
 from starsift.streaming import activity, products, reviews, sessions
+from starsift.streaming import queries as stream_queries
 from starsift.streaming.runner import feed_stream, review_stream
 
 PREVIEW_ROWS = 20
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (operator_queries, report_queries, plan_queries, model_queries)
+    for module in (operator_queries, report_queries, plan_queries, stream_queries, model_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
@@ -49,7 +50,8 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or else in a new one."""
     options = _parser().parse_args(arguments)
-    options.run(SparkSession.getActiveSession() or build_session(f"starsift {options.command}"), options)
+    spark = SparkSession.getActiveSession() or build_session(f"starsift {options.command}", settings=dict(options.conf))
+    options.run(spark, options)
 
 
 def _full_analysis(spark: SparkSession, options: Namespace) -> None:
@@ -134,8 +136,16 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description="Analytics for very large exports of product reviews.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None], epilog: str | None = None) -> ArgumentParser:

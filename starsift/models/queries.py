@@ -51,7 +51,7 @@ def rating_text_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the texts, with volume, rating and helpfulness."""
-    return topics.review_topics(valid_reviews(spark, data_dir, "review_headline", "review_body"))
+    return topics.review_topics(valid_reviews(spark, data_dir, "review_headline", "review_body", "product_category"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

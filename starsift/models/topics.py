@@ -16,14 +16,17 @@ from starsift.sources.workspace import cached, materialize
 
 TOPICS = 16
 VOCABULARY_SIZE = 20_000
-# A word says little about a topic if it is in fewer or more reviews than these shares.
+# A word in a smaller share of the reviews than this is too rare to be placed.
 MIN_WORD_SHARE = 0.0002
-MAX_WORD_SHARE = 0.05
-# A word in this few reviews is never too common, however small the input.
-ALWAYS_RARE_ENOUGH = 50
+# A word in a larger share than this, and in more than a few reviews, is filler unless it is specific.
+COMMON_WORD_SHARE = 0.02
+FEW_REVIEWS = 50
+# A word is specific if its categories diverge from those of all reviews by this much, in nats.
+MIN_SPECIFICITY = 0.3
 # Training takes this many steps, each on an equal random share of the reviews: one pass in all.
 TRAINING_STEPS = 20
 
+_CATEGORY_SLOTS = 256
 _MEASURED = ("star_rating", "helpfulness_ratio")
 
 
@@ -31,12 +34,14 @@ def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed:
     """Give each topic's most telling words, and the volume, rating and helpfulness of its reviews.
 
     Every review counts once, under its main topic. Reviews without any vocabulary word make a row
-    whose ``topic`` is null. Needs ``review_headline`` and ``review_body``.
+    whose ``topic`` is null. Needs ``review_headline``, ``review_body`` and ``product_category``.
     """
-    texts = use_all_cores(df.select("review_headline", "review_body", *_MEASURED))
-    with cached(texts.select(F.array_distinct(tokens(review_text())).alias("words"), *_MEASURED)) as documents:
-        total = documents.count()
-        vocabulary = _vocabulary(documents, total)
+    slot = F.pmod(F.hash("product_category"), _CATEGORY_SLOTS).alias("slot")
+    texts = use_all_cores(df.select(review_text().alias("text"), slot, *_MEASURED))
+    with cached(texts.select(F.array_distinct(tokens(F.col("text"))).alias("words"), "slot", *_MEASURED)) as documents:
+        slot_sizes = dict(documents.groupBy("slot").count().collect())
+        total = sum(slot_sizes.values())
+        vocabulary = _vocabulary(documents, slot_sizes) if total else []
         if not vocabulary:
             return _describe(documents.withColumn("topic", F.lit(None).cast("int")), [""], total)
 
@@ -59,12 +64,25 @@ def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed:
         return _describe(assigned, _telling_words(model.topicsMatrix().toArray(), vocabulary, top_words), total)
 
 
-def _vocabulary(documents: DataFrame, total: int) -> list[str]:
-    """Give the commonest words, at most ``VOCABULARY_SIZE``, that are not stop words, rare or everywhere."""
-    least, most = max(2, MIN_WORD_SHARE * total), max(ALWAYS_RARE_ENOUGH, MAX_WORD_SHARE * total)
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    usable = counts.where(F.col("count").between(least, most) & ~F.col("word").isin(stop_words))
+def _vocabulary(documents: DataFrame, slot_sizes: dict[int, int]) -> list[str]:
+    """Give the commonest words, at most ``VOCABULARY_SIZE``, that are not stop words, rare or filler.
+
+    Frequency alone cannot tell filler from the words of the largest topic. Filler, though, is
+    spread evenly over the categories, which are hashed into a fixed number of slots for this.
+    """
+    total, count = sum(slot_sizes.values()), F.col("count")
+    slot_share = F.map_from_arrays(F.lit(list(slot_sizes)), F.lit(list(slot_sizes.values())))[F.col("slot")] / total
+    specificity = F.sum(count * F.log(count / slot_share)) / F.sum(count) - F.log(F.sum(count))
+    is_uncommon = count <= max(FEW_REVIEWS, COMMON_WORD_SHARE * total)
+    usable = (
+        documents.select("slot", F.explode("words").alias("word"))
+        .groupBy("word", "slot")
+        .count()
+        .groupBy("word")
+        .agg(F.sum(count).alias("count"), specificity.alias("specificity"))
+        .where((count >= max(2, MIN_WORD_SHARE * total)) & (is_uncommon | (F.col("specificity") >= MIN_SPECIFICITY)))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    )
     return [row.word for row in usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
 
 

@@ -15,6 +15,11 @@ def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.asc_nulls_first(key))
 
 
+def sort_summary(df: DataFrame, key: str) -> DataFrame:
+    """Sort a report of bounded size by its key, in one task. That saves sampling it for range bounds."""
+    return sort_by_key(df.repartition(1), key)
+
+
 def sort_by_sentiment(df: DataFrame, *then: Column | str) -> DataFrame:
     """Sort a report Positive, Neutral, Negative, then any other label; ties by ``then``."""
     place = F.nullifzero(F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment_label")))

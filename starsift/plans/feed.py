@@ -7,7 +7,6 @@ arrives. The outcome therefore depends neither on batch boundaries nor on repeat
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from starsift.operators.skew import lookup_keys
 from starsift.reports.trends import monthly_totals, trend_from_totals
 from starsift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 from starsift.session import run_together
-from starsift.sources.store import KeyedTable, LogTable, ReportTable, Store
+from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
 
 # A deleted review stays as a marker, which keeps a late, older upsert from reviving it.
 REVIEW_STATES = KeyedTable(
@@ -43,15 +42,6 @@ _EPOCH = date(1970, 1, 1)
 _DAYS_TO_FIRST_MONDAY = 4
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Rows that are applied in one commit, their number and, for a period of the feed, its first day."""
-
-    rows: DataFrame
-    size: int
-    first_day: date | None = None
-
-
 def apply_by_period(store: Store, feed: DataFrame, apply: Callable[[Store, Batch], object], days: int = 7) -> None:
     """Apply a stored feed in order of arrival, with one commit per period of ``days`` UTC days.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import SECONDS_PER_HOUR, time_slot
 from starsift.operators.changes import DELETE, UPSERT, usable_changes
 from starsift.operators.skew import lookup_keys
-from starsift.plans.feed import Batch, apply_by_period
+from starsift.plans.feed import apply_by_period
 from starsift.schema import NUMBER_COLUMNS
-from starsift.sources.store import KeyedTable, Store
+from starsift.sources.store import Batch, KeyedTable, Store
 
 # Deletes are stored too: they end the period of any earlier version that has yet to arrive.
 CHANGE_PERIODS = KeyedTable(

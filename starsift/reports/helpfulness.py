@@ -16,14 +16,14 @@ from starsift.functions.text import body_length
 from starsift.operators.cleaning import filter_min_votes, with_helpfulness, with_sentiment
 from starsift.operators.duplicates import deduplicate_reviews
 from starsift.operators.quantiles import value_at_percentile, with_places
-from starsift.operators.ranking import sort_by_key
+from starsift.operators.ranking import sort_summary
 from starsift.schema import MIN_VOTES
 
 
 def helpfulness_by_rating(df: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Give the mean helpfulness of each rating among reviews with at least ``min_votes`` votes."""
     report = filter_min_votes(df, min_votes).groupBy("star_rating").agg(review_count(), rounded_helpfulness())
-    return sort_by_key(report, "star_rating")
+    return sort_summary(report, "star_rating")
 
 
 def vote_distribution_by_rating(df: DataFrame) -> DataFrame:

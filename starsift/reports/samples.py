@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.measures import date_range, is_verified, review_count, share_of
 from starsift.operators.cleaning import clean_reviews, is_valid
-from starsift.operators.ranking import sort_by_key, top_per_group
+from starsift.operators.ranking import sort_summary, top_per_group
 from starsift.operators.sampling import hash_bucket
 from starsift.reports.products import SAMPLE_COUNT, filter_min_reviews, most_reviewed_first
 from starsift.schema import (
@@ -31,7 +31,7 @@ def head_quality_summary(raw_head: DataFrame) -> DataFrame:
 
 def head_rating_distribution(head: DataFrame) -> DataFrame:
     """Count a cleaned quick-look sample by rating, fractions included."""
-    return sort_by_key(head.groupBy("star_rating").agg(review_count()), "star_rating")
+    return sort_summary(head.groupBy("star_rating").agg(review_count()), "star_rating")
 
 
 def head_verified_analysis(head: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def head_verified_analysis(head: DataFrame) -> DataFrame:
         .groupBy("verified_purchase")
         .agg(review_count(), *(F.avg(column).alias(name) for name, column in means.items()))
     )
-    return sort_by_key(report, "verified_purchase")
+    return sort_summary(report, "verified_purchase")
 
 
 def hash_sample_accuracy(

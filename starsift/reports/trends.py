@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_label, month_number, review_year
 from starsift.functions.measures import mean_from_totals, quotient, rating_totals, sums
-from starsift.operators.ranking import sort_by_key
+from starsift.operators.ranking import sort_summary
 
 
 def monthly_totals(df: DataFrame, *further: Column) -> DataFrame:
@@ -26,7 +26,7 @@ def monthly_totals(df: DataFrame, *further: Column) -> DataFrame:
 def trend_from_totals(totals: DataFrame) -> DataFrame:
     """Turn :func:`monthly_totals` into the ordered report, with the mean rating in place of the sum."""
     report = totals.withColumn("rating_sum", F.round(mean_from_totals(), 2))
-    return sort_by_key(report.withColumnRenamed("rating_sum", "average_rating"), "year_month")
+    return sort_summary(report.withColumnRenamed("rating_sum", "average_rating"), "year_month")
 
 
 def monthly_trend(df: DataFrame) -> DataFrame:

@@ -9,6 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let the batches and steps of a job reuse each other's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or get a session. No result depends on it: any other session gives the same rows.
@@ -18,9 +27,7 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    # Recording the Python line behind every column expression slows down building a plan severalfold.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.config("spark.ui.enabled", "false").config(map=settings or {}).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

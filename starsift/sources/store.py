@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ MERGE_FAN_IN = 16
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Rows that are applied in one commit, their number and, for a period of the feed, its first day."""
+
+    rows: DataFrame
+    size: int
+    first_day: date | None = None
+
+
 class Store:
     """A folder of tables, as of the last batch that was committed when it was opened."""
 

@@ -13,10 +13,9 @@ from starsift.functions.dates import SECONDS_PER_DAY, more_than_apart, utc_day
 from starsift.functions.measures import is_positive, mean_from_totals, quotient, rating_totals, sums
 from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import lookup_keys
-from starsift.plans.feed import Batch
 from starsift.schema import TOP_PRODUCTS
 from starsift.session import run_together
-from starsift.sources.store import KeyedTable, LogTable, ReportTable, Store
+from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
 from starsift.sources.workspace import materialize
 from starsift.streaming.runner import first_deliveries, start_job
 
@@ -63,7 +62,7 @@ def start_daily_ratings(
         )
 
     changes = first_deliveries(feed, "changed_at", "received_at", "review_id", "product_id", "star_rating")
-    return start_job(changes, store_dir, add_batch, interval=interval)
+    return start_job(changes, store_dir, add_batch, interval)
 
 
 def daily_ratings(store: Store) -> DataFrame:
@@ -95,7 +94,7 @@ def start_trending_products(
 
     window_start = F.explode(F.array(*(F.date_sub(utc_day("changed_at"), back) for back in range(days))))
     changes = first_deliveries(feed, "changed_at", "product_id", "star_rating").withColumn("window_start", window_start)
-    return start_job(_change_totals(changes, "window_start"), store_dir, rank, "update", interval)
+    return start_job(_change_totals(changes, "window_start"), store_dir, rank, interval, "update")
 
 
 def trending_products(store: Store) -> DataFrame:
@@ -133,7 +132,7 @@ def start_rating_drop_alerts(
 
     changes = first_deliveries(feed, "changed_at", "product_id", "star_rating")
     daily = _change_totals(changes.withColumn("change_day", utc_day("changed_at")), "change_day")
-    return start_job(daily, store_dir, reassess, "update", interval)
+    return start_job(daily, store_dir, reassess, interval, "update")
 
 
 def rating_drop_alerts(store: Store) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.measures import mean_from_totals, sums
 from starsift.operators.skew import lookup_keys
-from starsift.plans.feed import Batch, merge_changes
-from starsift.sources.store import KeyedTable, Store
+from starsift.plans.feed import merge_changes
+from starsift.sources.store import Batch, KeyedTable, Store
 from starsift.streaming.runner import start_job
 
 PRODUCT_TOTALS = KeyedTable(
@@ -21,7 +21,7 @@ PRODUCT_TOTALS = KeyedTable(
 
 def start_product_ratings(feed: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`product_ratings` up to date, and with them the current state of every review."""
-    return start_job(feed, store_dir, _update_products, interval=interval)
+    return start_job(feed, store_dir, _update_products, interval, stateful=False)
 
 
 def product_ratings(store: Store) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.cleaning import clean_reviews, rejected_reviews
-from starsift.plans.feed import Batch
 from starsift.reports.trends import monthly_totals, trend_from_totals
 from starsift.schema import CLEAN_SCHEMA, REJECTED_SCHEMA, SENTIMENTS
 from starsift.session import run_together
-from starsift.sources.store import LogTable, ReportTable, Store
+from starsift.sources.store import Batch, LogTable, ReportTable, Store
 from starsift.streaming.runner import start_job
 
 CLEAN_REVIEWS = LogTable("reviews", CLEAN_SCHEMA)
@@ -33,14 +32,14 @@ def start_cleaning(raw: DataFrame, store_dir: str, interval: str | None = None)
             lambda: QUARANTINE.write(store, rejected_reviews(batch.rows)),
         )
 
-    return start_job(raw, store_dir, split, interval=interval)
+    return start_job(raw, store_dir, split, interval, stateful=False)
 
 
 def start_monthly_trend(raw: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``MONTHLY_TREND`` up to date. The state is one row per month, so any month can still change."""
 
     def publish(store: Store, months: Batch) -> None:
-        MONTHLY_TREND.write(store, trend_from_totals(months.rows.coalesce(1)))
+        MONTHLY_TREND.write(store, trend_from_totals(months.rows))
 
     by_label = [F.count_if(F.col("sentiment_label") == label).alias(f"{label.lower()}_count") for label in SENTIMENTS]
-    return start_job(monthly_totals(clean_reviews(raw), *by_label), store_dir, publish, "complete", interval)
+    return start_job(monthly_totals(clean_reviews(raw), *by_label), store_dir, publish, interval, "complete")

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.changes import valid_upserts
-from starsift.plans.feed import Batch
 from starsift.schema import FEED_SCHEMA, RAW_SCHEMA
 from starsift.sources.filesystem import is_local, join_path
-from starsift.sources.store import Store
+from starsift.sources.store import Batch, Store
 from starsift.sources.workspace import cached
 
 STATE_SETTINGS = {
@@ -33,17 +32,26 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# By default Spark skips a file that was last modified over a week before the newest one.
+_FOREVER = "36500d"
+
 _starting = threading.Lock()
 
 
+def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Read Parquet files as they arrive in the folder ``path``, at most ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _FOREVER)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+
+
 def review_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Read Parquet files of raw reviews as they arrive under ``path``, at most ``max_files`` per batch."""
-    return _file_stream(spark, path, RAW_SCHEMA, max_files)
+    """Read arriving files of raw reviews."""
+    return file_stream(spark, path, RAW_SCHEMA, max_files)
 
 
 def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Read Parquet files of review changes as they arrive under ``path``, at most ``max_files`` per batch."""
-    return _file_stream(spark, path, FEED_SCHEMA, max_files)
+    """Read arriving files of review changes."""
+    return file_stream(spark, path, FEED_SCHEMA, max_files)
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
@@ -56,8 +64,9 @@ def start_job(
     stream: DataFrame,
     store_dir: str,
     apply: Callable[[Store, Batch], object],
-    output_mode: str = "append",
     interval: str | None = None,
+    output_mode: str = "append",
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``apply`` and commits what that writes.
 
@@ -70,8 +79,8 @@ def start_job(
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        with cached(rows):
-            # Counting runs the stateful operators, which must save their state even for a replayed batch.
+        # Stateful operators must run exactly once per batch, even a replayed one, to save their state.
+        with cached(rows) if stateful else nullcontext():
             size = rows.count()
             if size and not store.has(label):
                 apply(store, Batch(rows, size))
@@ -87,11 +96,6 @@ def start_job(
         return writer.start()
 
 
-def _file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a starting query copies them."""

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import more_than_apart, time_slot
 from starsift.operators.skew import lookup_keys
-from starsift.plans.feed import Batch
 from starsift.reports.customers import with_known_customer
-from starsift.sources.store import KeyedTable, LogTable, Store
+from starsift.sources.store import Batch, KeyedTable, LogTable, Store
 from starsift.streaming.runner import first_deliveries, start_job
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -41,7 +40,7 @@ def start_customer_sessions(
         SESSIONS.write(store, sessionize(earlier.unionByName(added), gap_seconds))
 
     changes = first_deliveries(with_known_customer(feed), "customer_id", "changed_at", "product_id", "star_rating")
-    return start_job(changes, store_dir, rebuild, interval=interval)
+    return start_job(changes, store_dir, rebuild, interval)
 
 
 def sessionize(changes: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
