@@ -32,7 +32,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (operator_queries, report_queries, plan_queries, stream_queries, model_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 # For each streaming job: how to read its input, how to start it, and how to read its result.

@@ -24,6 +24,11 @@ def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Col
     return (scaled + F.signum(scaled) * 0.5).cast("long") / unit
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Move a value into the range from ``low`` to ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """Give a share in percent, to two places. Dividing comes first, so 23 of 160 is 14.37."""
     return F.round(quotient(part, whole) * 100, 2)

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import is_verified
+from starsift.functions.measures import clamp, is_verified
 from starsift.functions.text import body_length
 from starsift.models.holdout import HOLDOUT_START, split_by_date
 from starsift.models.saving import save_model
@@ -52,7 +52,7 @@ def helpfulness_regression(df: DataFrame, min_votes: int = MIN_VOTES) -> DataFra
 
 def fit_helpfulness_model(df: DataFrame, min_votes: int = MIN_VOTES) -> LinearRegressionModel | None:
     """Learn helpfulness from what is known when a review is posted. ``None`` if no review has enough votes."""
-    examples = filter_min_votes(df, min_votes).select(_features(), _to_unit_range(F.col("helpfulness_ratio")).alias("label"))
+    examples = filter_min_votes(df, min_votes).select(_features(), clamp(F.col("helpfulness_ratio"), 0, 1).alias("label"))
     with cached(examples):
         if not examples.count():
             return None
@@ -62,7 +62,7 @@ def fit_helpfulness_model(df: DataFrame, min_votes: int = MIN_VOTES) -> LinearRe
 def predict_helpfulness(model: LinearRegressionModel, df: DataFrame) -> DataFrame:
     """Add ``predicted_helpfulness``, from 0 to 1, to clean reviews with ``vine`` and ``review_body``."""
     scored = model.transform(df.select("*", _features())).drop("features")
-    return scored.withColumn("predicted_helpfulness", _to_unit_range(F.col("predicted_helpfulness")))
+    return scored.withColumn("predicted_helpfulness", clamp(F.round("predicted_helpfulness", 4), 0, 1))
 
 
 def helpfulness_prediction(df: DataFrame, model_dir: str, first_scored: str = HOLDOUT_START) -> DataFrame:
@@ -120,7 +120,3 @@ def _features() -> Column:
         F.log1p(body_length()),
     ]
     return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
-
-
-def _to_unit_range(value: Column) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import mean_from_totals, rating_totals, sums
+from starsift.functions.measures import clamp, mean_from_totals, rating_totals, sums
 from starsift.models.holdout import HOLDOUT_START, split_by_date
 from starsift.operators.skew import HotKeys
 from starsift.schema import MAX_RATING, MIN_RATING
@@ -59,7 +59,7 @@ class RatingModel:
     def expected_rating(self) -> Column:
         """Give the rating, from 1 to 5, for a row with both offsets. A missing offset counts as 0."""
         offset = F.zeroifnull("product_offset") + F.zeroifnull("customer_offset")
-        return F.least(F.greatest(offset + F.lit(self.mean), F.lit(MIN_RATING)), F.lit(MAX_RATING))
+        return clamp(F.round(offset + F.lit(self.mean), 4), MIN_RATING, MAX_RATING)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a ``customer_id`` and a ``product_id``, known or not."""
@@ -124,7 +124,8 @@ def fit_rating_model(df: DataFrame, damping: float = 4.0, tolerance: float = 0.1
     )
 
     links = authored.select("product_id", "customer_id", "review_count")
-    with cached(hot_products.arrange(links)) as by_product, cached(hot_customers.arrange(links)) as by_customer:
+    by_product, by_customer = (hot.arrange(links, totals["pair_count"]) for hot in (hot_products, hot_customers))
+    with cached(by_product), cached(by_customer):
 
         def multiply(vector: DataFrame) -> DataFrame:
             spread = hot_products.join(by_product, vector.select("product_id", "probe"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import review_text, tokens
 from starsift.models.holdout import HOLDOUT_START, split_by_date
 from starsift.models.saving import save_model
-from starsift.operators.skew import use_all_cores
+from starsift.operators.skew import shuffle_partitions, use_all_cores
 from starsift.schema import SENTIMENTS
 
 HASHED_TERMS = 2**18
@@ -92,8 +92,8 @@ def _fit(examples: DataFrame, classes: int) -> NaiveBayesModel | None:
     placeholders = spark.range(classes, numPartitions=1).select(
         F.col("id").alias("label"), F.lit(_NEGLIGIBLE_WEIGHT).alias("weight")
     )
-    # Every task hands in totals for all terms, so there should be no more tasks than cores.
-    spread = use_all_cores(examples).coalesce(spark.sparkContext.defaultParallelism)
+    # Every task hands in totals for all terms, so a huge scan is run as fewer, longer tasks.
+    spread = use_all_cores(examples).coalesce(shuffle_partitions(spark))
     weighted = spread.withColumn("weight", weights[F.col("label")]).unionByName(placeholders, allowMissingColumns=True)
     return NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(_with_features(weighted))
 

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with no more rows than this is never worth splitting.
-MIN_HOT_ROWS = 10_000
+# So few rows are never worth splitting among tasks.
+MIN_TASK_ROWS = 10_000
 # The most keys that are sent to every executor.
 BROADCAST_KEY_LIMIT = 2_000_000
 
@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Give the session's shuffle partitions, or fewer if that would leave tasks next to nothing to do."""
+    return min(shuffle_partitions(spark), row_count // MIN_TASK_ROWS + 1)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would fill more than half a shuffle partition, and how far to split each.
@@ -42,11 +47,11 @@ class HotKeys:
         number of partitions are collected, at any data size. A caller that knows the total passes
         it as ``row_count``, which saves working it out.
         """
-        if row_count is not None and row_count <= MIN_HOT_ROWS:
+        if row_count is not None and row_count <= MIN_TASK_ROWS:
             return cls(tuple(columns), {})
         size = F.count("*") if weight is None else F.sum(weight)
         total = rows.agg(size).scalar() if row_count is None else F.lit(row_count)
-        fair_size = F.greatest(total / (2 * shuffle_partitions(rows.sparkSession)), F.lit(MIN_HOT_ROWS))
+        fair_size = F.greatest(total / (2 * shuffle_partitions(rows.sparkSession)), F.lit(MIN_TASK_ROWS))
         sizes = rows.groupBy(F.xxhash64(*columns).alias("hash")).agg(size.alias("size"))
         loads = sizes.select("hash", F.ceil(F.col("size") / fair_size).alias("load"))
         hashes_by_slices = defaultdict(list)
@@ -67,10 +72,10 @@ class HotKeys:
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
         return self._salted(rows).join(copied, [*self.columns, _SALT], how).drop(_SALT)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Partition and sort ``rows`` as :meth:`join` needs them. Cached, they are never shuffled again."""
         rows, keys = (self._salted(rows), [*self.columns, _SALT]) if self.hashes_by_slices else (rows, self.columns)
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+        return rows.repartition(partitions_for(rows.sparkSession, row_count), *keys).sortWithinPartitions(*keys)
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         if _SALT in rows.columns:

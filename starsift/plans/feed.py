@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import SECONDS_PER_DAY, month_label, month_number, time_slot
 from starsift.functions.measures import mean_from_totals, sums
 from starsift.operators.changes import unusable_changes, usable_changes
 from starsift.operators.duplicates import deduplicate_reviews
-from starsift.operators.ranking import greatest_per_key
 from starsift.operators.skew import lookup_keys
 from starsift.reports.trends import monthly_totals, trend_from_totals
 from starsift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
@@ -66,17 +65,22 @@ def merge_changes(store: Store, batch: Batch) -> DataFrame:
     Returns how totals over the reviews must change: the ``CONTRIBUTION`` of each version that is
     replaced or deleted with ``sign`` -1, and that of each new version with ``sign`` 1.
     """
-    order = ["changed_at", "change_id"]
-    latest = greatest_per_key(usable_changes(batch.rows), ["review_id"], order)
-    stored = REVIEW_STATES.read(store, matching=lookup_keys(batch.rows, ["review_id"], batch.size)).select(
-        "review_id",
-        F.struct(*order).alias("stored_order"),
-        F.when(~F.col("deleted"), F.struct(*CONTRIBUTION, F.lit(-1).alias("sign"))).alias("replaced"),
+    order = ("changed_at", "change_id")
+    changes = usable_changes(batch.rows)
+    content = [name for name in changes.columns if name not in ("review_id", *order)]
+    arrived = changes.select("review_id", F.struct(F.struct(*order).alias("order"), *content).alias("new"))
+    stored = REVIEW_STATES.versions(store, lookup_keys(batch.rows, ["review_id"], batch.size)).select(
+        "review_id", F.struct(F.struct(*order).alias("order"), _contribution(-1).alias("replaced")).alias("old")
     )
-    is_newer = F.col("stored_order").isNull() | (F.struct(*order) > F.col("stored_order"))
-    applied = REVIEW_STATES.write(store, latest.join(stored, "review_id", "left").where(is_newer).drop("stored_order"))
-    added = F.when(~F.col("deleted"), F.struct(*CONTRIBUTION, F.lit(1).alias("sign")))
-    return applied.select(F.inline(F.array("replaced", added))).where(F.col("sign").isNotNull())
+    winners = (
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("review_id")
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .where(F.coalesce(F.col("new.order") > F.col("old.order"), F.col("new").isNotNull()))
+        .select("review_id", "new.order.*", *(f"new.{name}" for name in content), "old.replaced")
+    )
+    applied = REVIEW_STATES.write(store, winners)
+    return applied.select(F.inline(F.array("replaced", _contribution(1)))).where(F.col("sign").isNotNull())
 
 
 def current_reviews(store: Store) -> DataFrame:
@@ -122,6 +126,10 @@ def stored_trend(store: Store) -> DataFrame:
     return trend_from_totals(MONTHLY_TOTALS.read(store).where(F.col("review_count") > 0))
 
 
+def _contribution(sign: int) -> Column:
+    return F.when(~F.col("deleted"), F.struct(*CONTRIBUTION, F.lit(sign).alias("sign")))
+
+
 def _write_starting_reviews(store: Store, reviews: DataFrame) -> DataFrame:
     untouched = {
         "change_id": F.lit(None).cast("long"),

@@ -51,7 +51,7 @@ def version_history(store: Store) -> DataFrame:
 
 def record_versions(store: Store, batch: Batch) -> None:
     """Add a batch's changes to the history, and correct the stored periods that they cut or renumber."""
-    stored = CHANGE_PERIODS.read(store, matching=lookup_keys(batch.rows, ["review_id"], batch.size))
+    stored = CHANGE_PERIODS.lookup(store, lookup_keys(batch.rows, ["review_id"], batch.size))
     changes = (
         stored.unionByName(usable_changes(batch.rows).select(*_FACTS), allowMissingColumns=True)
         .groupBy(*_FACTS)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import salted_join, shuffle_partitions
+from starsift.operators.skew import partitions_for, salted_join
 from starsift.sources.workspace import materialize_counted, materialize_measured
 
 MAX_PAIRED_PRODUCTS = 256
@@ -44,10 +44,12 @@ def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int = MAX_PAIRED
     baskets, found = materialize_measured(
         salted_join(links, reach, ["customer_id"], row_count=link_count), "baskets", prolific=F.count_if(is_prolific)
     )
+    # Pairing multiplies rows, so its task count is fixed here and not cut down to the size of its input.
+    tasks = partitions_for(df.sparkSession, link_count)
     if found["prolific"]:
-        shared = _shared_with_prolific(baskets.where(~is_prolific), baskets.where(is_prolific), k, max_paired)
+        shared = _shared_with_prolific(baskets.where(~is_prolific), baskets.where(is_prolific), k, max_paired, tasks)
     else:
-        shared = _both_ways(_shared_ordinary(baskets), _PAIR)
+        shared = _both_ways(_shared_ordinary(baskets, tasks), _PAIR)
 
     strong = shared.where(F.col("shared_customers") >= MIN_SHARED_CUSTOMERS)
     partners, partner_count = materialize_counted(
@@ -69,12 +71,11 @@ def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int = MAX_PAIRED
     )
 
 
-def _shared_ordinary(baskets: DataFrame, *carried: str) -> DataFrame:
+def _shared_ordinary(baskets: DataFrame, tasks: int, *carried: str) -> DataFrame:
     """Count the ordinary customers of each pair of products, lesser id first, with both sides' ``carried``."""
     own = ("product_id", *carried)
     other = tuple(f"other_{name}" for name in own)
-    # The join multiplies rows, so its task count must not be cut down to the size of its input.
-    left = baskets.select("customer_id", *own).repartition(shuffle_partitions(baskets.sparkSession), "customer_id")
+    left = baskets.select("customer_id", *own).repartition(tasks, "customer_id")
     return (
         left.join(left.toDF("customer_id", *other), "customer_id")
         .where(F.col("product_id") < F.col("other_product_id"))
@@ -83,7 +84,7 @@ def _shared_ordinary(baskets: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, block_size: int) -> DataFrame:
+def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, block_size: int, tasks: int) -> DataFrame:
     """Count all shared customers for every pair that can be among a product's first ``k``."""
     prolific = prolific.select("product_id", F.struct("reach", "customer_id").alias("customer"))
     # A 128-bit digest names the set of customers, so that the set itself is never gathered.
@@ -101,7 +102,7 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
     # A pair with one ordinary customer matters only if prolific ones can add to it.
     in_circles = F.col("circle").isNotNull() & F.col("other_circle").isNotNull()
     pairs, pair_count = materialize_counted(
-        _shared_ordinary(salted_join(ordinary, members, ["product_id"], "left"), "circle")
+        _shared_ordinary(salted_join(ordinary, members, ["product_id"], "left"), tasks, "circle")
         .where(in_circles | (F.col("shared_customers") >= MIN_SHARED_CUSTOMERS))
         .withColumns(
             {
@@ -112,7 +113,7 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
         "pairs",
     )
     overlaps, _ = materialize_counted(
-        _circle_overlaps(circle_customers, pairs.where(in_circles).select(*_CIRCLES), block_size), "overlaps"
+        _circle_overlaps(circle_customers, pairs.where(in_circles).select(*_CIRCLES), block_size, tasks), "overlaps"
     )
     paired = salted_join(pairs, overlaps, _CIRCLES, "left", row_count=pair_count).select(
         *_PAIR, (F.col("shared_customers") + F.zeroifnull("overlap")).alias("shared_customers")
@@ -136,13 +137,13 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
     )
 
 
-def _circle_overlaps(circle_customers: DataFrame, wanted: DataFrame, block_size: int) -> DataFrame:
+def _circle_overlaps(circle_customers: DataFrame, wanted: DataFrame, block_size: int, tasks: int) -> DataFrame:
     """Count the customers shared by the ``wanted`` pairs of circles and by all that share two or more.
 
     The lesser circle comes first. As circles sort by their busiest customer, that circle's busiest
     is the only shared customer whom the matching can have missed.
     """
-    matched = _match_in_blocks(circle_customers.where(F.col("customer") != F.col("circle.busiest")), block_size)
+    matched = _match_in_blocks(circle_customers.where(F.col("customer") != F.col("circle.busiest")), block_size, tasks)
     candidates, candidate_count = materialize_counted(
         matched.withColumn("matches", F.lit(1))
         .unionByName(wanted.withColumn("matches", F.lit(0)))
@@ -161,7 +162,7 @@ def _circle_overlaps(circle_customers: DataFrame, wanted: DataFrame, block_size:
     return checked.select(*_CIRCLES, (F.col("matches") + F.zeroifnull("missed")).alias("overlap"))
 
 
-def _match_in_blocks(circle_customers: DataFrame, block_size: int) -> DataFrame:
+def _match_in_blocks(circle_customers: DataFrame, block_size: int, tasks: int) -> DataFrame:
     """Match the circles of each customer, with one join key per pair of blocks of about ``block_size``."""
     blocks = circle_customers.groupBy("customer").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     placed = salted_join(circle_customers, blocks, ["customer"]).select(
@@ -172,7 +173,7 @@ def _match_in_blocks(circle_customers: DataFrame, block_size: int) -> DataFrame:
     )
     keys = ["customer", "block", "other_block"]
     return (
-        placed.repartition(shuffle_partitions(placed.sparkSession), *keys)
+        placed.repartition(tasks, *keys)
         .join(placed.toDF("customer", "other_circle", "other_block", "block"), keys)
         .where(F.col("circle") <= F.col("other_circle"))
         .select(*_CIRCLES)

@@ -40,8 +40,11 @@ def approx_dataset_overview(df: DataFrame) -> DataFrame:
 def monthly_customer_sketches(df: DataFrame) -> DataFrame:
     """Summarize each month by its number of reviews and a sketch of its customers."""
     return (
-        df.groupBy(month_number().alias("year_month"))
+        _in_merge_groups(df.select(month_number().alias("year_month"), "customer_id"))
+        .groupBy("year_month", "merge_group")
         .agg(review_count(), _sketch("customer_id").alias("customers"))
+        .groupBy("year_month")
+        .agg(*sums("review_count"), F.hll_union_agg("customers").alias("customers"))
         .withColumn("year_month", month_label(F.col("year_month")))
     )
 

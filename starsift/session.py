@@ -1,9 +1,11 @@
-"""Start a Spark session for the jobs, and run independent actions side by side in it."""
+"""Start and adjust a Spark session, and run independent actions side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_overriding = threading.RLock()
+
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or get a session. No result depends on it: any other session gives the same rows.
@@ -30,6 +34,23 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block, such as the start of a stream, which copies them."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions at once, so that one's short last stages do not leave the cluster idle.
 

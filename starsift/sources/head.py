@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.schema import HEAD_COLUMNS, HEAD_RECORDS
 from starsift.sources.filesystem import file_size
 from starsift.sources.review_files import ExportFile, list_files, read_files
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import checkpoint
 
 # Only decides how many files are opened at first. If they fall short, more are read.
 EXPECTED_RECORD_BYTES = 1_024
@@ -71,4 +71,4 @@ def _leading_records(
         records = numbered(files[: count - 1]).unionByName(opening) if count > 1 else opening
     else:
         records = numbered(files[:count])
-    return materialize(records, "head"), count
+    return checkpoint(records), count

@@ -95,7 +95,8 @@ def _scan(spark: SparkSession, layouts: list[dict], columns: Sequence[str], has_
     A layout holds a file's identity and the place of each wanted column in it, -1 if it has none.
     """
     places = {name: sorted({layout[name] for layout in layouts} - {-1}) for name in columns}
-    width = 1 + max((place for used in places.values() for place in used), default=0)
+    # With a spare field that is never read, Spark skips surplus fields instead of calling their line malformed.
+    width = 2 + max((place for used in places.values() for place in used), default=0)
     # Spark warns of each header that differs from the schema, so the schema follows the first file.
     named = {layouts[0][name]: name for name in columns}
     fields = [named.get(place, f"_{place}") for place in range(width)]

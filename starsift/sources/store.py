@@ -123,30 +123,31 @@ class KeyedTable(_Table):
         stored = write_table(rows.withColumn("written_in", F.lit(number)), self._folder(store, number))
         if _span(number) > 1:
             recent = [self._folder(store, number), *self._layers(store, number - 1, after=number - _span(number))]
-            write_table(self._newest(self._versions(store, recent)), self._folder(store, number, "merged"))
+            write_table(self._newest(self._scan(store, recent)), self._folder(store, number, "merged"))
         return stored.drop("written_in")
 
-    def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
-        """Give the current rows, or only those that equal a row of ``matching`` in all its columns.
-
-        Those columns must not change for a key, as they filter before the versions are compared.
-        """
+    def read(self, store: Store) -> DataFrame:
+        """Give the current rows of all keys."""
         if not store.batch_count:
             return empty_table(store.spark, self.schema)
         *newer, oldest = self._layers(store, store.batch_count - 1)
-        if matching is not None:
-            versions = self._versions(store, [*newer, oldest])
-            found = versions.join(matching, matching.columns, "left_semi").select(*versions.columns)
-            current = self._newest(found) if newer else found
-        else:
+        current = self._scan(store, [oldest])
+        if newer:
             # The oldest layer is by far the largest, so it is only filtered, not ranked.
-            current = self._versions(store, [oldest])
-            if newer:
-                changes = self._versions(store, newer)
-                untouched = current.join(changes.select(*self.key), list(self.key), "left_anti")
-                current = self._newest(changes).unionByName(untouched)
+            changes = self._scan(store, newer)
+            untouched = current.join(changes.select(*self.key), list(self.key), "left_anti")
+            current = self._newest(changes).unionByName(untouched)
         return current.drop("written_in")
 
+    def lookup(self, store: Store, wanted: DataFrame) -> DataFrame:
+        """Give the current rows that equal a row of ``wanted`` in all its columns, which a key must never change."""
+        return self._newest(self.versions(store, wanted)).drop("written_in")
+
+    def versions(self, store: Store, wanted: DataFrame) -> DataFrame:
+        """Give the rows of :meth:`lookup` among some superseded ones, with the batch they were ``written_in``."""
+        rows = self._scan(store, self._layers(store, store.batch_count - 1))
+        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
     def _layers(self, store: Store, last: int, after: int = -1) -> list[str]:
         """List, newest first, the fewest folders that cover the batches after ``after`` up to ``last``."""
         folders = []
@@ -155,9 +156,11 @@ class KeyedTable(_Table):
             last -= _span(last)
         return folders
 
-    def _versions(self, store: Store, folders: list[str]) -> DataFrame:
-        reader = store.spark.read.schema(f"{self.schema}, written_in int")
-        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+    def _scan(self, store: Store, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, written_in int"
+        if not folders:
+            return empty_table(store.spark, schema)
+        return store.spark.read.schema(schema).parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newness = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))

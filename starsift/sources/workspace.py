@@ -35,6 +35,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "starsift", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a result once, into the shared folder. For a modest, narrow result this beats :func:`materialize`."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a result once, as a Parquet table in the shared folder, and read it from there.
 

@@ -42,6 +42,6 @@ def _update_products(store: Store, batch: Batch) -> None:
         (sign * F.col("helpful_votes")).alias("total_helpful_votes"),
     )
     # A change touches at most two products: the one that a review leaves and the one that it joins.
-    before = PRODUCT_TOTALS.read(store, matching=lookup_keys(corrections, ["product_id"], 2 * batch.size))
+    before = PRODUCT_TOTALS.lookup(store, lookup_keys(corrections, ["product_id"], 2 * batch.size))
     totals = sums("review_count", "rating_sum", "total_helpful_votes")
     PRODUCT_TOTALS.write(store, before.unionByName(corrections).groupBy("product_id").agg(*totals))

@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.skew import shuffle_partitions
 from starsift.schema import FEED_SCHEMA, RAW_SCHEMA
+from starsift.session import overriding
 from starsift.sources.filesystem import join_path
 from starsift.sources.store import Store
 from starsift.sources.tables import FEED_TABLE, REVIEWS_TABLE, valid_reviews
@@ -22,10 +24,14 @@ from starsift.streaming.runner import file_stream
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS_PER_SPLIT = 4
+_SCHEMAS = {REVIEWS_TABLE: RAW_SCHEMA, FEED_TABLE: FEED_SCHEMA}
+
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, built batch by batch with a stop and a restart on the way."""
-    raw, store_dir = _replay(spark, join_path(data_dir, REVIEWS_TABLE), RAW_SCHEMA), new_folder(spark, "replay")
+    raw, _ = _as_stream(spark, data_dir, REVIEWS_TABLE)
+    store_dir = new_folder(spark, "replay")
     # The long interval leaves the job idle after its first batch, which is where it is stopped.
     first_run = reviews.start_cleaning(raw, store_dir, interval="1 day")
     try:
@@ -39,51 +45,54 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, rating and sentiment, updated as reviews stream in."""
-    raw = _replay(spark, join_path(data_dir, REVIEWS_TABLE), RAW_SCHEMA)
-    return reviews.MONTHLY_TREND.read(_run(reviews.start_monthly_trend, raw))
+    return reviews.MONTHLY_TREND.read(_replay(spark, data_dir, REVIEWS_TABLE, reviews.start_monthly_trend))
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rating activity, without repeated deliveries and with late changes set aside."""
-    return activity.daily_ratings(_run(activity.start_daily_ratings, _replay_feed(spark, data_dir)))
+    return activity.daily_ratings(_replay(spark, data_dir, FEED_TABLE, activity.start_daily_ratings))
 
 
 def stream_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live product statistics that follow edits and deletes."""
-    return products.product_ratings(_run(products.start_product_ratings, _replay_feed(spark, data_dir)))
+    return products.product_ratings(_replay(spark, data_dir, FEED_TABLE, products.start_product_ratings))
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most activity in every seven days."""
-    return activity.trending_products(_run(activity.start_trending_products, _replay_feed(spark, data_dir)))
+    return activity.trending_products(_replay(spark, data_dir, FEED_TABLE, activity.start_trending_products))
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's activity, grouped into sittings."""
-    return sessions.SESSIONS.read(_run(sessions.start_customer_sessions, _replay_feed(spark, data_dir)))
+    return sessions.SESSIONS.read(_replay(spark, data_dir, FEED_TABLE, sessions.start_customer_sessions))
 
 
 def stream_rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product was rated a star or more below its history."""
-    store = _run(activity.start_rating_drop_alerts, _replay_feed(spark, data_dir), valid_reviews(spark, data_dir))
+    store = _replay(spark, data_dir, FEED_TABLE, activity.start_rating_drop_alerts, valid_reviews(spark, data_dir))
     return activity.rating_drop_alerts(store)
 
 
-def _replay(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet table where it lies, in a few batches. A table of too few files is dealt out first."""
-    table = spark.read.schema(schema).parquet(path)
-    file_count = len(table.inputFiles())
-    if file_count < REPLAY_BATCHES:
-        path, file_count = new_folder(spark, "arrivals"), max(REPLAY_BATCHES, table.rdd.getNumPartitions())
-        table.repartition(file_count).write.parquet(path)
-    return file_stream(spark, path, schema, math.ceil(file_count / REPLAY_BATCHES))
-
-
-def _replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _replay(spark, join_path(data_dir, FEED_TABLE), FEED_SCHEMA)
-
-
-def _run(start: Callable[..., StreamingQuery], stream: DataFrame, *tables: DataFrame) -> Store:
-    store_dir = new_folder(stream.sparkSession, "replay")
-    start(stream, *tables, store_dir).awaitTermination()
-    return Store(stream.sparkSession, store_dir)
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery], *inputs: DataFrame
+) -> Store:
+    """Run a job to the end of a table. Its size is known, so it gets no more state partitions than it needs."""
+    stream, splits = _as_stream(spark, data_dir, table)
+    store_dir = new_folder(spark, "replay")
+    partitions = min(shuffle_partitions(spark), _PARTITIONS_PER_SPLIT * max(splits, 1))
+    with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+        query = start(stream, *inputs, store_dir)
+    query.awaitTermination()
+    return Store(spark, store_dir)
+
+
+def _as_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, int]:
+    """Stream a table in a few batches, and count its splits. Only one of too few files is copied for this."""
+    path, schema = join_path(data_dir, table), _SCHEMAS[table]
+    rows = spark.read.schema(schema).parquet(path)
+    files, splits = len(rows.inputFiles()), rows.rdd.getNumPartitions()
+    if files < REPLAY_BATCHES:
+        path, files = new_folder(spark, "arrivals"), REPLAY_BATCHES * max(splits, 1)
+        rows.repartition(files).write.parquet(path)
+    return file_stream(spark, path, schema, math.ceil(files / REPLAY_BATCHES)), splits

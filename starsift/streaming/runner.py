@@ -6,15 +6,15 @@ must count, so state is kept for good, on disk, in RocksDB.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.changes import valid_upserts
 from starsift.schema import FEED_SCHEMA, RAW_SCHEMA
+from starsift.session import overriding
 from starsift.sources.filesystem import is_local, join_path
 from starsift.sources.store import Batch, Store
 from starsift.sources.workspace import cached
@@ -35,8 +35,6 @@ LOCAL_DISK_SETTINGS = {
 # By default Spark skips a file that was last modified over a week before the newest one.
 _FOREVER = "36500d"
 
-_starting = threading.Lock()
-
 
 def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Read Parquet files as they arrive in the folder ``path``, at most ``max_files`` per batch."""
@@ -92,19 +90,6 @@ def start_job(
         .option("checkpointLocation", join_path(store_dir, "_checkpoint"))
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS | (LOCAL_DISK_SETTINGS if is_local(spark, store_dir) else {})):
+    defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if is_local(spark, store_dir) else {})
+    with overriding(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a starting query copies them."""
-    with _starting:
-        missing = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starsift.operators import skew
-from starsift.session import build_session
+from starsift.session import build_session, overriding
 from tests.awkward import awkward_feed, awkward_reviews
 from tests.support import write_data_dir
 
@@ -47,21 +48,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def eager_salting(monkeypatch: pytest.MonkeyPatch) -> None:
     """Split hot keys even in tiny tables."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 1)
 
 
 @pytest.fixture
 def setting(spark: SparkSession):
     """Change session settings for the length of a test."""
-    before = {}
-
-    def change_setting(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change_setting
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overriding(spark, {name: value}))

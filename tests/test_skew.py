@@ -33,7 +33,7 @@ def test_a_salted_join_equals_a_plain_one(spark, eager_salting, skewed, how):
 def test_hot_keys_are_spread_over_partitions(eager_salting, skewed):
     hot = HotKeys.find(skewed, ["key"])
     assert sum(map(len, hot.hashes_by_slices.values())) == 2
-    sizes = hot.arrange(skewed).groupBy(F.spark_partition_id()).count()
+    sizes = hot.arrange(skewed, 3000).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in rows_of(sizes)) < 3000 / 4
 
 

@@ -57,4 +57,4 @@ def test_a_keyed_table_stays_right_and_shallow_through_merges(spark, tmp_path, m
         assert_rows(KEYED.read(store), sum(expected.values(), []))
     assert {file.split("/")[-2] for file in KEYED.read(store).inputFiles()} == {"batch=0", "merged=8", "batch=9"}
     wanted = min(expected)
-    assert_rows(KEYED.read(store, matching=frame(spark, [(wanted, 0)] * 2).select("key")), expected[wanted])
+    assert_rows(KEYED.lookup(store, frame(spark, [(wanted, 0)] * 2).select("key")), expected[wanted])
