@@ -14,14 +14,14 @@ from starsift.plans import analysis, loading
 from starsift.plans import queries as plan_queries
 from starsift.reports import queries as report_queries
 from starsift.reports.samples import HEAD_SIZES, head_sample_bias
-from starsift.schema import EXPORT_COLUMNS, HEAD_RECORDS, REVIEW_COLUMNS
+from starsift.schema import DETAIL_COLUMNS, EXPORT_COLUMNS, HEAD_RECORDS, REVIEW_COLUMNS
 from starsift.session import build_session
 from starsift.sources.csv_reports import read_report, write_report
 from starsift.sources.filesystem import join_path
 from starsift.sources.head import read_head
 from starsift.sources.review_files import read_reviews
 from starsift.sources.store import Store
-from starsift.sources.tables import REVIEWS_TABLE, REVIEWS_VIEW, register_reviews, valid_reviews, write_table
+from starsift.sources.tables import CLEAN_VIEW, REVIEWS_TABLE, register_reviews, valid_reviews, write_table
 from starsift.streaming import activity, products, reviews, sessions
 from starsift.streaming import queries as stream_queries
 from starsift.streaming.runner import feed_stream, review_stream
@@ -42,7 +42,7 @@ STREAMS = {
     "daily_ratings": (feed_stream, activity.start_daily_ratings, activity.daily_ratings),
     "product_ratings": (feed_stream, products.start_product_ratings, products.product_ratings),
     "trending_products": (feed_stream, activity.start_trending_products, activity.trending_products),
-    "customer_sessions": (feed_stream, sessions.start_customer_sessions, sessions.SESSIONS.read),
+    "customer_sessions": (feed_stream, sessions.start_customer_sessions, sessions.customer_sessions),
     "rating_drop_alerts": (feed_stream, activity.start_rating_drop_alerts, activity.rating_drop_alerts),
 }
 
@@ -99,7 +99,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement over the clean reviews of a data folder."""
-    register_reviews(valid_reviews(spark, options.data_dir))
+    register_reviews(valid_reviews(spark, options.data_dir, *DETAIL_COLUMNS), CLEAN_VIEW)
     _deliver(spark.sql(options.statement), options.output, options.format)
 
 
@@ -145,7 +145,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description="Analytics for very large exports of product reviews.")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None], epilog: str | None = None) -> ArgumentParser:
@@ -173,7 +173,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, f"names:\n{catalog}")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names below")
     sql = command("sql", _sql)
-    sql.add_argument("statement", help=f"a statement over the view {REVIEWS_VIEW}")
+    sql.add_argument("statement", help=f"a statement over the view {CLEAN_VIEW}")
     for added in (query, sql):
         added.add_argument("data_dir", help=f"the folder that holds {REVIEWS_TABLE}")
         added.add_argument("--output", help="write the result to this folder")

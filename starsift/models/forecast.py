@@ -42,9 +42,9 @@ def monthly_volume_forecast(df: DataFrame, horizon: int = 6) -> DataFrame:
     )
     # Without a year to compare with, the recent monthly mean is all there is to go by.
     level = quotient(recent, F.least(known_months, F.lit(GROWTH_MONTHS)))
+    months = [F.coalesce(reviews_in(ahead - MONTHS_PER_YEAR) * growth, level) for ahead in range(horizon)]
     outlook = F.struct(
-        reviews_in(-MONTHS_PER_YEAR, MONTHS_PER_YEAR).alias("last_year"),
-        F.array(*(F.coalesce(reviews_in(ahead - MONTHS_PER_YEAR) * growth, level) for ahead in range(horizon))).alias("months"),
+        reviews_in(-MONTHS_PER_YEAR, MONTHS_PER_YEAR).alias("last_year"), F.array(*months).alias("months")
     )
     categories = (
         counts.groupBy("product_category")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from starsift.models.holdout import HOLDOUT_START, split_by_date
 from starsift.models.saving import save_model
 from starsift.operators.cleaning import filter_min_votes
 from starsift.schema import MAX_RATING, MIN_RATING, MIN_VOTES
-from starsift.sources.tables import empty_table
+from starsift.sources.tables import empty_table, local_table
 from starsift.sources.workspace import cached
 
 TERMS = ("intercept", "rating", "verified", "log_votes", "log_popularity", "log_length", "age_years")
@@ -25,6 +24,7 @@ DAYS_PER_YEAR = 365.25
 
 # Below this, an eigenvalue of the scaled cross products is rounding noise and the terms are dependent.
 _RANK_TOLERANCE = 1e-11
+_FIT_SCHEMA = "term string, coefficient double, standard_error double, review_count bigint"
 
 
 def helpfulness_regression(df: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -37,23 +37,18 @@ def helpfulness_regression(df: DataFrame, min_votes: int = MIN_VOTES) -> DataFra
     gram, moments, total_squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     count, norms = int(gram[0, 0]), np.sqrt(np.diag(gram))
     if count <= len(TERMS) or not norms.all() or np.linalg.eigvalsh(gram / np.outer(norms, norms))[0] < _RANK_TOLERANCE:
-        return empty_table(df.sparkSession, "term string, coefficient double, standard_error double, review_count bigint")
+        return empty_table(df.sparkSession, _FIT_SCHEMA)
 
     coefficients = np.linalg.solve(gram, moments)
     variance = max(total_squares - coefficients @ moments, 0.0) / (count - len(TERMS))
-    fit = {
-        "term": TERMS,
-        "coefficient": coefficients,
-        "standard_error": np.sqrt(variance * np.diag(np.linalg.inv(gram))),
-        "review_count": [count] * len(TERMS),
-    }
-    return df.sparkSession.createDataFrame(pa.table(fit))
+    errors = np.sqrt(variance * np.diag(np.linalg.inv(gram)))
+    return local_table(df.sparkSession, zip(TERMS, coefficients, errors, repeat(count)), _FIT_SCHEMA)
 
 
 def fit_helpfulness_model(df: DataFrame, min_votes: int = MIN_VOTES) -> LinearRegressionModel | None:
     """Learn helpfulness from what is known when a review is posted. ``None`` if no review has enough votes."""
-    examples = filter_min_votes(df, min_votes).select(_features(), clamp(F.col("helpfulness_ratio"), 0, 1).alias("label"))
-    with cached(examples):
+    label = clamp(F.col("helpfulness_ratio"), 0, 1).alias("label")
+    with cached(filter_min_votes(df, min_votes).select(_features(), label)) as examples:
         if not examples.count():
             return None
         return LinearRegression(solver="normal", regParam=1e-3, predictionCol="predicted_helpfulness").fit(examples)
@@ -92,11 +87,12 @@ def _cross_products(df: DataFrame, min_votes: int) -> np.ndarray:
         "age_years": F.datediff(latest_date, "review_date") / DAYS_PER_YEAR,
         "ratio": F.col("helpfulness_ratio"),
     }
+    own_pairs = combinations_with_replacement(sorted(own_terms), 2)
     own_sums = (
         filter_min_votes(df, min_votes)
         .select("product_id", *(value.cast("double").alias(name) for name, value in own_terms.items()))
         .groupBy("product_id")
-        .agg(*(F.sum(F.col(a) * F.col(b)).alias(f"{a}_x_{b}") for a, b in combinations_with_replacement(sorted(own_terms), 2)))
+        .agg(*(F.sum(F.col(a) * F.col(b)).alias(f"{a}_x_{b}") for a, b in own_pairs))
     )
     popularity = df.groupBy("product_id").agg(F.log(F.count("*")).alias("log_popularity"))
 
@@ -105,9 +101,10 @@ def _cross_products(df: DataFrame, min_votes: int) -> np.ndarray:
         return F.sum(F.col(f"{a}_x_{b}") * F.pow("log_popularity", pair.count("log_popularity")))
 
     names = (*TERMS, "ratio")
-    upper = own_sums.join(popularity, "product_id").agg(*(total(*pair) for pair in combinations_with_replacement(names, 2)))
+    totals = [total(*pair) for pair in combinations_with_replacement(names, 2)]
+    (upper,) = own_sums.join(popularity, "product_id").agg(*totals).collect()
     matrix = np.zeros((len(names), len(names)))
-    matrix[np.triu_indices(len(names))] = [value or 0.0 for value in upper.collect()[0]]
+    matrix[np.triu_indices(len(names))] = [value or 0.0 for value in upper]
     return matrix + np.triu(matrix, 1).T
 
 

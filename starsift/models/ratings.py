@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from starsift.functions.measures import clamp, mean_from_totals, rating_totals, sums
 from starsift.models.holdout import HOLDOUT_START, split_by_date
+from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.skew import HotKeys
 from starsift.schema import MAX_RATING, MIN_RATING
 from starsift.session import run_together
 from starsift.sources.filesystem import join_path, literal_path
-from starsift.sources.tables import write_table
+from starsift.sources.tables import local_table, write_table
 from starsift.sources.workspace import cached, materialize, materialize_measured
 
 MAX_STEPS = 500
@@ -40,7 +41,7 @@ class RatingModel:
     def save(self, path: str) -> None:
         """Write the model as three Parquet tables under ``path``."""
         spark = self.products.sparkSession
-        mean = spark.range(1, numPartitions=1).select(F.lit(self.mean).cast("double").alias("mean"))
+        mean = local_table(spark, [[self.mean]], "mean double")
         run_together(
             spark,
             lambda: write_table(mean, join_path(path, "mean")),
@@ -100,29 +101,13 @@ def fit_rating_model(df: DataFrame, damping: float = 4.0, tolerance: float = 0.1
     )
     count = F.col("review_count")
     excess = F.col("rating_sum") - count * F.lit(totals["mean"]).cast("double")
-    authored = pairs.where(F.col("customer_id").isNotNull())
+    authored = filter_known_customer(pairs)
     hot_products, hot_customers = _hot_keys(pairs, totals["pair_count"])
 
     def customer_offsets(rows: DataFrame, unexplained: Column) -> DataFrame:
         return rows.groupBy("customer_id").agg((F.sum(unexplained) / (F.sum(count) + damping)).alias("customer_offset"))
 
-    # ``give`` is the share of any residual of a customer's that their own offset takes up.
-    customers = authored.groupBy("customer_id").agg(
-        (1 / (F.sum(count) + damping)).alias("give"), F.sum(excess).alias("customer_excess")
-    )
-    give = F.zeroifnull("give")
-    system = materialize(
-        hot_customers.join(pairs, customers, "left")
-        .groupBy("product_id")
-        .agg(
-            *sums("review_count", "rating_sum"),
-            F.sum(excess - count * give * F.zeroifnull("customer_excess")).alias("residual"),
-            (damping + F.sum(count - count * give * count)).alias("diagonal"),
-            (damping + F.sum(count * F.coalesce(damping * F.col("give"), F.lit(1.0)))).alias("row_sum"),
-        ),
-        "rating-system",
-    )
-
+    system = materialize(_product_system(pairs.withColumn("excess", excess), hot_customers, damping), "rating-system")
     links = authored.select("product_id", "customer_id", "review_count")
     by_product, by_customer = (hot.arrange(links, totals["pair_count"]) for hot in (hot_products, hot_customers))
     with cached(by_product), cached(by_customer):
@@ -140,12 +125,39 @@ def fit_rating_model(df: DataFrame, damping: float = 4.0, tolerance: float = 0.1
         solved = _conjugate_gradients(system, multiply, tolerance)
 
     products = solved.select(
-        "product_id", "review_count", mean_from_totals().alias("average_rating"), F.col("solution").alias("product_offset")
+        "product_id",
+        "review_count",
+        mean_from_totals().alias("average_rating"),
+        F.col("solution").alias("product_offset"),
     )
     explained = hot_products.join(authored, products.select("product_id", "product_offset"))
     return RatingModel(totals["mean"], products, customer_offsets(explained, excess - count * F.col("product_offset")))
 
 
+def _product_system(pairs: DataFrame, hot_customers: HotKeys, damping: float) -> DataFrame:
+    """Give each product's totals and its equation's right-hand side, diagonal entry and row sum.
+
+    A pair's ``excess`` is what its ratings add up to beyond the mean. A customer's ``slack`` is the
+    share of any excess of theirs that their own offset takes up; unknown customers have none.
+    """
+    count, slack = F.col("review_count"), F.zeroifnull("slack")
+    customers = (
+        filter_known_customer(pairs)
+        .groupBy("customer_id")
+        .agg((1 / (F.sum(count) + damping)).alias("slack"), F.sum("excess").alias("customer_excess"))
+    )
+    return (
+        hot_customers.join(pairs, customers, "left")
+        .groupBy("product_id")
+        .agg(
+            *sums("review_count", "rating_sum"),
+            F.sum(F.col("excess") - count * slack * F.zeroifnull("customer_excess")).alias("residual"),
+            (damping + F.sum(count - count * slack * count)).alias("diagonal"),
+            (damping + F.sum(count * F.coalesce(damping * F.col("slack"), F.lit(1.0)))).alias("row_sum"),
+        )
+    )
+
+
 def _conjugate_gradients(system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
     """Add the ``solution`` of a system whose right-hand side is ``residual``.
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.measures import commonest, is_positive
 from starsift.models.ratings import RatingModel, fit_rating_model
+from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group, with_running_total
 from starsift.operators.skew import HotKeys, salted_join, shuffle_partitions
 from starsift.reports.co_reviews import co_reviewed_products
-from starsift.reports.customers import with_known_customer
 from starsift.session import run_together
 from starsift.sources.workspace import materialize, materialize_counted
 
@@ -40,12 +40,13 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
     Gives each one's ``position``, ``predicted_rating``, the ``score`` that it is ranked by and its
     main ``reason``. Needs ``product_category``.
     """
-    opinions = with_known_customer(df).groupBy("customer_id", "product_id").agg(F.bool_and(is_positive()).alias("liked"))
+    liked = F.bool_and(is_positive()).alias("liked")
+    all_opinions = filter_known_customer(df).groupBy("customer_id", "product_id").agg(liked)
     model, neighbours, (opinions, opinion_count) = run_together(
         df.sparkSession,
         lambda: fit_rating_model(df),
         lambda: co_reviewed_products(df.where(is_positive()), k),
-        lambda: materialize_counted(opinions, "opinions"),
+        lambda: materialize_counted(all_opinions, "opinions"),
     )
     products = materialize(_ranked_products(df, model), "ranked-products")
     hot_products = HotKeys.find(opinions, ["product_id"], row_count=opinion_count)
@@ -57,25 +58,32 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
         lambda: _best_of_favourite_categories(reviewed, products, k),
         lambda: _best_unreviewed(reviewed, products, k),
     )
-    backers, interest = F.zeroifnull(F.sum("backers")), F.zeroifnull(F.max("interest"))
-    together, category = LIKED_TOGETHER_BONUS * backers / (backers + 1), CATEGORY_BONUS * interest
-    reason = F.when(together > category, "liked_together").when(category > 0, "favourite_category").otherwise("top_rated")
-    proposals = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*sources, opinions])
+    scored = _score(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources), opinions)
+    predicted = model.expected_rating().alias("predicted_rating")
+    return (
+        top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
+        .join(model.customers, "customer_id", "left")
+        .select("customer_id", "position", "product_id", predicted, "score", "reason")
+    )
+
+
+def _score(proposals: DataFrame, opinions: DataFrame) -> DataFrame:
+    """Merge the proposals of one product to one customer, leaving out those that they have reviewed."""
+    backers = F.zeroifnull(F.sum("backers"))
+    together = LIKED_TOGETHER_BONUS * backers / (backers + 1)
+    category = CATEGORY_BONUS * F.zeroifnull(F.max("interest"))
+    reason = F.when(together > category, "liked_together").when(category > 0, "favourite_category")
+    return (
+        proposals.unionByName(opinions, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(
             F.count("liked").alias("reviewed"),
             F.max("product_offset").alias("product_offset"),
-            (F.max("merit") + together + category).alias("score"),
-            reason.alias("reason"),
+            (F.rint((F.max("merit") + together + category) * 1000) / 1000).alias("score"),
+            reason.otherwise("top_rated").alias("reason"),
         )
         .where(F.col("reviewed") == 0)
     )
-    return (
-        top_per_group(proposals, ["customer_id"], [F.desc("score"), "product_id"], k)
-        .join(model.customers, "customer_id", "left")
-        .select("customer_id", "position", "product_id", model.expected_rating().alias("predicted_rating"), "score", "reason")
-    )
 
 
 def _ranked_products(df: DataFrame, model: RatingModel) -> DataFrame:
@@ -95,19 +103,20 @@ def _ranked_products(df: DataFrame, model: RatingModel) -> DataFrame:
     return ranked.select(*_OFFER, "product_category", F.col("running_total").alias("rank"))
 
 
-def _liked_together(opinions: DataFrame, hot_products: HotKeys, neighbours: DataFrame, products: DataFrame) -> DataFrame:
+def _liked_together(opinions: DataFrame, hot: HotKeys, neighbours: DataFrame, products: DataFrame) -> DataFrame:
+    """Propose the above-average neighbours of each product that a customer liked."""
     links = neighbours.select(F.col("product_id").alias("liked_id"), F.col("other_product_id").alias("product_id"))
     offers = salted_join(links, products.where(F.col("merit") > 0), ["product_id"]).select(
         F.col("liked_id").alias("product_id"), F.struct(*_OFFER).alias("offer")
     )
-    return hot_products.join(opinions.where("liked"), offers).select("customer_id", "offer.*", F.lit(1).alias("backers"))
+    return hot.join(opinions.where("liked"), offers).select("customer_id", "offer.*", F.lit(1).alias("backers"))
 
 
 def _best_of_favourite_categories(reviewed: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Propose the ``k`` best products of the categories in which a customer has reviewed the most."""
     tastes = reviewed.where(F.col("product_category").isNotNull()).groupBy("customer_id", "product_category").count()
-    favourites, favourite_count = materialize_counted(
-        top_per_group(tastes, ["customer_id"], [F.desc("count"), "product_category"], FAVOURITE_CATEGORIES), "favourites"
-    )
+    strongest = top_per_group(tastes, ["customer_id"], [F.desc("count"), "product_category"], FAVOURITE_CATEGORIES)
+    favourites, favourite_count = materialize_counted(strongest, "favourites")
     best = top_per_group(products, ["product_category"], ["rank"], k)
     interest = F.col("count") / (F.col("count") + 1)
     return salted_join(favourites, best.drop("position"), ["product_category"], row_count=favourite_count).select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import is_verified, review_count, share_of
-from starsift.reports.customers import with_known_customer
+from starsift.operators.cleaning import filter_known_customer
 from starsift.session import run_together
 from starsift.sources.csv_reports import write_report
 from starsift.sources.workspace import materialize_counted, materialize_measured
@@ -34,17 +34,18 @@ def segment_customers(df: DataFrame, segments: int = SEGMENTS, restarts: int = R
     Most customers write a review or two and so share their point with many others. The clustering
     runs on the distinct points, weighted, which has the same optimum at a fraction of the work.
     """
-    habits = with_known_customer(df).groupBy("customer_id").agg(
-        review_count(),
-        F.avg("star_rating").alias("average_rating"),
-        share_of(is_verified()).alias("verified_share"),
-        share_of(F.col("total_votes") > 0).alias("voted_share"),
+    habits = (
+        filter_known_customer(df)
+        .groupBy("customer_id")
+        .agg(
+            review_count(),
+            F.avg("star_rating").alias("average_rating"),
+            share_of(is_verified()).alias("verified_share"),
+            share_of(F.col("total_votes") > 0).alias("voted_share"),
+        )
     )
     axes = _axes()
-    spreads = {
-        name: F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for name, value in axes.items()
-    }
-    habits, spreads = materialize_measured(habits, "habits", **spreads)
+    habits, spreads = materialize_measured(habits, "habits", **{name: _spread(value) for name, value in axes.items()})
     if not any(deviation for _, deviation in spreads.values()):
         return habits.withColumn("segment", F.lit(0))
 
@@ -79,6 +80,11 @@ def _best_clustering(counted_points: DataFrame, segments: int, restarts: int) ->
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+def _spread(value: Column) -> Column:
+    """Aggregate: the mean and the standard deviation, which is null for a constant."""
+    return F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+
+
 def _axes() -> dict[str, Column]:
     shares = {name: F.col(name) for name in ("average_rating", "verified_share", "voted_share")}
     return {"log_review_count": F.log("review_count"), **shares}

@@ -58,9 +58,8 @@ def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed:
         model = learner.fit(counted)
         mix = F.col("mix")
         main_topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-        assigned = (
-            model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")).withColumn("topic", main_topic)
-        )
+        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+        assigned = mixes.withColumn("topic", main_topic)
         return _describe(assigned, _telling_words(model.topicsMatrix().toArray(), vocabulary, top_words), total)
 
 

@@ -164,5 +164,10 @@ def filter_min_votes(df: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     return df.where(F.col("total_votes") >= min_votes)
 
 
+def filter_known_customer(df: DataFrame) -> DataFrame:
+    """Keep the rows that name their customer."""
+    return df.where(F.col("customer_id").isNotNull())
+
+
 def _validate(typed: DataFrame) -> DataFrame:
     return fill_votes(filter_rating(drop_incomplete(typed)))

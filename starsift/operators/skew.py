@@ -67,6 +67,8 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
+        if rows.select(*self.columns).dtypes != table.select(*self.columns).dtypes:
+            raise TypeError(f"{self.columns} must have the same types on both sides, or they would hash differently")
         if not self.hashes_by_slices:
             return rows.join(table, list(self.columns), how)
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices() - 1)))

@@ -21,7 +21,7 @@ from starsift.sources.csv_reports import read_report, write_report
 from starsift.sources.filesystem import join_path
 from starsift.sources.head import read_head
 from starsift.sources.review_files import read_reviews
-from starsift.sources.tables import register_reviews
+from starsift.sources.tables import CLEAN_VIEW, local_table, register_reviews
 from starsift.sources.workspace import materialize_counted
 
 FULL_REPORTS = {
@@ -52,15 +52,13 @@ def run_full_analysis(spark: SparkSession, path: str, out_dir: str) -> dict[str,
     raw = read_reviews(spark, path).observe(raw_rows, F.count("*").alias("count"))
     reviews, valid_count = materialize_counted(clean_reviews(raw), "clean-reviews")
     raw_count = raw_rows.get["count"]
-    counts = {"raw_count": raw_count, "valid_count": valid_count, "removed_count": raw_count - valid_count}
-    register_reviews(reviews)
+    counts = (raw_count, valid_count, raw_count - valid_count)
+    register_reviews(reviews, CLEAN_VIEW)
     outputs = {
-        QUALITY_SUMMARY: spark.range(1, numPartitions=1).select(
-            *(F.lit(count).cast("long").alias(name) for name, count in counts.items())
-        ),
+        QUALITY_SUMMARY: local_table(spark, [counts], "raw_count bigint, valid_count bigint, removed_count bigint"),
         OVERVIEW_SUMMARY: dataset_overview(reviews),
         **{name: report(reviews) for name, report in FULL_REPORTS.items()},
-        SQL_SUMMARY: verified_summary_sql(spark),
+        SQL_SUMMARY: verified_summary_sql(spark, CLEAN_VIEW),
     }
     return _publish(spark, outputs, out_dir)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from starsift.session import run_together
 from starsift.sources.filesystem import join_path, literal_path
 from starsift.sources.review_files import ExportFile, list_files, read_files
 from starsift.sources.store import LogTable, Store
-from starsift.sources.tables import write_table
+from starsift.sources.tables import local_table, write_table
 from starsift.sources.workspace import cached
 
 INGESTED_REVIEWS = LogTable("reviews", f"{CLEAN_SCHEMA}, file_name string, review_year int", ("review_year",))
@@ -31,7 +30,8 @@ def load_strictly(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     Returns each export's status and counts.
     """
     files = list_files(spark, path)
-    records = read_files(spark, files).select("file_name", F.lit(1).alias("record"), first_malformed_value().alias("fault"))
+    fault = first_malformed_value().alias("fault")
+    records = read_files(spark, files).select("file_name", F.lit(1).alias("record"), fault)
     findings = (
         records.unionByName(_file_table(spark, files).select("file_name"), allowMissingColumns=True)
         .groupBy("file_name", "fault")
@@ -108,5 +108,4 @@ def _ingest_batch(store: Store, files: list[ExportFile]) -> None:
 
 
 def _file_table(spark: SparkSession, files: list[ExportFile]) -> DataFrame:
-    names, uris = [file.name for file in files], [file.uri for file in files]
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string()), "uri": pa.array(uris, pa.string())}))
+    return local_table(spark, [(file.name, file.uri) for file in files], LOADED_FILES.schema)

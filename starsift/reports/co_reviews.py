@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import partitions_for, salted_join
-from starsift.sources.workspace import materialize_counted, materialize_measured
+from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
 MAX_PAIRED_PRODUCTS = 256
 MIN_SHARED_CUSTOMERS = 2
@@ -37,7 +38,7 @@ def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int = MAX_PAIRED
     work between two exact methods and has no effect on the result.
     """
     links, link_count = materialize_counted(
-        df.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct(), "links"
+        filter_known_customer(df).select("customer_id", "product_id").distinct(), "links"
     )
     reach = links.groupBy("customer_id").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     is_prolific = F.col("reach") > max_paired
@@ -94,7 +95,7 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
         "circles",
     )
     firsts = top_per_group(members, ["circle"], ["product_id"], k + 1)
-    circle_customers, _ = materialize_counted(
+    circle_customers = materialize(
         salted_join(prolific, firsts.where(F.col("position") == 1), ["product_id"]).select("circle", "customer"),
         "circle-customers",
     )
@@ -112,7 +113,7 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
         ),
         "pairs",
     )
-    overlaps, _ = materialize_counted(
+    overlaps = materialize(
         _circle_overlaps(circle_customers, pairs.where(in_circles).select(*_CIRCLES), block_size, tasks), "overlaps"
     )
     paired = salted_join(pairs, overlaps, _CIRCLES, "left", row_count=pair_count).select(
@@ -187,5 +188,6 @@ def _both_ways(pairs: DataFrame, sides: tuple[str, str]) -> DataFrame:
     def pair(left: str, right: str) -> Column:
         return F.struct(F.col(left).alias(first), F.col(right).alias(second))
 
-    ways = F.slice(F.array(pair(first, second), pair(second, first)), 1, (F.col(first) != F.col(second)).cast("int") + 1)
+    forth, back = pair(first, second), pair(second, first)
+    ways = F.when(F.col(first) == F.col(second), F.array(forth)).otherwise(F.array(forth, back))
     return pairs.select(F.inline(ways), *(name for name in pairs.columns if name not in sides))

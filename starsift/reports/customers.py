@@ -16,20 +16,16 @@ from starsift.functions.measures import (
     review_count,
     sums,
 )
+from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.quantiles import with_places
 
 
-def with_known_customer(df: DataFrame) -> DataFrame:
-    """Keep the rows that name their customer."""
-    return df.where(F.col("customer_id").isNotNull())
-
-
 def customer_profiles(df: DataFrame) -> DataFrame:
     """Summarize each customer's activity, ratings and helpfulness.
 
     Gaps are measured between daily totals, so the busiest customer's window has one row per day.
     """
-    authored = with_known_customer(df)
+    authored = filter_known_customer(df)
     previous_day = F.lag("review_date").over(Window.partitionBy("customer_id").orderBy("review_date"))
     activity = (
         authored.groupBy("customer_id", "review_date")
@@ -64,7 +60,7 @@ def customer_profiles(df: DataFrame) -> DataFrame:
 def customer_cohorts(df: DataFrame) -> DataFrame:
     """Follow the customers who first wrote in each year through the later years."""
     cohort_years = (
-        with_known_customer(df)
+        filter_known_customer(df)
         .groupBy("customer_id", review_year())
         .agg(*rating_totals())
         .withColumn("cohort_year", F.min("review_year").over(Window.partitionBy("customer_id")))

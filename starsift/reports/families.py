@@ -49,4 +49,5 @@ def product_families(df: DataFrame) -> DataFrame:
         F.sum("review_count").alias("family_review_count"),
         (F.sum("rating_sum") / F.sum("review_count")).alias("family_rating"),
     )
-    return salted_join(members.select("product_id", "family"), families, ["family"], row_count=member_count).drop("family")
+    described = salted_join(members.select("product_id", "family"), families, ["family"], row_count=member_count)
+    return described.drop("family")

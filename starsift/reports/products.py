@@ -43,7 +43,9 @@ def product_stats(df: DataFrame, count: str = SAMPLE_COUNT) -> DataFrame:
     )
 
 
-def filter_min_reviews(stats: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, count: str = SAMPLE_COUNT) -> DataFrame:
+def filter_min_reviews(
+    stats: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, count: str = SAMPLE_COUNT
+) -> DataFrame:
     """Keep the rows of :func:`product_stats` that rest on at least ``min_reviews`` reviews."""
     return stats.where(F.col(count) >= min_reviews)
 

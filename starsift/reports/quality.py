@@ -13,6 +13,7 @@ from starsift.operators.cleaning import clean_reviews, is_valid
 from starsift.operators.duplicates import deduplicate_reviews
 from starsift.operators.ranking import greatest_per_key
 from starsift.schema import NUMBER_COLUMNS, REVIEW_COLUMNS
+from starsift.sources.tables import local_table
 
 
 def quality_summary(raw: DataFrame) -> DataFrame:
@@ -30,9 +31,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     names = F.lit(raw.columns)
     counted = raw.select(F.posexplode(F.array(*raw.columns)).alias("column_no", "value")).groupBy("column_no", "value")
     # One weightless null per column keeps every column in the profile of an empty table.
-    placeholders = raw.sparkSession.range(len(raw.columns), numPartitions=1).selectExpr(
-        "int(id) AS column_no", "string(NULL) AS value", "0L AS count"
-    )
+    nulls = [(column_no, None, 0) for column_no in range(len(raw.columns))]
+    placeholders = local_table(raw.sparkSession, nulls, "column_no int, value string, count bigint")
 
     name, value = names[F.col("column_no")], F.col("value")
     present = value.isNotNull()
@@ -59,7 +59,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def suspect_value_audit(raw: DataFrame) -> DataFrame:
     """Count the valid reviews, and their products, that carry each kind of doubtful value."""
     helpful, total = F.col("helpful_votes"), F.col("total_votes")
-    marked = raw.withColumn("defaulted", parse_integer("helpful_votes").isNull() | parse_integer("total_votes").isNull())
+    defaulted = parse_integer("helpful_votes").isNull() | parse_integer("total_votes").isNull()
     issues = {
         "helpful_exceeds_total": helpful > total,
         "negative_votes": (helpful < 0) | (total < 0),
@@ -69,7 +69,7 @@ def suspect_value_audit(raw: DataFrame) -> DataFrame:
         "missing_title": F.col("product_title").isNull(),
     }
     per_product = (
-        clean_reviews(marked, keep=["defaulted"])
+        clean_reviews(raw.withColumn("defaulted", defaulted), keep=["defaulted"])
         .groupBy("product_id")
         .agg(review_count("valid_count"), *(F.count_if(found).alias(issue) for issue, found in issues.items()))
     )

@@ -19,7 +19,7 @@ from starsift.reports import (
     trends,
     verified,
 )
-from starsift.sources.tables import raw_reviews, register_reviews, valid_reviews
+from starsift.sources.tables import CLEAN_VIEW, raw_reviews, register_reviews, valid_reviews
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def verified_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verified_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verified-purchase summary, answered in SQL over the registered clean reviews."""
-    register_reviews(valid_reviews(spark, data_dir))
-    return verified.verified_summary_sql(spark)
+    register_reviews(valid_reviews(spark, data_dir), CLEAN_VIEW)
+    return verified.verified_summary_sql(spark, CLEAN_VIEW)
 
 
 def verified_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:

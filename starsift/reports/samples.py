@@ -20,6 +20,7 @@ from starsift.schema import (
     SAMPLE_BUCKETS,
     TOP_PRODUCTS,
 )
+from starsift.sources.tables import local_table
 
 HEAD_SIZES = (1_000, 10_000, HEAD_RECORDS)
 
@@ -58,7 +59,8 @@ def hash_sample_accuracy(
         review_count(),
         F.array(*(F.count_if(F.col("bucket") == bucket) for bucket in range(buckets))).alias("bucket_counts"),
     )
-    per_bucket = ("product_id", "product_title", "review_count", F.posexplode("bucket_counts").alias("bucket", SAMPLE_COUNT))
+    sample_counts = F.posexplode("bucket_counts").alias("bucket", SAMPLE_COUNT)
+    per_bucket = ("product_id", "product_title", "review_count", sample_counts)
     eligible = filter_min_reviews(products, min_reviews, "review_count")
 
     true_list = eligible.orderBy(*most_reviewed_first("review_count")).limit(k).select(*per_bucket)
@@ -75,7 +77,7 @@ def hash_sample_accuracy(
         .agg(F.count_if(F.col("lists") == 2).alias("top_overlap"), F.max("error").alias("max_count_error"))
     )
     sizes = bucketed.groupBy("bucket").agg(review_count(), F.avg("star_rating").alias("average_rating"))
-    every_bucket = df.sparkSession.range(buckets, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
+    every_bucket = local_table(df.sparkSession, [[bucket] for bucket in range(buckets)], "bucket int")
     return (
         every_bucket.join(sizes, "bucket", "left")
         .join(comparison, "bucket", "left")
@@ -116,9 +118,7 @@ def head_sample_bias(records: DataFrame, head: DataFrame, sizes: Sequence[int] =
             *(share_of(F.col("star_rating") == rating).alias(f"share_{rating}") for rating in ratings),
         )
     )
-    every_sample = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([*of_records, *of_head])).alias("sample_name")
-    )
+    every_sample = local_table(records.sparkSession, [[name] for name in of_records | of_head], "sample_name string")
     is_whole = F.col("sample_name") == "all"
     shares = [F.col(f"share_{rating}") for rating in ratings]
     distance = sum(F.abs(share - F.max(F.when(is_whole, share)).over(Window.partitionBy())) for share in shares) / 2

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These two let the batches and steps of a job reuse each other's compiled code.

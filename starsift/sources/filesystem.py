@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,7 +52,8 @@ def file_size(spark: SparkSession, path: str) -> int:
 def first_line(spark: SparkSession, path: str) -> str:
     """Read the first line of a UTF-8 file, which may be compressed; empty for an empty file."""
     filesystem, location = _locate(spark, path)
-    codec = _new(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", filesystem.getConf()).getCodec(location)
+    codecs = _new(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", filesystem.getConf())
+    codec = codecs.getCodec(location)
     stream = filesystem.open(location)
     try:
         if codec is not None:
@@ -68,11 +70,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def create_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent``. It alone is removed again when the application ends."""
+    folder = join_path(parent, f"transient-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def require_replaceable(spark: SparkSession, path: str, also_output: tuple[str, ...] = ()) -> None:
     """Refuse an output path that holds anything but earlier output, so a typo cannot cost data."""
-    foreign = [name for name in list_names(spark, path) if not (_WRITTEN_BY_SPARK.fullmatch(name) or name in also_output)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not earlier output; choose another folder")
+    for name in list_names(spark, path):
+        if name not in also_output and not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name!r}, which is not earlier output; choose another folder")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.schema import HEAD_COLUMNS, HEAD_RECORDS
 from starsift.sources.filesystem import file_size
 from starsift.sources.review_files import ExportFile, list_files, read_files
+from starsift.sources.tables import local_table
 from starsift.sources.workspace import checkpoint
 
 # Only decides how many files are opened at first. If they fall short, more are read.
@@ -37,15 +37,11 @@ def read_head(
         budget *= 4
 
     # Row ids are consecutive within a split, so one shift per split turns them into positions.
-    shifts, before = {"file_no": [], "split_start": [], "shift": []}, 0
+    shifts, before = [], 0
     for file_no, split_start, size, first_row_id in sorted(splits):
-        if before >= n:
-            break
-        shifts["file_no"].append(file_no)
-        shifts["split_start"].append(split_start)
-        shifts["shift"].append(before + 1 - first_row_id)
+        shifts.append((file_no, split_start, before + 1 - first_row_id))
         before += size
-    shift_table = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in shifts.items()}))
+    shift_table = local_table(spark, shifts, "file_no bigint, split_start bigint, shift bigint")
     return (
         records.join(shift_table, ["file_no", "split_start"])
         .select((F.col("row_id") + F.col("shift")).alias("position"), "file_name", *columns)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,17 @@ _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are applied in one commit, their number and, for a period of the feed, its first day."""
+    """Rows that are applied in one commit. A period of the feed comes with its size and first day."""
 
     rows: DataFrame
-    size: int
+    known_size: int | None = None
     first_day: date | None = None
 
+    @cached_property
+    def size(self) -> int:
+        """The number of rows, counted only if it is needed and not known."""
+        return self.rows.count() if self.known_size is None else self.known_size
+
 
 class Store:
     """A folder of tables, as of the last batch that was committed when it was opened."""
@@ -139,12 +145,17 @@ class KeyedTable(_Table):
             current = self._newest(changes).unionByName(untouched)
         return current.drop("written_in")
 
-    def lookup(self, store: Store, wanted: DataFrame) -> DataFrame:
-        """Give the current rows that equal a row of ``wanted`` in all its columns, which a key must never change."""
-        return self._newest(self.versions(store, wanted)).drop("written_in")
+    def lookup(self, store: Store, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+        """Give the current rows that equal a row of ``wanted`` in its columns and meet ``condition``.
+
+        Both filter the scan, before versions are compared. Once a key's rows pass, its later rows
+        must therefore pass too.
+        """
+        versions = self.versions(store, wanted)
+        return self._newest(versions if condition is None else versions.where(condition)).drop("written_in")
 
     def versions(self, store: Store, wanted: DataFrame) -> DataFrame:
-        """Give the rows of :meth:`lookup` among some superseded ones, with the batch they were ``written_in``."""
+        """Give the rows that match ``wanted``, current and superseded, with the batch they were ``written_in``."""
         rows = self._scan(store, self._layers(store, store.batch_count - 1))
         return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 

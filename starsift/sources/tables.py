@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.operators.cleaning import clean_reviews
@@ -14,7 +15,8 @@ from starsift.sources.filesystem import join_path, literal_path, require_replace
 
 REVIEWS_TABLE = "reviews.parquet"
 FEED_TABLE = "review_feed.parquet"
-REVIEWS_VIEW = "clean_reviews"
+# The name under which the jobs offer the clean reviews to SQL.
+CLEAN_VIEW = "clean_reviews"
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +34,21 @@ def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(join_path(data_dir, FEED_TABLE))
 
 
-def register_reviews(df: DataFrame, name: str = REVIEWS_VIEW) -> None:
+def register_reviews(df: DataFrame, name: str = "reviews") -> None:
     """Make clean reviews queryable in SQL under ``name``, replacing what had that name before."""
     df.createOrReplaceTempView(name)
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a table of a few rows that are at hand. Passed as Arrow, it needs no Python workers to be read."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Give a table without rows, which the optimizer removes from any join or union."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    return local_table(spark, [], schema).limit(0)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

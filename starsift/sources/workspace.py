@@ -10,10 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.filesystem import join_path, literal_path
+from starsift.sources.filesystem import create_transient_folder, join_path, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_transient_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder that ``spark.checkpoint.dir`` names.
@@ -31,10 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder inside the shared one."""
+    """Name a fresh folder inside the shared one, for a result that stays."""
     return join_path(shared_folder(spark), "starsift", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a fresh folder inside the shared one, for data that goes when the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _transient_folders:
+        _transient_folders[shared] = create_transient_folder(spark, join_path(shared, "starsift"))
+    return join_path(_transient_folders[shared], f"{purpose}-{uuid.uuid4().hex}")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once, into the shared folder. For a modest, narrow result this beats :func:`materialize`."""
     context = df.sparkSession.sparkContext
@@ -49,7 +59,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     That cuts its lineage, lets each later reader prune columns, and gives the optimizer its real
     size when it chooses between a broadcast and a shuffle.
     """
-    folder = new_folder(df.sparkSession, purpose)
+    folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
 

@@ -25,14 +25,16 @@ DAILY_TOTALS = ReportTable(
 )
 LATE_CHANGES = LogTable(
     "late_changes",
-    "change_id bigint, changed_at timestamp, received_at timestamp, review_id string, product_id string, star_rating int",
+    "change_id bigint, changed_at timestamp, received_at timestamp, "
+    "review_id string, product_id string, star_rating int",
 )
 RANKING = ReportTable(
     "trending_products", "window_start date, position int, product_id string, change_count bigint, rating_sum bigint"
 )
 ALERT_STATES = KeyedTable(
     "alerts",
-    "product_id string, change_day date, change_count bigint, average_rating double, baseline_rating double, raised boolean",
+    "product_id string, change_day date, change_count bigint, "
+    "average_rating double, baseline_rating double, raised boolean",
     key=("product_id", "change_day"),
 )
 

@@ -26,11 +26,9 @@ def start_product_ratings(feed: DataFrame, store_dir: str, interval: str | None
 
 def product_ratings(store: Store) -> DataFrame:
     """Give the count, mean rating and helpful votes of each product that has live reviews."""
-    return (
-        PRODUCT_TOTALS.read(store)
-        .where(F.col("review_count") > 0)
-        .select("product_id", "review_count", F.round(mean_from_totals(), 2).alias("average_rating"), "total_helpful_votes")
-    )
+    live = PRODUCT_TOTALS.read(store).where(F.col("review_count") > 0)
+    average_rating = F.round(mean_from_totals(), 2).alias("average_rating")
+    return live.select("product_id", "review_count", average_rating, "total_helpful_votes")
 
 
 def _update_products(store: Store, batch: Batch) -> None:

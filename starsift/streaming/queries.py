@@ -18,7 +18,7 @@ from starsift.session import overriding
 from starsift.sources.filesystem import join_path
 from starsift.sources.store import Store
 from starsift.sources.tables import FEED_TABLE, REVIEWS_TABLE, valid_reviews
-from starsift.sources.workspace import new_folder
+from starsift.sources.workspace import new_folder, scratch_folder
 from starsift.streaming import activity, products, reviews, sessions
 from starsift.streaming.runner import file_stream
 
@@ -65,7 +65,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's activity, grouped into sittings."""
-    return sessions.SESSIONS.read(_replay(spark, data_dir, FEED_TABLE, sessions.start_customer_sessions))
+    return sessions.customer_sessions(_replay(spark, data_dir, FEED_TABLE, sessions.start_customer_sessions))
 
 
 def stream_rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,6 @@ def _as_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFram
     rows = spark.read.schema(schema).parquet(path)
     files, splits = len(rows.inputFiles()), rows.rdd.getNumPartitions()
     if files < REPLAY_BATCHES:
-        path, files = new_folder(spark, "arrivals"), REPLAY_BATCHES * max(splits, 1)
+        path, files = scratch_folder(spark, "arrivals"), REPLAY_BATCHES * max(splits, 1)
         rows.repartition(files).write.parquet(path)
     return file_stream(spark, path, schema, math.ceil(files / REPLAY_BATCHES)), splits

@@ -79,8 +79,8 @@ def start_job(
         label = f"batch-{batch_id}"
         # Stateful operators must run exactly once per batch, even a replayed one, to save their state.
         with cached(rows) if stateful else nullcontext():
-            size = rows.count()
-            if size and not store.has(label):
+            size = rows.count() if stateful else None
+            if size != 0 and not store.has(label):
                 apply(store, Batch(rows, size))
                 store.commit(label)
 

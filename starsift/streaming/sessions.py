@@ -1,70 +1,94 @@
 """Sittings in which a customer writes or edits reviews, kept up to date from the change feed.
 
 Spark's ``session_window`` can emit a session only once a watermark has closed it, and then drops
-what comes later. Here a change counts however late it is and may join two stored sessions, so each
-batch rebuilds the sessions of the customers in it from their stored activity.
+what comes later. Here a change counts however late it is and may join two stored sessions. Each
+batch therefore reopens its customers' sessions back to its own earliest change and rebuilds them
+from their stored activity. Older files are skipped by their statistics.
+
+Time is cut into slots as long as the gap between sessions, so no gap can fall inside a slot.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import more_than_apart, time_slot
+from starsift.operators.cleaning import filter_known_customer
+from starsift.operators.ranking import greatest_per_key
 from starsift.operators.skew import lookup_keys
-from starsift.reports.customers import with_known_customer
+from starsift.session import run_together
 from starsift.sources.store import Batch, KeyedTable, LogTable, Store
 from starsift.streaming.runner import first_deliveries, start_job
 
 SESSION_GAP_SECONDS = 30 * 60
 
-ACTIVITY = LogTable("activity", "customer_id string, changed_at timestamp, product_id string, star_rating int")
-SESSIONS = KeyedTable(
+ACTIVITY = LogTable(
+    "activity", "customer_id string, changed_at timestamp, product_id string, star_rating int, slot bigint"
+)
+# A session that gains an earlier start gets a new key; its old row stays, no longer ``standing``.
+SESSION_STATES = KeyedTable(
     "sessions",
-    "customer_id string, session_start timestamp, session_end timestamp, "
-    "change_count bigint, product_count bigint, average_rating double",
-    key=("customer_id",),
+    "customer_id string, session_start timestamp, session_end timestamp, change_count bigint, "
+    "product_count bigint, average_rating double, first_slot bigint, last_slot bigint, standing boolean",
+    key=("customer_id", "session_start"),
 )
 
 
 def start_customer_sessions(
     feed: DataFrame, store_dir: str, interval: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep ``SESSIONS`` up to date, including the sessions that are still open."""
+    """Keep :func:`customer_sessions` up to date. A store must keep the ``gap_seconds`` that it began with."""
+    changes = first_deliveries(filter_known_customer(feed), "customer_id", "changed_at", "product_id", "star_rating")
+    activity = changes.drop("change_id").withColumn("slot", time_slot("changed_at", gap_seconds))
+    return start_job(activity, store_dir, partial(_update_sessions, gap_seconds=gap_seconds), interval)
 
-    def rebuild(store: Store, batch: Batch) -> None:
-        customers = lookup_keys(batch.rows, ["customer_id"], batch.size)
-        earlier = ACTIVITY.read(store).join(customers, "customer_id", "left_semi")
-        added = ACTIVITY.write(store, batch.rows.drop("change_id"))
-        SESSIONS.write(store, sessionize(earlier.unionByName(added), gap_seconds))
 
-    changes = first_deliveries(with_known_customer(feed), "customer_id", "changed_at", "product_id", "star_rating")
-    return start_job(changes, store_dir, rebuild, interval)
+def customer_sessions(store: Store) -> DataFrame:
+    """Give every session, also those still open, with its changes, products and mean rating."""
+    return SESSION_STATES.read(store).where("standing").drop("first_slot", "last_slot", "standing")
 
 
-def sessionize(changes: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Group each customer's changes into sessions, parted by pauses of more than ``gap_seconds``.
+def _update_sessions(store: Store, batch: Batch, gap_seconds: int) -> None:
+    customers = lookup_keys(batch.rows, ["customer_id"], batch.size)
+    horizon = batch.rows.agg(F.min("slot") - 1).first()[0]
+    within_reach = F.col("last_slot") >= horizon
+    reopened = SESSION_STATES.lookup(store, customers, within_reach).where("standing")
+    first_slot = reopened.agg(F.least(F.min("first_slot"), F.lit(horizon))).first()[0]
+
+    earlier = ACTIVITY.read(store).where(F.col("slot") >= first_slot).join(customers, "customer_id", "left_semi")
+    # A session that ends before the horizon may have been read only in part, and cannot have changed.
+    rebuilt = _sessionize(earlier.unionByName(batch.rows), gap_seconds).where(within_reach)
+    states = rebuilt.withColumn("standing", F.lit(True)).unionByName(reopened.withColumn("standing", F.lit(False)))
+    run_together(
+        store.spark,
+        lambda: ACTIVITY.write(store, batch.rows),
+        lambda: SESSION_STATES.write(store, greatest_per_key(states, SESSION_STATES.key, ["standing"])),
+    )
+
 
-    Time is cut into slots as long as the gap, so no pause can fall inside one. Only the slots are
-    put in order, which bounds the busiest customer's window by the calendar.
-    """
-    changes = changes.withColumn("slot", time_slot("changed_at", gap_seconds))
+def _sessionize(activity: DataFrame, gap_seconds: int) -> DataFrame:
+    """Group activity into sessions. Only slots are put in order, so the calendar bounds every window."""
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     after_pause = more_than_apart(F.lag("last_change").over(in_order), "first_change", gap_seconds)
     slots = (
-        changes.groupBy("customer_id", "slot")
+        activity.groupBy("customer_id", "slot")
         .agg(F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change"))
         .withColumn("opened", F.when(F.coalesce(after_pause, F.lit(True)), F.col("first_change")))
         .select("customer_id", "slot", F.max("opened").over(in_order).alias("session_start"))
     )
     return (
-        changes.join(slots, ["customer_id", "slot"])
+        activity.join(slots, ["customer_id", "slot"])
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("changed_at").alias("session_end"),
             F.count("*").alias("change_count"),
             F.count_distinct("product_id").alias("product_count"),
             F.avg("star_rating").alias("average_rating"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
         )
     )

@@ -12,7 +12,8 @@ FLAGS = [*"YYYYYNNNN", "y", "Y ", "", None]
 TITLES = ["Alpha"] * 12 + ["alpha", " Alpha ", 'say "hi", twice', "a\\b\\", "tab\there", "two\nlines", "007", "", None]
 CATEGORIES = ["Books", "Books", "books", "TV/Film", "Home, Garden", "Café", "Café", "a=b%20", "..", "", None]
 PRODUCTS = [*["p1"] * 14, *["P1"] * 6, "p1 ", "01", "1", "", "～", "\U0001f600", None, *(f"q{n}" for n in range(22))]
-ODD_DATES = ["2014", "2014-8", "2014-8-3", " 2012-02-29 ", "2013-10-20T00:00", "2014-02-30", "2014-08 x", "07/21/2014", None]
+ODD_DATES = ["2014", "2014-8", "2014-8-3", " 2012-02-29 ", "2013-10-20T00:00"]
+BAD_DATES = ["2014-02-30", "2014-08 x", "07/21/2014", None]
 WORDS = ["good", "Good", "BAD", "not", "plot", "<br />", "<BR />", "café", "Жук", "あい", "x2y", "\U0001f600"]
 
 
@@ -34,12 +35,15 @@ def awkward_feed(count: int = 700) -> list[dict]:
         fields = _core_fields(chance, ids=60)
         if minute < 0 and fields["product_id"] == "p1":
             fields["star_rating"] = 1
-        rows.append(change(change_id, minute, kind, delay, **({"review_id": fields["review_id"]} if kind == "delete" else fields)))
+        if kind == "delete":
+            fields = {"review_id": fields["review_id"]}
+        rows.append(change(change_id, minute, kind, delay, **fields))
     return [*rows, *chance.choices(rows, k=count // 10)]
 
 
 def _core_fields(chance: random.Random, ids: int) -> dict:
-    plain_date = f"{chance.choice([2009, 2012, 2013, 2014, 2014, 2015])}-{chance.randint(1, 8):02}-{chance.randint(1, 4):02}"
+    year = chance.choice([2009, 2012, 2013, 2014, 2014, 2015])
+    plain_date = f"{year}-{chance.randint(1, 8):02}-{chance.randint(1, 4):02}"
     return {
         "customer_id": chance.choice([*["c1"] * 5, "C1", "NA", "", None, *[f"c{chance.randrange(150)}"] * 9]),
         "review_id": chance.choice([*[f"r{chance.randrange(ids)}"] * 30, "r1 ", "RÉ", "", None]),
@@ -49,7 +53,7 @@ def _core_fields(chance: random.Random, ids: int) -> dict:
         "helpful_votes": chance.choice(VOTES),
         "total_votes": chance.choice(VOTES),
         "verified_purchase": chance.choice(FLAGS),
-        "review_date": chance.choice(ODD_DATES) if chance.random() < 0.1 else plain_date,
+        "review_date": chance.choice(ODD_DATES + BAD_DATES) if chance.random() < 0.1 else plain_date,
     }
 
 

@@ -23,7 +23,8 @@ INTEGERS = {
     "000000000000012": 12,
     "2147483647": 2147483647,
     "-2147483648": -2147483648,
-    **dict.fromkeys(["2147483648", "4.0", "1e1", "1,204", "5 5", "+", "-", ".", " ", "", "x", "\x015", "5\x7f", "٥", " 5", None]),
+    **dict.fromkeys(["2147483648", "4.0", "1e1", "1,204", "5 5", "+", "-", ".", " ", "", "x"]),
+    **dict.fromkeys(["\x015", "5\x7f", "٥", " 5", None]),
 }
 NUMBERS = {
     "4.5": 4.5,
@@ -45,8 +46,8 @@ DATES = {
     "2015-08-31 any\nthing": date(2015, 8, 31),
     "0001-01-01": date(1, 1, 1),
     "9999-12-31": date(9999, 12, 31),
-    **dict.fromkeys(["2014-02-30", "2014-13-01", "2014-08 10", "2014T", "14-08-03", "07/21/2014", "0000-01-01", "20140-1-01"]),
-    **dict.fromkeys(["2014-008-3", "2014-08-3\x01", "2014-08-03x", "2014-", "unknown", "", None]),
+    **dict.fromkeys(["2014-02-30", "2014-13-01", "2014-08 10", "2014T", "14-08-03", "07/21/2014", "0000-01-01"]),
+    **dict.fromkeys(["20140-1-01", "2014-008-3", "2014-08-3\x01", "2014-08-03x", "2014-", "unknown", "", None]),
 }
 
 
@@ -59,7 +60,7 @@ def test_parsers_read_exactly_their_grammar(spark, setting, ansi, parse, cases):
 
 
 def test_rounded_quotient_agrees_with_decimal_rounding(spark):
-    pairs = spark.range(1001 * 1000).select((F.col("id") % 1001 - 300).alias("h"), (F.floor(F.col("id") / 1001) + 1).alias("t"))
+    pairs = spark.range(1001 * 1000).selectExpr("id % 1001 - 300 AS h", "id DIV 1001 + 1 AS t")
     exact = F.round(F.col("h").cast("decimal(20, 10)") / F.col("t"), 3).cast("double")
     assert pairs.where(rounded_quotient(F.col("h"), F.col("t"), 3).cast("string") != exact.cast("string")).isEmpty()
 
@@ -118,7 +119,9 @@ def test_fractional_cleaning_accepts_fractions_and_does_not_round(spark):
     assert_rows(cleaning.clean_reviews_fractional(raw).select("star_rating", "helpfulness_ratio"), [(4.5, 1 / 3)])
 
 
-@pytest.mark.parametrize(("column", "value"), [("star_rating", "4.5"), ("total_votes", "many"), ("review_date", "2015-02-30")])
+@pytest.mark.parametrize(
+    ("column", "value"), [("star_rating", "4.5"), ("total_votes", "many"), ("review_date", "2015-02-30")]
+)
 def test_strict_cleaning_names_the_malformed_value_even_without_ansi_mode(spark, setting, column, value):
     setting("spark.sql.ansi.enabled", False)
     with pytest.raises(PySparkException, match=f"malformed {column}: '{value}'"):
@@ -151,4 +154,5 @@ def test_deduplication_keeps_one_whole_valid_row(spark):
         review(review_id="r1 "),
     ]
     kept = deduplicate_reviews(clean_table(spark, rows * 2).repartition(3))
-    assert_rows(kept.select("review_id", "total_votes", "star_rating", "customer_id"), [("r1", 10, 3, ""), ("r1 ", 0, 5, "c1")])
+    expected = [("r1", 10, 3, ""), ("r1 ", 0, 5, "c1")]
+    assert_rows(kept.select("review_id", "total_votes", "star_rating", "customer_id"), expected)

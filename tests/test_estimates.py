@@ -48,7 +48,8 @@ def test_estimates_of_nothing(spark, empty_dir):
 def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark, partitions):
     total, row = 400_000, F.col("id")
     early = F.when(row < 2000, "just enough").when(row < 3599, "too rare").when(row % 3 == 0, "hot")
-    reviews = spark.range(total, numPartitions=partitions).select(early.otherwise(row.cast("string")).alias("product_id"))
+    product = early.otherwise(row.cast("string")).alias("product_id")
+    reviews = spark.range(total, numPartitions=partitions).select(product)
     expected = {"just enough": 2000, "hot": len(range(3600, total, 3))}
     found = rows_of(frequent_products(reviews))
     assert {product: count for product, count, _ in found} == pytest.approx(expected, abs=0.001 * total)
@@ -58,7 +59,8 @@ def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark, pa
 def test_bootstrap_agrees_with_the_cluster_robust_standard_error(spark, sample_dir):
     rows = valid_reviews(spark, sample_dir).toArrow().to_pandas()
     rows = rows[rows.customer_id.notna() & rows.verified_purchase.isin(["Y", "N"])]
-    metrics = {"rating": rows.star_rating, "helpfulness": rows.helpfulness_ratio, "positive": (rows.star_rating >= 4) * 1}
+    positive = (rows.star_rating >= 4) * 1
+    metrics = {"rating": rows.star_rating, "helpfulness": rows.helpfulness_ratio, "positive": positive}
     found = rows_of(queries.verified_gap_bootstrap(spark, sample_dir))
     assert {row[0] for row in found} == set(metrics)
     for metric, gap, standard_error, lower, upper in found:
@@ -71,7 +73,10 @@ def test_bootstrap_agrees_with_the_cluster_robust_standard_error(spark, sample_d
 
 
 def test_bootstrap_is_repeatable_and_skips_metrics_that_one_side_lacks(spark):
-    rows = [review(customer_id=n % 9, star_rating=1 + n % 5, verified_purchase="YN"[n % 2], total_votes=n % 2) for n in range(40)]
+    rows = [
+        review(customer_id=n % 9, star_rating=1 + n % 5, verified_purchase="YN"[n % 2], total_votes=n % 2)
+        for n in range(40)
+    ]
     first = rows_of(verified_gap_bootstrap(clean_table(spark, rows)))
     assert {row[0] for row in first} == {"rating", "positive"}
     assert_rows(verified_gap_bootstrap(clean_table(spark, reversed(rows))), first)

@@ -62,8 +62,9 @@ def test_the_latest_change_decides_whenever_it_arrives(spark, tmp_path):
 def test_applying_the_feed_again_in_other_batches_changes_nothing(spark, tmp_path, awkward_dir, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "BROADCAST_KEY_LIMIT", 0)
+    reviews, changes = valid_reviews(spark, awkward_dir), review_feed(spark, awkward_dir)
     for days in (10, 1000):
-        store = feed.merge_review_feed(valid_reviews(spark, awkward_dir), review_feed(spark, awkward_dir), str(tmp_path), days)
+        store = feed.merge_review_feed(reviews, changes, str(tmp_path), days)
         assert_matches_sql(feed.current_reviews(store), definition("merge_review_feed"), awkward_dir)
 
 

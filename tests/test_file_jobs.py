@@ -123,7 +123,8 @@ def test_ingest_loads_each_file_once_across_stops_and_reruns(spark, inbox, tmp_p
     later = [("b.tsv", 2015, 1, 1, 0), ("b.tsv", None, 2, None, None), ("d.tsv", 2014, 2, 10, 0)]
     assert store.batch_count == 2
     assert_rows(loading.ingest_summary(store), from_a + later)
-    assert_rows(loading.INGEST_QUARANTINE.read(store).select("star_rating", "total_votes"), [("6", "0"), ("4.5", "0"), ("5", "many")])
+    quarantined = loading.INGEST_QUARANTINE.read(store).select("star_rating", "total_votes")
+    assert_rows(quarantined, [("6", "0"), ("4.5", "0"), ("5", "many")])
     assert all("/review_year=201" in file for file in loading.INGESTED_REVIEWS.read(store).inputFiles())
 
 
@@ -132,7 +133,8 @@ def test_converted_exports_answer_named_queries_and_sql(spark, inbox, tmp_path):
     main(["convert", str(inbox), data])
     main(["query", "quality_summary", data, "--output", str(out)])
     assert report_lines(out) == ["raw_count,valid_count,removed_count", "24,21,3"]
-    main(["sql", "SELECT max(helpfulness_ratio) AS best, min(sentiment_label) AS label FROM clean_reviews", data, "--output", str(out)])
+    statement = "SELECT max(helpfulness_ratio) AS best, min(sentiment_label) AS label FROM clean_reviews"
+    main(["sql", statement, data, "--output", str(out)])
     assert report_lines(out) == ["best,label", "0.5,Negative"]
     main(["query", "deduplicate_reviews", data, "--store", str(tmp_path / "table")])
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2

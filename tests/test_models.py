@@ -17,13 +17,12 @@ from starsift.schema import DETAIL_COLUMNS
 from starsift.sources.tables import valid_reviews
 from tests.support import assert_rows, clean_table, review, rows_of, write_data_dir
 
+PREDICTIONS = [queries.rating_prediction, queries.helpfulness_prediction, queries.text_sentiment_model]
 MODEL_QUERIES = [
+    *PREDICTIONS,
     queries.adjusted_product_ratings,
-    queries.rating_prediction,
     queries.product_recommendations,
     queries.helpfulness_regression,
-    queries.helpfulness_prediction,
-    queries.text_sentiment_model,
     queries.rating_text_mismatches,
     queries.review_topics,
     queries.customer_segments,
@@ -50,7 +49,7 @@ def test_no_reviews_give_no_rows(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), [])
 
 
-@pytest.mark.parametrize("query", [queries.rating_prediction, queries.helpfulness_prediction, queries.text_sentiment_model])
+@pytest.mark.parametrize("query", PREDICTIONS)
 def test_nothing_is_scored_without_training_and_everything_after_one_example(spark, tmp_path, query):
     later = review(review_date="2015-01-01", customer_id=None, product_id="new", total_votes=10)
     assert_rows(query(spark, write_data_dir(tmp_path / "untrained", [later])), [])
@@ -60,14 +59,15 @@ def test_nothing_is_scored_without_training_and_everything_after_one_example(spa
 
 def test_adjusted_ratings_are_the_ridge_solution(spark, eager_salting):
     chance = random.Random(0)
-    links = [(chance.choice([None, 0, 0, *range(12)]), chance.choice([0, 0, *range(9)])) for _ in range(300)] + [(1, 8)] * 600
+    links = [(chance.choice([None, 0, 0, *range(12)]), chance.choice([0, 0, *range(9)])) for _ in range(300)]
+    links += [(1, 8)] * 600
     stars = np.array([chance.randint(1, 3) + product % 3 for _, product in links])
     design = np.zeros((len(links), 9 + 12))
     for row, (customer, product) in enumerate(links):
         design[row, [product] if customer is None else [product, 9 + customer]] = 1
     offsets = np.linalg.solve(design.T @ design + 10 * np.eye(21), design.T @ (stars - stars.mean()))
 
-    rows = [review(customer_id=customer, product_id=product, star_rating=n) for (customer, product), n in zip(links, stars)]
+    rows = [review(customer_id=who, product_id=what, star_rating=n) for (who, what), n in zip(links, stars)]
     found = local(ratings.adjusted_product_ratings(clean_table(spark, rows))).sort_values("product_id")
     counts = design[:, :9].sum(axis=0)
     assert list(found.review_count) == list(counts)
@@ -105,7 +105,8 @@ def test_regression_equals_ordinary_least_squares(spark, sample_dir, sample):
 
 @pytest.mark.parametrize("constant", [{"verified_purchase": "Y"}, {"verified_purchase": "N"}, {"total_votes": 13}])
 def test_regression_gives_no_rows_when_terms_are_dependent(spark, sample_dir, constant):
-    reviews = valid_reviews(spark, sample_dir, "review_body").withColumns({name: F.lit(value) for name, value in constant.items()})
+    fixed = {name: F.lit(value) for name, value in constant.items()}
+    reviews = valid_reviews(spark, sample_dir, "review_body").withColumns(fixed)
     assert_rows(helpfulness.helpfulness_regression(reviews), [])
 
 
@@ -113,7 +114,8 @@ def test_helpfulness_prediction_beats_the_mean(spark, sample_dir, sample):
     found = local(queries.helpfulness_prediction(spark, sample_dir))
     assert len(found) == (~sample.earlier).sum() and found.predicted_helpfulness.between(0, 1).all()
     voted = found[(found.total_votes >= 10) & found.helpfulness_ratio.between(0, 1)]
-    baseline = rmse(sample.helpfulness_ratio[sample.earlier & (sample.total_votes >= 10)].mean(), voted.helpfulness_ratio)
+    training_mean = sample.helpfulness_ratio[sample.earlier & (sample.total_votes >= 10)].mean()
+    baseline = rmse(training_mean, voted.helpfulness_ratio)
     assert rmse(voted.predicted_helpfulness, voted.helpfulness_ratio) <= 0.85 * baseline
 
 
@@ -128,7 +130,8 @@ def test_sentiment_follows_the_whole_text_and_nothing_else(spark, tmp_path):
     taught = {"good": 5, "not bad": 5, "bad": 1, "not good": 1, "so so": 3, "あいう": 5, "かきく": 1}
     asked = {"NOT GOOD": "Negative", "Not Bad": "Positive", "きく": "Negative", "1 " * 20_000 + "so so": "Neutral"}
     rows = [review(review_body=text, star_rating=stars) for text, stars in taught.items()] * 30
-    rows += [review(review_id=label, review_body=text, review_date="2015", star_rating=n) for text, label in asked.items() for n in (1, 5)]
+    for text, label in asked.items():
+        rows += [review(review_id=label, review_body=text, review_date="2015", star_rating=n) for n in (1, 5)]
     found = sentiment.text_sentiment_model(clean_table(spark, rows), str(tmp_path))
     assert_rows(found.select("review_id", "predicted_label"), [(label, label) for label in asked.values()] * 2)
 
@@ -148,16 +151,22 @@ def test_mismatches_are_mostly_the_ratings_that_were_turned_around(spark, sample
 def test_topics_separate_two_vocabularies_and_count_every_review(spark):
     chance = random.Random(0)
     themes = {5: ["lens", "zoom", "flash", "tripod"], 1: ["plot", "prose", "ending", "chapter"]}
-    rows = [review(star_rating=stars, review_body="the " + " ".join(chance.sample(words, 3))) for stars, words in themes.items() for _ in range(50)]
+    rows = [
+        review(star_rating=stars, review_body="the " + " ".join(chance.sample(words, 3)))
+        for stars, words in themes.items()
+        for _ in range(50)
+    ]
     found = local(topics.review_topics(clean_table(spark, [*rows, review(star_rating=3)]), topics=2, top_words=4))
-    described = {row.average_rating: (row.review_count, set((row.top_words or "").split(", "))) for row in found.itertuples()}
+    described = {
+        row.average_rating: (row.review_count, set((row.top_words or "").split(", "))) for row in found.itertuples()
+    }
     assert described == {5: (50, set(themes[5])), 1: (50, set(themes[1])), 3: (1, {""})}
 
 
 def test_segments_are_compact_and_their_centres_are_written(spark, sample_dir, sample, tmp_path):
     found = local(queries.customer_segments(spark, sample_dir, str(tmp_path)))
     assert dict(zip(found.customer_id, found.review_count)) == sample.customer_id.value_counts().to_dict()
-    points = np.column_stack([np.log(found.review_count), found.average_rating, found.verified_share, found.voted_share])
+    points = np.c_[np.log(found.review_count), found.average_rating, found.verified_share, found.voted_share]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -190,9 +199,16 @@ def test_forecast_of_a_short_history_ignores_the_test_months(spark):
 
 
 def test_everybody_gets_a_full_list_of_unreviewed_products(spark):
-    seen = {"nearly all": range(2, 40), "the best": range(15, 40), "every other": range(0, 40, 2), "one": [39], "all": range(40)}
-    rows = [review(customer_id=who, product_id=n, star_rating=1 + n // 8) for who, products in seen.items() for n in products]
-    found = local(recommendations.product_recommendations(clean_table(spark, [*rows, review(customer_id=None, product_id=0)]), k=4))
+    seen = {
+        "all": range(40),
+        "nearly all": range(2, 40),
+        "the best": range(15, 40),
+        "every other": range(0, 40, 2),
+        "one": [39],
+        None: [0],
+    }
+    rows = [review(customer_id=who, product_id=n, star_rating=1 + n // 8) for who in seen for n in seen[who]]
+    found = local(recommendations.product_recommendations(clean_table(spark, rows), k=4))
     assert found.groupby("customer_id").position.apply(sorted).to_dict() == {
         "nearly all": [1, 2],
         **dict.fromkeys(["the best", "every other", "one"], [1, 2, 3, 4]),

@@ -16,7 +16,8 @@ from starsift.sources.workspace import materialize, shared_folder
 from tests.support import assert_rows, clean_table, review
 
 # Made-up titles that a careless CSV dialect would damage.
-TITLES = ["a,b", 'say "hi"', '"', '""', " padded ", " ", "\t", "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "007", "#1", "null", "", "\U0001f600", None]
+TITLES = ["a,b", 'say "hi"', '"', '""', " padded ", " ", "\t", "back\\", '\\"', "two\nlines", "cr\rlf\r\n"]
+TITLES += ["007", "#1", "null", "", "\U0001f600", None]
 
 
 def csv_rows(file: Path) -> list[list[str]]:

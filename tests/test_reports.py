@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -15,7 +16,8 @@ from tests.support import assert_rows, clean_table, raw_table, review, rows_of
 
 def test_the_standard_reports_add_up_to_the_valid_reviews(spark, sample_dir):
     reviews = valid_reviews(spark, sample_dir)
-    reports = (overview.rating_distribution, overview.sentiment_summary, verified.verified_analysis, trends.monthly_trend)
+    reports = [overview.rating_distribution, overview.sentiment_summary]
+    reports += [verified.verified_analysis, trends.monthly_trend]
     stars, labels, flags, months = ({row[0]: row[1] for row in rows_of(report(reviews))} for report in reports)
     assert {sum(counts.values()) for counts in (stars, labels, flags, months)} == {reviews.count()}
     assert labels == {"Positive": stars[4] + stars[5], "Neutral": stars[3], "Negative": stars[1] + stars[2]}
@@ -29,8 +31,8 @@ def test_percentages_divide_before_they_multiply(spark):
 
 @pytest.mark.parametrize("sign", [1, -1])
 def test_mean_helpfulness_is_a_mean_of_ratios_whose_halves_go_away_from_zero(spark, sign):
-    votes = [(sign * 7, 10), (sign * 101, 1000)]
-    reviews = clean_table(spark, [review(helpful_votes=helpful, total_votes=total) for helpful, total in votes] + [review()])
+    votes = [(sign * 7, 10), (sign * 101, 1000), (0, 0)]
+    reviews = clean_table(spark, [review(helpful_votes=helpful, total_votes=total) for helpful, total in votes])
     assert_rows(helpfulness.helpfulness_by_rating(reviews), [(5, 2, sign * 0.401)])
     register_reviews(reviews, "halves")
     assert_rows(verified.verified_summary_sql(spark, "halves"), [("Y", 3, 5.0, sign * 0.401)])
@@ -53,7 +55,7 @@ def test_sort_orders(spark):
 
 def test_top_products_break_ties_by_id_then_title_and_respect_the_minimum(spark):
     sizes = {("b", "T"): 2, ("a", "T"): 2, ("a", None): 2, ("c", "T"): 3, ("d", "T"): 1}
-    rows = [review(product_id=product, product_title=title) for (product, title), size in sizes.items() for _ in range(size)]
+    rows = [review(product_id=product, product_title=title) for product, title in Counter(sizes).elements()]
     ranking = [("c", "T"), ("a", None), ("a", "T"), ("b", "T")]
     for k in (3, 9):
         top = products.top_products(clean_table(spark, rows), k=k, min_reviews=2, buckets=1)
@@ -62,7 +64,8 @@ def test_top_products_break_ties_by_id_then_title_and_respect_the_minimum(spark)
 
 def test_the_recent_rating_covers_exactly_ninety_days(spark):
     today = date(2014, 6, 1)
-    rows = [review(review_date=today - timedelta(back), star_rating=stars) for back, stars in ((90, 1), (89, 2), (0, 4))]
+    ratings = {90: 1, 89: 2, 0: 4}
+    rows = [review(review_date=today - timedelta(back), star_rating=stars) for back, stars in ratings.items()]
     history = products.product_rating_history(clean_table(spark, rows))
     assert_rows(history.where(F.col("review_date") == "2014-06-01"), [("p1", today, 1, 3, 7 / 3, 2, 3.0)])
 
@@ -89,14 +92,14 @@ def test_concentration_equals_its_definition_over_all_pairs(spark):
 
 
 def test_constant_sides_have_no_t_statistic(spark):
-    rows = [review(verified_purchase=flag, helpful_votes=votes, total_votes=7) for flag, votes in (("Y", 1), ("N", 3))] * 7
-    tests = verified.verified_difference_test(clean_table(spark, rows).repartition(3))
+    rows = [review(verified_purchase=flag, helpful_votes=votes, total_votes=7) for flag, votes in (("Y", 1), ("N", 3))]
+    tests = verified.verified_difference_test(clean_table(spark, rows * 7).repartition(3))
     assert_rows(tests.select("standard_error", "t_statistic"), [(0.0, None)] * 6)
 
 
 def test_sample_bias_compares_each_sample_with_the_whole(spark):
     ratings = {"broken": "x", "R1": 1, "R12": 5, "R123": 5, "R1234": 5}
-    rows = [review(review_id=key, star_rating=stars, vine=place) for place, (key, stars) in enumerate(ratings.items(), 1)]
+    rows = [review(review_id=key, star_rating=ratings[key], vine=place) for place, key in enumerate(ratings, 1)]
     records, day = raw_table(spark, rows), date(2014, 3, 7)
     assert_rows(
         samples.head_sample_bias(records, records.withColumn("position", F.col("vine").cast("int")), sizes=(1, 3)),

@@ -111,7 +111,9 @@ def numbered_files(tmp_path):
 
 
 @pytest.mark.parametrize(("n", "record_bytes"), [(0, 1024), (1, 1024), (500, 1024), (500, 10), (950, 1), (5000, 1024)])
-def test_head_is_the_true_prefix_however_the_files_are_split(spark, tmp_path, setting, monkeypatch, numbered_files, n, record_bytes):
+def test_head_is_the_true_prefix_however_the_files_are_split(
+    spark, tmp_path, setting, monkeypatch, numbered_files, n, record_bytes
+):
     setting("spark.sql.files.maxPartitionBytes", 1500)
     setting("spark.sql.files.openCostInBytes", 10)
     monkeypatch.setattr(head, "EXPECTED_RECORD_BYTES", record_bytes)

@@ -42,6 +42,11 @@ def test_a_join_that_would_repeat_table_rows_is_refused(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
+def test_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 def test_keys_are_broadcast_only_within_the_limit(setting, capsys, skewed):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     for row_count, broadcast in ((skew.BROADCAST_KEY_LIMIT, True), (skew.BROADCAST_KEY_LIMIT + 1, False)):
@@ -58,19 +63,23 @@ def test_running_totals_continue_across_chunks(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     node = F.col("id")
-    links = spark.range(401).select(node, F.when(node < 299, node + 1).when(node.between(301, 399), 300).otherwise(node))
+    neighbour = F.when(node < 299, node + 1).when(node.between(301, 399), 300).otherwise(node)
+    links = spark.range(401).select(node, neighbour)
     groups = connected_components(links).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(groups.drop("component"), [(0, 299, 300), (300, 399, 100)])
 
 
 def test_families_follow_chains_and_keep_look_alike_ids_apart(spark, eager_salting):
-    listings = [("d", "1"), ("d", "2"), ("c", "2"), ("c", "3"), ("b", "3"), ("b", None), ("1", None), ("2", None), ("e", "3 ")]
-    rows = [review(product_id=product, product_parent=parent, star_rating=2 if parent else 5) for product, parent in listings]
+    parents = {"d": ["1", "2"], "c": ["2", "3"], "b": ["3", None], "1": [None], "2": [None], "e": ["3 "]}
+    rows = [
+        review(product_id=product, product_parent=parent, star_rating=2 if parent else 5)
+        for product in parents
+        for parent in parents[product]
+    ]
     invalid_link = review(product_id="e", product_parent="1", star_rating=0)
-    assert_rows(
-        product_families(clean_table(spark, [*rows, invalid_link])),
-        [*((product, "b", 3, 6, 2.5) for product in "bcd"), ("1", "1", 1, 1, 5.0), ("2", "2", 1, 1, 5.0), ("e", "e", 1, 1, 2.0)],
-    )
+    chain = [(product, "b", 3, 6, 2.5) for product in "bcd"]
+    alone = [("1", "1", 1, 1, 5.0), ("2", "2", 1, 1, 5.0), ("e", "e", 1, 1, 2.0)]
+    assert_rows(product_families(clean_table(spark, [*rows, invalid_link])), chain + alone)
 
 
 def partners_by_brute_force(links, k):

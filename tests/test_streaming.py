@@ -47,7 +47,12 @@ def run(request, spark, tmp_path):
 
 
 def test_cleaning_stores_every_row_exactly_once(run):
-    store = run(reviews.start_cleaning, [review(), review(star_rating=0)], [review(), review(review_id=None)], [review(review_id="r2")])
+    store = run(
+        reviews.start_cleaning,
+        [review(), review(star_rating=0)],
+        [review(), review(review_id=None)],
+        [review(review_id="r2")],
+    )
     assert_rows(reviews.CLEAN_REVIEWS.read(store).select("review_id"), [("r1",), ("r1",), ("r2",)])
     assert_rows(reviews.QUARANTINE.read(store).select("reasons"), [("rating_out_of_range",), ("missing_review_id",)])
 
@@ -55,7 +60,8 @@ def test_cleaning_stores_every_row_exactly_once(run):
 def test_a_review_counts_in_its_month_however_late(run):
     old = review(review_date="1999-01-01", star_rating=3)
     store = run(reviews.start_monthly_trend, [old, review()], [review(star_rating=2), review(star_rating=9)], [old])
-    assert_rows(reviews.MONTHLY_TREND.read(store), [("1999-01", 2, 3.0, 0, 2, 0), ("2014-03", 2, 3.5, 1, 0, 1)], ordered=True)
+    expected = [("1999-01", 2, 3.0, 0, 2, 0), ("2014-03", 2, 3.5, 1, 0, 1)]
+    assert_rows(reviews.MONTHLY_TREND.read(store), expected, ordered=True)
 
 
 def test_daily_ratings_drop_repeats_and_set_late_changes_aside(run):
@@ -71,10 +77,11 @@ def test_daily_ratings_drop_repeats_and_set_late_changes_aside(run):
 
 
 def test_product_ratings_take_back_edits_and_deletes(run):
+    unchanged = change(3, 0, review_id="c", product_id="p2")
     moved = change(4, 20, review_id="a", product_id="p2", star_rating=2, helpful_votes=3)
     store = run(
         products.start_product_ratings,
-        [change(1, 0, review_id="a", helpful_votes=7), change(2, 0, review_id="b"), change(3, 0, review_id="c", product_id="p2")],
+        [change(1, 0, review_id="a", helpful_votes=7), change(2, 0, review_id="b"), unchanged],
         [moved, change(5, 20, "delete", review_id="b")],
         [moved, change(6, 10, review_id="b")],
     )
@@ -102,14 +109,28 @@ def test_a_late_change_joins_two_sessions(run):
     )
     at = {minute: FEED_START + timedelta(minutes=minute) for minute in (10, 70, 100.01)}
     assert_rows(
-        sessions.SESSIONS.read(store),
-        [("c1", at[10], at[70], 3, 2, 4.0), ("c1", at[100.01], at[100.01], 1, 1, 5.0), ("c2", at[10], at[10], 1, 1, 5.0)],
+        sessions.customer_sessions(store),
+        [
+            ("c1", at[10], at[70], 3, 2, 4.0),
+            ("c1", at[100.01], at[100.01], 1, 1, 5.0),
+            ("c2", at[10], at[10], 1, 1, 5.0),
+        ],
+    )
+
+
+def test_reopening_a_long_session_leaves_the_closed_ones_around_it_whole(run):
+    long_session = [change(minute, minute) for minute in range(100, 400, 25)]
+    closed = [change(minute, minute, customer_id="c2") for minute in (61, 86, 111)]
+    store = run(
+        sessions.start_customer_sessions, long_session + closed, [change(1, 400), change(2, 400, customer_id="c2")]
     )
+    sizes = sessions.customer_sessions(store).select("customer_id", "change_count")
+    assert_rows(sizes, [("c1", 13), ("c2", 3), ("c2", 1)])
 
 
 def test_alerts_are_raised_at_exactly_one_star_and_can_be_withdrawn(spark, run):
     baselines = {"exact": (4, 4, 5), "recovers": (5,), "quiet": (5,)}
-    history = clean_table(spark, [review(product_id=key, star_rating=stars) for key, all_stars in baselines.items() for stars in all_stars])
+    history = clean_table(spark, [review(product_id=key, star_rating=n) for key in baselines for n in baselines[key]])
     day = [("exact", 3), ("exact", 3), ("quiet", 1), *[("recovers", 4), ("unknown", 1)] * 3]
     store = run(
         lambda feed, store_dir: activity.start_rating_drop_alerts(feed, history, store_dir, min_changes=3),
