@@ -2,8 +2,8 @@
 
 Pairing the products of each customer costs the square of their number, which is out of the
 question for somebody who has reviewed a good part of the catalog. So only *ordinary* customers,
-those with at most ``MAX_PAIRED_PRODUCTS`` products, are paired. The *prolific* ones are counted
-just as exactly, in three steps:
+those with a bounded number of products, are paired. The *prolific* ones are counted just as
+exactly, in three steps:
 
 * Products reviewed by the same set of prolific customers form a *circle*. How many prolific
   customers two products share depends only on their circles.
@@ -16,6 +16,8 @@ just as exactly, in three steps:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,15 @@ from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import partitions_for, salted_join
 from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
-MAX_PAIRED_PRODUCTS = 256
+# An ordinary customer has no more products than the square root of all links, kept within this range.
+PAIRED_PRODUCTS = (100, 2_000)
 MIN_SHARED_CUSTOMERS = 2
 
 _PAIR = ("product_id", "other_product_id")
 _CIRCLES = ("circle", "other_circle")
 
 
-def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int = MAX_PAIRED_PRODUCTS) -> DataFrame:
+def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int | None = None) -> DataFrame:
     """List for each product the ``k`` others with which it shares the most customers, at least two.
 
     ``jaccard`` is the shared part of the two audiences together. ``max_paired`` only divides the
@@ -40,6 +43,8 @@ def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int = MAX_PAIRED
     links, link_count = materialize_counted(
         filter_known_customer(df).select("customer_id", "product_id").distinct(), "links"
     )
+    if max_paired is None:
+        max_paired = min(max(math.isqrt(link_count), PAIRED_PRODUCTS[0]), PAIRED_PRODUCTS[1])
     reach = links.groupBy("customer_id").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     is_prolific = F.col("reach") > max_paired
     baskets, found = materialize_measured(

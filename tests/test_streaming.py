@@ -1,4 +1,4 @@
-"""The streaming jobs. Each is killed in its second batch and started again."""
+"""The streaming jobs. Each is killed just before its second commit, then just after it, and restarted."""
 
 from __future__ import annotations
 
@@ -28,9 +28,10 @@ DAY = 24 * 60
 MONDAY = date(2015, 9, 7)
 
 
-@pytest.fixture(params=[False, True], ids=["killed before the commit", "killed after the commit"])
-def run(request, spark, tmp_path):
+@pytest.fixture
+def run(spark, tmp_path, setting):
     """Stream the given batches through a job, one file each, and give its store."""
+    setting("spark.sql.shuffle.partitions", 2)
 
     def run_job(start, *batches):
         read, types = (feed_stream, FEED_TYPES) if "change_id" in batches[0][0] else (review_stream, REVIEW_TYPES)
@@ -38,8 +39,9 @@ def run(request, spark, tmp_path):
         for number, rows in enumerate(batches):
             write_parquet(inbox / f"{number}.parquet", rows, types)
             os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
-        with stop_at_commit(2, request.param), pytest.raises(StreamingQueryException, match="Stopped"):
-            start(read(spark, str(inbox), max_files=1), store_dir).awaitTermination()
+        for stop in (stop_at_commit(2), stop_at_commit(1, after_marker=True)):
+            with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+                start(read(spark, str(inbox), max_files=1), store_dir).awaitTermination()
         start(read(spark, str(inbox), max_files=1), store_dir).awaitTermination()
         return Store(spark, store_dir)
 
