@@ -10,21 +10,20 @@ either a file, or a folder of part files that each repeat the header. ``file_nam
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import islice
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.schema import REVIEW_COLUMNS, text_schema
 from starsift.sources.filesystem import absolute_path, first_line, literal_path
-from starsift.sources.tables import empty_table
+from starsift.sources.tables import empty_table, local_table
 
 # The format of the exports.
 TSV_DIALECT = {"sep": "\t", "quote": '"', "escape": '"'}
@@ -33,8 +32,13 @@ TSV_DIALECT = {"sep": "\t", "quote": '"', "escape": '"'}
 FILES_PER_SCAN = 100_000
 # Up to this many headers are read directly; more are read by the executors.
 DIRECT_HEADER_LIMIT = 500
+# A line with more fields than this fails the job. Spark's own limit is within reach of one garbled line.
+MAX_FIELDS = 1_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_HEADER_FIELD = re.compile(r'\t(?:"((?:[^"]|"")*)"(?=\t|$)|([^\t]*))')
+_PLAIN_NAME = re.compile(r"[A-Za-z]\w*")
+_ORIGIN_SCHEMA = "file_name string, file_no bigint, split_start bigint"
 _LARGER_THAN_ANY_FILE = 2**50
 
 
@@ -47,6 +51,16 @@ class ExportFile:
     uri: str
 
 
+@dataclass(frozen=True)
+class _Layout:
+    file: ExportFile
+    number: int
+    names: tuple[str, ...]
+
+    def place(self, column: str) -> int | None:
+        return self.names.index(column) if column in self.names else None
+
+
 def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Read ``file_name`` and the named text columns of every record under ``path``.
 
@@ -73,50 +87,52 @@ def read_files(spark: SparkSession, files: Sequence[ExportFile], columns: Sequen
     ``split_start`` the byte at which its split of that file begins.
     """
     headers = _read_headers(spark, files)
-    layouts: dict[bool, list[dict]] = {True: [], False: []}
-    for number, file in enumerate(files):
-        header = headers.get(file.uri, "").removeprefix(_BYTE_ORDER_MARK)
-        names = next(csv.reader([header], delimiter="\t"))
-        places = {name: names.index(name) if name in names else -1 for name in columns}
-        layouts[bool(header.strip())].append({"uri": file.uri, "file_name": file.name, "file_no": number, **places})
+    layouts = [_Layout(file, number, _column_names(headers.get(file.uri, ""))) for number, file in enumerate(files)]
+    # Spark would take a file's first record for the header if the header is blank.
+    groups = [[layout for layout in layouts if bool(layout.names) == named] for named in (True, False)]
     scans = [
-        _scan(spark, group[start : start + FILES_PER_SCAN], columns, has_header)
-        for has_header, group in layouts.items()
+        _scan(spark, group[start : start + FILES_PER_SCAN], columns)
+        for group in groups
         for start in range(0, len(group), FILES_PER_SCAN)
     ]
-    if not scans:
-        return empty_table(spark, f"file_name string, file_no bigint, split_start bigint, {text_schema(columns)}")
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(DataFrame.unionByName, scans or [empty_table(spark, f"{_ORIGIN_SCHEMA}, {text_schema(columns)}")])
 
 
-def _scan(spark: SparkSession, layouts: list[dict], columns: Sequence[str], has_header: bool) -> DataFrame:
-    """Parse files of any mix of layouts by position, then pick each file's own fields.
+def _scan(spark: SparkSession, layouts: list[_Layout], columns: Sequence[str]) -> DataFrame:
+    """Parse files of any mix of layouts by position, in one scan, then pick each file's own fields."""
+    width = max(1, *(len(layout.names) for layout in layouts))
+    first_names = layouts[0].names
+    # Spark logs a warning for each header that differs from the schema, so that follows the first file if it can.
+    usable = len({name.lower() for name in first_names if _PLAIN_NAME.fullmatch(name)}) == width
+    fields = [f"`{first_names[place] if usable else place}`" for place in range(width)]
 
-    A layout holds a file's identity and the place of each wanted column in it, -1 if it has none.
-    """
-    places = {name: sorted({layout[name] for layout in layouts} - {-1}) for name in columns}
-    # With a spare field that is never read, Spark skips surplus fields instead of calling their line malformed.
-    width = 2 + max((place for used in places.values() for place in used), default=0)
-    # Spark warns of each header that differs from the schema, so the schema follows the first file.
-    named = {layouts[0][name]: name for name in columns}
-    fields = [named.get(place, f"_{place}") for place in range(width)]
-
-    paths = [literal_path(unquote(layout["uri"])) for layout in layouts]
-    parsed = spark.read.schema(text_schema(fields)).csv(paths, header=has_header, **TSV_DIALECT)
-    records = parsed.selectExpr(
+    paths = [literal_path(layout.file.path) for layout in layouts]
+    reader = spark.read.schema(text_schema(fields)).options(**TSV_DIALECT, maxColumns=MAX_FIELDS)
+    records = reader.csv(paths, header=bool(first_names)).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         *(f"{field} AS field_{place}" for place, field in enumerate(fields)),
     )
 
-    def own_field(name: str) -> Column:
-        choices = " ".join(f"WHEN {place} THEN field_{place}" for place in places[name])
-        return F.expr(f"CASE {name} {choices} END" if choices else "CAST(NULL AS STRING)").alias(name)
+    def own_field(column: str) -> str:
+        places = sorted({layout.place(column) for layout in layouts} - {None})
+        choices = " ".join(f"WHEN {place} THEN field_{place}" for place in places)
+        return f"CASE {column} {choices} END AS {column}" if places else f"string(NULL) AS {column}"
 
-    layout_table = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layouts)))
-    return records.join(layout_table, "uri", "left").select(
-        "file_name", "file_no", "split_start", *map(own_field, columns)
+    place_table = local_table(
+        spark,
+        [(layout.file.uri, layout.file.name, layout.number, *map(layout.place, columns)) for layout in layouts],
+        ", ".join(["uri string, file_name string, file_no bigint", *(f"{column} int" for column in columns)]),
     )
+    placed = records.join(F.broadcast(place_table), "uri", "left")
+    return placed.selectExpr("file_name", "file_no", "split_start", *map(own_field, columns))
+
+
+@lru_cache(maxsize=1024)
+def _column_names(header: str) -> tuple[str, ...]:
+    """Split a header line into names. A blank line has none."""
+    header = header.removeprefix(_BYTE_ORDER_MARK)
+    return tuple(quoted or plain for quoted, plain in _HEADER_FIELD.findall(f"\t{header}")) if header.strip() else ()
 
 
 def _read_headers(spark: SparkSession, files: Sequence[ExportFile]) -> dict[str, str]:
