@@ -45,7 +45,7 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
     model, neighbours, (opinions, opinion_count) = run_together(
         df.sparkSession,
         lambda: fit_rating_model(df),
-        lambda: co_reviewed_products(df.where(is_positive()), k),
+        lambda: co_reviewed_products(df.where(is_positive())),
         lambda: materialize_counted(all_opinions, "opinions"),
     )
     products = materialize(_ranked_products(df, model), "ranked-products")

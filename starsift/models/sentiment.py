@@ -34,7 +34,8 @@ def fit_sentiment_model(df: DataFrame) -> NaiveBayesModel | None:
 
 def predict_sentiment(model: NaiveBayesModel, df: DataFrame) -> DataFrame:
     """Add ``predicted_label`` to rows with a headline and a body."""
-    scored = model.transform(_with_features(use_all_cores(df)))
+    # The reviews of one period tend to lie in few of the splits, so one split per core is not enough.
+    scored = model.transform(_with_features(use_all_cores(df, splits_per_core=2)))
     return scored.select(*df.columns, F.lit(list(SENTIMENTS))[F.col("prediction").cast("int")].alias("predicted_label"))
 
 

@@ -27,6 +27,8 @@ MIN_SPECIFICITY = 0.3
 TRAINING_STEPS = 20
 
 _CATEGORY_SLOTS = 256
+# A word far less telling than a topic's best one would only pad its name.
+_MIN_TELLING = 0.05
 _MEASURED = ("star_rating", "helpfulness_ratio")
 
 
@@ -86,9 +88,12 @@ def _vocabulary(documents: DataFrame, slot_sizes: dict[int, int]) -> list[str]:
 
 
 def _telling_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """Name each topic by the words that are both frequent in it and rare in the other topics."""
-    telling = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [", ".join(vocabulary[word] for word in np.argsort(-topic, kind="stable")[:count]) for topic in telling.T]
+    """Name each topic by up to ``count`` words that are both frequent in it and rare in the other topics."""
+    names = []
+    for telling in (weights * weights / weights.sum(axis=1, keepdims=True)).T:
+        best = np.argsort(-telling, kind="stable")[:count]
+        names.append(", ".join(vocabulary[word] for word in best if telling[word] >= _MIN_TELLING * telling.max()))
+    return names
 
 
 def _describe(assigned: DataFrame, names: list[str], total: int) -> DataFrame:

@@ -108,10 +108,10 @@ def lookup_keys(batch: DataFrame, columns: Sequence[str], row_count: int) -> Dat
     return F.broadcast(keys) if row_count <= BROADCAST_KEY_LIMIT else keys.distinct()
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores, ahead of heavy per-row work.
+def use_all_cores(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan of at most ``splits_per_core`` evenly over the cores, ahead of heavy work on each row.
 
-    A large input has enough splits of its own and is returned as it is, without a shuffle.
+    A larger input keeps the cores busy by itself and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores * splits_per_core else scan
