@@ -98,14 +98,27 @@ def salted_join(
     return HotKeys.find(rows, on, row_count=row_count).join(rows, table, how)
 
 
-def lookup_keys(batch: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
-    """Give the keys of a batch of at most ``row_count`` rows, to look them up in a much larger table.
+@dataclass(frozen=True)
+class KeySet:
+    """The key columns of a batch of at most ``row_count`` rows, to be looked up in much larger tables."""
 
-    A small batch is broadcast, which spares the large table a shuffle; a larger one takes an
-    ordinary shuffle join.
-    """
-    keys = batch.select(*columns)
-    return F.broadcast(keys) if row_count <= BROADCAST_KEY_LIMIT else keys.distinct()
+    keys: DataFrame
+    row_count: int
+
+    def filter(self, table: DataFrame, has_hot_keys: bool = False) -> DataFrame:
+        """Keep the rows of ``table`` that have one of the keys.
+
+        A small set is broadcast, which spares the table a shuffle. A larger one takes a shuffle
+        join, salted if one key may have very many rows in the table.
+        """
+        on = self.keys.columns
+        if self.row_count <= BROADCAST_KEY_LIMIT:
+            found = table.join(F.broadcast(self.keys), on, "left_semi")
+        elif has_hot_keys:
+            found = salted_join(table, self.keys.distinct(), on, "left_semi")
+        else:
+            found = table.join(self.keys.distinct(), on, "left_semi")
+        return found.select(*table.columns)
 
 
 def use_all_cores(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:

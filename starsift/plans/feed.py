@@ -16,7 +16,6 @@ from starsift.functions.dates import SECONDS_PER_DAY, month_label, month_number,
 from starsift.functions.measures import mean_from_totals, sums
 from starsift.operators.changes import unusable_changes, usable_changes
 from starsift.operators.duplicates import deduplicate_reviews
-from starsift.operators.skew import lookup_keys
 from starsift.reports.trends import monthly_totals, trend_from_totals
 from starsift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 from starsift.session import run_together
@@ -44,14 +43,15 @@ _DAYS_TO_FIRST_MONDAY = 4
 def apply_by_period(store: Store, feed: DataFrame, apply: Callable[[Store, Batch], object], days: int = 7) -> None:
     """Apply a stored feed in order of arrival, with one commit per period of ``days`` UTC days.
 
-    Weeks start on Mondays. A period is skipped if the store has it already, and applied anew if it
-    has grown since, so the same call serves for the first run, for a restart and for catching up.
+    Weeks start on Mondays. A period is skipped if the store has it already, and applied anew if its
+    rows have changed, so the same call serves for a first run, a restart and catching up.
     """
     day = time_slot("received_at", SECONDS_PER_DAY)
-    periods = feed.groupBy(day - F.pmod(day - _DAYS_TO_FIRST_MONDAY, days)).count().collect()
-    for first, size in sorted(periods):
+    period = day - F.pmod(day - _DAYS_TO_FIRST_MONDAY, days)
+    periods = feed.groupBy(period).agg(F.count("*"), F.sum(F.hash("change_id"))).collect()
+    for first, size, checksum in sorted(periods):
         first_day = _EPOCH + timedelta(first)
-        label = f"{first_day}-{days}-days-{size}-rows"
+        label = f"{first_day}_{days}-days_{size}-rows_{checksum:x}"
         if not store.has(label):
             begin, end = (F.timestamp_seconds(F.lit(bound * SECONDS_PER_DAY)) for bound in (first, first + days))
             rows = feed.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
@@ -69,7 +69,7 @@ def merge_changes(store: Store, batch: Batch) -> DataFrame:
     changes = usable_changes(batch.rows)
     content = [name for name in changes.columns if name not in ("review_id", *order)]
     arrived = changes.select("review_id", F.struct(F.struct(*order).alias("order"), *content).alias("new"))
-    stored = REVIEW_STATES.versions(store, lookup_keys(batch.rows, ["review_id"], batch.size)).select(
+    stored = REVIEW_STATES.versions(store, batch.keys("review_id")).select(
         "review_id", F.struct(F.struct(*order).alias("order"), _contribution(-1).alias("replaced")).alias("old")
     )
     winners = (
@@ -149,18 +149,23 @@ def _merge_and_quarantine(store: Store, batch: Batch) -> None:
 
 def _restate_months(store: Store, batch: Batch) -> None:
     corrections = merge_changes(store, batch).select(
-        month_label(month_number()).alias("year_month"),
+        month_number().alias("month"),
         F.col("sign").alias("review_count"),
         (F.col("sign") * F.col("star_rating")).alias("rating_sum"),
     )
-    before = MONTHLY_TOTALS.read(store).withColumns(
-        {"previous_count": F.col("review_count"), "previous_sum": F.col("rating_sum")}
+    before = MONTHLY_TOTALS.read(store).select(
+        month_number(F.to_date("year_month")).alias("month"),
+        "review_count",
+        "rating_sum",
+        F.col("review_count").alias("previous_count"),
+        F.col("rating_sum").alias("previous_sum"),
     )
     months = (
         before.unionByName(corrections, allowMissingColumns=True)
-        .groupBy("year_month")
+        .groupBy("month")
         .agg(*sums("review_count", "rating_sum", "previous_count", "previous_sum"))
         .fillna(0)
+        .withColumn("year_month", month_label(F.col("month")))
     )
     differs = (F.col("review_count") != F.col("previous_count")) | (F.col("rating_sum") != F.col("previous_sum"))
     restated = months.where(differs).select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import SECONDS_PER_HOUR, time_slot
 from starsift.operators.changes import DELETE, UPSERT, usable_changes
-from starsift.operators.skew import lookup_keys
 from starsift.plans.feed import apply_by_period
 from starsift.schema import NUMBER_COLUMNS
 from starsift.sources.store import Batch, KeyedTable, Store
@@ -51,7 +50,7 @@ def version_history(store: Store) -> DataFrame:
 
 def record_versions(store: Store, batch: Batch) -> None:
     """Add a batch's changes to the history, and correct the stored periods that they cut or renumber."""
-    stored = CHANGE_PERIODS.lookup(store, lookup_keys(batch.rows, ["review_id"], batch.size))
+    stored = CHANGE_PERIODS.lookup(store, batch.keys("review_id"))
     changes = (
         stored.unionByName(usable_changes(batch.rows).select(*_FACTS), allowMissingColumns=True)
         .groupBy(*_FACTS)

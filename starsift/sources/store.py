@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import KeySet
 from starsift.sources.filesystem import create_marker, join_path, list_names, literal_path
 from starsift.sources.tables import empty_table, write_table
 
@@ -42,6 +43,10 @@ class Batch:
         """The number of rows, counted only if it is needed and not known."""
         return self.rows.count() if self.known_size is None else self.known_size
 
+    def keys(self, *columns: str) -> KeySet:
+        """Give the values that the batch has in ``columns``."""
+        return KeySet(self.rows.select(*columns), self.size)
+
 
 class Store:
     """A folder of tables, as of the last batch that was committed when it was opened."""
@@ -145,8 +150,8 @@ class KeyedTable(_Table):
             current = self._newest(changes).unionByName(untouched)
         return current.drop("written_in")
 
-    def lookup(self, store: Store, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
-        """Give the current rows that equal a row of ``wanted`` in its columns and meet ``condition``.
+    def lookup(self, store: Store, wanted: KeySet, condition: Column | None = None) -> DataFrame:
+        """Give the current rows that have one of the ``wanted`` values and meet ``condition``.
 
         Both filter the scan, before versions are compared. Once a key's rows pass, its later rows
         must therefore pass too.
@@ -154,10 +159,10 @@ class KeyedTable(_Table):
         versions = self.versions(store, wanted)
         return self._newest(versions if condition is None else versions.where(condition)).drop("written_in")
 
-    def versions(self, store: Store, wanted: DataFrame) -> DataFrame:
+    def versions(self, store: Store, wanted: KeySet) -> DataFrame:
         """Give the rows that match ``wanted``, current and superseded, with the batch they were ``written_in``."""
         rows = self._scan(store, self._layers(store, store.batch_count - 1))
-        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        return wanted.filter(rows, has_hot_keys=set(wanted.keys.columns) != set(self.key))
 
     def _layers(self, store: Store, last: int, after: int = -1) -> list[str]:
         """List, newest first, the fewest folders that cover the batches after ``after`` up to ``last``."""

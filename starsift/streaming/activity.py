@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.dates import SECONDS_PER_DAY, more_than_apart, utc_day
 from starsift.functions.measures import is_positive, mean_from_totals, quotient, rating_totals, sums
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import lookup_keys
+from starsift.operators.skew import KeySet
 from starsift.schema import TOP_PRODUCTS
 from starsift.session import run_together
 from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
@@ -121,7 +121,7 @@ def start_rating_drop_alerts(
 
     def reassess(store: Store, updated: Batch) -> None:
         busy = updated.rows.where(F.col("change_count") >= min_changes)
-        relevant = baselines.join(lookup_keys(busy, ["product_id"], updated.size), "product_id", "left_semi")
+        relevant = KeySet(busy.select("product_id"), updated.size).filter(baselines)
         outcomes = relevant.join(busy, "product_id").select(
             "product_id",
             "change_day",

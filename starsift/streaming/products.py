@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.measures import mean_from_totals, sums
-from starsift.operators.skew import lookup_keys
+from starsift.operators.skew import KeySet
 from starsift.plans.feed import merge_changes
 from starsift.sources.store import Batch, KeyedTable, Store
 from starsift.streaming.runner import start_job
@@ -40,6 +40,6 @@ def _update_products(store: Store, batch: Batch) -> None:
         (sign * F.col("helpful_votes")).alias("total_helpful_votes"),
     )
     # A change touches at most two products: the one that a review leaves and the one that it joins.
-    before = PRODUCT_TOTALS.lookup(store, lookup_keys(corrections, ["product_id"], 2 * batch.size))
+    before = PRODUCT_TOTALS.lookup(store, KeySet(corrections.select("product_id"), 2 * batch.size))
     totals = sums("review_count", "rating_sum", "total_helpful_votes")
     PRODUCT_TOTALS.write(store, before.unionByName(corrections).groupBy("product_id").agg(*totals))

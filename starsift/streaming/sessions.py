@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.dates import more_than_apart, time_slot
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import greatest_per_key
-from starsift.operators.skew import lookup_keys
 from starsift.session import run_together
 from starsift.sources.store import Batch, KeyedTable, LogTable, Store
 from starsift.streaming.runner import first_deliveries, start_job
@@ -53,13 +52,13 @@ def customer_sessions(store: Store) -> DataFrame:
 
 
 def _update_sessions(store: Store, batch: Batch, gap_seconds: int) -> None:
-    customers = lookup_keys(batch.rows, ["customer_id"], batch.size)
+    customers = batch.keys("customer_id")
     horizon = batch.rows.agg(F.min("slot") - 1).first()[0]
     within_reach = F.col("last_slot") >= horizon
     reopened = SESSION_STATES.lookup(store, customers, within_reach).where("standing")
     first_slot = reopened.agg(F.least(F.min("first_slot"), F.lit(horizon))).first()[0]
 
-    earlier = ACTIVITY.read(store).where(F.col("slot") >= first_slot).join(customers, "customer_id", "left_semi")
+    earlier = customers.filter(ACTIVITY.read(store).where(F.col("slot") >= first_slot), has_hot_keys=True)
     # A session that ends before the horizon may have been read only in part, and cannot have changed.
     rebuilt = _sessionize(earlier.unionByName(batch.rows), gap_seconds).where(within_reach)
     states = rebuilt.withColumn("standing", F.lit(True)).unionByName(reopened.withColumn("standing", F.lit(False)))

@@ -68,12 +68,11 @@ def test_applying_the_feed_again_in_other_batches_changes_nothing(spark, tmp_pat
         assert_matches_sql(feed.current_reviews(store), definition("merge_review_feed"), awkward_dir)
 
 
-def test_a_week_that_grows_after_it_was_applied_is_caught_up_with(spark, tmp_path):
-    changes = [change(1, 0, review_id="a"), change(2, 60, review_id="b")]
-    for known in (1, 2, 2):
-        store = feed.merge_review_feed(clean_table(spark, []), feed_table(spark, changes[:known]), str(tmp_path))
-        assert feed.current_reviews(store).count() == known
-        assert store.batch_count == 1 + known
+def test_a_week_is_applied_anew_only_if_its_rows_have_changed(spark, tmp_path):
+    first, second = change(1, 0, review_id="a"), change(2, 60, review_id="b")
+    for changes, reviews, commits in (([first], 1, 2), ([second], 2, 3), ([second], 2, 3)):
+        store = feed.merge_review_feed(clean_table(spark, []), feed_table(spark, changes), str(tmp_path))
+        assert (feed.current_reviews(store).count(), store.batch_count) == (reviews, commits)
 
 
 def test_the_stored_trend_equals_a_fresh_one_after_every_week(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.operators import skew
 from starsift.operators.components import connected_components
 from starsift.operators.ranking import with_running_total
-from starsift.operators.skew import HotKeys, lookup_keys, salted_join
+from starsift.operators.skew import HotKeys, KeySet, salted_join
 from starsift.reports.co_reviews import co_reviewed_products
 from starsift.reports.families import product_families
 from tests.support import assert_rows, clean_table, review, rows_of
@@ -47,11 +47,15 @@ def test_keys_of_different_types_are_refused(skewed):
         salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
 
 
-def test_keys_are_broadcast_only_within_the_limit(setting, capsys, skewed):
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+@pytest.mark.parametrize("is_small", [False, True])
+def test_keys_are_broadcast_only_within_the_limit(setting, capsys, eager_salting, skewed, is_small, has_hot_keys):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    for row_count, broadcast in ((skew.BROADCAST_KEY_LIMIT, True), (skew.BROADCAST_KEY_LIMIT + 1, False)):
-        skewed.join(lookup_keys(skewed, ["key"], row_count), "key", "left_semi").explain()
-        assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
+    keys = KeySet(skewed.where("key < 2"), skew.BROADCAST_KEY_LIMIT + (not is_small))
+    found = keys.filter(skewed, has_hot_keys)
+    found.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_small
+    assert_rows(found, [(0,)] * 1000 + [(1,)])
 
 
 def test_running_totals_continue_across_chunks(spark):

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.sources import store as store_module
-from starsift.sources.store import KeyedTable, LogTable, ReportTable, Store
+from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
 from tests.support import assert_rows
 
 SCHEMA = "key bigint, value bigint"
@@ -57,4 +57,4 @@ def test_a_keyed_table_stays_right_and_shallow_through_merges(spark, tmp_path, m
         assert_rows(KEYED.read(store), sum(expected.values(), []))
     assert {file.split("/")[-2] for file in KEYED.read(store).inputFiles()} == {"batch=0", "merged=8", "batch=9"}
     wanted = min(expected)
-    assert_rows(KEYED.lookup(store, frame(spark, [(wanted, 0)] * 2).select("key")), expected[wanted])
+    assert_rows(KEYED.lookup(store, Batch(frame(spark, [(wanted, 0)] * 2)).keys("key")), expected[wanted])
