@@ -72,7 +72,7 @@ def _sample_bias(spark: SparkSession, options: Namespace) -> None:
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
     """Turn tab-separated exports into a data folder for the query and sql commands."""
-    records = read_reviews(spark, options.input, EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
+    records = read_reviews(spark, options.input, EXPORT_COLUMNS)
     write_table(records, join_path(options.output, REVIEWS_TABLE))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_year
 from starsift.operators.cleaning import clean_reviews, first_malformed_value, rejected_reviews
-from starsift.schema import CLEAN_SCHEMA, REJECTED_SCHEMA
+from starsift.schema import CLEAN_SCHEMA, REJECTED_SCHEMA, REVIEW_COLUMNS
 from starsift.session import run_together
 from starsift.sources.filesystem import join_path, literal_path
 from starsift.sources.review_files import ExportFile, list_files, read_files
@@ -22,6 +22,8 @@ LOADED_FILES = LogTable("loaded_files", "file_name string, uri string")
 # A stop loses the work on at most this many files.
 FILES_PER_BATCH = 10_000
 
+_RECORD = ("file_name", *REVIEW_COLUMNS)
+
 
 def load_strictly(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Store the clean reviews of every export that holds no malformed number or date, and none of the others.
@@ -31,7 +33,7 @@ def load_strictly(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """
     files = list_files(spark, path)
     fault = first_malformed_value().alias("fault")
-    records = read_files(spark, files).select("file_name", F.lit(1).alias("record"), fault)
+    records = read_files(spark, files, _RECORD).select("file_name", F.lit(1).alias("record"), fault)
     findings = (
         records.unionByName(_file_table(spark, files).select("file_name"), allowMissingColumns=True)
         .groupBy("file_name", "fault")
@@ -49,7 +51,7 @@ def load_strictly(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
 
     # At most one name per listed file comes back, and failed exports are not read a second time.
     failed = {row.file_name for row in audit.where(F.col("status") == "failed").select("file_name").collect()}
-    sound = read_files(spark, [file for file in files if file.name not in failed])
+    sound = read_files(spark, [file for file in files if file.name not in failed], _RECORD)
     stored = write_table(clean_reviews(sound, strict=True, keep=["file_name"]), join_path(out_dir, "reviews"))
     return audit.join(stored.groupBy("file_name").count(), "file_name", "left").select(
         "file_name", "status", "record_count", "malformed_count", F.zeroifnull("count").alias("loaded_count")
@@ -95,7 +97,7 @@ def ingest_summary(store: Store) -> DataFrame:
 
 
 def _ingest_batch(store: Store, files: list[ExportFile]) -> None:
-    with cached(read_files(store.spark, files)) as records:
+    with cached(read_files(store.spark, files, _RECORD)) as records:
         # Rebalancing gives each year files of a sound size, and splits a busy year among tasks.
         reviews = clean_reviews(records, keep=["file_name"]).select("*", review_year()).hint("rebalance", "review_year")
         run_together(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from starsift.schema import HEAD_COLUMNS, HEAD_RECORDS
 from starsift.sources.filesystem import file_size
-from starsift.sources.review_files import ExportFile, list_files, read_files
+from starsift.sources.review_files import ORIGIN_COLUMNS, ExportFile, list_files, read_files
 from starsift.sources.tables import local_table
 from starsift.sources.workspace import checkpoint
 
 # Only decides how many files are opened at first. If they fall short, more are read.
-EXPECTED_RECORD_BYTES = 1_024
+EXPECTED_RECORD_BYTES = 384
 
 
 def read_head(
@@ -59,10 +59,11 @@ def _leading_records(
         count, total = count + 1, total + size
 
     def numbered(some: list[ExportFile]) -> DataFrame:
-        return read_files(spark, some, columns).withColumn("row_id", F.monotonically_increasing_id())
+        located = read_files(spark, some, [*ORIGIN_COLUMNS, *columns])
+        return located.withColumn("row_id", F.monotonically_increasing_id())
 
     if size > budget:
-        # A file far larger than the sample is read from its start, and left after n records.
+        # A file that is larger than the sample is read from its start, and left after n records.
         opening = numbered([files[count - 1]]).coalesce(1).limit(n).withColumn("file_no", F.lit(count - 1))
         records = numbered(files[: count - 1]).unionByName(opening) if count > 1 else opening
     else:

@@ -5,7 +5,7 @@ quote and escape, and a record never runs past the end of its line, so large fil
 parallel splits and a stray quote spoils one record at most.
 
 An input path is one file, a glob of files, or a folder. Each entry of a folder is one export:
-either a file, or a folder of part files that each repeat the header. ``file_name`` names the entry.
+either a file, or a folder of part files that each repeat the header.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from starsift.sources.tables import empty_table, local_table
 # The format of the exports.
 TSV_DIALECT = {"sep": "\t", "quote": '"', "escape": '"'}
 
+# Where a record came from: its export, its file's place in the listing, and the byte at which its split begins.
+ORIGIN_COLUMNS = {"file_name": "string", "file_no": "bigint", "split_start": "bigint"}
+
 # Each scan broadcasts one short row per file; more files than this are divided among several scans.
 FILES_PER_SCAN = 100_000
 # Up to this many headers are read directly; more are read by the executors.
@@ -38,7 +41,6 @@ MAX_FIELDS = 1_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _HEADER_FIELD = re.compile(r'\t(?:"((?:[^"]|"")*)"(?=\t|$)|([^\t]*))')
 _PLAIN_NAME = re.compile(r"[A-Za-z]\w*")
-_ORIGIN_SCHEMA = "file_name string, file_no bigint, split_start bigint"
 _LARGER_THAN_ANY_FILE = 2**50
 
 
@@ -62,11 +64,11 @@ class _Layout:
 
 
 def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
-    """Read ``file_name`` and the named text columns of every record under ``path``.
+    """Read the named text columns, or ``ORIGIN_COLUMNS``, of every record under ``path``.
 
     Blank lines are skipped. Fields are not trimmed; empty and missing ones are null.
     """
-    return read_files(spark, list_files(spark, path), columns).select("file_name", *columns)
+    return read_files(spark, list_files(spark, path), columns)
 
 
 def list_files(spark: SparkSession, path: str) -> list[ExportFile]:
@@ -81,11 +83,9 @@ def list_files(spark: SparkSession, path: str) -> list[ExportFile]:
 
 
 def read_files(spark: SparkSession, files: Sequence[ExportFile], columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
-    """Read the named text columns of the given files, and where each record came from.
-
-    ``file_name`` is the record's export, ``file_no`` its file's place in ``files`` and
-    ``split_start`` the byte at which its split of that file begins.
-    """
+    """Read the given files as :func:`read_reviews` does."""
+    if not files:
+        return empty_table(spark, ", ".join(f"{name} {ORIGIN_COLUMNS.get(name, 'string')}" for name in columns))
     headers = _read_headers(spark, files)
     layouts = [_Layout(file, number, _column_names(headers.get(file.uri, ""))) for number, file in enumerate(files)]
     # Spark would take a file's first record for the header if the header is blank.
@@ -95,7 +95,7 @@ def read_files(spark: SparkSession, files: Sequence[ExportFile], columns: Sequen
         for group in groups
         for start in range(0, len(group), FILES_PER_SCAN)
     ]
-    return reduce(DataFrame.unionByName, scans or [empty_table(spark, f"{_ORIGIN_SCHEMA}, {text_schema(columns)}")])
+    return reduce(DataFrame.unionByName, scans)
 
 
 def _scan(spark: SparkSession, layouts: list[_Layout], columns: Sequence[str]) -> DataFrame:
@@ -114,18 +114,28 @@ def _scan(spark: SparkSession, layouts: list[_Layout], columns: Sequence[str]) -
         *(f"{field} AS field_{place}" for place, field in enumerate(fields)),
     )
 
-    def own_field(column: str) -> str:
-        places = sorted({layout.place(column) for layout in layouts} - {None})
-        choices = " ".join(f"WHEN {place} THEN field_{place}" for place in places)
-        return f"CASE {column} {choices} END AS {column}" if places else f"string(NULL) AS {column}"
-
-    place_table = local_table(
-        spark,
-        [(layout.file.uri, layout.file.name, layout.number, *map(layout.place, columns)) for layout in layouts],
-        ", ".join(["uri string, file_name string, file_no bigint", *(f"{column} int" for column in columns)]),
-    )
-    placed = records.join(F.broadcast(place_table), "uri", "left")
-    return placed.selectExpr("file_name", "file_no", "split_start", *map(own_field, columns))
+    wanted = [column for column in columns if column not in ORIGIN_COLUMNS]
+    places = {column: {layout.place(column) for layout in layouts} for column in wanted}
+    moving = [column for column in wanted if len(places[column]) > 1]
+    if moving or len(wanted) < len(columns):
+        per_file = local_table(
+            spark,
+            [(layout.file.uri, layout.file.name, layout.number, *map(layout.place, moving)) for layout in layouts],
+            ", ".join(["uri string, file_name string, file_no bigint", *(f"{column} int" for column in moving)]),
+        )
+        records = records.join(F.broadcast(per_file), "uri", "left")
+    return records.selectExpr(*(_own_field(name, places[name]) if name in places else name for name in columns))
+
+
+def _own_field(column: str, places: set[int | None]) -> str:
+    """Select a column from its place. Where that differs between files, a column of its name holds it."""
+    known = sorted(places - {None})
+    if not known:
+        return f"string(NULL) AS {column}"
+    if len(places) == 1:
+        return f"field_{known[0]} AS {column}"
+    choices = " ".join(f"WHEN {place} THEN field_{place}" for place in known)
+    return f"CASE {column} {choices} END AS {column}"
 
 
 @lru_cache(maxsize=1024)

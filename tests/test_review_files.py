@@ -44,7 +44,7 @@ def write_lines(path, *lines):
 
 
 def read(spark, path):
-    return read_reviews(spark, str(path), COLUMNS)
+    return read_reviews(spark, str(path), ("file_name", *COLUMNS))
 
 
 def test_every_kind_of_field_reads_right_beside_every_other(spark, tmp_path):
@@ -56,7 +56,8 @@ def test_every_kind_of_field_reads_right_beside_every_other(spark, tmp_path):
 
 
 def test_broken_lines_spoil_only_themselves(spark, tmp_path):
-    write_lines(tmp_path / "a.tsv", HEADER, 'r1\t"never closed\t5', "r2", "", " \t ", "r3\tT\t4\tsurplus", HEADER)
+    surplus = "r3\tT\t4" + "\tx" * 30_000
+    write_lines(tmp_path / "a.tsv", HEADER, 'r1\t"never closed\t5', "r2", "", " \t ", surplus, HEADER)
     assert_rows(
         read(spark, tmp_path).drop("file_name"),
         [("r1", "never closed\t5", None), ("r2", None, None), ("r3", "T", "4"), COLUMNS],
@@ -92,6 +93,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, many_
     )
 
 
+def test_files_that_agree_on_the_wanted_columns_need_no_join(spark, tmp_path, capsys):
+    write_lines(tmp_path / "a.tsv", HEADER, "r1\tT1\t1")
+    write_lines(tmp_path / "b.tsv", f"{HEADER}\tnote", "r2\tT2\t2\tn")
+    records = read_reviews(spark, str(tmp_path), ("review_id", "star_rating", "vine"))
+    records.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_rows(records, [("r1", "1", None), ("r2", "2", None)])
+
+
 def test_a_path_may_be_a_file_a_glob_or_an_empty_folder(spark, tmp_path):
     assert read(spark, tmp_path).isEmpty()
     write_lines(tmp_path / "a.tsv", HEADER, "r1")
