@@ -86,6 +86,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the exports that are not loaded yet to a store of clean and quarantined records."""
     store = loading.ingest_new_files(spark, options.input, options.output)
     print(f"{loading.LOADED_FILES.read(store).count()} files are loaded")
+    if options.summary:
+        _deliver(loading.ingest_summary(store).orderBy("file_name", "review_year"), options.summary, "csv")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -167,7 +169,8 @@ def _parser() -> ArgumentParser:
     file_command("sample-bias", _sample_bias)
     file_command("convert", _convert)
     file_command("strict-load", _strict_load)
-    file_command("ingest", _ingest)
+    ingest = file_command("ingest", _ingest)
+    ingest.add_argument("--summary", help="also write the store's counts per export and year to this folder")
 
     catalog = "\n".join(f"  {name:32}{function.__doc__}" for name, function in QUERIES.items())
     query = command("query", _query, f"names:\n{catalog}")

@@ -109,7 +109,6 @@ def rounded_helpfulness() -> Column:
     return (F.round(F.avg(helpfulness_thousandths())) / 1000).alias("average_helpfulness")
 
 
-def commonest(value: str, count: str, among: Column | None = None) -> Column:
+def commonest(value: str, count: str) -> Column:
     """Aggregate over counted values: the commonest non-null one, ties going to the least."""
-    eligible = F.col(value).isNotNull() if among is None else F.col(value).isNotNull() & among
-    return F.min(F.when(eligible, F.struct((-F.col(count)).alias("rarity"), value)))[value]
+    return F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col(count)).alias("rarity"), value)))[value]

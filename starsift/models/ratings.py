@@ -29,6 +29,12 @@ from starsift.sources.workspace import cached, materialize, materialize_measured
 
 MAX_STEPS = 500
 
+_SAVED = {
+    "mean": "mean double",
+    "products": "product_id string, review_count bigint, average_rating double, product_offset double",
+    "customers": "customer_id string, customer_offset double",
+}
+
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -41,7 +47,7 @@ class RatingModel:
     def save(self, path: str) -> None:
         """Write the model as three Parquet tables under ``path``."""
         spark = self.products.sparkSession
-        mean = local_table(spark, [[self.mean]], "mean double")
+        mean = local_table(spark, [[self.mean]], _SAVED["mean"])
         run_together(
             spark,
             lambda: write_table(mean, join_path(path, "mean")),
@@ -53,7 +59,7 @@ class RatingModel:
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """Read a saved model."""
         mean, products, customers = (
-            spark.read.parquet(literal_path(join_path(path, name))) for name in ("mean", "products", "customers")
+            spark.read.schema(schema).parquet(literal_path(join_path(path, name))) for name, schema in _SAVED.items()
         )
         return cls(mean.first()["mean"], products, customers)
 

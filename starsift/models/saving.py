@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.ml import Model
 from pyspark.sql import SparkSession
 
-from starsift.sources.filesystem import require_replaceable
+from starsift.sources.filesystem import literal_path, require_replaceable
 
 SavedModel = TypeVar("SavedModel", bound=Model)
 
@@ -16,4 +16,4 @@ def save_model(spark: SparkSession, model: SavedModel, path: str) -> SavedModel:
     """Save a model in place of an earlier one and return it as stored."""
     require_replaceable(spark, path, also_output=("data", "metadata"))
     model.write().overwrite().save(path)
-    return type(model).load(path)
+    return type(model).load(literal_path(path))

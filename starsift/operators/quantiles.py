@@ -20,7 +20,6 @@ def with_places(histogram: DataFrame, keys: Sequence[str], value: str, count: Co
     return histogram.withColumns({"last_place": F.sum(count).over(so_far), "value_count": F.sum(count).over(whole)})
 
 
-def value_at_percentile(value: Column | str, percentile: Column | int) -> Column:
+def value_at_percentile(value: str, percentile: Column | int) -> Column:
     """Aggregate over :func:`with_places`: the value at place ``ceil(percentile / 100 * count)``."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.min(F.when(F.col("last_place") * 100 >= F.col("value_count") * percentile, value))
+    return F.min(F.when(F.col("last_place") * 100 >= F.col("value_count") * percentile, F.col(value)))

@@ -38,21 +38,18 @@ class HotKeys:
     hashes_by_slices: dict[int, list[int]]
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, row_count: int | None = None
-    ) -> HotKeys:
-        """Count ``rows`` per key, or add up their ``weight``, and remember the hot keys.
-
-        Each holds more than 1 / (2 x shuffle partitions) of the total, so fewer than twice the
-        number of partitions are collected, at any data size. A caller that knows the total passes
-        it as ``row_count``, which saves working it out.
+    def find(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
+        """Count ``rows`` per key and remember the hot keys.
+
+        Each holds more than 1 / (2 x shuffle partitions) of the rows, so fewer than twice the
+        number of partitions are collected, at any data size. A caller that knows an upper bound
+        on the rows passes it as ``row_count``, which spares a small table the pass altogether.
         """
         if row_count is not None and row_count <= MIN_TASK_ROWS:
             return cls(tuple(columns), {})
-        size = F.count("*") if weight is None else F.sum(weight)
-        total = rows.agg(size).scalar() if row_count is None else F.lit(row_count)
+        sizes = rows.groupBy(F.xxhash64(*columns).alias("hash")).agg(F.count("*").alias("size"))
+        total = sizes.agg(F.sum("size")).scalar() if row_count is None else F.lit(row_count)
         fair_size = F.greatest(total / (2 * shuffle_partitions(rows.sparkSession)), F.lit(MIN_TASK_ROWS))
-        sizes = rows.groupBy(F.xxhash64(*columns).alias("hash")).agg(size.alias("size"))
         loads = sizes.select("hash", F.ceil(F.col("size") / fair_size).alias("load"))
         hashes_by_slices = defaultdict(list)
         for key_hash, load in loads.where(F.col("load") > 1).collect():

@@ -93,56 +93,55 @@ def _shared_ordinary(baskets: DataFrame, tasks: int, *carried: str) -> DataFrame
 def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, block_size: int, tasks: int) -> DataFrame:
     """Count all shared customers for every pair that can be among a product's first ``k``."""
     prolific = prolific.select("product_id", F.struct("reach", "customer_id").alias("customer"))
-    # A 128-bit digest names the set of customers, so that the set itself is never gathered.
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "customer")).alias(f"digest_{half}") for half in range(2)]
-    members, member_count = materialize_counted(
-        prolific.groupBy("product_id").agg(F.struct(F.max("customer").alias("busiest"), *digest).alias("circle")),
-        "circles",
-    )
+    members, member_count = materialize_counted(_circles(prolific), "circles")
+    # One more than k, because a product may find itself among them.
     firsts = top_per_group(members, ["circle"], ["product_id"], k + 1)
     circle_customers = materialize(
         salted_join(prolific, firsts.where(F.col("position") == 1), ["product_id"]).select("circle", "customer"),
         "circle-customers",
     )
+    pairs, pair_count = materialize_counted(_ordinary_pairs_by_circles(ordinary, members, tasks), "pairs")
+    wanted = pairs.select(*_CIRCLES).where(F.col("circle").isNotNull())
+    overlaps = materialize(_circle_overlaps(circle_customers, wanted, block_size, tasks), "overlaps")
 
-    # A pair with one ordinary customer matters only if prolific ones can add to it.
-    in_circles = F.col("circle").isNotNull() & F.col("other_circle").isNotNull()
-    pairs, pair_count = materialize_counted(
-        _shared_ordinary(salted_join(ordinary, members, ["product_id"], "left"), tasks, "circle")
-        .where(in_circles | (F.col("shared_customers") >= MIN_SHARED_CUSTOMERS))
-        .withColumns(
-            {
-                "circle": F.when(in_circles, F.least(*_CIRCLES)),
-                "other_circle": F.when(in_circles, F.greatest(*_CIRCLES)),
-            }
-        ),
-        "pairs",
-    )
-    overlaps = materialize(
-        _circle_overlaps(circle_customers, pairs.where(in_circles).select(*_CIRCLES), block_size, tasks), "overlaps"
-    )
     paired = salted_join(pairs, overlaps, _CIRCLES, "left", row_count=pair_count).select(
         *_PAIR, (F.col("shared_customers") + F.zeroifnull("overlap")).alias("shared_customers")
     )
-
-    # One more than k, because a product may find itself among its circle's best.
-    close = _both_ways(overlaps.where(F.col("overlap") >= MIN_SHARED_CUSTOMERS), _CIRCLES)
-    offered = firsts.select("circle", "product_id").toDF("other_circle", "other_product_id")
-    best = top_per_group(
-        salted_join(close, offered, ["other_circle"]), ["circle"], [F.desc("overlap"), "other_product_id"], k + 1
-    )
-    unpaired = salted_join(members, best, ["circle"], row_count=member_count).select(
-        *_PAIR, F.col("overlap").alias("shared_customers")
-    )
+    unpaired = salted_join(members, _best_of_circles(overlaps, firsts, k + 1), ["circle"], row_count=member_count)
+    # A pair that is found both ways has its full count only among the paired ones.
     return (
         _both_ways(paired, _PAIR)
-        .unionByName(unpaired.where(F.col("product_id") != F.col("other_product_id")))
-        .where(F.col("shared_customers") >= MIN_SHARED_CUSTOMERS)
+        .unionByName(unpaired.select(*_PAIR, F.col("overlap").alias("shared_customers")))
+        .where((F.col("product_id") != F.col("other_product_id")) & (F.col("shared_customers") >= MIN_SHARED_CUSTOMERS))
         .groupBy(*_PAIR)
         .agg(F.max("shared_customers").alias("shared_customers"))
     )
 
 
+def _circles(prolific: DataFrame) -> DataFrame:
+    """Name each product's circle by its busiest customer and a 128-bit digest of all its customers."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "customer")).alias(f"digest_{half}") for half in range(2)]
+    return prolific.groupBy("product_id").agg(F.struct(F.max("customer").alias("busiest"), *digest).alias("circle"))
+
+
+def _ordinary_pairs_by_circles(ordinary: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
+    """Count the ordinary customers of pairs, and add the two circles, lesser first, where both have one."""
+    pairs = _shared_ordinary(salted_join(ordinary, members, ["product_id"], "left"), tasks, "circle")
+    in_circles = F.col("circle").isNotNull() & F.col("other_circle").isNotNull()
+    # A pair with one ordinary customer matters only if prolific ones can add to it.
+    return pairs.where(in_circles | (F.col("shared_customers") >= MIN_SHARED_CUSTOMERS)).withColumns(
+        {"circle": F.when(in_circles, F.least(*_CIRCLES)), "other_circle": F.when(in_circles, F.greatest(*_CIRCLES))}
+    )
+
+
+def _best_of_circles(overlaps: DataFrame, firsts: DataFrame, count: int) -> DataFrame:
+    """Give each circle the ``count`` products with which it shares the most prolific customers."""
+    close = _both_ways(overlaps.where(F.col("overlap") >= MIN_SHARED_CUSTOMERS), _CIRCLES)
+    offered = firsts.select("circle", "product_id").toDF("other_circle", "other_product_id")
+    order = [F.desc("overlap"), "other_product_id"]
+    return top_per_group(salted_join(close, offered, ["other_circle"]), ["circle"], order, count)
+
+
 def _circle_overlaps(circle_customers: DataFrame, wanted: DataFrame, block_size: int, tasks: int) -> DataFrame:
     """Count the customers shared by the ``wanted`` pairs of circles and by all that share two or more.
 

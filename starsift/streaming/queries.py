@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.operators.skew import shuffle_partitions
 from starsift.schema import FEED_SCHEMA, RAW_SCHEMA
 from starsift.session import overriding
-from starsift.sources.filesystem import join_path
+from starsift.sources.filesystem import join_path, literal_path
 from starsift.sources.store import Store
 from starsift.sources.tables import FEED_TABLE, REVIEWS_TABLE, valid_reviews
 from starsift.sources.workspace import new_folder, scratch_folder
@@ -93,6 +93,7 @@ def _as_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFram
     rows = spark.read.schema(schema).parquet(path)
     files, splits = len(rows.inputFiles()), rows.rdd.getNumPartitions()
     if files < REPLAY_BATCHES:
-        path, files = scratch_folder(spark, "arrivals"), REPLAY_BATCHES * max(splits, 1)
-        rows.repartition(files).write.parquet(path)
+        copy, files = scratch_folder(spark, "arrivals"), REPLAY_BATCHES * max(splits, 1)
+        rows.repartition(files).write.parquet(copy)
+        path = literal_path(copy)
     return file_stream(spark, path, schema, math.ceil(files / REPLAY_BATCHES)), splits

@@ -71,6 +71,7 @@ def start_job(
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one it
     works off the files that are there and ends. Its checkpoint lies inside the store, so starting
     it again resumes. A batch that is replayed after it was committed is not applied twice.
+    Pass ``stateful=False`` for a stream that keeps no state; its batches need not be cached.
     """
     spark = stream.sparkSession
     store = Store(spark, store_dir)

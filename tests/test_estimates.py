@@ -44,6 +44,13 @@ def test_estimates_of_nothing(spark, empty_dir):
         assert_rows(query(spark, empty_dir), [])
 
 
+def test_frequent_products_are_those_above_the_share(spark, data_dir):
+    shares = valid_reviews(spark, data_dir).toArrow().to_pandas().product_id.value_counts(normalize=True)
+    found = rows_of(queries.approx_frequent_products(spark, data_dir))
+    assert set(shares[shares >= 0.005].index) <= {row[0] for row in found} <= set(shares[shares >= 0.004].index)
+    assert all(count / total == pytest.approx(shares[product], abs=0.001) for product, count, total in found)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark, partitions):
     total, row = 400_000, F.col("id")

@@ -117,8 +117,9 @@ def test_ingest_loads_each_file_once_across_stops_and_reruns(spark, inbox, tmp_p
 
     (inbox / "a.tsv").write_text("a loaded file\nis not read again\n")
     write_export(inbox / "d.tsv", [review(), review()])
-    for _ in range(2):
-        main(["ingest", str(inbox), store_dir])
+    main(["ingest", str(inbox), store_dir])
+    main(["ingest", str(inbox), store_dir, "--summary", str(tmp_path / "summary")])
+    assert report_lines(tmp_path / "summary")[1:3] == ["a.tsv,,1,,", "a.tsv,2014,20,100,100"]
     store = Store(spark, store_dir)
     later = [("b.tsv", 2015, 1, 1, 0), ("b.tsv", None, 2, None, None), ("d.tsv", 2014, 2, 10, 0)]
     assert store.batch_count == 2
@@ -128,6 +129,12 @@ def test_ingest_loads_each_file_once_across_stops_and_reruns(spark, inbox, tmp_p
     assert all("/review_year=201" in file for file in loading.INGESTED_REVIEWS.read(store).inputFiles())
 
 
+def test_sample_bias_compares_five_samples(spark, inbox, tmp_path):
+    main(["sample-bias", str(inbox), str(tmp_path / "out")])
+    counts = dict(line.split(",")[:2] for line in report_lines(tmp_path / "out")[1:])
+    assert counts == {"all": "21", "hash": "20", "head_1000": "21", "head_10000": "21", "head_100000": "21"}
+
+
 def test_converted_exports_answer_named_queries_and_sql(spark, inbox, tmp_path):
     data, out = str(tmp_path / "data"), tmp_path / "out"
     main(["convert", str(inbox), data])
