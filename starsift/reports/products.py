@@ -16,6 +16,7 @@ from starsift.functions.measures import (
     review_count,
     rounded_helpfulness,
     rounded_rating,
+    sums,
 )
 from starsift.operators.ranking import top_per_group
 from starsift.operators.sampling import hash_sample
@@ -76,7 +77,7 @@ def top_products_by_category_year(df: DataFrame, k: int = TOP_PRODUCTS) -> DataF
     leaders = top_per_group(products, group, [F.desc("review_count"), "product_id"], k)
 
     # The group's total travels as one more row beside its leaders, so this window holds k + 1 rows.
-    totals = df.groupBy("product_category", review_year()).agg(review_count("group_count"))
+    totals = products.groupBy(*group).agg(*sums("review_count", "rating_sum"))
     return (
         leaders.unionByName(totals, allowMissingColumns=True)
         .select(
@@ -85,7 +86,7 @@ def top_products_by_category_year(df: DataFrame, k: int = TOP_PRODUCTS) -> DataF
             "product_id",
             "review_count",
             mean_from_totals().alias("average_rating"),
-            quotient("review_count", F.max("group_count").over(Window.partitionBy(*group))).alias("review_share"),
+            quotient("review_count", F.max("review_count").over(Window.partitionBy(*group))).alias("review_share"),
         )
         .where(F.col("position").isNotNull())
     )

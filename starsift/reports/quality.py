@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import commonest, has_verified_flag, quotient, review_count
+from starsift.functions.measures import commonest, has_verified_flag, quotient, review_count, sums
 from starsift.functions.parsing import parse_date, parse_integer
 from starsift.operators.cleaning import clean_reviews, is_valid
 from starsift.operators.duplicates import deduplicate_reviews
@@ -100,20 +100,16 @@ def duplicate_impact(df: DataFrame) -> DataFrame:
         "review_id",
         "star_rating",
     )
-    readings = {
-        "review_count": df,
-        "distinct_row_count": df.select(*REVIEW_COLUMNS).distinct(),
-        "deduplicated_count": current,
-        "opinion_count": greatest_per_key(
-            authored, ["customer_id", "product_id", "anonymous_review"], ["review_date", "review_id"]
-        ),
-    }
-    tagged = [rows.select("star_rating", F.lit(name).alias("reading")) for name, rows in readings.items()]
-    counts = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("star_rating")
-        .agg(*(F.count_if(F.col("reading") == name).alias(name) for name in readings))
+    opinions = greatest_per_key(
+        authored, ["customer_id", "product_id", "anonymous_review"], ["review_date", "review_id"]
     )
+    distinct_rows = df.groupBy(*REVIEW_COLUMNS).agg(review_count())
+    tallies = [
+        distinct_rows.groupBy("star_rating").agg(*sums("review_count"), review_count("distinct_row_count")),
+        current.groupBy("star_rating").agg(review_count("deduplicated_count")),
+        opinions.groupBy("star_rating").agg(review_count("opinion_count")),
+    ]
+    counts = reduce(lambda left, right: left.join(right, "star_rating", "left"), tallies).fillna(0)
     all_ratings = Window.partitionBy()
     return counts.withColumns(
         {

@@ -35,6 +35,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return filesystem.getUri().getScheme() == "file"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder of exactly this name."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the entries of a folder in order. A folder that does not exist has none."""
     filesystem, location = _locate(spark, folder)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.schema import REVIEW_COLUMNS, text_schema
-from starsift.sources.filesystem import absolute_path, first_line, literal_path
+from starsift.sources.filesystem import absolute_path, exists, first_line, literal_path
 from starsift.sources.tables import empty_table, local_table
 
 # The format of the exports.
@@ -74,8 +74,9 @@ def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] = REVIEW
 def list_files(spark: SparkSession, path: str) -> list[ExportFile]:
     """List the files under ``path`` by export name, leaving out names that start with ``.`` or ``_``."""
     root = PurePosixPath(absolute_path(spark, path))
+    pattern = literal_path(path) if exists(spark, path) else path
     files = []
-    for uri in spark.read.text(path, recursiveFileLookup=True).inputFiles():
+    for uri in spark.read.text(pattern, recursiveFileLookup=True).inputFiles():
         location = PurePosixPath(unquote(urlsplit(uri).path))
         name = location.relative_to(root).parts[0] if root in location.parents else location.name
         files.append(ExportFile(name, unquote(uri), uri.replace(":///", ":/", 1)))

@@ -27,6 +27,7 @@ from starsift.sources.tables import empty_table, write_table
 # The changes of a keyed table are merged after this many batches, those merges after as many merges, and so on.
 MERGE_FAN_IN = 16
 
+_FOLDER = re.compile(r"(?:batch|merged)=(\d+)")
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 
 
@@ -82,6 +83,11 @@ class _Table:
     def _folder(self, store: Store, number: int, kind: str = "batch") -> str:
         return join_path(store.root, self.name, f"{kind}={number}")
 
+    def _committed_folders(self, store: Store) -> list[str]:
+        base = join_path(store.root, self.name)
+        numbered = (_FOLDER.fullmatch(name) for name in list_names(store.spark, base))
+        return [join_path(base, name[0]) for name in numbered if name and int(name[1]) < store.batch_count]
+
 
 @dataclass(frozen=True)
 class LogTable(_Table):
@@ -95,12 +101,11 @@ class LogTable(_Table):
 
     def read(self, store: Store) -> DataFrame:
         """Give the rows of all committed batches."""
-        base = join_path(store.root, self.name)
-        committed = {f"batch={number}" for number in range(store.batch_count)}
-        folders = [literal_path(join_path(base, name)) for name in list_names(store.spark, base) if name in committed]
+        folders = self._committed_folders(store)
         if not folders:
             return empty_table(store.spark, self.schema)
-        return store.spark.read.schema(self.schema).option("basePath", base).parquet(*folders).drop("batch")
+        reader = store.spark.read.schema(self.schema).option("basePath", join_path(store.root, self.name))
+        return reader.parquet(*map(literal_path, folders)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -117,6 +122,11 @@ class ReportTable(_Table):
             return empty_table(store.spark, self.schema)
         return store.spark.read.schema(self.schema).parquet(literal_path(self._folder(store, store.batch_count - 1)))
 
+    def superseded(self, store: Store) -> list[str]:
+        """List the folders that no new reader needs, for a retention job to remove."""
+        current = self._folder(store, store.batch_count - 1)
+        return [folder for folder in self._committed_folders(store) if folder != current]
+
 
 @dataclass(frozen=True)
 class KeyedTable(_Table):
@@ -164,6 +174,11 @@ class KeyedTable(_Table):
         rows = self._scan(store, self._layers(store, store.batch_count - 1))
         return wanted.filter(rows, has_hot_keys=set(wanted.keys.columns) != set(self.key))
 
+    def superseded(self, store: Store) -> list[str]:
+        """List the folders that no new reader needs, for a retention job to remove."""
+        current = self._layers(store, store.batch_count - 1)
+        return [folder for folder in self._committed_folders(store) if folder not in current]
+
     def _layers(self, store: Store, last: int, after: int = -1) -> list[str]:
         """List, newest first, the fewest folders that cover the batches after ``after`` up to ``last``."""
         folders = []

@@ -106,7 +106,8 @@ def test_a_path_may_be_a_file_a_glob_or_an_empty_folder(spark, tmp_path):
     assert read(spark, tmp_path).isEmpty()
     write_lines(tmp_path / "a.tsv", HEADER, "r1")
     write_lines(tmp_path / "b.txt", HEADER, "r2")
-    for path in (tmp_path / "a.tsv", tmp_path / "*.tsv"):
+    write_lines(tmp_path / "[copy]" / "a.tsv", HEADER, "r1")
+    for path in (tmp_path / "a.tsv", tmp_path / "*.tsv", tmp_path / "[copy]"):
         assert_rows(read(spark, path), [("a.tsv", "r1", None, None)])
 
 

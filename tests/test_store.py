@@ -38,6 +38,15 @@ def test_a_batch_is_invisible_until_committed_and_may_be_written_again(spark, tm
     assert_rows(table.read(Store(spark, str(tmp_path))), finally_holds)
 
 
+def test_only_replaced_reports_are_superseded(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for label in ("replaced", "current", None):
+        REPORT.write(store, frame(spark, []))
+        if label:
+            store.commit(label)
+    assert REPORT.superseded(store) == [str(tmp_path / "report" / "batch=0")]
+
+
 @pytest.mark.parametrize("label", ["taken", "a/b", ""])
 def test_labels_must_be_new_and_plain(spark, tmp_path, label):
     store = Store(spark, str(tmp_path))
@@ -56,5 +65,7 @@ def test_a_keyed_table_stays_right_and_shallow_through_merges(spark, tmp_path, m
         expected |= changed
         assert_rows(KEYED.read(store), sum(expected.values(), []))
     assert {file.split("/")[-2] for file in KEYED.read(store).inputFiles()} == {"batch=0", "merged=8", "batch=9"}
+    superseded = {f"batch={number}" for number in range(1, 9)} | {"merged=2", "merged=4", "merged=6"}
+    assert {folder.split("/")[-1] for folder in KEYED.superseded(store)} == superseded
     wanted = min(expected)
     assert_rows(KEYED.lookup(store, Batch(frame(spark, [(wanted, 0)] * 2)).keys("key")), expected[wanted])
