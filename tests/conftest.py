@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    return build_session("tests", "local[*]", settings)
+    return build_session("tests", "local[8]", settings)
 
 
 @pytest.fixture(scope="session")
