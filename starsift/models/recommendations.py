@@ -51,10 +51,11 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
     products = materialize(_ranked_products(df, model), "ranked-products")
     hot_products = HotKeys.find(opinions, ["product_id"], row_count=opinion_count)
     reviewed = hot_products.join(opinions, products.select("product_id", "product_category", "rank"))
+    likes = hot_products.arrange(opinions.where("liked"), opinion_count)
 
     sources = run_together(
         df.sparkSession,
-        lambda: _liked_together(opinions, hot_products, neighbours, products),
+        lambda: _liked_together(likes, hot_products, neighbours, products),
         lambda: _best_of_favourite_categories(reviewed, products, k),
         lambda: _best_unreviewed(reviewed, products, k),
     )
@@ -103,13 +104,13 @@ def _ranked_products(df: DataFrame, model: RatingModel) -> DataFrame:
     return ranked.select(*_OFFER, "product_category", F.col("running_total").alias("rank"))
 
 
-def _liked_together(opinions: DataFrame, hot: HotKeys, neighbours: DataFrame, products: DataFrame) -> DataFrame:
+def _liked_together(likes: DataFrame, hot: HotKeys, neighbours: DataFrame, products: DataFrame) -> DataFrame:
     """Propose the above-average neighbours of each product that a customer liked."""
     links = neighbours.select(F.col("product_id").alias("liked_id"), F.col("other_product_id").alias("product_id"))
     offers = salted_join(links, products.where(F.col("merit") > 0), ["product_id"]).select(
         F.col("liked_id").alias("product_id"), F.struct(*_OFFER).alias("offer")
     )
-    return hot.join(opinions.where("liked"), offers).select("customer_id", "offer.*", F.lit(1).alias("backers"))
+    return hot.join(likes, offers).select("customer_id", "offer.*", F.lit(1).alias("backers"))
 
 
 def _best_of_favourite_categories(reviewed: DataFrame, products: DataFrame, k: int) -> DataFrame:
@@ -119,9 +120,9 @@ def _best_of_favourite_categories(reviewed: DataFrame, products: DataFrame, k: i
     favourites, favourite_count = materialize_counted(strongest, "favourites")
     best = top_per_group(products, ["product_category"], ["rank"], k)
     interest = F.col("count") / (F.col("count") + 1)
-    return salted_join(favourites, best.drop("position"), ["product_category"], row_count=favourite_count).select(
-        "customer_id", *_OFFER, interest.alias("interest")
-    )
+    hot = HotKeys.find(favourites, ["product_category"], favourite_count)
+    offers = hot.join(hot.arrange(favourites, favourite_count), best.drop("position"))
+    return offers.select("customer_id", *_OFFER, interest.alias("interest"))
 
 
 def _best_unreviewed(reviewed: DataFrame, products: DataFrame, k: int) -> DataFrame:

@@ -72,7 +72,11 @@ class HotKeys:
         return self._salted(rows).join(copied, [*self.columns, _SALT], how).drop(_SALT)
 
     def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """Partition and sort ``rows`` as :meth:`join` needs them. Cached, they are never shuffled again."""
+        """Partition and sort ``rows`` as :meth:`join` needs them.
+
+        Cached, they are never shuffled again. Nor does Spark merge these partitions for being
+        small, which matters ahead of a join that multiplies rows.
+        """
         rows, keys = (self._salted(rows), [*self.columns, _SALT]) if self.hashes_by_slices else (rows, self.columns)
         return rows.repartition(partitions_for(rows.sparkSession, row_count), *keys).sortWithinPartitions(*keys)
 

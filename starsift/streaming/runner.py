@@ -6,9 +6,11 @@ must count, so state is kept for good, on disk, in RocksDB.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,9 +55,19 @@ def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """Give the named columns of each valid upsert once, in whichever batch it first comes."""
-    # Repeats are exact copies, and 8 bytes of state per change are enough to recognize them.
-    return valid_upserts(feed).select("change_id", *columns).dropDuplicates(["change_id"])
+    """Give the named columns of each valid upsert once, in whichever batch it first comes.
+
+    Repeats are exact copies, so the state needs only the change ids. On a stream, Spark shuffles
+    before it drops anything; a flood of one change is therefore thinned out where it is read.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, first_places = np.unique(chunk["change_id"], return_index=True)
+            yield chunk.take(first_places)
+
+    deliveries = valid_upserts(feed).select("change_id", *columns)
+    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(["change_id"])
 
 
 def start_job(

@@ -70,7 +70,7 @@ def test_daily_ratings_drop_repeats_and_set_late_changes_aside(run):
     just_in_time, late = change(1, 0, delay=DAY, star_rating=4), change(2, 0, delay=DAY + 0.001, star_rating=1)
     store = run(
         activity.start_daily_ratings,
-        [just_in_time, change(3, 5, "delete")],
+        [just_in_time] * 25_000 + [change(3, 5, "delete")],
         [late, just_in_time, change(4, DAY - 0.01, star_rating=3)],
         [late, change(5, -0.01, delay=9 * DAY)],
     )
