@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +13,20 @@ from starsift.operators.skew import HotKeys, salted_join
 from starsift.sources.workspace import materialize_counted
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_edges: int = 0) -> DataFrame:
     """Label the nodes of a graph given as two columns of linked ids. Returns ``node`` and ``component``.
 
     A component is named after one of its nodes. Nodes that link only to themselves get no row.
 
     In each step every node merges into whichever of itself and its neighbours has the least hash.
     That shrinks any graph, chains included, by a constant factor on average, so the number of
-    steps is logarithmic and each works on less data than the one before.
+    steps is logarithmic and each works on less data than the one before. Once no more than
+    ``task_edges`` edges are left, one task takes all the remaining steps in memory.
     """
     pairs = links.toDF("node", "neighbour")
     edges, edge_count = _store_edges(pairs.unionByName(pairs.toDF("neighbour", "node")))
     steps = []
-    while edge_count:
+    while edge_count > task_edges:
         seed = len(steps)
         least = F.least(F.min(_by_hash("neighbour", seed)), _by_hash("node", seed))
         merges = edges.groupBy("node").agg(least["id"].alias("component"))
@@ -33,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = hubs.join(edges, merges).select("neighbour", "component").toDF("node", "neighbour")
         edges, edge_count = _store_edges(edges)
 
-    labels = edges.toDF("node", "component").limit(0)
+    labels = (_contract_in_memory(edges) if edge_count else edges.limit(0)).toDF("node", "component")
     for merges, edge_count in reversed(steps):
         later = labels.toDF("component", "final")
         labels = salted_join(merges, later, ["component"], "left", row_count=edge_count).select(
@@ -42,6 +47,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _contract_in_memory(edges: DataFrame) -> DataFrame:
+    """Give each node of a small graph one edge, to the root of its component."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays([*table["node"].chunks, *table["neighbour"].chunks]).dictionary_encode()
+        node, neighbour = ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(ends.dictionary))
+        while (root[node] != root[neighbour]).any():
+            np.minimum.at(root, root[node], root[neighbour])
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": ends.dictionary, "neighbour": ends.dictionary.take(root)})
+
+    return edges.coalesce(1).mapInArrow(contract, edges.schema)
+
+
 def _by_hash(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 # So few rows are never worth splitting among tasks.
 MIN_TASK_ROWS = 10_000
@@ -48,8 +49,19 @@ class HotKeys:
         if row_count is not None and row_count <= MIN_TASK_ROWS:
             return cls(tuple(columns), {})
         sizes = rows.groupBy(F.xxhash64(*columns).alias("hash")).agg(F.count("*").alias("size"))
+        return cls._from_sizes(sizes, columns, row_count)
+
+    @classmethod
+    def among(cls, keys: DataFrame, columns: Sequence[str], size: str, row_count: int) -> HotKeys:
+        """Pick the hot ones of ``keys`` that are counted already: each holds ``size`` of ``row_count`` rows."""
+        if row_count <= MIN_TASK_ROWS:
+            return cls(tuple(columns), {})
+        return cls._from_sizes(keys.select(F.xxhash64(*columns), size).toDF("hash", "size"), columns, row_count)
+
+    @classmethod
+    def _from_sizes(cls, sizes: DataFrame, columns: Sequence[str], row_count: int | None) -> HotKeys:
         total = sizes.agg(F.sum("size")).scalar() if row_count is None else F.lit(row_count)
-        fair_size = F.greatest(total / (2 * shuffle_partitions(rows.sparkSession)), F.lit(MIN_TASK_ROWS))
+        fair_size = F.greatest(total / (2 * shuffle_partitions(sizes.sparkSession)), F.lit(MIN_TASK_ROWS))
         loads = sizes.select("hash", F.ceil(F.col("size") / fair_size).alias("load"))
         hashes_by_slices = defaultdict(list)
         for key_hash, load in loads.where(F.col("load") > 1).collect():
@@ -84,7 +96,8 @@ class HotKeys:
         if _SALT in rows.columns:
             return rows
         # The partition number separates exact copies, and is the same again when a task is rerun.
-        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._slices()))
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *plain), self._slices()))
 
     def _slices(self) -> Column:
         key_hash = F.xxhash64(*self.columns)
@@ -112,13 +125,20 @@ class KeySet:
         A small set is broadcast, which spares the table a shuffle. A larger one takes a shuffle
         join, salted if one key may have very many rows in the table.
         """
+        return self._join(table, "left_semi", has_hot_keys)
+
+    def exclude(self, table: DataFrame, has_hot_keys: bool = False) -> DataFrame:
+        """Keep the rows of ``table`` that :meth:`filter` drops."""
+        return self._join(table, "left_anti", has_hot_keys)
+
+    def _join(self, table: DataFrame, how: str, has_hot_keys: bool) -> DataFrame:
         on = self.keys.columns
         if self.row_count <= BROADCAST_KEY_LIMIT:
-            found = table.join(F.broadcast(self.keys), on, "left_semi")
+            found = table.join(F.broadcast(self.keys), on, how)
         elif has_hot_keys:
-            found = salted_join(table, self.keys.distinct(), on, "left_semi")
+            found = salted_join(table, self.keys.distinct(), on, how)
         else:
-            found = table.join(self.keys.distinct(), on, "left_semi")
+            found = table.join(self.keys.distinct(), on, how)
         return found.select(*table.columns)
 
 
