@@ -13,7 +13,7 @@ compared byte by byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.arrays import records, slices
 from starsift.llm.columns import let, nest, text_bytes, unnest
@@ -35,11 +36,13 @@ MIN_LENGTH = 200
 MAX_SUFFIXES = 100_000
 
 _FRAGMENT = ["anchor", "fragment"]
-_REPEATS = "anchor long, fragment long, repeat_id long, offset int, length int"
+_PLACE = {"offset": pa.int32(), "length": pa.int32()}
 _BATCH_ROWS = 50_000
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
 
+_Report = Callable[[Iterator[tuple], Sequence[bytes], Sequence[bytes]], Iterator[tuple]]
+
 
 def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
     """List repeated strings with all their occurrences: ``repeat_id``, ``length``, ``doc_id`` and ``start``, in bytes.
@@ -49,7 +52,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes:
     different fragments, every repeated window is listed on its own.
     """
     index = _Index.build(_keyed(docs.select("doc_id", "text")), min_length, max_suffixes)
-    found = index.locate(index.repeats).withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    found = index.repeats().withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     start = F.col("start") + F.col("offset") + F.col("turn") * _period(min_length)
     return found.select("repeat_id", "length", "doc_id", start.alias("start"))
 
@@ -77,11 +80,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes:
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``occurrences`` of fragments with a shared anchor, and the ``repeats`` inside each different fragment."""
+    """The ``occurrences`` of fragments with a shared anchor, and one of ``suffixes`` for each different fragment."""
 
+    min_length: int
     occurrences: DataFrame
-    repeats: DataFrame
     hot_fragments: HotKeys
+    suffixes: DataFrame
+    crowded_repeats: DataFrame | None = None
 
     @classmethod
     def build(cls, keyed: DataFrame, min_length: int, max_suffixes: int) -> _Index:
@@ -97,17 +102,26 @@ class _Index:
         crowded, crowded_count = materialize_counted(
             distinct.groupBy("anchor").count().where(F.col("count") > max_suffixes).drop("count"), "crowded-anchors"
         )
-        if crowded_count:
-            ordinary, excess = (hot_anchors.join(distinct, crowded, how) for how in ("left_anti", "left_semi"))
-            repeats = _scan_suffix_array(_suffixes(keyed, ordinary), min_length)
-            repeats = repeats.unionByName(_repeated_windows(_suffixes(keyed, excess), min_length))
-        else:
-            repeats = _scan_suffix_array(_suffixes(keyed, distinct), min_length)
-        return cls(occurrences, repeats, HotKeys.among(distinct, _FRAGMENT, "rows", row_count))
-
-    def locate(self, findings: DataFrame) -> DataFrame:
-        """Repeat what was found in a fragment for each of its occurrences."""
-        return self.hot_fragments.join(self.occurrences, findings)
+        hot_fragments = HotKeys.among(distinct, _FRAGMENT, "rows", row_count)
+        if not crowded_count:
+            return cls(min_length, occurrences, hot_fragments, _suffixes(keyed, distinct))
+        ordinary, excess = (_suffixes(keyed, hot_anchors.join(distinct, crowded, f"left_{how}")) for how in ("anti", "semi"))
+        return cls(min_length, occurrences, hot_fragments, ordinary, _repeated_windows(excess, min_length))
+
+    def repeats(self) -> DataFrame:
+        """Give each occurrence once for every repeat in its fragment, with ``repeat_id``, ``offset`` and ``length``."""
+        found = _scan_suffix_array(self.suffixes, self.min_length, _every_repeat, repeat_id=pa.int64(), **_PLACE)
+        if self.crowded_repeats is not None:
+            found = found.unionByName(self.crowded_repeats)
+        return self.hot_fragments.join(self.occurrences, found)
+
+    def covered_spans(self) -> DataFrame:
+        """Give each occurrence that has repeats once, with the ``offset`` and ``length`` of all that they cover."""
+        found = _scan_suffix_array(self.suffixes, self.min_length, _covered_span, **_PLACE)
+        if self.crowded_repeats is not None:
+            length = F.max("offset") - F.min("offset") + self.min_length
+            found = found.union(self.crowded_repeats.groupBy(*_FRAGMENT).agg(F.min("offset"), length))
+        return self.hot_fragments.join(self.occurrences, found)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -175,49 +189,66 @@ def _suffixes(keyed: DataFrame, fragments: DataFrame) -> DataFrame:
     return found.mapInArrow(cut, "anchor long, fragment long, copies long, lead binary, suffix binary")
 
 
-def _scan_suffix_array(suffixes: DataFrame, min_length: int) -> DataFrame:
-    """Sort the suffixes, and give each maximal repeat's ``offset`` and ``length`` in each fragment that has it."""
+def _scan_suffix_array(suffixes: DataFrame, min_length: int, report: _Report, **columns: pa.DataType) -> DataFrame:
+    """Sort the suffixes, find the maximal repeats around each anchor, and give the ``columns`` that ``report`` makes."""
+    schema = pa.schema(dict.fromkeys(_FRAGMENT, pa.int64()) | columns)
 
-    def repeats(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def findings(rows: Iterator[tuple]) -> Iterator[tuple]:
         for anchor, group in groupby(rows, itemgetter(0)):
             # A fragment with copies is entered twice, which makes it a repeat of its own.
             entries = [row for row in dict.fromkeys(group) for _ in range(min(row[2], 2))]
             _, fragments, _, leads, tails = zip(*entries)
-            for members, reach, depth in maximal_groups(tails, [lead[::-1] for lead in leads], min_length):
-                lead, tail = leads[members[0]], tails[members[0]]
-                digest = xxhash.xxh64_digest(lead[len(lead) - reach :] + tail[:depth], _HASH_SEED)
-                for fragment, offset in {(fragments[at], len(leads[at]) - reach) for at in members}:
-                    yield anchor, fragment, int.from_bytes(digest, signed=True), offset, reach + depth
+            groups = maximal_groups(tails, [lead[::-1] for lead in leads], min_length)
+            for at, *finding in report(groups, leads, tails):
+                if at == 0 or fragments[at] != fragments[at - 1]:
+                    yield anchor, fragments[at], *finding
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = repeats(records(batches))
-        names, types = (*_FRAGMENT, "repeat_id", "offset", "length"), [pa.int64()] * 3 + [pa.int32()] * 2
+        found = findings(records(batches))
         while rows := list(islice(found, _BATCH_ROWS)):
-            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+            yield pa.record_batch(list(map(list, zip(*rows))), schema)
+
+    ordered = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix")
+    return ordered.mapInArrow(scan, from_arrow_schema(schema))
+
 
-    return suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix").mapInArrow(scan, _REPEATS)
+def _every_repeat(groups: Iterator[tuple], leads: Sequence[bytes], tails: Sequence[bytes]) -> Iterator[tuple]:
+    """Report each repeat's id, offset and length in each suffix that has it."""
+    for members, reach, depth in groups:
+        lead, tail = leads[members[0]], tails[members[0]]
+        digest = xxhash.xxh64_digest(lead[len(lead) - reach :] + tail[:depth], _HASH_SEED)
+        for at in members:
+            yield at, int.from_bytes(digest, signed=True), len(leads[at]) - reach, reach + depth
+
+
+def _covered_span(groups: Iterator[tuple], leads: Sequence[bytes], tails: Sequence[bytes]) -> Iterator[tuple]:
+    """Report one offset and length per suffix. All its repeats cover the anchor, so together they make one span."""
+    reaches, depths = [0] * len(leads), [0] * len(tails)
+    for members, reach, depth in groups:
+        for at in members:
+            reaches[at], depths[at] = max(reaches[at], reach), max(depths[at], depth)
+    return ((at, len(leads[at]) - reaches[at], reaches[at] + depth) for at, depth in enumerate(depths) if depth)
 
 
 def _repeated_windows(suffixes: DataFrame, min_length: int) -> DataFrame:
     """Find the repeats around anchors that no single task could hold, by giving every window a key of its own."""
-    whole = materialize(suffixes.select(*_FRAGMENT, "copies", F.concat("lead", "suffix").alias("body")).distinct(), "crowd")
-    offsets = whole.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("body") - min_length)))
+    whole = suffixes.select(*_FRAGMENT, "copies", F.concat("lead", "suffix").alias("body")).distinct()
     window = F.xxhash64(F.substring("body", F.col("offset") + 1, min_length))
-    windows = offsets.select(*_FRAGMENT, "copies", "offset", window.alias("repeat_id"), F.lit(min_length).alias("length"))
+    windows = (
+        materialize(whole, "crowded-fragments")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("body") - min_length)))
+        .select(*_FRAGMENT, "copies", "offset", window.alias("repeat_id"), F.lit(min_length).alias("length"))
+    )
     shared, hot_windows, _ = _shared(windows, ["anchor", "repeat_id"], "copies")
     return hot_windows.join(windows.drop("copies"), shared, "left_semi")
 
 
 def _with_spans(docs: DataFrame, min_length: int, max_suffixes: int) -> DataFrame:
     keyed = _keyed(docs)
-    index = _Index.build(keyed, min_length, max_suffixes)
-    # All repeats of a fragment cover its anchor, so together they make one span.
-    covered = index.repeats.groupBy(*_FRAGMENT).agg(
-        F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("last")
-    )
-    last_start = F.col("start") + (F.col("times") - 1) * _period(min_length)
-    span = _span(F.col("start") + F.col("first"), last_start + F.col("last"))
-    spans = index.locate(covered).groupBy(_document().alias("document")).agg(F.collect_list(span).alias("spans"))
+    start = F.col("start") + F.col("offset")
+    span = _span(start, start + F.col("length") + (F.col("times") - 1) * _period(min_length))
+    covered = _Index.build(keyed, min_length, max_suffixes).covered_spans()
+    spans = covered.groupBy(_document().alias("document")).agg(F.collect_list(span).alias("spans"))
     merged = spans.select("document", let(F.sort_array("spans"), _merge).alias("spans"))
     return keyed.join(merged, "document", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
