@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from starsift.llm.arrays import binaries, buffers, is_blank, offsets_of, ranges, slices
 
 _ENCODE_BYTES = 1 << 16
+# Latin or Cyrillic letters after an optional space, which a byte-level tokenizer passes to its model in one piece.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -66,12 +69,26 @@ class BatchEncoder:
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], []
         for part in slices(words, _ENCODE_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(words[part].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
+            lists = list(self._id_lists(words[part]))
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths += map(len, lists)
         return np.concatenate(ids), offsets_of(lengths)
 
+    def _id_lists(self, words: pa.Array) -> Iterator[list[int]]:
+        """Hand plain words straight to the model, which is several times as fast as the whole pipeline."""
+        data, offsets = buffers(words)
+        spelt, merge = _byte_alphabet()[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        are_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._can_cut
+        others = iter(self._tokenizer.encode_batch_fast(words.filter(~are_plain).to_pylist(), add_special_tokens=False))
+        for (start, end), is_plain in zip(pairwise(offsets.tolist()), are_plain.tolist()):
+            yield [token.id for token in merge(spelt[start:end])] if is_plain else next(others).ids
+
+
+def _byte_alphabet() -> np.ndarray:
+    """Give the character that stands for each byte: itself if it is visible in Latin-1, else the next from U+0100."""
+    is_hidden = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+    return np.where(is_hidden, 0xFF + np.cumsum(is_hidden), np.arange(256)).astype("<u2")
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark the offsets between visible ASCII and white space, and between a letter and a full stop or comma."""

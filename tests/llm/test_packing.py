@@ -61,7 +61,7 @@ def test_the_search_keeps_every_length_and_never_lowers_the_squared_fill(lengths
 def test_encoding_by_words_equals_encoding_whole_texts(name):
     definition = vocabulary_file(name).read_text(encoding="utf-8")
     encoder, tokenizer = BatchEncoder(definition), Tokenizer.from_str(definition)
-    bits = st.sampled_from([*" \n\t\r\x0b\x1c\x85  .,'!1aZé", "  ", "'s", "'ll", "the", "...", "<|endoftext|>"])
+    bits = st.sampled_from([*" \n\t\r\x0b\x1c\x85  .,'!1aZéí×Я", "  ", "'s", "'ll", "the", "...", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(bits, max_size=30).map("".join), min_size=1, max_size=5))
