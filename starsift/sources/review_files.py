@@ -2,7 +2,8 @@
 
 The first line of each file names its columns, and files may order them differently. ``"`` is both
 quote and escape, and a record never runs past the end of its line, so large files are read in
-parallel splits and a stray quote spoils one record at most.
+parallel splits and a stray quote spoils one record at most. Lines end with LF or CRLF; any other
+carriage return is text.
 
 An input path is one file, a glob of files, or a folder. Each entry of a folder is one export:
 either a file, or a folder of part files that each repeat the header.
@@ -21,8 +22,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.schema import REVIEW_COLUMNS, text_schema
-from starsift.sources.filesystem import absolute_path, exists, first_line, literal_path
+from starsift.schema import REVIEW_COLUMNS
+from starsift.sources.filesystem import absolute_path, exists, file_size, first_line, literal_path
 from starsift.sources.tables import empty_table, local_table
 
 # The format of the exports.
@@ -35,12 +36,14 @@ ORIGIN_COLUMNS = {"file_name": "string", "file_no": "bigint", "split_start": "bi
 FILES_PER_SCAN = 100_000
 # Up to this many headers are read directly; more are read by the executors.
 DIRECT_HEADER_LIMIT = 500
-# A line with more fields than this fails the job. Spark's own limit is within reach of one garbled line.
-MAX_FIELDS = 1_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _HEADER_FIELD = re.compile(r'\t(?:"((?:[^"]|"")*)"(?=\t|$)|([^\t]*))')
-_PLAIN_NAME = re.compile(r"[A-Za-z]\w*")
+_QUOTED = r'"((?:[^"]++|"")*+)'
+# A field that opens with a quote runs to the first tab after that closes, or else to the end of the line.
+_FIELD = rf"\t({_QUOTED}[^\t]*+|[^\t]*+)"
+# Such a field loses its quotes unless text follows the closing one.
+_WHOLLY_QUOTED = rf'\A{_QUOTED}"?\z'
 _LARGER_THAN_ANY_FILE = 2**50
 
 
@@ -89,35 +92,17 @@ def read_files(spark: SparkSession, files: Sequence[ExportFile], columns: Sequen
         return empty_table(spark, ", ".join(f"{name} {ORIGIN_COLUMNS.get(name, 'string')}" for name in columns))
     headers = _read_headers(spark, files)
     layouts = [_Layout(file, number, _column_names(headers.get(file.uri, ""))) for number, file in enumerate(files)]
-    # Spark would take a file's first record for the header if the header is blank.
-    groups = [[layout for layout in layouts if bool(layout.names) == named] for named in (True, False)]
-    scans = [
-        _scan(spark, group[start : start + FILES_PER_SCAN], columns)
-        for group in groups
-        for start in range(0, len(group), FILES_PER_SCAN)
-    ]
-    return reduce(DataFrame.unionByName, scans)
+    scans = (layouts[start : start + FILES_PER_SCAN] for start in range(0, len(layouts), FILES_PER_SCAN))
+    return reduce(DataFrame.unionByName, (_scan(spark, some, columns) for some in scans))
 
 
 def _scan(spark: SparkSession, layouts: list[_Layout], columns: Sequence[str]) -> DataFrame:
     """Parse files of any mix of layouts by position, in one scan, then pick each file's own fields."""
-    width = max(1, *(len(layout.names) for layout in layouts))
-    first_names = layouts[0].names
-    # Spark logs a warning for each header that differs from the schema, so that follows the first file if it can.
-    usable = len({name.lower() for name in first_names if _PLAIN_NAME.fullmatch(name)}) == width
-    fields = [f"`{first_names[place] if usable else place}`" for place in range(width)]
-
-    paths = [literal_path(layout.file.path) for layout in layouts]
-    reader = spark.read.schema(text_schema(fields)).options(**TSV_DIALECT, maxColumns=MAX_FIELDS)
-    records = reader.csv(paths, header=bool(first_names)).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        *(f"{field} AS field_{place}" for place, field in enumerate(fields)),
-    )
-
     wanted = [column for column in columns if column not in ORIGIN_COLUMNS]
     places = {column: {layout.place(column) for layout in layouts} for column in wanted}
     moving = [column for column in wanted if len(places[column]) > 1]
+    used = sorted({place for column in wanted for place in places[column]} - {None})
+    records = _records(spark, [layout.file for layout in layouts], used)
     if moving or len(wanted) < len(columns):
         per_file = local_table(
             spark,
@@ -128,6 +113,61 @@ def _scan(spark: SparkSession, layouts: list[_Layout], columns: Sequence[str]) -
     return records.selectExpr(*(_own_field(name, places[name]) if name in places else name for name in columns))
 
 
+def _records(spark: SparkSession, files: Sequence[ExportFile], places: Sequence[int]) -> DataFrame:
+    """Give ``uri``, ``split_start`` and the fields at ``places`` of each line that is neither a header nor blank."""
+    fields = f"""
+        CASE WHEN startswith(line, '"') OR contains(line, '\\t"') THEN regexp_extract_all('\\t' || line, r'{_FIELD}')
+             ELSE split(line, '\\t', {max(places, default=0) + 2}) END
+    """
+    origin = ("uri", "split_start")
+    parsed = (
+        _lines(spark, files, _split_bytes(spark, files))
+        .selectExpr(*origin, r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+        .selectExpr(*origin, r"line >= '!' OR line RLIKE r'\S' AS has_text", f"{fields} AS fields")
+        .selectExpr(
+            *origin,
+            "has_text",
+            # No filter moves below a projection with row ids, so each line is also split only once.
+            "split_start = 0 AND monotonically_increasing_id() % shiftleft(1L, 33) = 0 AS is_header",
+            *(f"{_unquoted(f'get(fields, {place})')} AS field_{place}" for place in places),
+        )
+    )
+    return parsed.where("has_text AND NOT is_header")
+
+
+def _unquoted(field: str) -> str:
+    return f"""
+        CASE WHEN NOT startswith({field}, '"') THEN if({field} = '', NULL, {field})
+             WHEN {field} NOT RLIKE r'{_WHOLLY_QUOTED}' THEN {field}
+             WHEN {field} NOT IN ('"', '""') THEN replace(regexp_extract({field}, r'{_WHOLLY_QUOTED}'), '""', '"') END
+    """
+
+
+def _lines(spark: SparkSession, files: Sequence[ExportFile], split_bytes: int) -> DataFrame:
+    """Read lines with exactly one split to a task, so that a task's first line is the first of its split."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if setting.startswith("fs."):
+            session.conf.set(setting, value)
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text([literal_path(file.path) for file in files], lineSep="\n")
+    # A scan keeps the settings of the session that made it, while a union belongs to that of its first part.
+    return empty_table(spark, "uri string, split_start bigint, value string").union(
+        lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    )
+
+
+def _split_bytes(spark: SparkSession, files: Sequence[ExportFile]) -> int:
+    """Give the session's split size, or a smaller one if few files would leave cores idle."""
+    settings, cores = spark._jsparkSession.sessionState().conf(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return settings.filesMaxPartitionBytes()
+    per_core = sum(file_size(spark, file.path) for file in files) // cores + 1
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def _own_field(column: str, places: set[int | None]) -> str:
     """Select a column from its place. Where that differs between files, a column of its name holds it."""
     known = sorted(places - {None})
@@ -142,7 +182,7 @@ def _own_field(column: str, places: set[int | None]) -> str:
 @lru_cache(maxsize=1024)
 def _column_names(header: str) -> tuple[str, ...]:
     """Split a header line into names. A blank line has none."""
-    header = header.removeprefix(_BYTE_ORDER_MARK)
+    header = header.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r")
     return tuple(quoted or plain for quoted, plain in _HEADER_FIELD.findall(f"\t{header}")) if header.strip() else ()
 
 
@@ -151,13 +191,6 @@ def _read_headers(spark: SparkSession, files: Sequence[ExportFile]) -> dict[str,
     if len(files) <= DIRECT_HEADER_LIMIT:
         return {file.uri: first_line(spark, file.path) for file in files}
 
-    # In this session every file is one task, which stops after a line. DataFrames cannot stop early.
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if setting.startswith("fs."):
-            session.conf.set(setting, value)
-    session.conf.set("spark.sql.files.maxPartitionBytes", _LARGER_THAN_ANY_FILE)
-    session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text([literal_path(file.path) for file in files]).select("_metadata.file_path", "value")
+    # Every file is one task, which stops after a line. DataFrames cannot stop early.
+    lines = _lines(spark, files, _LARGER_THAN_ANY_FILE).drop("split_start")
     return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collectAsMap()

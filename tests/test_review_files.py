@@ -64,6 +64,20 @@ def test_broken_lines_spoil_only_themselves(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_lone_quotes_control_characters_and_carriage_returns(spark, tmp_path, line_end):
+    records = {
+        'r1\tT\t"': ("r1", "T", None),
+        '"': (None, None, None),
+        "\x01": ("\x01", None, None),
+        "r2\tone\rline\t4": ("r2", "one\rline", "4"),
+        'r3\t"a\rb"\t"5"': ("r3", "a\rb", "5"),
+        'r4\t"' + 'long ""title"" ' * 20_000: ("r4", 'long "title" ' * 20_000, None),
+    }
+    (tmp_path / "a.tsv").write_bytes(line_end.join([HEADER, *records, "\x0b\x0c", ""]).encode())
+    assert_rows(read(spark, tmp_path).drop("file_name"), records.values())
+
+
 @pytest.mark.parametrize("many_files", [False, True])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, many_files):
     if many_files:
