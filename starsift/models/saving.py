@@ -7,13 +7,13 @@ from typing import TypeVar
 from pyspark.ml import Model
 from pyspark.sql import SparkSession
 
-from starsift.sources.filesystem import literal_path, require_replaceable
+from starsift.sources.filesystem import claim_output, join_path, literal_path
 
 SavedModel = TypeVar("SavedModel", bound=Model)
 
 
 def save_model(spark: SparkSession, model: SavedModel, path: str) -> SavedModel:
-    """Save a model in place of an earlier one and return it as stored."""
-    require_replaceable(spark, path, also_output=("data", "metadata"))
-    model.write().overwrite().save(path)
-    return type(model).load(literal_path(path))
+    """Save a model as ``model`` in the folder ``path``, in place of an earlier one, and return it as stored."""
+    claim_output(spark, path)
+    model.write().save(join_path(path, "model"))
+    return type(model).load(literal_path(join_path(path, "model")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources.filesystem import literal_path, require_replaceable
+from starsift.sources.filesystem import claim_output, literal_path
 
 CSV_DIALECT = {
     "header": True,
@@ -31,9 +31,9 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     A summary goes into one file. Pass ``single_file=False`` for a report that grows with the data:
     it is written in parallel, as files whose names follow the order of the rows.
     """
-    require_replaceable(df.sparkSession, path)
+    claim_output(df.sparkSession, path, df)
     rows = df.coalesce(1) if single_file else df
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    rows.write.options(**CSV_DIALECT).csv(path, mode="append")
 
 
 def write_report_per_group(df: DataFrame, path: str, group: str, order: Sequence[str]) -> None:
@@ -41,10 +41,10 @@ def write_report_per_group(df: DataFrame, path: str, group: str, order: Sequence
 
     Earlier output is replaced as a whole, so the folder of a group that no longer occurs goes too.
     """
-    require_replaceable(df.sparkSession, path)
+    claim_output(df.sparkSession, path, df)
     rows = df.withColumn("report", _folder_name(F.col(group))).repartition("report")
     rows.sortWithinPartitions("report", *order).write.partitionBy("report").options(**CSV_DIALECT).csv(
-        path, mode="overwrite"
+        path, mode="append"
     )
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# What Spark leaves in an output folder: data files, partition folders and bookkeeping.
-_WRITTEN_BY_SPARK = re.compile(r"part-\d.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+# Marks a folder as this library's output, which it may replace.
+OWNER_MARKER = "_STARSIFT"
+# All that a write without rows leaves behind, finished or not.
+_BOOKKEEPING = ("_SUCCESS", "_temporary")
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -29,6 +33,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Tell whether a path is ``folder`` or lies below it."""
+    inner, outer = (fs.makeQualified(location).toString() for fs, location in (_locate(spark, p) for p in (path, folder)))
+    return join_path(inner, "").startswith(join_path(outer, ""))
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Tell whether a path lies on a locally mounted file system."""
     filesystem, _ = _locate(spark, path)
@@ -64,8 +74,9 @@ def first_line(spark: SparkSession, path: str) -> str:
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        text = _new(spark, "java.io.InputStreamReader", stream, "UTF-8")
-        return _new(spark, "java.io.BufferedReader", text).readLine() or ""
+        line = _new(spark, "org.apache.hadoop.io.Text")
+        _new(spark, "org.apache.hadoop.util.LineReader", stream, b"\n").readLine(line)
+        return line.toString()
     finally:
         stream.close()
 
@@ -85,11 +96,23 @@ def create_transient_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def require_replaceable(spark: SparkSession, path: str, also_output: tuple[str, ...] = ()) -> None:
-    """Refuse an output path that holds anything but earlier output, so a typo cannot cost data."""
-    for name in list_names(spark, path):
-        if name not in also_output and not _WRITTEN_BY_SPARK.fullmatch(name):
-            raise FileExistsError(f"{path} holds {name!r}, which is not earlier output; choose another folder")
+def claim_output(spark: SparkSession, path: str, source: DataFrame | None = None) -> None:
+    """Make ``path`` an empty folder that is marked as this library's, for a writer to append to.
+
+    Only a marked folder is ever emptied, and none that ``source`` reads from, so a typo cannot cost
+    data. The mark precedes the rows, so the output of a run that was stopped can be replaced too.
+    """
+    names = [name for name in list_names(spark, path) if name not in _BOOKKEEPING]
+    if names:
+        if OWNER_MARKER not in names:
+            raise FileExistsError(f"{path} holds {names[0]!r}, which is not earlier output; choose another folder")
+        below = join_path(absolute_path(spark, path), "")
+        if source and any(unquote(urlsplit(file).path).startswith(below) for file in source.inputFiles()):
+            raise FileExistsError(f"{path} is an input of the job that would replace it; choose another folder")
+        # Overwriting with a partitioned table without rows leaves no file of data.
+        no_rows = spark.range(0).withColumn("part", F.lit(0)).write.option("partitionOverwriteMode", "static")
+        no_rows.parquet(path, mode="overwrite", partitionBy="part")
+    create_marker(spark, join_path(path, OWNER_MARKER))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

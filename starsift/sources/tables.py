@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift.operators.cleaning import clean_reviews
 from starsift.schema import EXPORT_SCHEMA, FEED_SCHEMA
-from starsift.sources.filesystem import join_path, literal_path, require_replaceable
+from starsift.sources.filesystem import claim_output, join_path, literal_path
 
 REVIEWS_TABLE = "reviews.parquet"
 FEED_TABLE = "review_feed.parquet"
@@ -54,6 +54,6 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as stored."""
     spark = df.sparkSession
-    require_replaceable(spark, path)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    claim_output(spark, path, df)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(literal_path(path)).select(*df.columns)

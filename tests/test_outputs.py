@@ -69,6 +69,23 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "thesis.txt").read_text() == "precious"
 
 
+def test_a_foreign_spark_table_and_a_jobs_own_input_are_refused(spark, tmp_path):
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError, match="not earlier output"):
+        write_table(spark.range(1), str(tmp_path / "foreign"))
+    own = write_table(spark.range(3), str(tmp_path / "own table"))
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(own.limit(1), str(tmp_path / "own table"))
+    assert own.count() == 3 and spark.read.parquet(str(tmp_path / "foreign")).count() == 4
+
+
+def test_a_write_that_was_stopped_can_be_repeated(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id"), str(tmp_path))
+    assert_rows(write_table(spark.range(1), str(tmp_path)), [(0,)])
+
+
 def test_a_table_replaces_its_earlier_self_and_holds_any_valid_date(spark, tmp_path):
     path = str(tmp_path / "odd [name]")
     exports.export_deduplicated(clean_table(spark, [review(review_id="earlier")]), path)
