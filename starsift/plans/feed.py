@@ -19,15 +19,19 @@ from starsift.operators.duplicates import deduplicate_reviews
 from starsift.reports.trends import monthly_totals, trend_from_totals
 from starsift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
 from starsift.session import run_together
-from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
+from starsift.sources.store import Batch, KeyedTable, ReportTable, Store
 
 # A deleted review stays as a marker, which keeps a late, older upsert from reviving it.
 REVIEW_STATES = KeyedTable(
     "reviews", f"{CLEAN_SCHEMA}, change_id bigint, changed_at timestamp, deleted boolean", key=("review_id",)
 )
-FEED_QUARANTINE = LogTable("quarantine", f"{FEED_SCHEMA}, reasons string")
-MONTHLY_TOTALS = ReportTable("monthly_trend", "year_month string, review_count bigint, rating_sum bigint")
-RESTATEMENTS = LogTable(
+FEED_QUARANTINE = KeyedTable("quarantine", f"{FEED_SCHEMA}, reasons string", key=("change_id",))
+# The previous totals are those from before the latest week, which may be applied again as it grows.
+MONTHLY_TOTALS = ReportTable(
+    "monthly_trend",
+    "year_month string, review_count bigint, rating_sum bigint, week_start date, previous_count bigint, previous_sum bigint",
+)
+RESTATEMENTS = ReportTable(
     "restatements",
     "week_start date, year_month string, previous_count bigint, review_count bigint, average_rating double",
 )
@@ -79,7 +83,7 @@ def merge_changes(store: Store, batch: Batch) -> DataFrame:
         .where(F.coalesce(F.col("new.order") > F.col("old.order"), F.col("new").isNotNull()))
         .select("review_id", "new.order.*", *(f"new.{name}" for name in content), "old.replaced")
     )
-    applied = REVIEW_STATES.write(store, winners)
+    applied = REVIEW_STATES.write(store, winners, batch.size)
     return applied.select(F.inline(F.array("replaced", _contribution(1)))).where(F.col("sign").isNotNull())
 
 
@@ -97,6 +101,7 @@ def merge_review_feed(reviews: DataFrame, feed: DataFrame, store_dir: str, days:
     store = Store(reviews.sparkSession, store_dir)
     if not store.has(_START):
         _write_starting_reviews(store, reviews)
+        FEED_QUARANTINE.write(store, FEED_QUARANTINE.read(store), 0)
         store.commit(_START)
     apply_by_period(store, feed, _merge_and_quarantine, days)
     return store
@@ -104,18 +109,21 @@ def merge_review_feed(reviews: DataFrame, feed: DataFrame, store_dir: str, days:
 
 def quarantined_changes(store: Store) -> DataFrame:
     """Give each unusable change once, with its reasons, however often it was delivered."""
-    return FEED_QUARANTINE.read(store).distinct()
+    return FEED_QUARANTINE.read(store)
 
 
 def refresh_monthly_trend(reviews: DataFrame, feed: DataFrame, store_dir: str) -> Store:
     """Bring a stored monthly trend up to date week by week, and log each month that is restated.
 
     The reviews are totalled once. After that a week only adds and takes back what its own changes
-    contribute. Read the results with :func:`stored_trend` and ``RESTATEMENTS``.
+    contribute. A week that has grown since the last run replaces its rows in the log. Changes that
+    turn up for a week before the latest are logged under the latest, in which they took effect.
+    Read the results with :func:`stored_trend` and ``RESTATEMENTS``.
     """
     store = Store(reviews.sparkSession, store_dir)
     if not store.has(_START):
         MONTHLY_TOTALS.write(store, monthly_totals(_write_starting_reviews(store, reviews)))
+        RESTATEMENTS.write(store, RESTATEMENTS.read(store))
         store.commit(_START)
     apply_by_period(store, feed, _restate_months)
     return store
@@ -123,7 +131,8 @@ def refresh_monthly_trend(reviews: DataFrame, feed: DataFrame, store_dir: str) -
 
 def stored_trend(store: Store) -> DataFrame:
     """Give the stored monthly trend, without the months that have been emptied."""
-    return trend_from_totals(MONTHLY_TOTALS.read(store).where(F.col("review_count") > 0))
+    totals = MONTHLY_TOTALS.read(store).select("year_month", "review_count", "rating_sum")
+    return trend_from_totals(totals.where(F.col("review_count") > 0))
 
 
 def _contribution(sign: int) -> Column:
@@ -143,7 +152,7 @@ def _merge_and_quarantine(store: Store, batch: Batch) -> None:
     run_together(
         store.spark,
         lambda: merge_changes(store, batch),
-        lambda: FEED_QUARANTINE.write(store, unusable_changes(batch.rows)),
+        lambda: FEED_QUARANTINE.write(store, unusable_changes(batch.rows).distinct(), batch.size),
     )
 
 
@@ -153,26 +162,31 @@ def _restate_months(store: Store, batch: Batch) -> None:
         F.col("sign").alias("review_count"),
         (F.col("sign") * F.col("star_rating")).alias("rating_sum"),
     )
-    before = MONTHLY_TOTALS.read(store).select(
+    totals = MONTHLY_TOTALS.read(store)
+    latest = totals.agg(F.max("week_start").cast("string")).first()[0]
+    week = F.lit(max(batch.first_day.isoformat(), latest or "")).cast("date")
+    is_resumed = F.col("week_start") == week
+    before = totals.select(
         month_number(F.to_date("year_month")).alias("month"),
         "review_count",
         "rating_sum",
-        F.col("review_count").alias("previous_count"),
-        F.col("rating_sum").alias("previous_sum"),
+        F.when(is_resumed, F.col("previous_count")).otherwise(F.col("review_count")).alias("previous_count"),
+        F.when(is_resumed, F.col("previous_sum")).otherwise(F.col("rating_sum")).alias("previous_sum"),
     )
     months = (
         before.unionByName(corrections, allowMissingColumns=True)
         .groupBy("month")
         .agg(*sums("review_count", "rating_sum", "previous_count", "previous_sum"))
         .fillna(0)
-        .withColumn("year_month", month_label(F.col("month")))
+        .withColumns({"year_month": month_label(F.col("month")), "week_start": week})
     )
     differs = (F.col("review_count") != F.col("previous_count")) | (F.col("rating_sum") != F.col("previous_sum"))
-    restated = months.where(differs).select(
-        F.lit(batch.first_day.isoformat()).cast("date").alias("week_start"),
+    restated = MONTHLY_TOTALS.write(store, months).where(differs)
+    entries = restated.select(
+        "week_start",
         "year_month",
         "previous_count",
         "review_count",
         F.round(mean_from_totals(), 2).alias("average_rating"),
     )
-    run_together(store.spark, lambda: MONTHLY_TOTALS.write(store, months), lambda: RESTATEMENTS.write(store, restated))
+    RESTATEMENTS.write(store, RESTATEMENTS.read(store).where(~is_resumed).unionByName(entries).coalesce(1))

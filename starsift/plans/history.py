@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import SECONDS_PER_HOUR, time_slot
 from starsift.operators.changes import DELETE, UPSERT, usable_changes
 from starsift.plans.feed import apply_by_period
 from starsift.schema import NUMBER_COLUMNS
 from starsift.sources.store import Batch, KeyedTable, Store
+from starsift.sources.workspace import materialize_counted
 
 # Deletes are stored too: they end the period of any earlier version that has yet to arrive.
 CHANGE_PERIODS = KeyedTable(
     "history",
     "change_id bigint, review_id string, changed_at timestamp, deleted boolean, star_rating int, "
     "helpful_votes int, total_votes int, version_no int, valid_to timestamp, ended_by_delete boolean",
-    key=("change_id",),
+    key=("review_id", "change_id"),
 )
 
 _FACTS = ("change_id", "review_id", "changed_at", "deleted", *NUMBER_COLUMNS)
@@ -56,38 +56,40 @@ def record_versions(store: Store, batch: Batch) -> None:
         .groupBy(*_FACTS)
         .agg(F.struct(*(F.max(name).alias(name) for name in _PERIOD)).alias("stored_period"))
     )
-    corrected = _with_periods(changes).where(~F.struct(*_PERIOD).eqNullSafe(F.col("stored_period")))
-    CHANGE_PERIODS.write(store, corrected.select(*_FACTS, *_PERIOD))
+    # Ranges of the order are even in size however a review's changes crowd together. Stored, they stay as they are.
+    ranged = changes.repartitionByRange("review_id", "changed_at", "change_id")
+    chunked, count = materialize_counted(ranged.withColumn("chunk", F.spark_partition_id()), "changes")
+    corrected = _with_periods(chunked).where(~F.struct(*_PERIOD).eqNullSafe(F.col("stored_period")))
+    CHANGE_PERIODS.write(store, corrected.select(*_FACTS, *_PERIOD), count)
 
 
 def _with_periods(changes: DataFrame) -> DataFrame:
     """Number each review's upserts and find the change that follows each change.
 
-    One review may change without end, so its changes are ordered hour by hour. One summary row per
-    hour carries over how many versions came before that hour and which change comes next after it.
+    One review may change without end, so its changes are ordered ``chunk`` by chunk. One summary row
+    for each carries over how many versions came before it and which change comes next after it.
     """
-    changes = changes.withColumn("hour", time_slot("changed_at", SECONDS_PER_HOUR))
     change, is_upsert = F.struct("changed_at", "change_id", "deleted"), ~F.col("deleted")
 
-    hours = Window.partitionBy("review_id").orderBy("hour")
+    chunks = Window.partitionBy("review_id").orderBy("chunk")
     carried = (
-        changes.groupBy("review_id", "hour")
+        changes.groupBy("review_id", "chunk")
         .agg(F.count_if(is_upsert).alias("versions"), F.min(change).alias("opening"))
         .select(
             "review_id",
-            "hour",
-            (F.sum("versions").over(hours) - F.col("versions")).alias("earlier_versions"),
-            F.lead("opening").over(hours).alias("next_opening"),
+            "chunk",
+            (F.sum("versions").over(chunks) - F.col("versions")).alias("earlier_versions"),
+            F.lead("opening").over(chunks).alias("next_opening"),
         )
     )
 
-    in_hour = Window.partitionBy("review_id", "hour").orderBy("changed_at", "change_id")
+    in_chunk = Window.partitionBy("review_id", "chunk").orderBy("changed_at", "change_id")
     return (
-        changes.join(carried, ["review_id", "hour"])
+        changes.join(carried, ["review_id", "chunk"])
         .withColumns(
             {
-                "version_no": (F.col("earlier_versions") + F.count_if(is_upsert).over(in_hour)).cast("int"),
-                "successor": F.coalesce(F.lead(change).over(in_hour), "next_opening"),
+                "version_no": (F.col("earlier_versions") + F.count_if(is_upsert).over(in_chunk)).cast("int"),
+                "successor": F.coalesce(F.lead(change).over(in_chunk), "next_opening"),
             }
         )
         .withColumns({"valid_to": F.col("successor.changed_at"), "ended_by_delete": F.col("successor.deleted")})

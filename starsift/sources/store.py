@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import KeySet
+from starsift.sources.buckets import find_bucketed, read_bucketed, write_bucketed
 from starsift.sources.filesystem import create_marker, join_path, list_names, literal_path
 from starsift.sources.tables import empty_table, write_table
 
@@ -133,18 +134,22 @@ class KeyedTable(_Table):
     """A large table of which every batch writes only the keys that it changes.
 
     A key's rows are those of the last batch that wrote it, so a batch costs its own size and the
-    first, usually huge, batch is never rewritten. Keys must not be null.
+    first, usually huge, batch is never rewritten. Keys must not be null. Rows are stored by bucket
+    of the first key column, and are looked up by it.
     """
 
     key: tuple[str, ...]
 
-    def write(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Replace these keys' rows with the coming commit; return them as stored, with any further columns."""
-        number = store.batch_count
-        stored = write_table(rows.withColumn("written_in", F.lit(number)), self._folder(store, number))
+    def write(self, store: Store, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Replace these keys' rows with the coming commit; return them as stored, with any further columns.
+
+        A rough ``row_count`` saves counting them.
+        """
+        number, numbered = store.batch_count, rows.withColumn("written_in", F.lit(store.batch_count))
+        stored = write_bucketed(numbered, self._folder(store, number), self.key[0], row_count)
         if _span(number) > 1:
             recent = [self._folder(store, number), *self._layers(store, number - 1, after=number - _span(number))]
-            write_table(self._newest(self._scan(store, recent)), self._folder(store, number, "merged"))
+            write_bucketed(self._newest(self._scan(store, recent)), self._folder(store, number, "merged"), self.key[0])
         return stored.drop("written_in")
 
     def read(self, store: Store) -> DataFrame:
@@ -160,19 +165,14 @@ class KeyedTable(_Table):
             current = self._newest(changes).unionByName(untouched)
         return current.drop("written_in")
 
-    def lookup(self, store: Store, wanted: KeySet, condition: Column | None = None) -> DataFrame:
-        """Give the current rows that have one of the ``wanted`` values and meet ``condition``.
-
-        Both filter the scan, before versions are compared. Once a key's rows pass, its later rows
-        must therefore pass too.
-        """
-        versions = self.versions(store, wanted)
-        return self._newest(versions if condition is None else versions.where(condition)).drop("written_in")
+    def lookup(self, store: Store, wanted: KeySet) -> DataFrame:
+        """Give the current rows that have one of the ``wanted`` values in the first key column."""
+        return self._newest(self.versions(store, wanted)).drop("written_in")
 
     def versions(self, store: Store, wanted: KeySet) -> DataFrame:
         """Give the rows that match ``wanted``, current and superseded, with the batch they were ``written_in``."""
-        rows = self._scan(store, self._layers(store, store.batch_count - 1))
-        return wanted.filter(rows, has_hot_keys=set(wanted.keys.columns) != set(self.key))
+        layers = self._layers(store, store.batch_count - 1)
+        return find_bucketed(layers, f"{self.schema}, written_in int", wanted, has_hot_keys=len(self.key) > 1)
 
     def superseded(self, store: Store) -> list[str]:
         """List the folders that no new reader needs, for a retention job to remove."""
@@ -188,10 +188,7 @@ class KeyedTable(_Table):
         return folders
 
     def _scan(self, store: Store, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, written_in int"
-        if not folders:
-            return empty_table(store.spark, schema)
-        return store.spark.read.schema(schema).parquet(*map(literal_path, folders), recursiveFileLookup=True)
+        return read_bucketed(store.spark, folders, f"{self.schema}, written_in int")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newness = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))

@@ -15,8 +15,9 @@ from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import KeySet
 from starsift.schema import TOP_PRODUCTS
 from starsift.session import run_together
+from starsift.sources.buckets import find_bucketed, write_bucketed
 from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import scratch_folder
 from starsift.streaming.runner import first_deliveries, start_job
 
 DAILY_TOTALS = ReportTable(
@@ -38,6 +39,8 @@ ALERT_STATES = KeyedTable(
     key=("product_id", "change_day"),
 )
 
+_BASELINE_SCHEMA = "product_id string, baseline_count bigint, baseline_sum bigint"
+
 
 def start_daily_ratings(
     feed: DataFrame, store_dir: str, interval: str | None = None, late_seconds: int = SECONDS_PER_DAY
@@ -108,10 +111,9 @@ def start_rating_drop_alerts(
     feed: DataFrame, history: DataFrame, store_dir: str, interval: str | None = None, min_changes: int = 10
 ) -> StreamingQuery:
     """Keep :func:`rating_drop_alerts` up to date, against each product's mean in the clean ``history``."""
-    baselines = materialize(
-        history.groupBy("product_id").agg(*rating_totals()).toDF("product_id", "baseline_count", "baseline_sum"),
-        "baselines",
-    )
+    totals = history.groupBy("product_id").agg(*rating_totals()).toDF("product_id", "baseline_count", "baseline_sum")
+    baselines = scratch_folder(history.sparkSession, "baselines")
+    write_bucketed(totals, baselines, "product_id")
 
     # The two means are compared by cross-multiplying, so that a drop of exactly one star always counts.
     count, total, baseline_count, baseline_total = (
@@ -121,7 +123,7 @@ def start_rating_drop_alerts(
 
     def reassess(store: Store, updated: Batch) -> None:
         busy = updated.rows.where(F.col("change_count") >= min_changes)
-        relevant = KeySet(busy.select("product_id"), updated.size).filter(baselines)
+        relevant = find_bucketed([baselines], _BASELINE_SCHEMA, KeySet(busy.select("product_id"), updated.size))
         outcomes = relevant.join(busy, "product_id").select(
             "product_id",
             "change_day",
@@ -130,7 +132,7 @@ def start_rating_drop_alerts(
             quotient("baseline_sum", "baseline_count").alias("baseline_rating"),
             dropped.alias("raised"),
         )
-        ALERT_STATES.write(store, outcomes)
+        ALERT_STATES.write(store, outcomes, updated.size)
 
     changes = first_deliveries(feed, "changed_at", "product_id", "star_rating")
     daily = _change_totals(changes.withColumn("change_day", utc_day("changed_at")), "change_day")

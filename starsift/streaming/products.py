@@ -42,4 +42,4 @@ def _update_products(store: Store, batch: Batch) -> None:
     # A change touches at most two products: the one that a review leaves and the one that it joins.
     before = PRODUCT_TOTALS.lookup(store, KeySet(corrections.select("product_id"), 2 * batch.size))
     totals = sums("review_count", "rating_sum", "total_helpful_votes")
-    PRODUCT_TOTALS.write(store, before.unionByName(corrections).groupBy("product_id").agg(*totals))
+    PRODUCT_TOTALS.write(store, before.unionByName(corrections).groupBy("product_id").agg(*totals), batch.size)

@@ -2,8 +2,8 @@
 
 Spark's ``session_window`` can emit a session only once a watermark has closed it, and then drops
 what comes later. Here a change counts however late it is and may join two stored sessions. Each
-batch therefore reopens its customers' sessions back to its own earliest change and rebuilds them
-from their stored activity. Older files are skipped by their statistics.
+batch therefore reopens each of its customers' sessions back to that customer's earliest change in
+it, and rebuilds them from stored totals per slot and product.
 
 Time is cut into slots as long as the gap between sessions, so no gap can fall inside a slot.
 """
@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import more_than_apart, time_slot
+from starsift.functions.measures import sums
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import greatest_per_key
+from starsift.operators.skew import salted_join
 from starsift.session import run_together
-from starsift.sources.store import Batch, KeyedTable, LogTable, Store
+from starsift.sources.store import Batch, KeyedTable, Store
+from starsift.sources.workspace import materialize, materialize_counted
 from starsift.streaming.runner import first_deliveries, start_job
 
 SESSION_GAP_SECONDS = 30 * 60
 
-ACTIVITY = LogTable(
-    "activity", "customer_id string, changed_at timestamp, product_id string, star_rating int, slot bigint"
+ACTIVITY = KeyedTable(
+    "activity",
+    "customer_id string, slot bigint, product_id string, "
+    "first_change timestamp, last_change timestamp, change_count bigint, rating_sum bigint",
+    key=("customer_id", "slot", "product_id"),
 )
 # A session that gains an earlier start gets a new key; its old row stays, no longer ``standing``.
 SESSION_STATES = KeyedTable(
@@ -53,40 +59,61 @@ def customer_sessions(store: Store) -> DataFrame:
 
 def _update_sessions(store: Store, batch: Batch, gap_seconds: int) -> None:
     customers = batch.keys("customer_id")
-    horizon = batch.rows.agg(F.min("slot") - 1).first()[0]
-    within_reach = F.col("last_slot") >= horizon
-    reopened = SESSION_STATES.lookup(store, customers, within_reach).where("standing")
-    first_slot = reopened.agg(F.least(F.min("first_slot"), F.lit(horizon))).first()[0]
-
-    earlier = customers.filter(ACTIVITY.read(store).where(F.col("slot") >= first_slot), has_hot_keys=True)
-    # A session that ends before the horizon may have been read only in part, and cannot have changed.
-    rebuilt = _sessionize(earlier.unionByName(batch.rows), gap_seconds).where(within_reach)
+    horizons = batch.rows.groupBy("customer_id").agg((F.min("slot") - 1).alias("horizon"))
+    sessions = salted_join(SESSION_STATES.lookup(store, customers).where("standing"), horizons, ["customer_id"])
+    reopened = materialize(sessions.where(F.col("last_slot") >= F.col("horizon")).drop("horizon"), "reopened")
+
+    starts = horizons.union(reopened.select("customer_id", "first_slot"))
+    starts = starts.groupBy("customer_id").agg(F.min("horizon").alias("horizon"))
+    stored = salted_join(ACTIVITY.versions(store, customers), starts, ["customer_id"])
+    earlier = greatest_per_key(stored.where(F.col("slot") >= F.col("horizon")), ACTIVITY.key, ["written_in"])
+    activity, count = materialize_counted(_add_changes(earlier, batch.rows), "activity")
+
+    rebuilt = _sessionize(activity, count, gap_seconds)
     states = rebuilt.withColumn("standing", F.lit(True)).unionByName(reopened.withColumn("standing", F.lit(False)))
     run_together(
         store.spark,
-        lambda: ACTIVITY.write(store, batch.rows),
-        lambda: SESSION_STATES.write(store, greatest_per_key(states, SESSION_STATES.key, ["standing"])),
+        lambda: ACTIVITY.write(store, activity.where("is_changed").drop("is_changed"), batch.size),
+        lambda: SESSION_STATES.write(store, greatest_per_key(states, SESSION_STATES.key, ["standing"]), count),
+    )
+
+
+def _add_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add changes to the totals per customer, slot and product, and mark the totals that they have changed."""
+    added = changes.withColumns(
+        dict.fromkeys(("first_change", "last_change"), F.col("changed_at"))
+        | {"change_count": F.lit(1), "rating_sum": F.col("star_rating"), "is_changed": F.lit(True)}
+    )
+    return (
+        totals.unionByName(added, allowMissingColumns=True)
+        .groupBy(*ACTIVITY.key)
+        .agg(
+            F.min("first_change").alias("first_change"),
+            F.max("last_change").alias("last_change"),
+            *sums("change_count", "rating_sum"),
+            F.bool_or("is_changed").alias("is_changed"),
+        )
     )
 
 
-def _sessionize(activity: DataFrame, gap_seconds: int) -> DataFrame:
+def _sessionize(activity: DataFrame, row_count: int, gap_seconds: int) -> DataFrame:
     """Group activity into sessions. Only slots are put in order, so the calendar bounds every window."""
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     after_pause = more_than_apart(F.lag("last_change").over(in_order), "first_change", gap_seconds)
     slots = (
         activity.groupBy("customer_id", "slot")
-        .agg(F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change"))
+        .agg(F.min("first_change").alias("first_change"), F.max("last_change").alias("last_change"))
         .withColumn("opened", F.when(F.coalesce(after_pause, F.lit(True)), F.col("first_change")))
         .select("customer_id", "slot", F.max("opened").over(in_order).alias("session_start"))
     )
     return (
-        activity.join(slots, ["customer_id", "slot"])
+        salted_join(activity, slots, ["customer_id", "slot"], row_count=row_count)
         .groupBy("customer_id", "session_start")
         .agg(
-            F.max("changed_at").alias("session_end"),
-            F.count("*").alias("change_count"),
+            F.max("last_change").alias("session_end"),
+            F.sum("change_count").alias("change_count"),
             F.count_distinct("product_id").alias("product_count"),
-            F.avg("star_rating").alias("average_rating"),
+            (F.sum("rating_sum") / F.sum("change_count")).alias("average_rating"),
             F.min("slot").alias("first_slot"),
             F.max("slot").alias("last_slot"),
         )

@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC, and with skipped midnights, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
+        # Enough that no stage is forgotten before a test has counted its rows.
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

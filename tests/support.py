@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -100,6 +101,22 @@ def stop_at_commit(nth: int, after_marker: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, after the block, holds the rows that each of its stages shuffled or stored."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over views of the review tables in ``data_dir``."""
     with duckdb.connect() as database:

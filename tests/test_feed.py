@@ -103,6 +103,24 @@ def test_the_stored_trend_equals_a_fresh_one_after_every_week(spark, tmp_path):
     )
 
 
+def test_half_a_week_and_then_all_of_it_leave_the_same_as_one_run(spark, tmp_path):
+    start = clean_table(spark, [review()])
+    monday = [change(1, 0, review_id="a"), change(2, 1, review_id="b", review_date="2013"), change(3, 2, star_rating=0)]
+    thursday = [change(4, 5000, review_id="c"), change(5, 5001, "delete", review_id="b")]
+    for changes in (monday, monday * 2 + thursday):
+        trend = feed.refresh_monthly_trend(start, feed_table(spark, changes), str(tmp_path / "trend"))
+        merged = feed.merge_review_feed(start, feed_table(spark, changes), str(tmp_path / "merged"))
+    assert_rows(feed.RESTATEMENTS.read(trend), [(date(2015, 9, 7), "2014-03", 1, 3, 5.0)])
+    assert_rows(feed.FEED_QUARANTINE.read(merged).select("change_id"), [(3,)])
+
+
+def test_a_flood_of_changes_in_one_instant_is_numbered_across_tasks(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    store = history.update_version_history(feed_table(spark, [change(n, 0) for n in range(1, 401)]), str(tmp_path))
+    versions = history.version_history(store).select("change_id", "version_no", "ended_by")
+    assert_rows(versions, [(n, n, "upsert" if n < 400 else None) for n in range(1, 401)])
+
+
 def test_late_changes_correct_stored_periods_and_numbers(spark, tmp_path):
     changes = [
         change(1, 0, star_rating=1),

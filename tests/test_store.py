@@ -5,9 +5,11 @@ import random
 import pyarrow as pa
 import pytest
 
+from starsift.operators import skew
+from starsift.sources import buckets
 from starsift.sources import store as store_module
 from starsift.sources.store import Batch, KeyedTable, LogTable, ReportTable, Store
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_moved
 
 SCHEMA = "key bigint, value bigint"
 LOG, REPORT, KEYED = LogTable("log", SCHEMA), ReportTable("report", SCHEMA), KeyedTable("keyed", SCHEMA, key=("key",))
@@ -69,3 +71,29 @@ def test_a_keyed_table_stays_right_and_shallow_through_merges(spark, tmp_path, m
     assert {folder.split("/")[-1] for folder in KEYED.superseded(store)} == superseded
     wanted = min(expected)
     assert_rows(KEYED.lookup(store, Batch(frame(spark, [(wanted, 0)] * 2)).keys("key")), expected[wanted])
+
+
+@pytest.fixture
+def large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 1000)
+    store = Store(spark, str(tmp_path))
+    KEYED.write(store, spark.range(100_000).selectExpr("id AS key", "-id AS value"))
+    store.commit("base")
+    KEYED.write(store, frame(spark, [(0, 7)]))
+    store.commit("change")
+    return store
+
+
+def test_a_small_batch_reads_a_small_share_of_the_files(spark, large_store):
+    found = KEYED.lookup(large_store, Batch(spark.range(10).toDF("key")).keys("key"))
+    assert_rows(found, [(0, 7), *((key, -key) for key in range(1, 10))])
+    assert len(found.inputFiles()) <= 0.11 * len(KEYED.read(large_store).inputFiles())
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_base(spark, large_store, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "BROADCAST_KEY_LIMIT", 400)
+    with rows_moved(spark) as moved:
+        found = KEYED.lookup(large_store, Batch(spark.range(1, 1001).toDF("key")).keys("key"))
+        assert_rows(found, [(key, -key) for key in range(1, 1001)])
+    assert 0 < sum(moved) < 10_000
