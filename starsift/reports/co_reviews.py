@@ -7,9 +7,8 @@ exactly, in three steps:
 
 * Products reviewed by the same set of prolific customers form a *circle*. How many prolific
   customers two products share depends only on their circles.
-* Two circles that share two customers share one who is the busiest of neither. Circles are
-  therefore matched without their busiest customer, who is then checked by one lookup per match.
-  This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+* The circles of each prolific customer are compared block by block inside tasks, which keep only
+  the closest few of each. Their pairs never reach a shuffle or a file.
 * The products of a circle tie as partners of a product with which they share no ordinary
   customer, and ties go to the least id. Only a circle's first few products can win that way.
 """
@@ -18,18 +17,23 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import partitions_for, salted_join
+from starsift.operators.skew import partitions_for, salted_join, shuffle_partitions
 from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # An ordinary customer has no more products than the square root of all links, kept within this range.
 PAIRED_PRODUCTS = (100, 2_000)
 MIN_SHARED_CUSTOMERS = 2
+# A task compares two blocks of about this many circles.
+BLOCK_CIRCLES = 2_500
 
+_CUSTOMERS_AT_ONCE = 1_024
 _PAIR = ("product_id", "other_product_id")
 _CIRCLES = ("circle", "other_circle")
 
@@ -53,7 +57,7 @@ def co_reviewed_products(df: DataFrame, k: int = 5, max_paired: int | None = Non
     # Pairing multiplies rows, so its task count is fixed here and not cut down to the size of its input.
     tasks = partitions_for(df.sparkSession, link_count)
     if found["prolific"]:
-        shared = _shared_with_prolific(baskets.where(~is_prolific), baskets.where(is_prolific), k, max_paired, tasks)
+        shared = _shared_with_prolific(baskets.where(~is_prolific), baskets.where(is_prolific), k, tasks)
     else:
         shared = _both_ways(_shared_ordinary(baskets, tasks), _PAIR)
 
@@ -90,24 +94,18 @@ def _shared_ordinary(baskets: DataFrame, tasks: int, *carried: str) -> DataFrame
     )
 
 
-def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, block_size: int, tasks: int) -> DataFrame:
+def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, tasks: int) -> DataFrame:
     """Count all shared customers for every pair that can be among a product's first ``k``."""
-    prolific = prolific.select("product_id", F.struct("reach", "customer_id").alias("customer"))
-    members, member_count = materialize_counted(_circles(prolific), "circles")
-    # One more than k, because a product may find itself among them.
-    firsts = top_per_group(members, ["circle"], ["product_id"], k + 1)
-    circle_customers = materialize(
-        salted_join(prolific, firsts.where(F.col("position") == 1), ["product_id"]).select("circle", "customer"),
-        "circle-customers",
-    )
+    circles, (members, member_count) = _circles(prolific)
     pairs, pair_count = materialize_counted(_ordinary_pairs_by_circles(ordinary, members, tasks), "pairs")
-    wanted = pairs.select(*_CIRCLES).where(F.col("circle").isNotNull())
-    overlaps = materialize(_circle_overlaps(circle_customers, wanted, block_size, tasks), "overlaps")
+    overlaps = _circle_overlaps(circles, pairs.select(*_CIRCLES).where(F.col("circle").isNotNull()).distinct())
 
     paired = salted_join(pairs, overlaps, _CIRCLES, "left", row_count=pair_count).select(
         *_PAIR, (F.col("shared_customers") + F.zeroifnull("overlap")).alias("shared_customers")
     )
-    unpaired = salted_join(members, _best_of_circles(overlaps, firsts, k + 1), ["circle"], row_count=member_count)
+    # One more than k, because a product may find itself among them.
+    best = _best_of_circles(_closest_circles(circles, k + 1), members, k + 1)
+    unpaired = salted_join(members, best, ["circle"], row_count=member_count)
     # A pair that is found both ways has its full count only among the paired ones.
     return (
         _both_ways(paired, _PAIR)
@@ -118,10 +116,19 @@ def _shared_with_prolific(ordinary: DataFrame, prolific: DataFrame, k: int, bloc
     )
 
 
-def _circles(prolific: DataFrame) -> DataFrame:
-    """Name each product's circle by its busiest customer and a 128-bit digest of all its customers."""
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "customer")).alias(f"digest_{half}") for half in range(2)]
-    return prolific.groupBy("product_id").agg(F.struct(F.max("customer").alias("busiest"), *digest).alias("circle"))
+def _circles(prolific: DataFrame) -> tuple[DataFrame, tuple[DataFrame, int]]:
+    """Store each ``circle`` with its ``customers``, busiest last; and store and count each product's circle.
+
+    A circle is named by its number of customers and its first product.
+    """
+    customers = F.sort_array(F.collect_list(F.struct("reach", "customer_id")))["customer_id"].alias("customers")
+    audiences = prolific.groupBy("product_id").agg(customers).withColumn("digest", F.sha2(F.to_json("customers"), 256))
+    audiences, count = materialize_counted(audiences, "prolific-audiences")
+    name = F.struct(F.size(F.first("customers")).alias("size"), F.min("product_id").alias("first"))
+    named = audiences.groupBy("digest").agg(name.alias("circle"), F.first("customers").alias("customers"))
+    circles = materialize(named, "circles")
+    members = salted_join(audiences.drop("customers"), circles.drop("customers"), ["digest"], row_count=count)
+    return circles.drop("digest"), materialize_counted(members.drop("digest"), "members")
 
 
 def _ordinary_pairs_by_circles(ordinary: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
@@ -134,55 +141,72 @@ def _ordinary_pairs_by_circles(ordinary: DataFrame, members: DataFrame, tasks: i
     )
 
 
-def _best_of_circles(overlaps: DataFrame, firsts: DataFrame, count: int) -> DataFrame:
+def _best_of_circles(closest: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Give each circle the ``count`` products with which it shares the most prolific customers."""
-    close = _both_ways(overlaps.where(F.col("overlap") >= MIN_SHARED_CUSTOMERS), _CIRCLES)
+    firsts = top_per_group(members, ["circle"], ["product_id"], count)
     offered = firsts.select("circle", "product_id").toDF("other_circle", "other_product_id")
-    order = [F.desc("overlap"), "other_product_id"]
-    return top_per_group(salted_join(close, offered, ["other_circle"]), ["circle"], order, count)
+    closest, row_count = materialize_counted(closest, "closest-circles")
+    offers = salted_join(closest, offered, ["other_circle"], row_count=row_count)
+    return top_per_group(offers, ["circle"], [F.desc("overlap"), "other_product_id"], count)
 
 
-def _circle_overlaps(circle_customers: DataFrame, wanted: DataFrame, block_size: int, tasks: int) -> DataFrame:
-    """Count the customers shared by the ``wanted`` pairs of circles and by all that share two or more.
+def _circle_overlaps(circles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Count the shared customers of the ``wanted`` pairs, by looking those of the smaller circle up in the other."""
+    memberships = circles.select("circle", F.explode("customers").alias("customer"))
+    asked, count = materialize_counted(salted_join(wanted, memberships, ["circle"]), "lookups")
+    found = salted_join(asked, memberships.toDF("other_circle", "customer"), ["other_circle", "customer"], row_count=count)
+    return found.groupBy(*_CIRCLES).agg(F.count("*").alias("overlap"))
 
-    The lesser circle comes first. As circles sort by their busiest customer, that circle's busiest
-    is the only shared customer whom the matching can have missed.
-    """
-    matched = _match_in_blocks(circle_customers.where(F.col("customer") != F.col("circle.busiest")), block_size, tasks)
-    candidates, candidate_count = materialize_counted(
-        matched.withColumn("matches", F.lit(1))
-        .unionByName(wanted.withColumn("matches", F.lit(0)))
-        .groupBy(*_CIRCLES)
-        .agg(F.sum("matches").alias("matches")),
-        "matches",
-    )
-    memberships = circle_customers.toDF("other_circle", "customer").withColumn("missed", F.lit(1))
-    checked = salted_join(
-        candidates.withColumn("customer", F.col("circle.busiest")),
-        memberships,
-        ["other_circle", "customer"],
-        "left",
-        row_count=candidate_count,
-    )
-    return checked.select(*_CIRCLES, (F.col("matches") + F.zeroifnull("missed")).alias("overlap"))
 
+def _closest_circles(circles: DataFrame, count: int) -> DataFrame:
+    """Give each circle the ``count`` circles, itself included, with which it shares the most customers, at least two.
+
+    Under each customer, circles are compared by the busier customers only. A pair thus has its full
+    count under the least busy one that it shares, and the busiest of a circle needs no comparison.
+    """
 
-def _match_in_blocks(circle_customers: DataFrame, block_size: int, tasks: int) -> DataFrame:
-    """Match the circles of each customer, with one join key per pair of blocks of about ``block_size``."""
-    blocks = circle_customers.groupBy("customer").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = salted_join(circle_customers, blocks, ["customer"]).select(
-        "customer",
-        "circle",
-        F.pmod(F.xxhash64("circle"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("first")
+        own, others = (np.flatnonzero(table[side].to_numpy()) for side in ("is_own", "is_other"))
+        lists = table["busier"].combine_chunks()
+        rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(columns)[columns] > 1
+        rows, columns = rows[is_shared], np.unique(columns[is_shared], return_inverse=True)[1]
+
+        overlaps = np.ones((len(own), len(others)), np.int64)
+        for start in range(0, columns.max(initial=-1) + 1, _CUSTOMERS_AT_ONCE):
+            here = (columns >= start) & (columns < start + _CUSTOMERS_AT_ONCE)
+            holds = np.zeros((len(table), columns[here].max() + 1 - start), np.float32)
+            holds[rows[here], columns[here] - start] = 1
+            overlaps += (holds[own] @ holds[others].T).astype(np.int64)
+        itself, *diagonal = np.intersect1d(own, others, return_indices=True)
+        overlaps[tuple(diagonal)] = 1 + lists.value_lengths().to_numpy()[itself]
+
+        order = np.sort(np.arange(len(others)) - overlaps * len(others), axis=1)[:, :count]
+        near, place = np.nonzero(order < -len(others))
+        far = order[near, place] % max(len(others), 1)
+        ends = (table["circle"].take(own[near]), table["circle"].take(others[far]))
+        return pa.table([*ends, overlaps[near, far]], [*_CIRCLES, "overlap"])
+
+    size = F.col("circle.size")
+    entries = circles.select("*", F.posexplode(F.slice("customers", 1, size - 1)).alias("place", "customer")).select(
+        "customer", "circle", "circle.first", F.slice("customers", F.col("place") + 2, size).alias("busier")
     )
-    keys = ["customer", "block", "other_block"]
-    return (
-        placed.repartition(tasks, *keys)
-        .join(placed.toDF("customer", "other_circle", "other_block", "block"), keys)
-        .where(F.col("circle") <= F.col("other_circle"))
-        .select(*_CIRCLES)
+    blocks = entries.groupBy("customer").agg(F.ceil(F.count("*") / BLOCK_CIRCLES).alias("blocks"))
+    home = F.pmod(F.xxhash64("first"), "blocks")
+    meetings = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.array(F.array(home, block), F.array(block, home))
+    )
+    placed = (
+        salted_join(entries, blocks, ["customer"])
+        .withColumn("meeting", F.explode(F.array_distinct(F.flatten(meetings))))
+        .withColumns({"is_own": F.col("meeting")[0] == home, "is_other": F.col("meeting")[1] == home})
+        .repartition(shuffle_partitions(circles.sparkSession), "customer", "meeting")
     )
+    schema = circles.select("circle", "circle", F.lit(None).cast("long")).toDF(*_CIRCLES, "overlap").schema
+    compared = placed.groupBy("customer", "meeting").applyInArrow(compare, schema)
+    overlaps = compared.groupBy(*_CIRCLES).agg(F.max("overlap").alias("overlap"))
+    return top_per_group(overlaps, ["circle"], [F.desc("overlap"), "other_circle.first"], count).drop("position")
 
 
 def _both_ways(pairs: DataFrame, sides: tuple[str, str]) -> DataFrame:

@@ -12,9 +12,10 @@ from starsift.operators import skew
 from starsift.operators.components import connected_components
 from starsift.operators.ranking import with_running_total
 from starsift.operators.skew import HotKeys, KeySet, salted_join
+from starsift.reports import co_reviews
 from starsift.reports.co_reviews import co_reviewed_products
 from starsift.reports.families import product_families
-from tests.support import assert_rows, clean_table, review, rows_of
+from tests.support import assert_rows, clean_table, review, rows_moved, rows_of
 
 
 @pytest.fixture
@@ -65,11 +66,13 @@ def test_running_totals_continue_across_chunks(spark):
     assert_rows(totals.select("id", "running_total", "group_total"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [0, 200])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, task_edges):
     node = F.col("id")
     neighbour = F.when(node < 299, node + 1).when(node.between(301, 399), 300).otherwise(node)
     links = spark.range(401).select(node, neighbour)
-    groups = connected_components(links).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    labels = connected_components(links, task_edges)
+    groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(groups.drop("component"), [(0, 299, 300), (300, 399, 100)])
 
 
@@ -106,10 +109,20 @@ def partners_by_brute_force(links, k):
         pytest.param([8] * 15, 1, id="everybody prolific"),
     ],
 )
-def test_prolific_customers_are_counted_exactly(spark, eager_salting, reaches, max_paired):
+def test_prolific_customers_are_counted_exactly(spark, eager_salting, monkeypatch, reaches, max_paired):
+    monkeypatch.setattr(co_reviews, "BLOCK_CIRCLES", 4)
     chance = random.Random(len(reaches))
     links = [(f"c{n}", f"p{product}") for n, reach in enumerate(reaches) for product in chance.sample(range(60), reach)]
     rows = [review(customer_id=customer, product_id=product) for customer, product in links]
     anonymous = [review(customer_id=None, product_id=f"p{product}") for product in range(60)]
     found = co_reviewed_products(clean_table(spark, [*rows, *rows[::3], *anonymous]), k=3, max_paired=max_paired)
     assert_rows(found, partners_by_brute_force(links, 3))
+
+
+def test_the_pairs_of_prolific_customers_are_neither_shuffled_nor_stored(spark):
+    chance, products = random.Random(0), 2000
+    links = [(f"c{n}", f"p{product}") for n in range(20) for product in chance.sample(range(products), products // 2)]
+    reviews = clean_table(spark, [review(customer_id=customer, product_id=product) for customer, product in links])
+    with rows_moved(spark) as moved:
+        assert_rows(co_reviewed_products(reviews), partners_by_brute_force(links, 5))
+    assert max(moved) < 0.06 * products**2 / 2
