@@ -63,12 +63,19 @@ def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark, pa
     assert {row[2] for row in found} == {total}
 
 
-def test_bootstrap_agrees_with_the_cluster_robust_standard_error(spark, sample_dir):
-    rows = valid_reviews(spark, sample_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("skew", ["none", "one customer", "one row"])
+def test_bootstrap_agrees_with_the_cluster_robust_standard_error(spark, sample_dir, skew):
+    reviews = valid_reviews(spark, sample_dir)
+    if skew == "one customer":
+        reviews = reviews.withColumn("customer_id", F.expr("if(crc32(review_id) % 3 = 0, 'hot', customer_id)"))
+    elif skew == "one row":
+        copies = clean_table(spark, [review(helpful_votes=9, total_votes=10)] * 10_000)
+        reviews = reviews.union(copies.select(*reviews.columns))
+    rows = reviews.toArrow().to_pandas()
     rows = rows[rows.customer_id.notna() & rows.verified_purchase.isin(["Y", "N"])]
     positive = (rows.star_rating >= 4) * 1
     metrics = {"rating": rows.star_rating, "helpfulness": rows.helpfulness_ratio, "positive": positive}
-    found = rows_of(queries.verified_gap_bootstrap(spark, sample_dir))
+    found = rows_of(verified_gap_bootstrap(reviews))
     assert {row[0] for row in found} == set(metrics)
     for metric, gap, standard_error, lower, upper in found:
         sides = metrics[metric].groupby(rows.verified_purchase)
