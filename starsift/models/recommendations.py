@@ -1,94 +1,67 @@
 """Products that a customer has not reviewed and is likely to rate highly.
 
-Scoring every product for every customer is out of reach, so three sources each propose a few:
-
-* products liked by the same people as one that the customer liked;
-* the best products of the customer's favourite categories;
-* the best products overall that the customer has not reviewed, which always fill the list.
-
-A proposal scores the product's *merit*, a cautious estimate of its rating offset, plus a bonus for
-each way in which it suits the customer.
+A product's score for a customer is its *merit*, a cautious estimate of its rating offset, plus a
+bonus for how well the customer has rated its category. The lists are the exact leaders by that
+score, although far from every pair is scored. Products stand by merit on *shelves*, one per
+category and one for all. As no bonus is negative, a leader must be among the customer's first
+unreviewed products on the shelf of a category that they like, or on the shelf for all.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import commonest, is_positive
+from starsift.functions.measures import commonest, rating_totals
 from starsift.models.ratings import RatingModel, fit_rating_model
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group, with_running_total
-from starsift.operators.skew import HotKeys, salted_join, shuffle_partitions
-from starsift.reports.co_reviews import co_reviewed_products
+from starsift.operators.skew import salted_join
+from starsift.schema import MAX_RATING, NEUTRAL_RATING
 from starsift.session import run_together
 from starsift.sources.workspace import materialize, materialize_counted
 
-# The most, in stars, that each kind of fit can add to a product's score.
-LIKED_TOGETHER_BONUS = 0.5
-CATEGORY_BONUS = 0.5
-FAVOURITE_CATEGORIES = 2
+# The most, in stars, that a liking for its category can add to a product's score.
+CATEGORY_BONUS = 0.2
 
-_OFFER = ("product_id", "product_offset", "merit")
+_ALL = "all"
+# Most products tie in merit with many others. A hash of the id divides each tie into this many chunks.
+_LOTS = 1024
 
 
 def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
     """Recommend ``k`` unreviewed products to each customer, or all that are left if there are fewer.
 
     Gives each one's ``position``, ``predicted_rating``, the ``score`` that it is ranked by and its
-    main ``reason``. Needs ``product_category``.
+    main ``reason``. A category earns a bonus only if the customer's mean rating in it is above 3,
+    and more with each product that shows so. Needs ``product_category``.
     """
-    liked = F.bool_and(is_positive()).alias("liked")
-    all_opinions = filter_known_customer(df).groupBy("customer_id", "product_id").agg(liked)
-    model, neighbours, (opinions, opinion_count) = run_together(
-        df.sparkSession,
-        lambda: fit_rating_model(df),
-        lambda: co_reviewed_products(df.where(is_positive())),
-        lambda: materialize_counted(all_opinions, "opinions"),
+    all_opinions = filter_known_customer(df).groupBy("customer_id", "product_id").agg(*rating_totals())
+    model, (opinions, opinion_count) = run_together(
+        df.sparkSession, lambda: fit_rating_model(df), lambda: materialize_counted(all_opinions, "opinions")
     )
-    products = materialize(_ranked_products(df, model), "ranked-products")
-    hot_products = HotKeys.find(opinions, ["product_id"], row_count=opinion_count)
-    reviewed = hot_products.join(opinions, products.select("product_id", "product_category", "rank"))
-    likes = hot_products.arrange(opinions.where("liked"), opinion_count)
-
-    sources = run_together(
-        df.sparkSession,
-        lambda: _liked_together(likes, hot_products, neighbours, products),
-        lambda: _best_of_favourite_categories(reviewed, products, k),
-        lambda: _best_unreviewed(reviewed, products, k),
+    shelves = materialize(_shelves(product_merits(df, model)), "shelves")
+    placed = salted_join(opinions, shelves.select("product_id", "shelf", "rank"), ["product_id"], row_count=opinion_count)
+    places, place_count = materialize_counted(_first_free_places(*materialize_counted(placed, "reviewed"), k), "places")
+
+    scored = (
+        salted_join(places, shelves, ["shelf", "rank"], row_count=place_count)
+        .groupBy("customer_id", "product_id", "product_offset", "merit", "lot")
+        .agg(F.max("bonus").alias("bonus"))
+        .withColumn("score", F.rint((F.col("merit") + F.col("bonus")) * 1000) / 1000)
     )
-    scored = _score(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources), opinions)
+    order = [F.desc("score"), F.desc("merit"), "lot", "product_id"]
+    reason = F.when(F.col("bonus") > 0, "favourite_category").otherwise("top_rated").alias("reason")
     predicted = model.expected_rating().alias("predicted_rating")
     return (
-        top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
+        top_per_group(scored, ["customer_id"], order, k)
         .join(model.customers, "customer_id", "left")
-        .select("customer_id", "position", "product_id", predicted, "score", "reason")
+        .select("customer_id", "position", "product_id", predicted, "score", reason)
     )
 
 
-def _score(proposals: DataFrame, opinions: DataFrame) -> DataFrame:
-    """Merge the proposals of one product to one customer, leaving out those that they have reviewed."""
-    backers = F.zeroifnull(F.sum("backers"))
-    together = LIKED_TOGETHER_BONUS * backers / (backers + 1)
-    category = CATEGORY_BONUS * F.zeroifnull(F.max("interest"))
-    reason = F.when(together > category, "liked_together").when(category > 0, "favourite_category")
-    return (
-        proposals.unionByName(opinions, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.count("liked").alias("reviewed"),
-            F.max("product_offset").alias("product_offset"),
-            (F.rint((F.max("merit") + together + category) * 1000) / 1000).alias("score"),
-            reason.otherwise("top_rated").alias("reason"),
-        )
-        .where(F.col("reviewed") == 0)
-    )
-
-
-def _ranked_products(df: DataFrame, model: RatingModel) -> DataFrame:
-    """Give each product its category, its merit and a ``rank`` from 1 by merit."""
+def product_merits(df: DataFrame, model: RatingModel) -> DataFrame:
+    """Give each product its commonest category, its rating offset and its ``merit``."""
     categories = (
         df.groupBy("product_id", "product_category")
         .count()
@@ -96,45 +69,42 @@ def _ranked_products(df: DataFrame, model: RatingModel) -> DataFrame:
         .agg(commonest("product_category", "count").alias("product_category"))
     )
     # About one standard error is taken off, so that a few lucky reviews do not put a product on top.
-    merit = F.round(F.col("product_offset") - 1 / F.sqrt(F.col("review_count") + 1), 2)
-    # Most products tie with many others. A hash of the id divides each tie into chunks of a sound size.
-    chunks = {"demerit": -merit, "lot": F.pmod(F.xxhash64("product_id"), shuffle_partitions(df.sparkSession))}
-    products = model.products.join(categories, "product_id").withColumns({"merit": merit, **chunks})
-    ranked = with_running_total(products, [], list(chunks), ["product_id"], F.lit(1))
-    return ranked.select(*_OFFER, "product_category", F.col("running_total").alias("rank"))
-
-
-def _liked_together(likes: DataFrame, hot: HotKeys, neighbours: DataFrame, products: DataFrame) -> DataFrame:
-    """Propose the above-average neighbours of each product that a customer liked."""
-    links = neighbours.select(F.col("product_id").alias("liked_id"), F.col("other_product_id").alias("product_id"))
-    offers = salted_join(links, products.where(F.col("merit") > 0), ["product_id"]).select(
-        F.col("liked_id").alias("product_id"), F.struct(*_OFFER).alias("offer")
-    )
-    return hot.join(likes, offers).select("customer_id", "offer.*", F.lit(1).alias("backers"))
+    merit = F.round(F.col("product_offset") - 1 / F.sqrt(F.col("review_count") + 1), 2).alias("merit")
+    return model.products.join(categories, "product_id").select("product_id", "product_category", "product_offset", merit)
 
 
-def _best_of_favourite_categories(reviewed: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """Propose the ``k`` best products of the categories in which a customer has reviewed the most."""
-    tastes = reviewed.where(F.col("product_category").isNotNull()).groupBy("customer_id", "product_category").count()
-    strongest = top_per_group(tastes, ["customer_id"], [F.desc("count"), "product_category"], FAVOURITE_CATEGORIES)
-    favourites, favourite_count = materialize_counted(strongest, "favourites")
-    best = top_per_group(products, ["product_category"], ["rank"], k)
-    interest = F.col("count") / (F.col("count") + 1)
-    hot = HotKeys.find(favourites, ["product_category"], favourite_count)
-    offers = hot.join(hot.arrange(favourites, favourite_count), best.drop("position"))
-    return offers.select("customer_id", *_OFFER, interest.alias("interest"))
+def _shelves(products: DataFrame) -> DataFrame:
+    """Put each product on its shelves, with a ``rank`` from 1 by merit on each."""
+    shelf = F.explode(F.array_compact(F.array(F.lit(_ALL), F.concat(F.lit("category "), "product_category"))))
+    chunks = {"demerit": -F.col("merit"), "lot": F.pmod(F.xxhash64("product_id"), _LOTS)}
+    shelved = products.withColumn("shelf", shelf).withColumns(chunks)
+    ranked = with_running_total(shelved, ["shelf"], list(chunks), ["product_id"], F.lit(1))
+    return ranked.select("shelf", F.col("running_total").alias("rank"), "product_id", "product_offset", "merit", "lot")
 
 
-def _best_unreviewed(reviewed: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """Propose, among others, each customer's ``k`` best unreviewed products, however many they have reviewed.
+def _first_free_places(reviewed: DataFrame, row_count: int, k: int) -> DataFrame:
+    """Give the ranks of the first ``k`` unreviewed products on each shelf that matters to a customer, with its ``bonus``.
 
     Each of those lies at most ``k`` ranks behind the top or behind a product that they did review,
-    and no further down than ``k`` plus the number of their products.
+    and no further down than ``k`` plus the number of their products on the shelf.
     """
-    reach = reviewed.groupBy("customer_id").agg(F.count("*").alias("reach"))
-    in_the_way = salted_join(reviewed.select("customer_id", "rank"), reach, ["customer_id"]).where(
-        F.col("rank") < F.col("reach") + k
+    own_shelf = ["customer_id", "shelf"]
+    # Opinions are added up in whole thousandths, so that the sum does not depend on row order.
+    opinion = F.rint(1000 * (F.col("rating_sum") / F.col("review_count") - NEUTRAL_RATING) / (MAX_RATING - NEUTRAL_RATING))
+    liking = F.rint(CATEGORY_BONUS * F.sum(opinion) / (F.count("*") + 1)) / 1000
+    tastes = (
+        reviewed.groupBy(*own_shelf)
+        .agg(F.count("*").alias("reach"), F.when(F.col("shelf") == _ALL, 0).otherwise(liking).alias("bonus"))
+        .where((F.col("shelf") == _ALL) | (F.col("bonus") > 0))
+    )
+    taken = salted_join(reviewed.select(*own_shelf, "rank"), tastes, own_shelf, row_count=row_count)
+    last_needed = F.col("reach") + k
+    behind = F.posexplode(F.sequence("rank", F.least(F.col("rank") + k, last_needed))).alias("distance", "rank")
+    free = (
+        taken.where(F.col("rank") <= last_needed)
+        .unionByName(tastes.withColumn("rank", F.lit(0)))
+        .select(*own_shelf, "bonus", behind)
+        .groupBy(*own_shelf, "bonus", "rank")
+        .agg(F.min("distance").alias("distance"))
     )
-    starts = materialize(in_the_way.unionByName(reach.withColumn("rank", F.lit(0))), "list-starts")
-    ranks = starts.select("customer_id", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank"))
-    return salted_join(ranks, products, ["rank"]).select("customer_id", *_OFFER)
+    return free.where(F.col("distance") > 0).drop("distance")

@@ -17,8 +17,10 @@ from starsift.sources.workspace import materialize_counted, materialize_measured
 
 SEGMENTS = 5
 RESTARTS = 4
+MAX_STEPS = 500
 
-_FEW_POINTS = 100
+# With fewer rounds, the start may come up with too few centres among a handful of points.
+_START_ROUNDS = 4
 
 
 def customer_segments(df: DataFrame, centres_dir: str, segments: int = SEGMENTS) -> DataFrame:
@@ -70,14 +72,16 @@ def segment_centres(customers: DataFrame) -> DataFrame:
 def _best_clustering(counted_points: DataFrame, segments: int, restarts: int) -> KMeansModel:
     stored, point_count = materialize_counted(counted_points, "points")
     points = stored.select(array_to_vector("point").alias("features"), "count")
-    # Among a handful of points, the default start may come up with fewer centres than it was asked for.
-    start = "k-means||" if point_count >= _FEW_POINTS else "random"
+    k = min(segments, point_count)
     attempts = [
-        KMeans(k=min(segments, point_count), weightCol="count", initMode=start, maxIter=50, tol=1e-2, seed=seed)
+        KMeans(k=k, weightCol="count", initSteps=_START_ROUNDS, maxIter=MAX_STEPS, tol=1e-2, seed=seed)
         for seed in range(restarts)
     ]
     models = run_together(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    settled = [model for model in models if model.summary.numIter < MAX_STEPS]
+    if not settled:
+        raise RuntimeError(f"the segments have not settled after {MAX_STEPS} steps")
+    return min(settled, key=lambda model: model.summary.trainingCost)
 
 
 def _spread(value: Column) -> Column:

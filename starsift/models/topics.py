@@ -1,32 +1,40 @@
-"""What reviews are about: topics found by latent Dirichlet allocation over headline and body."""
+"""What reviews are about: topics found by spherical k-means over the words of headline and body.
+
+Every review takes part in every step. Words are hashed into slots, so the model has a fixed size
+whatever the vocabulary. The start comes from hashes and a step only adds up whole numbers, so the
+topics do not depend on how the reviews are partitioned.
+
+Training starts with several clusters per topic and then merges the most alike. A large theme is
+thereby put together again, while a small, distinct one keeps a topic of its own.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import is_positive, mean_helpfulness, review_count, share_of
 from starsift.functions.text import review_text, tokens
-from starsift.operators.skew import use_all_cores
-from starsift.sources.workspace import cached, materialize
+from starsift.operators.ranking import top_per_group
+from starsift.sources.workspace import materialize, materialize_counted
 
 TOPICS = 16
-VOCABULARY_SIZE = 20_000
-# A word in a smaller share of the reviews than this is too rare to be placed.
-MIN_WORD_SHARE = 0.0002
-# A word in a larger share than this, and in more than a few reviews, is filler unless it is specific.
-COMMON_WORD_SHARE = 0.02
-FEW_REVIEWS = 50
-# A word is specific if its categories diverge from those of all reviews by this much, in nats.
-MIN_SPECIFICITY = 0.3
-# Training takes this many steps, each on an equal random share of the reviews: one pass in all.
-TRAINING_STEPS = 20
+WORD_SLOTS = 1 << 17
+CLUSTERS_PER_TOPIC = 4
+# Passes over all reviews before the clusters are merged, and again after.
+TRAINING_STEPS = 3
 
 _CATEGORY_SLOTS = 256
+# The weight of a word that tells nothing about the category. It alone counts where there is only one category.
+_BASE_WEIGHT = 0.01
+# A word needs about this many further reviews to earn half its weight.
+_HALF_EVIDENCE = 5
 # A word far less telling than a topic's best one would only pad its name.
 _MIN_TELLING = 0.05
 _MEASURED = ("star_rating", "helpfulness_ratio")
@@ -35,74 +43,131 @@ _MEASURED = ("star_rating", "helpfulness_ratio")
 def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed: int = 0) -> DataFrame:
     """Give each topic's most telling words, and the volume, rating and helpfulness of its reviews.
 
-    Every review counts once, under its main topic. Reviews without any vocabulary word make a row
-    whose ``topic`` is null. Needs ``review_headline``, ``review_body`` and ``product_category``.
+    Every review counts once, under its main topic. Those that have only stop words, or words that
+    no other review has, make a row whose ``topic`` is null. Needs ``review_headline``,
+    ``review_body`` and ``product_category``.
     """
-    slot = F.pmod(F.hash("product_category"), _CATEGORY_SLOTS).alias("slot")
-    texts = use_all_cores(df.select(review_text().alias("text"), slot, *_MEASURED))
-    with cached(texts.select(F.array_distinct(tokens(F.col("text"))).alias("words"), "slot", *_MEASURED)) as documents:
-        slot_sizes = dict(documents.groupBy("slot").count().collect())
-        total = sum(slot_sizes.values())
-        vocabulary = _vocabulary(documents, slot_sizes) if total else []
-        if not vocabulary:
-            return _describe(documents.withColumn("topic", F.lit(None).cast("int")), [""], total)
-
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        learner = LDA(
-            k=topics,
-            maxIter=TRAINING_STEPS,
-            subsamplingRate=1 / TRAINING_STEPS,
-            learningOffset=2.0,
-            learningDecay=0.6,
-            seed=seed,
-        )
-        counted = counter.transform(documents)
-        model = learner.fit(counted)
-        mix = F.col("mix")
-        main_topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-        assigned = mixes.withColumn("topic", main_topic)
-        return _describe(assigned, _telling_words(model.topicsMatrix().toArray(), vocabulary, top_words), total)
-
-
-def _vocabulary(documents: DataFrame, slot_sizes: dict[int, int]) -> list[str]:
-    """Give the commonest words, at most ``VOCABULARY_SIZE``, that are not stop words, rare or filler.
-
-    Frequency alone cannot tell filler from the words of the largest topic. Filler, though, is
-    spread evenly over the categories, which are hashed into a fixed number of slots for this.
-    """
-    total, count = sum(slot_sizes.values()), F.col("count")
-    slot_share = F.map_from_arrays(F.lit(list(slot_sizes)), F.lit(list(slot_sizes.values())))[F.col("slot")] / total
-    specificity = F.sum(count * F.log(count / slot_share)) / F.sum(count) - F.log(F.sum(count))
-    is_uncommon = count <= max(FEW_REVIEWS, COMMON_WORD_SHARE * total)
-    usable = (
-        documents.select("slot", F.explode("words").alias("word"))
-        .groupBy("word", "slot")
-        .count()
-        .groupBy("word")
-        .agg(F.sum(count).alias("count"), specificity.alias("specificity"))
-        .where((count >= max(2, MIN_WORD_SHARE * total)) & (is_uncommon | (F.col("specificity") >= MIN_SPECIFICITY)))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    )
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-
-
-def _telling_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """Name each topic by up to ``count`` words that are both frequent in it and rare in the other topics."""
-    names = []
-    for telling in (weights * weights / weights.sum(axis=1, keepdims=True)).T:
-        best = np.argsort(-telling, kind="stable")[:count]
-        names.append(", ".join(vocabulary[word] for word in best if telling[word] >= _MIN_TELLING * telling.max()))
-    return names
-
-
-def _describe(assigned: DataFrame, names: list[str], total: int) -> DataFrame:
+    words = F.array_except(tokens(review_text()), F.lit(StopWordsRemover.loadDefaultStopWords("english")))
+    category = F.pmod(F.hash("product_category"), _CATEGORY_SLOTS).alias("category")
+    worded = df.select(words.alias("words"), category, *_MEASURED)
+    documents, total = materialize_counted(worded.withColumn("slots", F.transform("words", _slot)), "review-words")
+    slot_weights = materialize(_slot_weights(documents), "word-weights")
+    weights, known = np.zeros(WORD_SLOTS, np.float32), slot_weights.toArrow()
+    weights[known["slot"].to_numpy()] = known["weight"].to_numpy()
+
+    assign = _first_clusters(weights, topics * CLUSTERS_PER_TOPIC, seed)
+    for step in range(2 * TRAINING_STEPS):
+        centres = _centres(documents, assign, weights)
+        assign = _nearest_cluster(_merge_alike(centres, topics) if step == TRAINING_STEPS else centres, weights)
+
+    assigned = documents.withColumn("topic", assign("slots"))
     report = assigned.groupBy("topic").agg(
-        F.get(F.lit(names), "topic").alias("top_words"),
         review_count(),
         (F.count("*") / total).alias("review_share"),
         F.avg("star_rating").alias("average_rating"),
         share_of(is_positive()).alias("positive_share"),
         mean_helpfulness(),
     )
-    return materialize(report, "topics").orderBy(F.desc("review_count"), "topic")
+    named = _topic_names(assigned, slot_weights, top_words).join(report, "topic", "right")
+    return materialize(named, "topics").orderBy(F.desc("review_count"), "topic")
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), WORD_SLOTS)
+
+
+def _slot_weights(documents: DataFrame) -> DataFrame:
+    """Weigh each slot by how far its categories diverge from those of all words, in nats.
+
+    Frequency alone cannot tell filler from the words of the largest topic. Filler, though, is
+    spread evenly over the categories, which are hashed into a fixed number of slots for this.
+    """
+    sizes = dict(documents.groupBy("category").agg(F.sum(F.size("slots"))).collect())
+    shares = F.lit([sizes.get(category, 0) / max(sum(sizes.values()), 1) for category in range(_CATEGORY_SLOTS)])
+    count, total = F.col("count"), F.sum("count")
+    # Summed as decimals, the terms give the same total in any order.
+    term = (count * F.log(count / shares[F.col("category")])).cast("decimal(28, 6)")
+    # Each further category that a word occurs in adds about half a nat by chance alone.
+    divergence = F.greatest((F.sum(term).cast("double") - (F.count("*") - 1) / 2) / total - F.log(total), F.lit(0))
+    weight = (divergence + _BASE_WEIGHT) * (total - 1) / (total - 1 + _HALF_EVIDENCE)
+    counts = documents.select("category", F.explode("slots").alias("slot")).groupBy("slot", "category").count()
+    return counts.groupBy("slot").agg(weight.alias("weight"))
+
+
+def _first_clusters(weights: np.ndarray, clusters: int, seed: int) -> Callable[[str], Column]:
+    """Make the start: a review follows the word that wins a weighted draw, which is the same in every review."""
+    random = np.random.RandomState(seed)
+    draws = (weights**2 / random.exponential(size=len(weights))).astype(np.float32)
+    homes = random.randint(clusters, size=len(weights), dtype=np.int32)
+
+    @F.arrow_udf("int")
+    def first_cluster(slots: pa.Array) -> pa.Array:
+        flat, rows = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
+        best, chosen = np.zeros(len(slots), np.float32), np.zeros(len(slots), np.int32)
+        np.maximum.at(best, rows, draws[flat])
+        np.maximum.at(chosen, rows, homes[flat] * (draws[flat] == best[rows]))
+        return pa.array(chosen, mask=best == 0)
+
+    return first_cluster
+
+
+def _nearest_cluster(centres: np.ndarray, weights: np.ndarray) -> Callable[[str], Column]:
+    """Make the function from a review's slots to the centre with the greatest cosine; null if it shares no word."""
+    used = np.flatnonzero(weights)
+    votes = _unit(centres)[:, used] * weights[used]
+
+    @F.arrow_udf("int")
+    def nearest_cluster(slots: pa.Array) -> pa.Array:
+        flat, rows = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
+        best, chosen, by_slot = np.zeros(len(slots)), np.zeros(len(slots), np.int32), np.zeros(WORD_SLOTS)
+        for cluster, own_votes in enumerate(votes):
+            by_slot[used] = own_votes
+            score = np.bincount(rows, by_slot[flat], len(slots))
+            chosen[score > best] = cluster
+            best = np.maximum(best, score)
+        return pa.array(chosen, mask=best == 0)
+
+    return nearest_cluster
+
+
+def _centres(documents: DataFrame, assign: Callable[[str], Column], weights: np.ndarray) -> np.ndarray:
+    """Add up the weighted words of each cluster that has reviews. At most one count per cluster and slot comes back."""
+    assigned = documents.select(assign("slots").alias("cluster"), "slots")
+    counts = assigned.select("cluster", F.explode("slots").alias("slot")).groupBy("cluster", "slot").count().toArrow()
+    cluster, slot, count = (column.to_numpy() for column in counts.drop_null().columns)
+    present, row = np.unique(cluster, return_inverse=True)
+    centres = np.zeros((len(present), WORD_SLOTS), np.float32)
+    centres[row, slot] = count * weights[slot]
+    return centres
+
+
+def _merge_alike(centres: np.ndarray, topics: int) -> np.ndarray:
+    """Add the two centres with the greatest cosine together until only ``topics`` are left."""
+    products, parts = (centres @ centres.T).astype(float), np.eye(len(centres))
+    while len(parts) > topics:
+        merged = parts @ products @ parts.T
+        cosines = merged / np.sqrt(np.outer(merged.diagonal(), merged.diagonal()))
+        np.fill_diagonal(cosines, -math.inf)
+        kept, gone = np.unravel_index(cosines.argmax(), cosines.shape)
+        parts[kept] += parts[gone]
+        parts = np.delete(parts, gone, axis=0)
+    return parts.astype(np.float32) @ centres
+
+
+def _unit(centres: np.ndarray) -> np.ndarray:
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+
+def _topic_names(assigned: DataFrame, slot_weights: DataFrame, count: int) -> DataFrame:
+    """Name each topic by up to ``count`` weighty words that are both frequent in it and rare in the other topics."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    scored = uses.withColumn("slot", _slot(F.col("word"))).join(slot_weights, "slot")
+    scored = scored.withColumn("telling", F.col("weight") * F.col("count") * own_share).where(F.isnotnull("topic"))
+    return (
+        top_per_group(scored, ["topic"], [F.desc("telling"), "word"], count)
+        .withColumn("best", F.max("telling").over(Window.partitionBy("topic")))
+        .where(F.col("telling") >= _MIN_TELLING * F.col("best"))
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ").alias("top_words"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 from datetime import date
@@ -84,6 +85,20 @@ def test_rating_prediction_beats_the_mean(spark, sample_dir, sample):
     assert rmse(found.predicted_rating, found.star_rating) <= 0.92 * baseline
 
 
+@pytest.mark.parametrize(
+    ("predict", "outcomes"),
+    [
+        (ratings.rating_prediction, {"star_rating": 1}),
+        (helpfulness.helpfulness_prediction, {"helpful_votes": 0, "total_votes": 500, "helpfulness_ratio": 0.0}),
+    ],
+)
+def test_later_outcomes_influence_no_prediction(spark, sample_dir, tmp_path, predict, outcomes):
+    earlier, later = split_by_date(valid_reviews(spark, sample_dir, *DETAIL_COLUMNS))
+    altered = later.withColumns({name: F.lit(value) for name, value in outcomes.items()})
+    first, second = (predict(earlier.union(rows), str(tmp_path / str(n))) for n, rows in enumerate((later, altered)))
+    assert_rows(first.select("review_id", first.columns[-1]), rows_of(second.select("review_id", first.columns[-1])))
+
+
 def test_regression_equals_ordinary_least_squares(spark, sample_dir, sample):
     days = pd.to_datetime(sample.review_date)
     terms = [
@@ -145,7 +160,7 @@ def test_mismatches_are_mostly_the_ratings_that_were_turned_around(spark, sample
     flagged = local(sentiment.rating_text_mismatches(altered))
     assert (flagged.text_label != flagged.sentiment_label).all()
     assert flagged.review_id.isin(planted).mean() >= 0.5
-    assert len(planted & set(flagged.review_id)) >= 0.3 * len(planted)
+    assert len(planted & set(flagged.review_id)) >= 0.5 * len(planted)
 
 
 def test_topics_separate_two_vocabularies_and_count_every_review(spark):
@@ -163,6 +178,22 @@ def test_topics_separate_two_vocabularies_and_count_every_review(spark):
     assert described == {5: (50, set(themes[5])), 1: (50, set(themes[1])), 3: (1, {""})}
 
 
+def test_a_small_topic_is_found_in_a_large_vocabulary_whatever_the_partitioning(spark):
+    chance = random.Random(0)
+    vocabulary = ["x" + "".join(letters) for letters in itertools.product("abcdefghijklm", repeat=4)]
+    themes = {"lens zoom flash tripod": 4000, "plot prose ending chapter": 4000, "rosin fiddle bow luthier": 30}
+    rows = [
+        review(review_body=" ".join(chance.sample(theme.split(), 3) + chance.sample(vocabulary, 15)))
+        for theme, size in themes.items()
+        for _ in range(size)
+    ]
+    assert len({word for row in rows for word in row["review_body"].split()}) > 25_000
+    one, other = (rows_of(topics.review_topics(clean_table(spark, rows).repartition(n), 3, 4)) for n in (1, 7))
+    assert one == other
+    found = {frozenset(words.split(", ")): size for _, words, size, *_ in one}
+    assert found == {frozenset(theme.split()): size for theme, size in themes.items()}
+
+
 def test_segments_are_compact_and_their_centres_are_written(spark, sample_dir, sample, tmp_path):
     found = local(queries.customer_segments(spark, sample_dir, str(tmp_path)))
     assert dict(zip(found.customer_id, found.review_count)) == sample.customer_id.value_counts().to_dict()
@@ -217,10 +248,36 @@ def test_everybody_gets_a_full_list_of_unreviewed_products(spark):
     assert not found.duplicated(["customer_id", "product_id"]).any()
 
 
-def test_recommended_products_are_later_rated_above_average(spark, sample_dir, sample):
+def test_the_lists_are_the_exact_leaders_by_their_own_score(spark):
+    chance = random.Random(0)
+    stars = {(f"c{n}", item): chance.randint(1, 3) + item // 40 for n in range(60) for item in chance.sample(range(120), 20)}
+    stars |= {("three likings", item): 5 for item in range(3)}
+    stars |= {("has the best", item): 5 for item in range(20, 120, 5)}
+    stars |= {("dislikes", item): 1 + item % 2 for item in range(0, 50, 5)}
+    rows = [review(customer_id=c, product_id=p, product_category=p % 5, star_rating=n) for (c, p), n in stars.items()]
+    reviews = clean_table(spark, rows)
+    merits = local(recommendations.product_merits(reviews, ratings.fit_rating_model(reviews)))
+    found = local(recommendations.product_recommendations(reviews)).sort_values("position")
+
+    assert found.customer_id.nunique() == 63
+    for customer, own in found.groupby("customer_id"):
+        opinions = [[(n - 3) / 2 for (c, p), n in stars.items() if c == customer and p % 5 == kind] for kind in range(5)]
+        bonus = [recommendations.CATEGORY_BONUS * max(sum(some), 0) / (len(some) + 1) for some in opinions]
+        unseen = [row for row in merits.itertuples() if (customer, int(row.product_id)) not in stars]
+        scores = {row.product_id: row.merit + bonus[int(row.product_category)] for row in unseen}
+        assert list(own.score) == pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-3)
+        assert list(own.score) == pytest.approx([scores[item] for item in own.product_id], abs=1e-3)
+    assert set(found.reason[found.customer_id == "dislikes"]) == {"top_rated"}
+
+
+def test_recommended_products_are_later_rated_above_average(spark, sample_dir, sample, monkeypatch):
     earlier, _ = split_by_date(valid_reviews(spark, sample_dir, "product_category"), "2014-01-01")
     found = local(recommendations.product_recommendations(earlier))
     later = sample[sample.review_date >= date(2014, 1, 1)]
     followed = later.merge(found, on=["customer_id", "product_id"])
     assert set(found.groupby("customer_id").size()) == {10} and found.product_id.nunique() > 50
     assert len(followed) >= 100 and followed.star_rating.mean() >= later.star_rating.mean() + 0.3
+
+    monkeypatch.setattr(recommendations, "CATEGORY_BONUS", 0)
+    same_for_all = later.merge(local(recommendations.product_recommendations(earlier)), on=["customer_id", "product_id"])
+    assert (followed.star_rating >= 4).sum() > (same_for_all.star_rating >= 4).sum()
