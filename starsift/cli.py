@@ -17,11 +17,11 @@ from starsift.reports.samples import HEAD_SIZES, head_sample_bias
 from starsift.schema import DETAIL_COLUMNS, EXPORT_COLUMNS, HEAD_RECORDS, REVIEW_COLUMNS
 from starsift.session import build_session
 from starsift.sources.csv_reports import read_report, write_report
-from starsift.sources.filesystem import join_path
+from starsift.sources.filesystem import is_within, join_path
 from starsift.sources.head import read_head
 from starsift.sources.review_files import read_reviews
 from starsift.sources.store import Store
-from starsift.sources.tables import CLEAN_VIEW, REVIEWS_TABLE, register_reviews, valid_reviews, write_table
+from starsift.sources.tables import CLEAN_VIEW, FEED_TABLE, REVIEWS_TABLE, register_reviews, valid_reviews, write_table
 from starsift.streaming import activity, products, reviews, sessions
 from starsift.streaming import queries as stream_queries
 from starsift.streaming.runner import feed_stream, review_stream
@@ -51,12 +51,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or else in a new one."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"starsift {options.command}", settings=dict(options.conf))
+    _refuse_overlap(spark, options)
     options.run(spark, options)
 
 
+def _refuse_overlap(spark: SparkSession, options: Namespace) -> None:
+    """Stop a command that would write over, or into, what it reads."""
+    given = {name: value for name, value in vars(options).items() if value}
+    tables = [join_path(given["data_dir"], name) for name in (REVIEWS_TABLE, FEED_TABLE)] if "data_dir" in given else []
+    for source in tables or [options.input]:
+        for target in (given[name] for name in ("output", "store", "summary") if name in given):
+            if is_within(spark, target, source):
+                raise SystemExit(f"{target} is part of the input {source}; choose another folder")
+
+
 def _full_analysis(spark: SparkSession, options: Namespace) -> None:
     """Validate tab-separated exports, summarize them and write the six standard CSV reports."""
-    _preview(analysis.run_full_analysis(spark, options.input, options.output))
+    try:
+        _preview(analysis.run_full_analysis(spark, options.input, options.output, options.strict))
+    except analysis.MalformedValueError as error:
+        raise SystemExit(f"{error}; no report was changed") from error
 
 
 def _head_analysis(spark: SparkSession, options: Namespace) -> None:
@@ -163,7 +177,8 @@ def _parser() -> ArgumentParser:
         added.add_argument("output", help="the folder to write to")
         return added
 
-    file_command("full-analysis", _full_analysis)
+    full = file_command("full-analysis", _full_analysis)
+    full.add_argument("--strict", action="store_true", help="stop at a malformed number or date, changing no report")
     head = file_command("head-analysis", _head_analysis)
     head.add_argument("--sample-size", type=_positive, default=HEAD_RECORDS, help="default: %(default)s records")
     file_command("sample-bias", _sample_bias)

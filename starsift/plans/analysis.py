@@ -8,13 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.cleaning import clean_reviews, clean_reviews_fractional
-from starsift.reports.helpfulness import helpfulness_by_rating
-from starsift.reports.overview import dataset_overview, rating_distribution, sentiment_summary
-from starsift.reports.products import SAMPLE_COUNT, top_products
+from starsift.operators.cleaning import clean_reviews, clean_reviews_fractional, first_malformed_value
+from starsift.reports.overview import dataset_overview
+from starsift.reports.products import SAMPLE_COUNT
 from starsift.reports.samples import head_quality_summary, head_rating_distribution, head_verified_analysis
-from starsift.reports.trends import monthly_trend
-from starsift.reports.verified import verified_analysis, verified_summary_sql
+from starsift.reports.standard import standard_reports
+from starsift.reports.verified import verified_summary_sql
 from starsift.schema import HEAD_RECORDS
 from starsift.session import run_together
 from starsift.sources.csv_reports import read_report, write_report
@@ -24,14 +23,14 @@ from starsift.sources.review_files import read_reviews
 from starsift.sources.tables import CLEAN_VIEW, local_table, register_reviews
 from starsift.sources.workspace import materialize_counted
 
-FULL_REPORTS = {
-    "rating_distribution": rating_distribution,
-    "sentiment_summary": sentiment_summary,
-    "verified_purchase_analysis": verified_analysis,
-    "helpfulness_by_rating": helpfulness_by_rating,
-    "monthly_review_trend": monthly_trend,
-    "top_products_sample": top_products,
-}
+FULL_REPORTS = (
+    "rating_distribution",
+    "sentiment_summary",
+    "verified_purchase_analysis",
+    "helpfulness_by_rating",
+    "monthly_review_trend",
+    "top_products_sample",
+)
 HEAD_REPORTS = {
     "rating_distribution": head_rating_distribution,
     "verified_analysis": head_verified_analysis,
@@ -41,26 +40,39 @@ OVERVIEW_SUMMARY = "summary/overview"
 SQL_SUMMARY = "summary/verified_by_sql"
 
 
-def run_full_analysis(spark: SparkSession, path: str, out_dir: str) -> dict[str, DataFrame]:
+class MalformedValueError(ValueError):
+    """A strict run has met a number or date that cannot be read."""
+
+
+def run_full_analysis(spark: SparkSession, path: str, out_dir: str, strict: bool = False) -> dict[str, DataFrame]:
     """Clean the exports at ``path`` and write the six standard reports and three summaries as CSV.
 
-    The text is parsed once, into a columnar table from which each report reads only its own
-    columns. That table stays registered for SQL. Returns each output as stored, by its folder's
-    name under ``out_dir``. A second run replaces the outputs of the first, finished or not.
+    The text is parsed once, into a columnar table that is scanned three times: for the overview, for
+    the reports, and through the SQL view, which stays registered. Returns each output as stored, by
+    its folder's name under ``out_dir``. A second run replaces the outputs of the first, finished or not.
+
+    With ``strict``, an unreadable number or date in any record, even one that would be dropped,
+    raises :class:`MalformedValueError` before any output is touched.
     """
     raw_rows = Observation()
-    raw = read_reviews(spark, path).observe(raw_rows, F.count("*").alias("count"))
+    fault = F.min(first_malformed_value()) if strict else F.lit(None)
+    raw = read_reviews(spark, path).observe(raw_rows, F.count("*").alias("count"), fault.alias("fault"))
     reviews, valid_count = materialize_counted(clean_reviews(raw), "clean-reviews")
+    if found := raw_rows.get["fault"]:
+        raise MalformedValueError(f"malformed {found['column']}: {found['value']!r}")
+
     raw_count = raw_rows.get["count"]
     counts = (raw_count, valid_count, raw_count - valid_count)
     register_reviews(reviews, CLEAN_VIEW)
-    outputs = {
+    summaries = {
         QUALITY_SUMMARY: local_table(spark, [counts], "raw_count bigint, valid_count bigint, removed_count bigint"),
         OVERVIEW_SUMMARY: dataset_overview(reviews),
-        **{name: report(reviews) for name, report in FULL_REPORTS.items()},
         SQL_SUMMARY: verified_summary_sql(spark, CLEAN_VIEW),
     }
-    return _publish(spark, outputs, out_dir)
+    summaries, reports = run_together(
+        spark, partial(_publish, spark, summaries, out_dir), lambda: _publish(spark, standard_reports(reviews), out_dir)
+    )
+    return summaries | reports
 
 
 def run_head_analysis(spark: SparkSession, path: str, out_dir: str, n: int = HEAD_RECORDS) -> dict[str, DataFrame]:

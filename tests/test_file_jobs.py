@@ -60,6 +60,27 @@ def test_full_analysis_writes_every_report_and_replaces_them_on_a_rerun(spark, i
     assert report_lines(out / "rating_distribution") == ["star_rating,count,percentage", "5,20,100.0"]
 
 
+def test_a_strict_run_stops_at_any_malformed_value_and_changes_nothing(spark, inbox, tmp_path):
+    out = tmp_path / "out"
+    main(["full-analysis", "--strict", str(inbox / "a.tsv"), str(out)])
+    written = {file: file.read_bytes() for file in out.rglob("*.csv")}
+    write_export(inbox / "b.tsv", [review(review_id=None, total_votes="many")])
+    with pytest.raises(SystemExit, match="total_votes: 'many'"):
+        main(["full-analysis", "--strict", str(inbox), str(out)])
+    assert len(written) == 9 and written == {file: file.read_bytes() for file in out.rglob("*.csv")}
+
+
+def test_a_lone_quote_for_a_date_does_not_fail_a_strict_load(spark, tmp_path):
+    write_export(tmp_path / "inbox" / "a.tsv", [review(), review(review_date='"')])
+    assert_rows(loading.load_strictly(spark, str(tmp_path / "inbox"), str(tmp_path / "out")), [("a.tsv", "loaded", 2, 0, 1)])
+
+
+def test_a_command_never_writes_over_its_input(spark, inbox, tmp_path):
+    main(["convert", str(inbox), str(tmp_path)])
+    with pytest.raises(SystemExit, match="part of the input"):
+        main(["query", "product_families", str(tmp_path), "--output", str(tmp_path / "reviews.parquet")])
+
+
 def test_head_analysis_cuts_before_it_validates(spark, inbox, tmp_path):
     out = tmp_path / "out"
     main(["head-analysis", str(inbox), str(out), "--sample-size", "21"])
