@@ -15,6 +15,7 @@ from starsift.reports import (
     products,
     quality,
     samples,
+    shifts,
     terms,
     trends,
     verified,
@@ -133,6 +134,11 @@ def yearly_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.yearly_rating_change(valid_reviews(spark, data_dir))
 
 
+def monthly_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether volume and rating really changed over the years, month by calendar month."""
+    return trends.monthly_trend_test(valid_reviews(spark, data_dir))
+
+
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every product in the one-seventh sample."""
     return products.product_stats(hash_sample(valid_reviews(spark, data_dir)))
@@ -163,6 +169,11 @@ def product_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_rating_history(valid_reviews(spark, data_dir))
 
 
+def product_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of each product's clearest lasting change in rating."""
+    return shifts.product_rating_shifts(valid_reviews(spark, data_dir))
+
+
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a product got far more reviews than usual."""
     return products.review_bursts(valid_reviews(spark, data_dir))

@@ -85,6 +85,43 @@ def yearly_rating_change(df: DataFrame) -> DataFrame:
     ).where(F.col("rating_change").isNotNull())
 
 
+def monthly_trend_test(df: DataFrame) -> DataFrame:
+    """Test volume and mean rating for a trend over the years, comparing each calendar month only with itself.
+
+    This is the seasonal Mann-Kendall test, corrected for ties and continuity, with Sen's median
+    slope per year. ``calendar_month`` 0 pools all months. Months without reviews are skipped.
+    """
+    months = df.groupBy(F.month("review_date").alias("month"), review_year()).agg(*rating_totals())
+    # Values are kept as fractions, so that ties are exact.
+    fractions = F.expr("stack(2, 'volume', review_count, 1L, 'rating', rating_sum, review_count)")
+    series = months.select("month", "review_year", fractions.alias("metric", "amount", "per"))
+    earlier = series.toDF("month", "earlier_year", "metric", "earlier_amount", "earlier_per")
+    amount, per, earlier_amount, earlier_per = (
+        F.col(name).cast("decimal(18, 0)") for name in ("amount", "per", "earlier_amount", "earlier_per")
+    )
+    years = F.col("review_year") - F.col("earlier_year")
+    slope = (amount * earlier_per - earlier_amount * per).cast("double") / (per * earlier_per).cast("double") / years
+
+    # A year with p earlier ones, e of them equal to it, adds (p(p + 2) - e(e + 2)) / 3 to the variance.
+    same_year, is_tie = Window.partitionBy("metric", "month", "review_year"), F.col("slope") == 0
+    thirds = F.count("*").over(same_year) + 2 - F.when(is_tie, F.count_if(is_tie).over(same_year) + 2).otherwise(0)
+    kendall_s = F.sum(F.signum("slope")).cast("long")
+    return (
+        series.join(earlier, ["metric", "month"])
+        .where(years > 0)
+        .withColumn("slope", slope)
+        .withColumn("thirds", thirds)
+        .withColumn("calendar_month", F.explode(F.array("month", F.lit(0))))
+        .groupBy("metric", "calendar_month")
+        .agg(
+            F.count("*").alias("pair_count"),
+            kendall_s.alias("kendall_s"),
+            F.median("slope").alias("median_slope"),
+            quotient(kendall_s - F.signum(kendall_s), F.sqrt(F.sum("thirds") / 3)).alias("z_score"),
+        )
+    )
+
+
 def _change_on_last_year(group: WindowSpec) -> Column:
     """Give a yearly row's mean rating minus that of the calendar year before; null if there is none."""
     years = group.orderBy("review_year")
