@@ -83,7 +83,12 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _split_gains(
-    binned: np.ndarray, node: np.ndarray, nodes: int, slopes: np.ndarray, curvatures: np.ndarray, options: BoostingOptions
+    binned: np.ndarray,
+    node: np.ndarray,
+    nodes: int,
+    slopes: np.ndarray,
+    curvatures: np.ndarray,
+    options: BoostingOptions,
 ) -> np.ndarray:
     """Give the gain of every split, by node, feature and last bin on the left."""
     cells = node * options.bins + binned

@@ -64,7 +64,7 @@ def _anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
     return starts[is_new], anchors[is_new]
 
 
-def _fold_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _fold_windows(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine every ``width`` successive values, by doubling the reach; the last two halves may overlap."""
     reach = 1
     while reach < width:

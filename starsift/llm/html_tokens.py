@@ -115,10 +115,12 @@ def _label(tag: str, attributes: str) -> str:
         return tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    words = {w.lower() for name in names if not _DESCRIPTIVE.match(name) for w in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", name)}
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    is_furniture = is_hidden or any(word.rstrip("0123456789") in FURNITURE_WORDS for word in words)
-    return ".".join([tag, *sorted({re.sub(r"[\d.!]", "", name) for name in names})]) + FURNITURE_MARK * bool(is_furniture)
+    words = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", " ".join(name for name in names if not _DESCRIPTIVE.match(name)))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden = is_hidden or _HIDING_STYLE.search(values.get("style", ""))
+    is_furniture = is_hidden or any(word.lower().rstrip("0123456789") in FURNITURE_WORDS for word in words)
+    label = ".".join([tag, *sorted({re.sub(r"[\d.!]", "", name) for name in names})])
+    return label + FURNITURE_MARK if is_furniture else label
 
 
 def _depth_after_end(open_tags: list[str], tag: str) -> int:

@@ -43,7 +43,8 @@ def remove_shared_blocks(
     aligned = _aligned_lines(_partners(texts, min_block_bytes, rare_line_texts), texts, min_block_bytes)
     # A later copy of a text would align with its first holder from end to end.
     is_long = F.aggregate("lines.bytes", F.lit(0), lambda total, size: total + size) >= max(min_block_bytes, 1)
-    whole = F.when(is_long & (F.col("copies") > 1), F.sequence(F.array_min("lines.number"), F.array_max("lines.number")))
+    every_line = F.sequence(F.array_min("lines.number"), F.array_max("lines.number"))
+    whole = F.when(is_long & (F.col("copies") > 1), every_line)
     cuts = texts.select("digest", "first_id", "place", whole.alias("whole")).join(aligned, "place", "left")
     cuts = materialize(cuts.dropna(how="all", subset=["whole", "aligned"]).drop("place"), "line-cuts")
 
@@ -75,7 +76,8 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def _partners(texts: DataFrame, min_block_bytes: int, rare_line_texts: int) -> DataFrame:
     """Pair each text's ``place`` with the ``earlier`` places that it is to be aligned with."""
-    lines = texts.select("place", F.posexplode("lines").alias("position", "entry")).select("place", "position", "entry.*")
+    entries = texts.select("place", F.posexplode("lines").alias("position", "entry"))
+    lines = entries.select("place", "position", "entry.*")
     held = texts.select("place", F.explode(F.array_distinct("lines.line")).alias("line"))
     counted = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("place").alias("earlier"))
     shared = materialize(counted.where(F.col("holders") > 1), "shared-lines")
@@ -112,7 +114,8 @@ def _aligned_lines(partners: DataFrame, texts: DataFrame, min_block_bytes: int)
     earlier = texts.select("place", "lines.line").toDF("earlier", "earlier_lines")
     both = HotKeys.find(pairs, ["earlier"], count).join(pairs.join(texts.select("place", "lines"), "place"), earlier)
     numbers = both.select("place", align("lines.line", "lines.number", "lines.bytes", "earlier_lines").alias("numbers"))
-    return numbers.groupBy("place").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("numbers")))).alias("aligned"))
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_set("numbers"))))
+    return numbers.groupBy("place").agg(united.alias("aligned"))
 
 
 def _without_lines(body: Column, removed: Column) -> Column:

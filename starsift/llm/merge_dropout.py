@@ -49,7 +49,8 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, dropout: float = DROP
                 symbols, offsets = vocabulary.spell(texts[part])
                 _Merger(vocabulary, symbols, offsets, keys[part].to_numpy(), dropout).run()
                 is_left = symbols != NO_PIECE
-                yield pa.ListArray.from_arrays(offsets_of(is_left)[offsets], symbols[is_left], mask=texts[part].is_null())
+                ids, id_offsets = symbols[is_left], offsets_of(is_left)[offsets]
+                yield pa.ListArray.from_arrays(id_offsets, ids, mask=texts[part].is_null())
 
     return docs.withColumn("piece_ids", encode(F.col("text").cast("string"), F.xxhash64(F.lit(seed), "doc_id")))
 
@@ -98,7 +99,8 @@ class _Merger:
 
         def propose(left: np.ndarray) -> None:
             pieces = merged[left] = self._vocabulary.merge(symbols[left], symbols[following[left]])
-            agenda[left] = np.where(pieces == NO_PIECE, _NO_ENTRY, self._vocabulary.ranks[pieces] << _POSITION_BITS | left)
+            entries = self._vocabulary.ranks[pieces] << _POSITION_BITS | left
+            agenda[left] = np.where(pieces == NO_PIECE, _NO_ENTRY, entries)
 
         propose(lefts)
         while len(words):

@@ -94,7 +94,8 @@ class _Corpus:
         texts = self.docs.select(text_digest().alias("digest"), text_bytes().alias("body"))
         short_digest = F.xxhash64("digest").alias("short_digest")
         texts = KeySet(chosen.select(short_digest), count).filter(texts.select("*", short_digest), has_hot_keys=True)
-        return materialize(texts.dropDuplicates(["digest"]).join(chosen, "digest").select("node", "size", "body"), "texts")
+        numbered = texts.dropDuplicates(["digest"]).join(chosen, "digest")
+        return materialize(numbered.select("node", "size", "body"), "texts")
 
 
 def _keepers(corpus: _Corpus) -> DataFrame:

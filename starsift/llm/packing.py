@@ -95,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into training rows: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """Join packed pieces into training rows: ``sequence_id``, ``ids``, and their ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

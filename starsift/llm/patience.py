@@ -8,7 +8,7 @@ from itertools import groupby, pairwise
 
 
 def common_blocks(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """Give the aligned runs of equal lines in order, each as its start in ``own``, its start in ``other`` and its length.
+    """Give the aligned runs of equal lines in order: the start in ``own``, the start in ``other`` and the length.
 
     Equal heads and tails are matched first. Of the lines that occur once on either side, the longest
     run that keeps its order is matched next, and the gaps between them are aligned in the same way.

@@ -51,7 +51,8 @@ class PieceVocabulary:
         self._characters = np.full(max(characters) + 2, NO_PIECE, np.int32)
         self._characters[list(characters)] = list(characters.values())
 
-        touching = np.array(list({(ids[a], ids[b]) for text in ids for a, b in pairwise(text) if a in ids and b in ids}))
+        neighbours = {pair for text in ids for pair in pairwise(text)}
+        touching = np.array([(ids[left], ids[right]) for left, right in neighbours if left in ids and right in ids])
         letters = np.unique(touching)
         self._letters = np.zeros(self._size + 1, np.int32)
         self._letters[letters] = 1 + np.arange(len(letters))

@@ -58,7 +58,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes:
 
 
 def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
-    """Add each row's ``repeated_spans``, as ``start`` and ``end`` in UTF-8 bytes, and the other bytes as ``kept_bytes``.
+    """Add each row's ``repeated_spans``, as ``start`` and ``end`` in UTF-8 bytes, and the rest as ``kept_bytes``.
 
     The spans are the maximal runs of bytes covered by a string of ``min_length`` bytes that also
     starts anywhere else, in the same text or another. Every occurrence counts, the first as well,
@@ -105,7 +105,8 @@ class _Index:
         hot_fragments = HotKeys.among(distinct, _FRAGMENT, "rows", row_count)
         if not crowded_count:
             return cls(min_length, occurrences, hot_fragments, _suffixes(keyed, distinct))
-        ordinary, excess = (_suffixes(keyed, hot_anchors.join(distinct, crowded, f"left_{how}")) for how in ("anti", "semi"))
+        ordinary = _suffixes(keyed, hot_anchors.join(distinct, crowded, "left_anti"))
+        excess = _suffixes(keyed, hot_anchors.join(distinct, crowded, "left_semi"))
         return cls(min_length, occurrences, hot_fragments, ordinary, _repeated_windows(excess, min_length))
 
     def repeats(self) -> DataFrame:
@@ -190,7 +191,7 @@ def _suffixes(keyed: DataFrame, fragments: DataFrame) -> DataFrame:
 
 
 def _scan_suffix_array(suffixes: DataFrame, min_length: int, report: _Report, **columns: pa.DataType) -> DataFrame:
-    """Sort the suffixes, find the maximal repeats around each anchor, and give the ``columns`` that ``report`` makes."""
+    """Sort the suffixes, find the maximal repeats around each anchor, and give the ``columns`` of ``report``."""
     schema = pa.schema(dict.fromkeys(_FRAGMENT, pa.int64()) | columns)
 
     def findings(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -104,7 +104,8 @@ def unite(parts: Sequence[Part], on_one_page: bool = False) -> Part:
     children = []
     for column in _align([part.children for part in parts]):
         child = unite(column, on_one_page)
-        children.append(replace(child, is_optional=True) if len(column) < len(parts) and not child.is_optional else child)
+        is_newly_optional = len(column) < len(parts) and not child.is_optional
+        children.append(replace(child, is_optional=True) if is_newly_optional else child)
 
     united = Part(parts[0].label, children, checksum=parts[0].checksum, pages=0, instances=0)
     for part in parts:

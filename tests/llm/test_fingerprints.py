@@ -37,7 +37,8 @@ def test_marks_equal_the_textbook_algorithm(spark, k, window):
 
 
 def test_twelve_shared_words_are_always_found_and_located(spark):
-    pairs = [(f"{prose(n, 30)} {prose(-n * 1000, 12)}", f"{prose(n + 500, 7)} {prose(-n * 1000, 12)} x") for n in range(1, 200)]
+    passages = {n: prose(n * 1000, 12) for n in range(1, 200)}
+    pairs = [(f"{prose(n, 30)} {passage}", f"{prose(n + 500, 7)} {passage} x") for n, passage in passages.items()]
     found = local_table(spark, pairs, "a string, b string").select(matches(winnow(F.col("a")), winnow(F.col("b"))))
     assert all({match.position - match.other_position for match in row[0]} == {23} for row in found.collect())
 
@@ -47,7 +48,8 @@ def test_likeness(spark):
     pairs = [(prose(1, 900), prose(1, 900)), (prose(1, 900), prose(1, 450)), (ideographs, ideographs[:128])]
     pairs += [(prose(1, 900), prose(2, 900)), (None, " "), ("", "x")]
     one, other = winnow(F.col("a")), winnow(F.col("b"))
-    rows = local_table(spark, pairs, "a string, b string").select(likeness(one, other), fingerprint_text(other)).collect()
+    texts = local_table(spark, pairs, "a string, b string")
+    rows = texts.select(likeness(one, other), fingerprint_text(other)).collect()
     assert [row[0] for row in rows] == pytest.approx([1, 0.5, 0.5, 0, 1, 0], abs=0.07)
     assert [row[1] for row in rows[-2:]] == ["", f"0:{xxhash.xxh64_intdigest(b'x', 42):X}"]
     assert with_fingerprints(table(spark, [])).collect() == []

@@ -25,7 +25,8 @@ LAYOUTS = {
     '<div class="sidebar">{noise}</div><div class="comments">{comments}</div></div>',
     "opaque": '<div class="qa">{menu}</div><div class="qb">{fixed}</div><div class="qc"><h1>{title}</h1>{body}'
     '<div class="qg">Tell your friends</div><div class="qd">{comments}</div></div><div class="qe"><p>{noise}</div>',
-    "table": '<form><table><tr><td class="l">{menu}<td class="m"><h1>{title}</h1>{body}<td class="r">{noise}</table></form>',
+    "table": '<form><table><tr><td class="l">{menu}<td class="m"><h1>{title}</h1>{body}'
+    '<td class="r">{noise}</table></form>',
     "flat": '{menu}<h1>{title}</h1>{body}<p class="z">{fixed}<div>{noise}</div>',
 }
 
@@ -81,7 +82,10 @@ def test_single_pages(source, expected):
     assert alone(source) == expected
 
 
-@given(st.lists(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<li>", "<h2>", "a", "b", "<", '"'])), min_size=2))
+SOUP = st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<li>", "<h2>", "a", "b", "<", '"']))
+
+
+@given(st.lists(SOUP, min_size=2))
 def test_aligning_keeps_every_block_of_the_page(soups):
     *others, (own, blocks) = (read_page("".join(soup)) for soup in soups)
     wrapper = Part.from_json(pruned(unite([other for other, _ in others]), 10).to_json())

@@ -52,7 +52,8 @@ def test_a_passage_in_very_many_documents_stays_only_in_the_first(spark, eager_s
 
 def test_odd_rows_and_empty_tables(spark):
     many = "\n".join(map(str, range(50_000)))
-    rows = remove_shared_blocks(with_extras(table(spark, [*odd_documents(), (20, many), (21, f"new\n{many}")]))).collect()
+    docs = table(spark, [*odd_documents(), (20, many), (21, f"new\n{many}")])
+    rows = remove_shared_blocks(with_extras(docs)).collect()
     expected = Counter([*odd_documents(), (None, ""), (20, many), (21, "new")]) - Counter([(None, prose(5, 60))])
     assert bag(rows, "doc_id", "text") == expected
     assert_extras_survive(rows)

@@ -66,7 +66,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(bits, max_size=30).map("".join), min_size=1, max_size=5))
     def check(texts):
-        found = [own.tolist() for _, ids, offsets in encoder.encode(pa.array(texts)) for own in np.split(ids, offsets[1:-1])]
+        ((_, ids, offsets),) = encoder.encode(pa.array(texts))
+        found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     check()

@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         203: f"{passage}y{prose(203, 99)}",
     }
     labels = [(n, int(n in clean)) for n in range(160)]
-    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, (clean | junk | planted).items(), labels)).collect()
+    folder = data_folder(spark, tmp_path, (clean | junk | planted).items(), labels)
+    pieces = corpus_pipeline.run(spark, folder).collect()
 
     ids = {}
     for piece in sorted(pieces, key=lambda piece: piece.start):

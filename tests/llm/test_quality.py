@@ -59,7 +59,8 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_a_plain_walk():
 
 
 def test_odd_rows_and_labels_give_one_model_for_any_partitioning(spark):
-    known = labels(spark, [*((n, 1 - n % 2) for n, _ in LABELLED), (None, 1), (1, None), (2, 7), (4, 0), (4, 1), (77, 1)])
+    odd_labels = [(None, 1), (1, None), (2, 7), (4, 0), (4, 1), (77, 1)]
+    known = labels(spark, [(n, 1 - n % 2) for n, _ in LABELLED] + odd_labels)
     rows = LABELLED + odd_documents()
     one, other = (train_quality_model(with_extras(table(spark, rows, n)), known, max_examples=150) for n in (2, 7))
     assert np.array_equal(one.leaves, other.leaves)
@@ -79,7 +80,8 @@ def test_without_examples_everything_is_kept(spark):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    scored = queries.quality_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    known = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    scored = queries.quality_scores(spark, sample_dir).join(known, "doc_id")
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.94
