@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import commonest, rating_totals
+from starsift.functions.measures import commonest, mean_from_totals, rating_totals
 from starsift.models.ratings import RatingModel, fit_rating_model
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group, with_running_total
@@ -41,7 +41,8 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
         df.sparkSession, lambda: fit_rating_model(df), lambda: materialize_counted(all_opinions, "opinions")
     )
     shelves = materialize(_shelves(product_merits(df, model)), "shelves")
-    placed = salted_join(opinions, shelves.select("product_id", "shelf", "rank"), ["product_id"], row_count=opinion_count)
+    ranks = shelves.select("product_id", "shelf", "rank")
+    placed = salted_join(opinions, ranks, ["product_id"], row_count=opinion_count)
     places, place_count = materialize_counted(_first_free_places(*materialize_counted(placed, "reviewed"), k), "places")
 
     scored = (
@@ -70,7 +71,8 @@ def product_merits(df: DataFrame, model: RatingModel) -> DataFrame:
     )
     # About one standard error is taken off, so that a few lucky reviews do not put a product on top.
     merit = F.round(F.col("product_offset") - 1 / F.sqrt(F.col("review_count") + 1), 2).alias("merit")
-    return model.products.join(categories, "product_id").select("product_id", "product_category", "product_offset", merit)
+    products = model.products.join(categories, "product_id")
+    return products.select("product_id", "product_category", "product_offset", merit)
 
 
 def _shelves(products: DataFrame) -> DataFrame:
@@ -83,14 +85,14 @@ def _shelves(products: DataFrame) -> DataFrame:
 
 
 def _first_free_places(reviewed: DataFrame, row_count: int, k: int) -> DataFrame:
-    """Give the ranks of the first ``k`` unreviewed products on each shelf that matters to a customer, with its ``bonus``.
+    """Give the ranks of a customer's first ``k`` unreviewed products on each shelf that matters, and its ``bonus``.
 
     Each of those lies at most ``k`` ranks behind the top or behind a product that they did review,
     and no further down than ``k`` plus the number of their products on the shelf.
     """
     own_shelf = ["customer_id", "shelf"]
     # Opinions are added up in whole thousandths, so that the sum does not depend on row order.
-    opinion = F.rint(1000 * (F.col("rating_sum") / F.col("review_count") - NEUTRAL_RATING) / (MAX_RATING - NEUTRAL_RATING))
+    opinion = F.rint(1000 * (mean_from_totals() - NEUTRAL_RATING) / (MAX_RATING - NEUTRAL_RATING))
     liking = F.rint(CATEGORY_BONUS * F.sum(opinion) / (F.count("*") + 1)) / 1000
     tastes = (
         reviewed.groupBy(*own_shelf)

@@ -29,7 +29,8 @@ FEED_QUARANTINE = KeyedTable("quarantine", f"{FEED_SCHEMA}, reasons string", key
 # The previous totals are those from before the latest week, which may be applied again as it grows.
 MONTHLY_TOTALS = ReportTable(
     "monthly_trend",
-    "year_month string, review_count bigint, rating_sum bigint, week_start date, previous_count bigint, previous_sum bigint",
+    "year_month string, review_count bigint, rating_sum bigint, "
+    "week_start date, previous_count bigint, previous_sum bigint",
 )
 RESTATEMENTS = ReportTable(
     "restatements",

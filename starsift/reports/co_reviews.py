@@ -154,7 +154,8 @@ def _circle_overlaps(circles: DataFrame, wanted: DataFrame) -> DataFrame:
     """Count the shared customers of the ``wanted`` pairs, by looking those of the smaller circle up in the other."""
     memberships = circles.select("circle", F.explode("customers").alias("customer"))
     asked, count = materialize_counted(salted_join(wanted, memberships, ["circle"]), "lookups")
-    found = salted_join(asked, memberships.toDF("other_circle", "customer"), ["other_circle", "customer"], row_count=count)
+    on = ["other_circle", "customer"]
+    found = salted_join(asked, memberships.toDF(*on), on, row_count=count)
     return found.groupBy(*_CIRCLES).agg(F.count("*").alias("overlap"))
 
 

@@ -62,7 +62,8 @@ def _times(one: Column, other: Column) -> Column:
 def _with_exact_strength(splits: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Work out ``contrast`` squared over ``pairs`` by long division, for doubles cannot tell a tie from a near one."""
     contrast, pairs = F.col("contrast"), F.col("pairs")
-    carried_in = [contrast * _whole_part(contrast, F.lit(_BASE)), contrast * (contrast % _BASE), *[0] * _FRACTION_PLACES]
+    high, low = _whole_part(contrast, F.lit(_BASE)), contrast % _BASE
+    carried_in = [contrast * high, contrast * low, *[0] * _FRACTION_PLACES]
     splits = splits.withColumn("rest", F.lit(0))
     for place, amount in enumerate(carried_in):
         value = F.col("rest") * _BASE + amount

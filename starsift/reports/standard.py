@@ -55,13 +55,15 @@ def standard_reports(df: DataFrame) -> dict[str, DataFrame]:
     products = totals.where(F.isnotnull("product_id")).select(
         *_PRODUCT, count.alias(SAMPLE_COUNT), rating, "total_helpful_votes", helpfulness
     )
+    ranked = filter_min_reviews(products).orderBy(*most_reviewed_first(SAMPLE_COUNT))
+    months = _by(cells, "year_month").select("year_month", count, rating)
     return {
         "rating_distribution": sort_by_key(_by(cells, "star_rating").select("star_rating", *shares), "star_rating"),
         "sentiment_summary": sort_by_sentiment(_by(cells, "sentiment_label").select("sentiment_label", *shares)),
         "verified_purchase_analysis": sort_by_key(verified, "verified_purchase"),
         "helpfulness_by_rating": sort_summary(voted, "star_rating"),
-        "monthly_review_trend": sort_summary(_by(cells, "year_month").select("year_month", count, rating), "year_month"),
-        "top_products_sample": filter_min_reviews(products).orderBy(*most_reviewed_first(SAMPLE_COUNT)).limit(TOP_PRODUCTS),
+        "monthly_review_trend": sort_summary(months, "year_month"),
+        "top_products_sample": ranked.limit(TOP_PRODUCTS),
     }
 
 

@@ -35,7 +35,8 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Tell whether a path is ``folder`` or lies below it."""
-    inner, outer = (fs.makeQualified(location).toString() for fs, location in (_locate(spark, p) for p in (path, folder)))
+    located = (_locate(spark, path), _locate(spark, folder))
+    inner, outer = (filesystem.makeQualified(location).toString() for filesystem, location in located)
     return join_path(inner, "").startswith(join_path(outer, ""))
 
 

@@ -72,7 +72,8 @@ def test_a_strict_run_stops_at_any_malformed_value_and_changes_nothing(spark, in
 
 def test_a_lone_quote_for_a_date_does_not_fail_a_strict_load(spark, tmp_path):
     write_export(tmp_path / "inbox" / "a.tsv", [review(), review(review_date='"')])
-    assert_rows(loading.load_strictly(spark, str(tmp_path / "inbox"), str(tmp_path / "out")), [("a.tsv", "loaded", 2, 0, 1)])
+    statuses = loading.load_strictly(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert_rows(statuses, [("a.tsv", "loaded", 2, 0, 1)])
 
 
 def test_a_command_never_writes_over_its_input(spark, inbox, tmp_path):

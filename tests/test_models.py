@@ -250,7 +250,8 @@ def test_everybody_gets_a_full_list_of_unreviewed_products(spark):
 
 def test_the_lists_are_the_exact_leaders_by_their_own_score(spark):
     chance = random.Random(0)
-    stars = {(f"c{n}", item): chance.randint(1, 3) + item // 40 for n in range(60) for item in chance.sample(range(120), 20)}
+    links = [(f"c{n}", item) for n in range(60) for item in chance.sample(range(120), 20)]
+    stars = {(customer, item): chance.randint(1, 3) + item // 40 for customer, item in links}
     stars |= {("three likings", item): 5 for item in range(3)}
     stars |= {("has the best", item): 5 for item in range(20, 120, 5)}
     stars |= {("dislikes", item): 1 + item % 2 for item in range(0, 50, 5)}
@@ -261,7 +262,8 @@ def test_the_lists_are_the_exact_leaders_by_their_own_score(spark):
 
     assert found.customer_id.nunique() == 63
     for customer, own in found.groupby("customer_id"):
-        opinions = [[(n - 3) / 2 for (c, p), n in stars.items() if c == customer and p % 5 == kind] for kind in range(5)]
+        rated = {item: n for (who, item), n in stars.items() if who == customer}
+        opinions = [[(n - 3) / 2 for item, n in rated.items() if item % 5 == kind] for kind in range(5)]
         bonus = [recommendations.CATEGORY_BONUS * max(sum(some), 0) / (len(some) + 1) for some in opinions]
         unseen = [row for row in merits.itertuples() if (customer, int(row.product_id)) not in stars]
         scores = {row.product_id: row.merit + bonus[int(row.product_category)] for row in unseen}
@@ -279,5 +281,6 @@ def test_recommended_products_are_later_rated_above_average(spark, sample_dir, s
     assert len(followed) >= 100 and followed.star_rating.mean() >= later.star_rating.mean() + 0.3
 
     monkeypatch.setattr(recommendations, "CATEGORY_BONUS", 0)
-    same_for_all = later.merge(local(recommendations.product_recommendations(earlier)), on=["customer_id", "product_id"])
+    top_rated = local(recommendations.product_recommendations(earlier))
+    same_for_all = later.merge(top_rated, on=["customer_id", "product_id"])
     assert (followed.star_rating >= 4).sum() > (same_for_all.star_rating >= 4).sum()

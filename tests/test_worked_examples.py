@@ -38,7 +38,12 @@ EXPECTED = {
     ),
     "duplicate_impact": (
         "true",
-        [(1, 1, 1, 1, 1, 1 / 6, 0.2), (3, 2, 2, 2, 2, 2 / 6, 0.4), (4, 1, 1, 1, 1, 1 / 6, 0.2), (5, 2, 1, 1, 0, 2 / 6, 0.2)],
+        [
+            (1, 1, 1, 1, 1, 1 / 6, 0.2),
+            (3, 2, 2, 2, 2, 2 / 6, 0.4),
+            (4, 1, 1, 1, 1, 1 / 6, 0.2),
+            (5, 2, 1, 1, 0, 2 / 6, 0.2),
+        ],
     ),
     "review_cube": (
         "rolled_up IN (5, 7)",
@@ -83,7 +88,10 @@ EXPECTED = {
         "true",
         [("c1", 3, 1, 14 / 3, 0.9, 1.0, DECEMBER, FIRST, 62), ("c2", 2, 2, 2.0, 0.1, 0.0, THIRD, THIRD, None)],
     ),
-    "customer_cohorts": ("true", [(2013, 2013, 1, 1.0, 2, 5.0), (2013, 2014, 1, 1.0, 1, 4.0), (2014, 2014, 1, 1.0, 2, 2.0)]),
+    "customer_cohorts": (
+        "true",
+        [(2013, 2013, 1, 1.0, 2, 5.0), (2013, 2014, 1, 1.0, 1, 4.0), (2014, 2014, 1, 1.0, 2, 2.0)],
+    ),
     "approx_review_quantiles": (
         "star_rating = 3 AND percentile IN (25, 99)",
         [
