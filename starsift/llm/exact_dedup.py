@@ -58,21 +58,21 @@ def drop_duplicates(docs: DataFrame, slots: int = SUMMARY_SLOTS) -> DataFrame:
 
 
 def frequent_digests(digests: DataFrame, slots: int = SUMMARY_SLOTS) -> DataFrame:
-    """Nominate fewer than ``slots`` digests of a non-empty table, among them all that hold over 7 / slots of it.
+    """Nominate fewer than ``slots`` digests, as ``short_digest``, among them all that hold over 9 / slots of the rows.
 
-    Each is given as its ``short_digest``. Spark's ``approx_top_k`` aggregates are the mergeable
-    Misra-Gries summary of Anderson et al. (IMC 2017): when the counters run out, all are decremented
-    and the exhausted ones freed. Each task fills one, and they are merged in two levels so that no
-    task reads them all.
+    Spark's ``approx_top_k`` aggregate is the Misra-Gries summary of Anderson et al. (IMC 2017): when
+    the counters run out, all are decremented and the exhausted ones freed. Each task fills one, and
+    they are combined in groups. The groups are merged by the rule of Agarwal et al. (PODS 2012): add
+    up the counters, then decrement all by the largest that finds no room.
     """
     counters = slots * 3 // 4
-    return (
-        digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(F.call_function("approx_top_k_accumulate", F.xxhash64("digest"), F.lit(counters)).alias("summary"))
-        .agg(F.call_function("approx_top_k_combine", F.col("summary"), F.lit(counters)).alias("summary"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(counters))))
-        .select(F.col("item").alias("short_digest"))
-    )
+    summary = F.call_function("approx_top_k", F.xxhash64("digest"), F.lit(counters), F.lit(counters))
+    summaries = digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(summary.alias("summary"))
+    added = summaries.select(F.inline("summary")).groupBy("item").agg(F.sum("count").alias("count"))
+    largest, all_of_them = added.orderBy(F.desc("count"), "item").limit(counters + 1), Window.partitionBy()
+    decrement = F.when(F.count("*").over(all_of_them) > counters, F.min("count").over(all_of_them)).otherwise(0)
+    survivors = largest.withColumn("count", F.col("count") - decrement).where(F.col("count") > 0)
+    return survivors.select(F.col("item").alias("short_digest"))
 
 
 def _digests_and_winners(docs: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
@@ -80,10 +80,8 @@ def _digests_and_winners(docs: DataFrame, slots: int) -> tuple[DataFrame, DataFr
     # Row ids only tell repeated rows apart. Storing them keeps them fixed when an executor is lost.
     hashed = docs.select("doc_id", text_digest().alias("digest"), F.monotonically_increasing_id().alias("row_id"))
     digests, row_count = materialize_counted(hashed, "digests")
-    nominated = digests
-    if row_count:
-        is_nominated = F.xxhash64("digest") == F.col("short_digest")
-        nominated = digests.join(F.broadcast(frequent_digests(digests, slots)), is_nominated, "left_semi")
+    is_nominated = F.xxhash64("digest") == F.col("short_digest")
+    nominated = digests.join(F.broadcast(frequent_digests(digests, slots)), is_nominated, "left_semi")
     counted = nominated.groupBy("digest").agg(
         F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("winner")
     )

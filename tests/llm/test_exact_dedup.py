@@ -34,7 +34,8 @@ def test_marks_match_sql_whatever_the_summary_nominates(spark, slots):
     assert bag(marked) == by_sql(docs.toArrow()) and not runs_python(marked)
 
 
-def test_a_small_summary_finds_the_heavy_hitters(spark):
+def test_a_small_summary_finds_the_heavy_hitters_also_among_empty_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     digests = table(spark, SKEWED).select("text", text_digest().alias("digest"))
     nominated = frequent_digests(digests, slots=64)
     found = digests.join(nominated, F.xxhash64("digest") == F.col("short_digest"))
