@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.columns import nest, row_hash, text, unnest
 from starsift.operators.ranking import with_running_total
-from starsift.operators.skew import KeySet
+from starsift.operators.skew import KeySet, shuffle_partitions
 from starsift.sources.filesystem import literal_path
 from starsift.sources.workspace import materialize_counted, materialize_measured
 
@@ -86,7 +86,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     chunked = scattered.buckets.withColumn("chunk", F.floor(F.col("bucket") / _BUCKETS_PER_CHUNK))
     buckets = with_running_total(chunked, [], ["chunk"], ["bucket"], F.col("records"))
 
-    gathered = scattered.rows.repartition(scattered.bucket_count, "bucket").join(buckets, "bucket")
+    # With fewer partitions than the session's, Spark would shuffle the records again for the join.
+    partitions = max(scattered.bucket_count, shuffle_partitions(docs.sparkSession))
+    gathered = scattered.rows.repartition(partitions, "bucket").join(buckets, "bucket")
     ranked = gathered.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1)
     position = F.col("running_total") - F.col("records") + _fisher_yates(seed)("bucket", "records", "rank")
 
