@@ -89,8 +89,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     pieces = pieces.drop("sequence_id", "offset")
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    # A stated number of partitions keeps Spark from merging pools that are small in bytes but not in work.
-    pools = pieces.repartition(shuffle_partitions(pieces.sparkSession), "pool").groupBy("pool")
+    # Pools are equal in size, so dealing them out in turn loads the tasks more evenly than a hash would.
+    pools = pieces.repartitionById(shuffle_partitions(pieces.sparkSession), "pool").groupBy("pool")
     return pools.applyInArrow(pack, StructType([*pieces.drop("pool", "key").schema, *places]))
 
 
