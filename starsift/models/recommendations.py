@@ -1,10 +1,12 @@
 """Products that a customer has not reviewed and is likely to rate highly.
 
-A product's score for a customer is its *merit*, a cautious estimate of its rating offset, plus a
-bonus for how well the customer has rated its category. The lists are the exact leaders by that
-score, although far from every pair is scored. Products stand by merit on *shelves*, one per
-category and one for all. As no bonus is negative, a leader must be among the customer's first
-unreviewed products on the shelf of a category that they like, or on the shelf for all.
+A product's *merit* is a cautious estimate of its rating offset, raised a little by its popularity.
+Its score for a customer adds a bonus for how well they have rated its category.
+
+The lists are the exact leaders by that score, although far from every pair is scored. Products
+stand by merit on *shelves*, one per category and one for all. As no bonus is negative, a leader
+must be among the customer's first unreviewed products on the shelf of a category that they like,
+or on the shelf for all.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from starsift.session import run_together
 from starsift.sources.workspace import materialize, materialize_counted
 
 # The most, in stars, that a liking for its category can add to a product's score.
-CATEGORY_BONUS = 0.2
+CATEGORY_BONUS = 0.75
+# Stars per unit of the logarithm of a product's reviews. Of two good products, the better known is likelier taken up.
+POPULARITY_BONUS = 0.05
 
 _ALL = "all"
 # Most products tie in merit with many others. A hash of the id divides each tie into this many chunks.
@@ -70,7 +74,8 @@ def product_merits(df: DataFrame, model: RatingModel) -> DataFrame:
         .agg(commonest("product_category", "count").alias("product_category"))
     )
     # About one standard error is taken off, so that a few lucky reviews do not put a product on top.
-    merit = F.round(F.col("product_offset") - 1 / F.sqrt(F.col("review_count") + 1), 2).alias("merit")
+    cautious = F.col("product_offset") - 1 / F.sqrt(F.col("review_count") + 1)
+    merit = F.round(cautious + POPULARITY_BONUS * F.log("review_count"), 2).alias("merit")
     products = model.products.join(categories, "product_id")
     return products.select("product_id", "product_category", "product_offset", merit)
 

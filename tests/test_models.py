@@ -281,6 +281,7 @@ def test_recommended_products_are_later_rated_above_average(spark, sample_dir, s
     assert len(followed) >= 100 and followed.star_rating.mean() >= later.star_rating.mean() + 0.3
 
     monkeypatch.setattr(recommendations, "CATEGORY_BONUS", 0)
+    monkeypatch.setattr(recommendations, "POPULARITY_BONUS", 0)
     top_rated = local(recommendations.product_recommendations(earlier))
     same_for_all = later.merge(top_rated, on=["customer_id", "product_id"])
     assert (followed.star_rating >= 4).sum() > (same_for_all.star_rating >= 4).sum()
