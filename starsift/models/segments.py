@@ -19,8 +19,8 @@ SEGMENTS = 5
 RESTARTS = 4
 MAX_STEPS = 500
 
-# With fewer rounds, the start may come up with too few centres among a handful of points.
-_START_ROUNDS = 4
+# With fewer steps, the start may come up with too few centres among a handful of points.
+_START_STEPS = 4
 
 
 def customer_segments(df: DataFrame, centres_dir: str, segments: int = SEGMENTS) -> DataFrame:
@@ -74,7 +74,7 @@ def _best_clustering(counted_points: DataFrame, segments: int, restarts: int) ->
     points = stored.select(array_to_vector("point").alias("features"), "count")
     k = min(segments, point_count)
     attempts = [
-        KMeans(k=k, weightCol="count", initSteps=_START_ROUNDS, maxIter=MAX_STEPS, tol=1e-2, seed=seed)
+        KMeans(k=k, weightCol="count", initSteps=_START_STEPS, maxIter=MAX_STEPS, tol=1e-2, seed=seed)
         for seed in range(restarts)
     ]
     models = run_together(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
