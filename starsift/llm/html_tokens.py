@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # Elements that flow within a line, and elements without content.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
@@ -27,7 +28,6 @@ FURNITURE_MARK = "!"
 # Deeper elements are dissolved in their parent; their text is kept.
 MAX_DEPTH = 100
 
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # For elements whose end tag may be left out: the open ones that they end, and those that shield them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -124,7 +124,7 @@ def _label(tag: str, attributes: str) -> str:
 
 
 def _depth_after_end(open_tags: list[str], tag: str) -> int:
-    closes = _HEADINGS if tag in _HEADINGS else (tag,)
+    closes = HEADINGS if tag in HEADINGS else (tag,)
     return next((at for at in reversed(range(len(open_tags))) if open_tags[at] in closes), len(open_tags))
 
 
@@ -136,5 +136,5 @@ def _depth_for_start(open_tags: list[str], tag: str) -> int:
                 return at
             if open_tags[at] in shields:
                 break
-    is_in_paragraph = bool(open_tags) and (open_tags[-1] == "p" or open_tags[-1] in _HEADINGS)
+    is_in_paragraph = bool(open_tags) and (open_tags[-1] == "p" or open_tags[-1] in HEADINGS)
     return len(open_tags) - (is_in_paragraph and tag not in INLINE)

@@ -1,118 +1,212 @@
-"""Choose the slots of a wrapper that hold a page's article."""
+"""Choose the slots of a wrapper that hold a page's article.
+
+The article's body is the region with the most varying text outside links, judged over all pages of
+the host, unless one beside the headline comes close. It extends to an ``article`` element around it,
+or else back to the headline. Furniture, navigation and template text inside are left out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, takewhile
 from math import sqrt
 
-from starsift.llm.html_tokens import FURNITURE_MARK, FURNITURE_TAGS
-from starsift.llm.wrappers import TEXT, Part
+from starsift.llm.html_tokens import FURNITURE_MARK, FURNITURE_TAGS, HEADINGS
+from starsift.llm.wrappers import OPENS_WITH, TEXT, Part
 
 # Elements that divide a page into regions.
 REGIONS = frozenset("article body center div form main section td".split())
 # Text is part of the template if it is the same in so many sightings: on three pages, and on the one being read.
 TEMPLATE_SIGHTINGS = 4
-# Slots with a larger share of their text in links are navigation.
-MAX_LINK_SHARE = 0.7
+# A paragraph that looks like those of the article needs more.
+NOTICE_SIGHTINGS = 8
 
 # Template text still tells regions apart where a host shows the same article on every page.
 _TEMPLATE_WEIGHT = 0.01
+# How much text counts in a list of records or under a standing heading, as reader comments are.
+_BOX_WEIGHT = 0.1
+# How much more text counts beside the headline.
+_HEADLINE_WEIGHT = 3
 # How much more text counts inside an element that declares itself the article or the main content.
 _ARTICLE_WEIGHT = 5
 
+# The parts from the root of a wrapper down to one of them.
+_Path = tuple[Part, ...]
 
-def article_blocks(wrapper: Part) -> list[int]:
-    """Give the numbers of the article's blocks, from a wrapper that has been united with the page.
-
-    The article lies in the page's region with the most varying text outside links, judged over all
-    pages of the host, and extends to an ``article`` element around it. Repeated regions such as
-    reader comments count for less. Furniture, navigation and template text inside it are left out.
-    """
-    path = max(_regions((wrapper,)), key=_merit)
-    path = next((path[:depth] for depth in range(len(path), 0, -1) if _is_article(path[depth - 1])), path)
-    region = path[-1]
 
-    slots = [slot for slot in _slots(region, region, wrapper) if not _is_navigation(slot)]
+def article_blocks(wrapper: Part) -> list[int]:
+    """Give the numbers of the article's blocks, from a wrapper that has been united with the page."""
+    headline, path = _locate(wrapper)
+    body, article = path[-1], next(filter(_is_article, reversed(path)), None)
+    end = max(_blocks(slot for slot, _ in _own_slots(body)), default=-1)
+
+    def is_left_out(part: Part) -> bool:
+        if any(part is step for step in path):
+            return False
+        if _is_furniture(part, wrapper):
+            return True
+        if not _is_region(part):
+            return False
+        if _is_box(part) and min(_blocks(part.walk()), default=end) > end:
+            return True
+        return _is_article(part) if article else body is wrapper or _is_repeated(part)
+
+    parts = [article] if article else [body, *_continuations(headline, path, end)]
+    slots = [slot for part in parts for slot in _slots(part, is_left_out) if not slot.is_navigation]
     if not all(map(_is_template, slots)):
-        slots = [slot for slot in slots if not _is_template(slot) or 2 * slot.pages < region.pages]
-    if _is_article(region):
-        slots += _headlines(region, wrapper, in_header=True)
-    else:
-        around = path[max(len(path) - 2, 0)]
-        headlines = _headlines(around, wrapper, in_header=around is not wrapper)
-        slots += [slot for slot in headlines if not _is_template(slot) and not _is_navigation(slot)]
-    return sorted({block for slot in slots for block in slot.blocks or ()})
-
-
-def _tag(part: Part) -> str:
-    return part.label.partition(".")[0].rstrip(FURNITURE_MARK)
+        slots = [slot for slot in slots if not _is_template(slot) or 2 * slot.pages < parts[0].pages]
+    title = list(headline[-1].walk()) if headline else []
+    # Pages under one headline are versions of one article, and may well begin or end alike.
+    are_different_articles = any(slot.label == TEXT and slot.checksum is None for slot in title)
+    return sorted(set(_blocks(slots + title)).difference(_notices(slots) if are_different_articles else ()))
+
+
+def _locate(page: Part) -> tuple[_Path, _Path]:
+    """Give the paths to the headline, empty if there is none, and to the article's body."""
+    regions = sorted(((_merit(path), path) for path in _regions((page,))), key=lambda entry: -entry[0])
+    contenders = [(merit, path) for merit, path in regions if merit * _HEADLINE_WEIGHT >= regions[0][0]]
+
+    def nearest(headline: _Path) -> tuple[float, _Path]:
+        return max(contenders, key=lambda entry: _shared_depth(headline, entry[1]))
+
+    def rank(headline: _Path) -> tuple:
+        merit, path = nearest(headline)
+        is_masthead = any(map(_is_header, headline)) and not any(map(_is_article, headline))
+        return headline[-1].tag == "h1", not is_masthead, merit, _shared_depth(headline, path)
+
+    def heads_its_body(headline: _Path) -> bool:
+        _, path = nearest(headline)
+        is_ahead = min(_blocks(headline[-1].walk())) <= min(_blocks(path[-1].walk()), default=0)
+        return headline[-1].tag == "h1" or is_ahead and _shared_depth(headline, path) > 1
+
+    headline = max(filter(heads_its_body, _headlines((page,))), key=rank, default=())
+    return headline, nearest(headline)[1]
+
+
+def _continuations(headline: _Path, path: _Path, end: int) -> Iterator[Part]:
+    """Give the paragraphs between the headline and the body, and the body's sequels after an advert or the like."""
+    shared = _shared_depth(headline, path)
+    if shared < 2:
+        return
+    start = min(_blocks(headline[-1].walk()))
+    for parent, own in pairwise(path[shared - 1 :]):
+        prose = (part for part in parent.children if not part.is_navigation and not _is_furniture(part, path[0]))
+        placed = [(min(_blocks(part.walk()), default=-1), part) for part in prose if part is not own]
+        for first, part in placed:
+            if start <= first < end and not _is_box(part) and any(inner.tag == "p" for inner in part.walk()):
+                yield part
+        yield from takewhile(lambda part: part.label == own.label, (part for first, part in placed if first > end))
+
+
+def _notices(slots: Iterable[Part]) -> Iterator[int]:
+    """Give the blocks with which a run of paragraphs begins or ends on every page of the host."""
+    for slot in slots:
+        if slot.blocks and slot.checksum is None and slot.pages >= NOTICE_SIGHTINGS:
+            if slot.first is not None:
+                yield min(slot.blocks)
+            if slot.last is not None:
+                yield max(slot.blocks)
+
+
+def _regions(path: _Path) -> Iterator[_Path]:
+    """Give the path to each region of the page being read, outside furniture."""
+    if _is_region(path[-1]):
+        yield path
+    for child in path[-1].children:
+        if child.blocks is not None and child.label != TEXT and not _is_furniture(child, path[0]):
+            yield from _regions((*path, child))
 
 
-def _is_article(part: Part) -> bool:
-    return _tag(part) == "article"
+def _headlines(path: _Path) -> Iterator[_Path]:
+    """Give the path to each heading of the page being read that could be its article's rather than the site's."""
+    for child in path[-1].children:
+        if child.blocks is None or child.label == TEXT or _is_furniture(child, path[0]) and not _is_header(child):
+            continue
+        if child.tag not in ("h1", "h2"):
+            yield from _headlines((*path, child))
+        elif slots := [slot for slot in child.walk() if slot.blocks]:
+            is_masthead = any(map(_is_header, (*path, child)[:2])) and all(slot.checksum is not None for slot in slots)
+            if any(map(_is_article, path)) or not (is_masthead or all(map(_is_template, slots))):
+                yield (*path, child)
+
+
+def _merit(path: _Path) -> float:
+    """Weigh a region's own text per page. That of a repeated region counts for less."""
+    region = path[-1]
+    prose = sum(
+        (slot.chars - slot.link_chars) * (_TEMPLATE_WEIGHT if _is_template(slot) or tag in HEADINGS else 1)
+        for slot, tag in _own_slots(region)
+    )
+    is_declared = any(part.tag in ("article", "main") and not _is_repeated(part) for part in path)
+    is_boxed = any(map(_is_box, path[1:][-2:]))
+    weight = (_ARTICLE_WEIGHT if is_declared else 1) * (_BOX_WEIGHT if is_boxed else 1)
+    return weight * prose / sqrt(region.pages * region.instances)
+
+
+def _own_slots(part: Part) -> Iterator[tuple[Part, str]]:
+    """Give the slots that lie in no inner region or furniture, each with the tag around it."""
+    for child in part.children:
+        if child.label == TEXT:
+            yield child, part.tag
+        elif not _is_region(child) and not _is_furniture(child, part):
+            yield from _own_slots(child)
 
 
-def _is_template(slot: Part) -> bool:
-    return slot.checksum is not None and slot.pages >= TEMPLATE_SIGHTINGS
+def _slots(part: Part, is_left_out: Callable[[Part], bool]) -> Iterator[Part]:
+    for child in part.children:
+        if child.label == TEXT:
+            yield child
+        elif not is_left_out(child):
+            yield from _slots(child, is_left_out)
 
 
-def _is_navigation(slot: Part) -> bool:
-    return slot.link_chars > MAX_LINK_SHARE * slot.chars
+def _blocks(parts: Iterable[Part]) -> Iterator[int]:
+    return (block for part in parts for block in part.blocks or ())
 
 
-def _is_furniture(part: Part, page: Part) -> bool:
-    """Trust the markup, unless the element has the headline and most of the text, like a form around a whole page."""
-    if not part.label.endswith(FURNITURE_MARK) and _tag(part) not in FURNITURE_TAGS:
-        return False
-    has_most = 2 * (part.chars - part.link_chars) / part.pages > (page.chars - page.link_chars) / page.pages
-    return "header" in part.label or not (has_most and any(_tag(inner) in ("h1", "main") for inner in part.walk()))
+def _shared_depth(one: _Path, other: _Path) -> int:
+    return sum(step is other_step for step, other_step in zip(one, other))
 
 
-def _is_region(part: Part) -> bool:
-    """Tell a region from a run of sections, or of elements with nothing but text, which are parts of one text."""
-    is_plain = _tag(part) == "section" or all(child.label == TEXT for child in part.children)
-    return _tag(part) in REGIONS and not (is_plain and part.instances > part.pages)
+def _is_article(part: Part) -> bool:
+    return part.tag == "article"
 
 
-def _regions(path: tuple[Part, ...]) -> Iterator[tuple[Part, ...]]:
-    """Give the path from the root to each region of the page being read, outside furniture."""
-    if _is_region(path[-1]):
-        yield path
-    for child in path[-1].children:
-        if child.blocks is not None and child.label != TEXT and not _is_furniture(child, path[0]):
-            yield from _regions((*path, child))
+def _is_header(part: Part) -> bool:
+    return "header" in part.label.partition(OPENS_WITH)[0]
 
 
-def _merit(path: tuple[Part, ...]) -> float:
-    region = path[-1]
-    weight = _ARTICLE_WEIGHT if any(_tag(part) in ("article", "main") for part in path) else 1
-    return weight * _own_prose(region) / sqrt(region.pages * region.instances)
+def _is_repeated(part: Part) -> bool:
+    return part.instances > part.pages
 
 
-def _own_prose(part: Part) -> float:
-    if part.label == TEXT:
-        return (part.chars - part.link_chars) * (_TEMPLATE_WEIGHT if _is_template(part) else 1)
-    return sum(_own_prose(child) for child in part.children if not _is_region(child) and not _is_furniture(child, part))
+def _is_template(slot: Part) -> bool:
+    return slot.checksum is not None and slot.pages >= TEMPLATE_SIGHTINGS
 
 
-def _slots(part: Part, region: Part, page: Part) -> Iterator[Part]:
-    for child in part.children:
-        if child.label == TEXT:
-            yield child
-        elif not _is_furniture(child, page) and not (_is_region(child) and _stands_apart(child, region, page)):
-            yield from _slots(child, region, page)
+def _is_furniture(part: Part, page: Part) -> bool:
+    """Trust the markup, unless the element has the headline and most of the text, like a form around a whole page."""
+    if not part.label.endswith(FURNITURE_MARK) and part.tag not in FURNITURE_TAGS:
+        return False
+    has_most = 2 * (part.chars - part.link_chars) / part.pages > (page.chars - page.link_chars) / page.pages
+    return _is_header(part) or not (has_most and any(inner.tag in ("h1", "main") for inner in part.walk()))
 
 
-def _stands_apart(inner: Part, region: Part, page: Part) -> bool:
-    """Tell whether a region inside the chosen one is something else: a box beside bare text, or one of many records."""
-    if _is_article(region):
-        return _is_article(inner)
-    return region is page or inner.instances > inner.pages
+def _is_region(part: Part) -> bool:
+    """Tell a region from a run of sections, or of elements with nothing but text, which are parts of one text."""
+    if part.tag not in REGIONS or not _is_repeated(part) or _is_article(part):
+        return part.tag in REGIONS
+    is_section = part.tag == "section" or any(child.tag == "h2" for child in part.children[:1])
+    return not is_section and any(child.label != TEXT for child in part.children)
 
 
-def _headlines(part: Part, page: Part, in_header: bool) -> Iterator[Part]:
-    for child in part.children:
-        if _tag(child) == "h1":
-            yield from (slot for slot in child.children if slot.label == TEXT)
-        elif not _is_article(child) and (in_header and "header" in child.label or not _is_furniture(child, page)):
-            yield from _headlines(child, page, in_header)
+def _is_box(part: Part) -> bool:
+    """Tell whether a region is a record, with fields such as author and comment, or has a standing heading."""
+    if not _is_region(part) or not part.children:
+        return False
+    heading = part.children[0]
+    has_standing_heading = heading.tag in HEADINGS - {"h1"} and any(map(_is_template, heading.children))
+    if not (has_standing_heading or _is_repeated(part)) or any(inner.tag == "h1" for inner in part.walk()):
+        return False
+    slots = [inner for inner in part.walk() if inner.label == TEXT]
+    return len(slots) > 1 if _is_repeated(part) else not all(map(_is_template, slots))

@@ -13,12 +13,18 @@ from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from itertools import chain, groupby
 
-from starsift.llm.html_tokens import Block, tokens
+from starsift.llm.html_tokens import FURNITURE_MARK, Block, tokens
 
 TEXT = "#text"
 # Starts the label of a group of several parts.
 GROUP = "("
 MAX_GROUP_PARTS = 4
+# In the label of a container, precedes the tag that it opens with.
+OPENS_WITH = ".:"
+# Parts with a larger share of their text in links are navigation.
+MAX_LINK_SHARE = 0.7
+# Elements that lay a page out, and say nothing about what they hold.
+CONTAINERS = frozenset("center div table tbody td tr".split())
 
 
 @dataclass(slots=True)
@@ -26,6 +32,7 @@ class Part:
     """An element, a group or a text, with totals over the ``pages`` that have it.
 
     ``checksum`` stands for its text where that was the same on all of them, and is None in a slot.
+    ``first`` and ``last`` do the same for the two ends of a run of texts.
     ``blocks`` is set only on the parts of the page being read; in a text, it numbers that page's blocks.
     """
 
@@ -38,8 +45,20 @@ class Part:
     instances: int = 1
     is_repeated: bool = False
     is_optional: bool = False
+    first: int | None = None
+    last: int | None = None
     blocks: Sequence[int] | None = None
 
+    @property
+    def tag(self) -> str:
+        """The label without classes and marks."""
+        return self.label.partition(".")[0].rstrip(FURNITURE_MARK)
+
+    @property
+    def is_navigation(self) -> bool:
+        """Whether most of the text lies in links."""
+        return self.link_chars > MAX_LINK_SHARE * self.chars
+
     def walk(self) -> Iterator[Part]:
         """Go through this part and all inside it, in no particular order."""
         stack = [self]
@@ -66,7 +85,8 @@ class Part:
 
         def fields(part: Part) -> list:
             totals = (part.chars, part.link_chars, part.checksum, part.pages, part.instances)
-            return [part.label, list(map(fields, part.children)), *totals, part.is_repeated, part.is_optional]
+            marks = (part.is_repeated, part.is_optional, part.first, part.last)
+            return [part.label, list(map(fields, part.children)), *totals, *marks]
 
         return json.dumps(fields(self), separators=(",", ":"))
 
@@ -86,10 +106,11 @@ def read_page(html: str) -> tuple[Part, list[str]]:
     for token in tokens(html):
         if token is None:
             children = _fold_repeats(siblings.pop())
-            siblings[-1].append(_enclose(labels.pop(), children))
+            siblings[-1].append(_element(labels.pop(), children))
         elif isinstance(token, Block):
             checksum = zlib.crc32(token.text.encode())
-            siblings[-1].append(Part(TEXT, (), len(token.text), token.link_chars, checksum, blocks=[len(texts)]))
+            sizes = (len(token.text), token.link_chars)
+            siblings[-1].append(Part(TEXT, (), *sizes, checksum, first=checksum, last=checksum, blocks=[len(texts)]))
             texts.append(token.text)
         else:
             labels.append(token)
@@ -108,6 +129,7 @@ def unite(parts: Sequence[Part], on_one_page: bool = False) -> Part:
         children.append(replace(child, is_optional=True) if is_newly_optional else child)
 
     united = Part(parts[0].label, children, checksum=parts[0].checksum, pages=0, instances=0)
+    united.first, united.last = parts[0].first, parts[-1].last
     for part in parts:
         united.chars += part.chars
         united.link_chars += part.link_chars
@@ -117,6 +139,10 @@ def unite(parts: Sequence[Part], on_one_page: bool = False) -> Part:
         united.is_optional |= part.is_optional
         if part.checksum != united.checksum:
             united.checksum = None
+        if part.first != united.first and not on_one_page:
+            united.first = None
+        if part.last != united.last and not on_one_page:
+            united.last = None
         if part.blocks is not None:
             united.blocks = united.blocks or []
             united.blocks += part.blocks
@@ -144,6 +170,16 @@ def _enclose(label: str, children: Sequence[Part]) -> Part:
     return part
 
 
+def _element(label: str, children: Sequence[Part]) -> Part:
+    """Label a container also by what it opens with, or a menu and an article in like boxes would pass for repeats."""
+    element = opening = _enclose(label, children)
+    while opening.children and (opening.tag in CONTAINERS or opening.label.startswith(GROUP)):
+        opening = opening.children[0]
+    if opening is not element and not label.endswith(FURNITURE_MARK):
+        element.label += OPENS_WITH + ("a" if opening.is_navigation else opening.tag)
+    return element
+
+
 def _labels(parts: Sequence[Part]) -> list[str]:
     return [part.label for part in parts]
 

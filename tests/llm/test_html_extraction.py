@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import pytest
@@ -29,6 +30,39 @@ LAYOUTS = {
     '<td class="r">{noise}</table></form>',
     "flat": '{menu}<h1>{title}</h1>{body}<p class="z">{fixed}<div>{noise}</div>',
 }
+# Layouts in which little but the comparison of a host's pages tells the article from the rest.
+UNMARKED = {
+    "split_by_advert": '<div class="c">{h1}<div class="t">{lead}</div><div class="ad">{noise}</div>'
+    '<div class="t">{rest}</div></div><div class="e">{fixed}</div>',
+    "lead_in_own_box": '<main><div class="h">{h1}</div><div class="l">{lead}</div><div class="t">{rest}</div></main>',
+    "distant_headline": '<div id="c"><div class="t">{h1}</div><div class="w"><div class="i">{lead}{rest}</div></div>',
+    "second_rank_headline": '<div id="header"><h1>Site</h1></div><div class="p"><h2>{title}</h2><div>{lead}{rest}',
+    "linked_headline": '<div class="b"><h1><a href="/self">{title}</a></h1>{lead}{rest}</div>',
+    "like_boxes": "<div>{menu}</div><div>{h1}{lead}{rest}</div><div><h3>Views</h3>{records}</div><div>{fixed}</div>",
+    "like_cells": "<table><tr><td>{fixed}<tr><td>{menu}<td>{h1}{lead}{rest}<td>{noise}<tr><td>{fixed}</table>",
+    "comments_in_article": '<article>{h1}{lead}{rest}<div class="z"><h3>Views</h3>{records}</div></article>',
+    "comments_as_prose": '<div class="b">{h1}{lead}{rest}</div><div class="c"><h3>Readers say</h3>{remarks}</div>',
+    "notices_as_paragraphs": '<div class="a">{menu}</div><div class="b">{h1}<p>{fixed}{lead}{rest}<p>{fixed}</div>',
+}
+
+
+def unmarked_page(layout, n):
+    """Give a page's HTML and its article, which is mostly shorter than its comments."""
+    rng, title = random.Random(n), prose(n, 5)
+    blocks = [prose(100 * n + at, rng.randint(8, 60)) for at in range(rng.randint(2, 7))]
+    comments = [prose(-1 - 7919 * n - at, rng.randint(20, 90)) for at in range(rng.randint(0, 8))]
+    filled = UNMARKED[layout].format(
+        title=title,
+        h1=f"<h1>{title}</h1>",
+        lead=f"<p>{blocks[0]}</p>",
+        rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        menu="<ul>" + "".join(f'<li><a href="/{at}">{prose(n + at, 2)}</a>' for at in range(5)) + "</ul>",
+        records="".join(f'<div class="k"><h4>{comment[:5]}</h4><p>{comment}</p></div>' for comment in comments),
+        remarks="".join(f"<p>{comment}</p>" for comment in comments),
+        noise=prose(9000 + n, 15),
+        fixed=prose(7, 120),
+    )
+    return filled, " ".join([title, *blocks])
 
 
 def page(layout, n):
@@ -51,6 +85,12 @@ def alone(source):
     return " ".join(blocks[at] for at in article_blocks(expression))
 
 
+def as_one_host(sources):
+    wrapper = Part.from_json(unite([read_page(source)[0] for source in sources]).to_json())
+    pages = map(read_page, sources)
+    return [" ".join(blocks[at] for at in article_blocks(unite([wrapper, own]))) for own, blocks in pages]
+
+
 def pages_table(spark, rows, partitions=3):
     return local_table(spark, rows, "url string, html string, expected string").repartition(partitions)
 
@@ -82,7 +122,26 @@ def test_single_pages(source, expected):
     assert alone(source) == expected
 
 
-SOUP = st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<li>", "<h2>", "a", "b", "<", '"']))
+@pytest.mark.parametrize("layout", UNMARKED)
+def test_articles_in_unmarked_layouts(layout):
+    sources, articles = zip(*(unmarked_page(layout, n) for n in range(1, 21)))
+    assert as_one_host(sources) == list(articles)
+
+
+def test_versions_of_one_article_keep_the_paragraphs_that_they_share():
+    sources = [f"<article><h1>Title</h1><p>start<p>version {n}<p>end</article>" for n in range(20)]
+    assert as_one_host(sources) == [f"Title start version {n} end" for n in range(20)]
+
+
+SOUP = st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<h2>", "a", "b", "<", '"']))
+
+
+@given(st.lists(SOUP, min_size=1))
+def test_any_markup_gives_a_selection_of_its_own_words_in_order(soups):
+    sources = ["".join(soup) for soup in soups]
+    for source, text in zip(sources, as_one_host(sources)):
+        words = iter(" ".join(read_page(source)[1]).split())
+        assert all(word in words for word in text.split())
 
 
 @given(st.lists(SOUP, min_size=2))
