@@ -1,7 +1,7 @@
 """Delete the blocks of lines that a document shares with an earlier one.
 
-Shared lines lead a document to the earliest ones that have them, so there are never more pairs than
-lines. Each pair is aligned by patience diff on its line hashes; no text is shuffled for that.
+Shared lines lead a document to the earliest ones that have them, so pairs grow only as lines do.
+Each pair is aligned by patience diff on its line hashes; no text is shuffled for that.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.columns import let, nest, text, text_digest, unnest
-from starsift.llm.patience import common_blocks
-from starsift.operators.skew import HotKeys
+from starsift.llm.patience import common_blocks, moved_blocks
+from starsift.operators.skew import HotKeys, salted_join
 from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # Shorter blocks, such as headings and greetings, recur without being copied.
@@ -32,9 +32,10 @@ def remove_shared_blocks(
     returns count as spaces. Blank lines are not compared, and go only from inside a block. A block
     needs ``min_block_bytes`` in its lines.
 
-    A text is aligned with the earliest holder of each of its rare lines. A run of shared lines always
-    counts its rarest line as well, so a passage is found however many documents repeat it. All
-    alignments are made on the input, and a block that has changed places with a longer one stays.
+    A text is aligned with the earliest holder of each of its rare lines. Common and short lines are
+    also looked up as whole blocks, so a passage is found however many documents repeat it or its
+    lines. All alignments are made on the input. Blocks that have changed places go too; one can be
+    missed only if all its lines are short and the earlier document has some of them more than once.
 
     Documents are ordered by their integer ids, with null last and ties broken by a hash of the text.
     Rows with the same id and text are one document. Every row is returned, and a null text stays null.
@@ -76,39 +77,63 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def _partners(texts: DataFrame, min_block_bytes: int, rare_line_texts: int) -> DataFrame:
     """Pair each text's ``place`` with the ``earlier`` places that it is to be aligned with."""
+    lines, count = materialize_counted(_shared_runs(texts, min_block_bytes), "shared-runs")
+    is_rare = F.col("holders") <= rare_line_texts
+    by_line = lines.where(is_rare).select("place", "earlier")
+
+    # The first holder of a short line need not have the block around it.
+    rest = lines.where(~is_rare | (F.col("bytes") < min_block_bytes))
+    blocks = rest.select("place", F.explode("blocks").alias("block"))
+    firsts = blocks.groupBy("block").agg(F.min("place").alias("earlier"))
+    by_block = salted_join(blocks, firsts, ["block"], row_count=2 * count).select("place", "earlier")
+    return by_line.union(by_block).where(F.col("earlier") != F.col("place")).distinct()
+
+
+def _shared_runs(texts: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Give the lines in runs that are long enough for a block and have only lines that other texts have too.
+
+    Each comes with its number of ``holders``, the first of them as ``earlier``, and the hashes of the
+    shortest ``blocks`` that start and end with it.
+    """
     entries = texts.select("place", F.posexplode("lines").alias("position", "entry"))
-    lines = entries.select("place", "position", "entry.*")
+    lines = entries.select("place", "position", "entry.line", "entry.bytes")
     held = texts.select("place", F.explode(F.array_distinct("lines.line")).alias("line"))
     counted = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("place").alias("earlier"))
     shared = materialize(counted.where(F.col("holders") > 1), "shared-lines")
 
-    in_text = Window.partitionBy("place").orderBy("position")
-    in_run = Window.partitionBy("place", "run")
-    rarity = F.struct("holders", (-F.col("bytes")).alias("brevity"), "line")
+    in_text, in_run = Window.partitionBy("place").orderBy("position"), Window.partitionBy("place", "run")
+    reach = max(min_block_bytes - 1, 0)
+    frames = (in_run.orderBy("start").rangeBetween(0, reach), in_run.orderBy("end").rangeBetween(-reach, 0))
+    blocks = [
+        F.when(F.sum("bytes").over(frame) >= min_block_bytes, F.xxhash64(F.collect_list("line").over(frame)))
+        for frame in frames
+    ]
     return (
-        HotKeys.find(lines, ["line"])
-        .join(lines.drop("number"), shared)
-        .where(F.col("earlier") != F.col("place"))
-        .withColumn("run", F.col("position") - F.row_number().over(in_text))
-        .withColumns({"run_bytes": F.sum("bytes").over(in_run), "is_rarest": rarity == F.min(rarity).over(in_run)})
-        .where((F.col("run_bytes") >= min_block_bytes) & ((F.col("holders") <= rare_line_texts) | F.col("is_rarest")))
-        .select("place", "earlier")
-        .distinct()
+        salted_join(lines, shared, ["line"])
+        .withColumns({"run": F.col("position") - F.row_number().over(in_text), "end": F.sum("bytes").over(in_text)})
+        .withColumn("start", F.col("end") - F.col("bytes"))
+        .withColumns({"run_bytes": F.sum("bytes").over(in_run), "blocks": F.array(*blocks)})
+        .where(F.col("run_bytes") >= min_block_bytes)
+        .select("place", "bytes", "holders", "earlier", F.array_distinct(F.array_compact("blocks")).alias("blocks"))
     )
 
 
 def _aligned_lines(partners: DataFrame, texts: DataFrame, min_block_bytes: int) -> DataFrame:
     """Give, for each ``place``, the numbers of the lines in long blocks that are ``aligned`` with a partner."""
 
+    def in_long_blocks(lines: list[int], numbers: list[int], sizes: list[int], other: list[int]) -> list[int]:
+        def is_long(block: tuple[int, int, int]) -> bool:
+            start, _, length = block
+            return sum(sizes[start : start + length]) >= min_block_bytes
+
+        aligned = list(filter(is_long, common_blocks(lines, other)))
+        blocks = [*aligned, *filter(is_long, moved_blocks(lines, other, aligned))]
+        return [line for start, _, length in blocks for line in range(numbers[start], numbers[start + length - 1] + 1)]
+
     @F.arrow_udf("array<int>")
     def align(own: pa.Array, numbers: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = []
-        for pair in zip(own, numbers, sizes, earlier):
-            lines, number, size, other = (entry.values.to_numpy().tolist() for entry in pair)
-            blocks = [(start, start + length) for start, _, length in common_blocks(lines, other)]
-            long_blocks = [(start, end) for start, end in blocks if sum(size[start:end]) >= min_block_bytes]
-            found.append([line for start, end in long_blocks for line in range(number[start], number[end - 1] + 1)])
-        return pa.array(found, pa.list_(pa.int32()))
+        pairs = ([entry.values.to_numpy().tolist() for entry in pair] for pair in zip(own, numbers, sizes, earlier))
+        return pa.array([in_long_blocks(*pair) for pair in pairs], pa.list_(pa.int32()))
 
     pairs, count = materialize_counted(partners, "line-partners")
     earlier = texts.select("place", "lines.line").toDF("earlier", "earlier_lines")

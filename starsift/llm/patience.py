@@ -1,9 +1,10 @@
-"""Align two sequences of lines by patience diff."""
+"""Align two sequences of lines by patience diff, and find the blocks that have moved."""
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 
@@ -32,6 +33,28 @@ def common_blocks(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
     return [(*run[0][1], len(run)) for run in (list(entries) for _, entries in diagonals)]
 
 
+def moved_blocks(
+    own: Sequence[Hashable], other: Sequence[Hashable], aligned: Iterable[tuple[int, int, int]]
+) -> Iterator[tuple[int, int, int]]:
+    """Give the runs of equal lines that are out of order with the ``aligned`` ones, or that ``own`` has again.
+
+    Each remaining line, rarest first, is laid on its first place in ``other`` and extended over equal
+    neighbours (Heckel, CACM 1978). Runs may overlap.
+    """
+    counts, first_places = Counter(other), {line: at for at, line in reversed(list(enumerate(other)))}
+    matched = {at for start, _, length in aligned for at in range(start, start + length)}
+    for _, at in sorted((counts[line], at) for at, line in enumerate(own) if line in counts):
+        if at in matched:
+            continue
+        start, end, shift = at, at + 1, first_places[own[at]] - at
+        while min(start, start + shift) > 0 and own[start - 1] == other[start - 1 + shift]:
+            start -= 1
+        while end < min(len(own), len(other) - shift) and own[end] == other[end + shift]:
+            end += 1
+        matched.update(range(start, end))
+        yield start, start + shift, end - start
+
+
 def _unique_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     places = {}
     for at in range(start, end):

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starsift.llm import queries
 from starsift.llm.line_dedup import remove_shared_blocks
-from starsift.llm.patience import common_blocks
+from starsift.llm.patience import common_blocks, moved_blocks
 from tests.llm.corpus import assert_extras_survive, bag, odd_documents, prose, table, with_extras
 
 
@@ -16,6 +19,24 @@ def lines(*seeds):
     return "\n".join(prose(seed, 20)[:62] + "." for seed in seeds)
 
 
+def copied_lines(docs, min_block_bytes=100):
+    """Lay each text on every earlier line that it has, and give the numbers of the lines in long enough matches."""
+    seen, copied = defaultdict(list), {}
+    for doc_id, text in sorted(docs):
+        numbered = [(number, line.strip(" \t\r")) for number, line in enumerate(text.split("\n"))]
+        numbers, own = [number for number, line in numbered if line], [line for _, line in numbered if line]
+        found = set()
+        for start, line in enumerate(own):
+            for other, at in seen[line]:
+                block = commonprefix([own[start:], other[at:]])
+                if len("".join(block).encode()) >= min_block_bytes:
+                    found.update(range(numbers[start], numbers[start + len(block) - 1] + 1))
+        for at, line in enumerate(own):
+            seen[line].append((own, at))
+        copied[doc_id] = sorted(found)
+    return copied
+
+
 def test_patience_anchors_on_unique_lines_and_fills_in_around_them():
     assert common_blocks("xAb}}Cy", "zzAb}}Cw") == [(1, 2, 5)]
     assert common_blocks("1ABCxy2", "3xyABC4") == [(1, 3, 3)]
@@ -31,6 +52,27 @@ def test_blocks_are_equal_and_in_order(own, other):
         ends = (start + length, other_start + length)
 
 
+def test_moved_and_doubled_blocks_are_found_after_the_alignment():
+    own, other = "1ABCxy2xy", "3xyABC4"
+    assert list(moved_blocks(own, other, common_blocks(own, other))) == [(4, 1, 2), (7, 1, 2)]
+    backwards = range(50_000)[::-1]
+    assert len(list(moved_blocks(backwards, range(50_000), []))) == 50_000
+
+
+@pytest.mark.parametrize("rare_line_texts", [0, 12, 1000])
+def test_every_copied_block_goes_whichever_lines_count_as_rare(spark, eager_salting, rare_line_texts):
+    rng = random.Random(0)
+    stock = [f"{n:02}" + "x" * rng.choice([1, 20, 45, 60, 97, 98]) for n in range(60)]
+
+    def text():
+        runs = (stock[start : start + rng.randint(1, 4)] for start in rng.sample(range(60), 4))
+        return "\n".join(dict.fromkeys(line for run in runs for line in run))
+
+    docs = [(n, text()) for n in range(80)]
+    rows = remove_shared_blocks(table(spark, docs), rare_line_texts=rare_line_texts).collect()
+    assert {row.doc_id: row.removed_lines for row in rows} == copied_lines(docs)
+
+
 def test_blocks_go_from_the_later_document_only(spark):
     cases = [
         (1, lines(1, 2, 3, 4, 5, 6), lines(1, 2, 3, 4, 5, 6)),
@@ -60,13 +102,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert remove_shared_blocks(table(spark, [])).collect() == []
 
 
-def test_the_query_removes_only_what_came_earlier_and_nearly_all_long_repeated_lines(spark, sample_dir):
-    left = {row.doc_id: row.text for row in queries.aligned_line_dedup(spark, sample_dir).collect()}
-    seen, repeated, missed = {""}, 0, 0
-    for doc_id, text in sorted(queries.documents(spark, sample_dir).select("doc_id", "text").collect()):
-        before, after = ({line.strip() for line in body.split("\n")} for body in (text, left[doc_id]))
-        assert before - after <= seen
-        long_repeats = {line for line in before & seen if len(line) >= 100}
-        repeated, missed = repeated + len(long_repeats), missed + len(long_repeats & after)
-        seen |= before
-    assert missed < 0.1 * repeated
+def test_the_query_equals_brute_force(spark, sample_dir):
+    docs = queries.documents(spark, sample_dir).select("doc_id", "text").collect()
+    copied = copied_lines(docs)
+    expected = {
+        doc_id: "\n".join(line for number, line in enumerate(text.split("\n")) if number not in copied[doc_id])
+        for doc_id, text in docs
+    }
+    assert {row.doc_id: row.text for row in queries.aligned_line_dedup(spark, sample_dir).collect()} == expected
