@@ -15,6 +15,8 @@ from starsift.sources.workspace import checkpoint
 
 # Only decides how many files are opened at first. If they fall short, more are read.
 EXPECTED_RECORD_BYTES = 384
+# The largest sample that one task takes from the start of a file.
+ONE_TASK_RECORDS = 250_000
 
 
 def read_head(
@@ -23,7 +25,8 @@ def read_head(
     """Give the first ``n`` records by file name and line, numbered from 1 as ``position``.
 
     The cut comes before validation, so broken and repeated records count. The result does not
-    depend on how Spark splits the files, and the work grows with ``n``, not with the input.
+    depend on how Spark splits the files. Only the leading files are opened, and what is stored
+    grows with ``n``, not with the input.
     """
     if n < 0:
         raise ValueError(f"n must not be negative, not {n}")
@@ -52,7 +55,7 @@ def read_head(
 def _leading_records(
     spark: SparkSession, files: list[ExportFile], columns: Sequence[str], n: int, budget: int
 ) -> tuple[DataFrame, int]:
-    """Store the records of the files that hold the first ``budget`` bytes; also count those files."""
+    """Store the records of the files that hold the first ``budget`` bytes; also count the files that are done with."""
     count = total = size = 0
     while count < len(files) and total < budget:
         size = file_size(spark, files[count].path)
@@ -62,10 +65,10 @@ def _leading_records(
         located = read_files(spark, some, [*ORIGIN_COLUMNS, *columns])
         return located.withColumn("row_id", F.monotonically_increasing_id())
 
-    if size > budget:
-        # A file that is larger than the sample is read from its start, and left after n records.
-        opening = numbered([files[count - 1]]).coalesce(1).limit(n).withColumn("file_no", F.lit(count - 1))
-        records = numbered(files[: count - 1]).unionByName(opening) if count > 1 else opening
-    else:
-        records = numbered(files[:count])
-    return checkpoint(records), count
+    if size <= budget:
+        return checkpoint(numbered(files[:count])), count
+    if n > ONE_TASK_RECORDS:
+        return checkpoint(numbered(files[:count]).where(F.col("split_start") < budget)), count - 1
+    # A file that is larger than a small sample is read from its start, and left after n records.
+    opening = numbered([files[count - 1]]).coalesce(1).limit(n).withColumn("file_no", F.lit(count - 1))
+    return checkpoint(numbered(files[: count - 1]).unionByName(opening) if count > 1 else opening), count

@@ -145,6 +145,15 @@ def test_head_is_the_true_prefix_however_the_files_are_split(
     assert_rows(read_head(spark, str(tmp_path), n, ["review_id"]), numbered_files[:n])
 
 
+def test_a_large_head_is_taken_from_the_leading_splits(spark, tmp_path, setting, monkeypatch, numbered_files):
+    setting("spark.sql.files.maxPartitionBytes", 1500)
+    setting("spark.sql.files.openCostInBytes", 10)
+    monkeypatch.setattr(head, "EXPECTED_RECORD_BYTES", 1)
+    monkeypatch.setattr(head, "ONE_TASK_RECORDS", 0)
+    for n in (len(numbered_files) // 4, len(numbered_files) + 1):
+        assert_rows(read_head(spark, str(tmp_path), n, ["review_id"]), numbered_files[:n])
+
+
 def test_head_leaves_later_files_unread(spark, tmp_path, numbered_files):
     (tmp_path / "z.tsv.gz").write_bytes(b"this is no gzip data")
     assert_rows(read_head(spark, str(tmp_path), 5, ["review_id"]), numbered_files[:5])
