@@ -21,7 +21,7 @@ FURNITURE_WORDS = frozenset(
     "comment commentlist comments complementary consent contentinfo cookie cookies dialog discussion disqus foot "
     "footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
     "popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "sponsored subscribe toolbar topbar".split()
 )
 # Ends the label of an element that is announced so.
 FURNITURE_MARK = "!"
@@ -114,7 +114,7 @@ def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
     words = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", " ".join(name for name in names if not _DESCRIPTIVE.match(name)))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden = is_hidden or _HIDING_STYLE.search(values.get("style", ""))

@@ -20,6 +20,8 @@ REGIONS = frozenset("article body center div form main section td".split())
 TEMPLATE_SIGHTINGS = 4
 # A paragraph that looks like those of the article needs more.
 NOTICE_SIGHTINGS = 8
+# A paragraph in the article's header is its lead if it is so long on average. Bylines and dates are shorter.
+LEAD_CHARS = 80
 
 # Template text still tells regions apart where a host shows the same article on every page.
 _TEMPLATE_WEIGHT = 0.01
@@ -39,11 +41,12 @@ def article_blocks(wrapper: Part) -> list[int]:
     headline, path = _locate(wrapper)
     body, article = path[-1], next(filter(_is_article, reversed(path)), None)
     end = max(_blocks(slot for slot, _ in _own_slots(body)), default=-1)
+    discussion = _closing_discussion(body)
 
     def is_left_out(part: Part) -> bool:
         if any(part is step for step in path):
             return False
-        if _is_furniture(part, wrapper):
+        if part is discussion or _is_furniture(part, wrapper):
             return True
         if not _is_region(part):
             return False
@@ -52,6 +55,7 @@ def article_blocks(wrapper: Part) -> list[int]:
         return _is_article(part) if article else body is wrapper or _is_repeated(part)
 
     parts = [article] if article else [body, *_continuations(headline, path, end)]
+    parts += _leads(headline)
     slots = [slot for part in parts for slot in _slots(part, is_left_out) if not slot.is_navigation]
     if not all(map(_is_template, slots)):
         slots = [slot for slot in slots if not _is_template(slot) or 2 * slot.pages < parts[0].pages]
@@ -72,7 +76,8 @@ def _locate(page: Part) -> tuple[_Path, _Path]:
     def rank(headline: _Path) -> tuple:
         merit, path = nearest(headline)
         is_masthead = any(map(_is_header, headline)) and not any(map(_is_article, headline))
-        return headline[-1].tag == "h1", not is_masthead, merit, _shared_depth(headline, path)
+        tag = headline[-1].tag
+        return tag == "h1", not is_masthead, merit, tag == "h2", _shared_depth(headline, path)
 
     def heads_its_body(headline: _Path) -> bool:
         _, path = nearest(headline)
@@ -98,6 +103,24 @@ def _continuations(headline: _Path, path: _Path, end: int) -> Iterator[Part]:
         yield from takewhile(lambda part: part.label == own.label, (part for first, part in placed if first > end))
 
 
+def _leads(headline: _Path) -> list[Part]:
+    """Give the paragraphs of prose that share the article's header with its headline."""
+    if len(headline) < 2 or not _is_header(headline[-2]) or not any(map(_is_declared, headline)):
+        return []
+    paragraphs = (part for part in headline[-2].children if part.tag == "p" and not _is_furniture(part, headline[0]))
+    return [part for part in paragraphs if part.chars >= LEAD_CHARS * part.instances]
+
+
+def _closing_discussion(body: Part) -> Part | None:
+    """Give the list of records with which a body ends under a standing heading, as reader comments do."""
+    if len(body.children) < 3:
+        return None
+    *_, heading, listing = body.children
+    items = [item for item in listing.children if item.tag == "li" and _is_repeated(item)]
+    has_records = any(sum(field.tag not in ("ol", "ul") for field in item.children) > 1 for item in items)
+    return listing if has_records and _is_standing_heading(heading) else None
+
+
 def _notices(slots: Iterable[Part]) -> Iterator[int]:
     """Give the blocks with which a run of paragraphs begins or ends on every page of the host."""
     for slot in slots:
@@ -122,7 +145,7 @@ def _headlines(path: _Path) -> Iterator[_Path]:
     for child in path[-1].children:
         if child.blocks is None or child.label == TEXT or _is_furniture(child, path[0]) and not _is_header(child):
             continue
-        if child.tag not in ("h1", "h2"):
+        if child.tag not in ("h1", "h2", "h3"):
             yield from _headlines((*path, child))
         elif slots := [slot for slot in child.walk() if slot.blocks]:
             is_masthead = any(map(_is_header, (*path, child)[:2])) and all(slot.checksum is not None for slot in slots)
@@ -137,7 +160,7 @@ def _merit(path: _Path) -> float:
         (slot.chars - slot.link_chars) * (_TEMPLATE_WEIGHT if _is_template(slot) or tag in HEADINGS else 1)
         for slot, tag in _own_slots(region)
     )
-    is_declared = any(part.tag in ("article", "main") and not _is_repeated(part) for part in path)
+    is_declared = any(_is_declared(part) and not _is_repeated(part) for part in path)
     is_boxed = any(map(_is_box, path[1:][-2:]))
     weight = (_ARTICLE_WEIGHT if is_declared else 1) * (_BOX_WEIGHT if is_boxed else 1)
     return weight * prose / sqrt(region.pages * region.instances)
@@ -172,6 +195,10 @@ def _is_article(part: Part) -> bool:
     return part.tag == "article"
 
 
+def _is_declared(part: Part) -> bool:
+    return part.tag in ("article", "main") or ".articleBody" in part.label
+
+
 def _is_header(part: Part) -> bool:
     return "header" in part.label.partition(OPENS_WITH)[0]
 
@@ -184,12 +211,29 @@ def _is_template(slot: Part) -> bool:
     return slot.checksum is not None and slot.pages >= TEMPLATE_SIGHTINGS
 
 
+def _is_standing_heading(part: Part) -> bool:
+    return part.tag in HEADINGS - {"h1"} and any(map(_is_template, part.children))
+
+
 def _is_furniture(part: Part, page: Part) -> bool:
-    """Trust the markup, unless the element has the headline and most of the text, like a form around a whole page."""
+    """Trust the markup, unless the element encloses the article, like a form around a whole page.
+
+    Such an element has all the headlines that change from page to page. Where none is known to, it
+    has a headline and either most of the text or the markup of an article.
+    """
     if not part.label.endswith(FURNITURE_MARK) and part.tag not in FURNITURE_TAGS:
         return False
+    if _is_header(part) or not any(inner.label.startswith(("h1", "main")) for inner in part.walk()):
+        return True
+    if changing := _changing_headlines(page):
+        return _changing_headlines(part) < changing
     has_most = 2 * (part.chars - part.link_chars) / part.pages > (page.chars - page.link_chars) / page.pages
-    return _is_header(part) or not (has_most and any(inner.tag in ("h1", "main") for inner in part.walk()))
+    return not (has_most or _is_declared(part) and not _is_repeated(part))
+
+
+def _changing_headlines(part: Part) -> int:
+    headlines = (inner for inner in part.walk() if inner.tag == "h1")
+    return sum(slot.label == TEXT and slot.checksum is None for headline in headlines for slot in headline.children)
 
 
 def _is_region(part: Part) -> bool:
@@ -204,8 +248,7 @@ def _is_box(part: Part) -> bool:
     """Tell whether a region is a record, with fields such as author and comment, or has a standing heading."""
     if not _is_region(part) or not part.children:
         return False
-    heading = part.children[0]
-    has_standing_heading = heading.tag in HEADINGS - {"h1"} and any(map(_is_template, heading.children))
+    has_standing_heading = _is_standing_heading(part.children[0])
     if not (has_standing_heading or _is_repeated(part)) or any(inner.tag == "h1" for inner in part.walk()):
         return False
     slots = [inner for inner in part.walk() if inner.label == TEXT]

@@ -43,6 +43,15 @@ UNMARKED = {
     "comments_in_article": '<article>{h1}{lead}{rest}<div class="z"><h3>Views</h3>{records}</div></article>',
     "comments_as_prose": '<div class="b">{h1}{lead}{rest}</div><div class="c"><h3>Readers say</h3>{remarks}</div>',
     "notices_as_paragraphs": '<div class="a">{menu}</div><div class="b">{h1}<p>{fixed}{lead}{rest}<p>{fixed}</div>',
+    "lead_in_header": '<article><header>{h1}<p class="by">By {title}</p>{lead}</header>{rest}</article>',
+    "named_after_its_sidebar": '<div class="sidebar-right"><div class="c">{h1}{lead}{rest}</div>'
+    '<div class="sidebar">{noise}</div></div><div class="comments">{records}</div>',
+    "named_after_its_comments": '<article class="comments-open">{h1}{lead}{rest}</article><div>{records}</div>',
+    "article_as_widget": '<div class="widget"><div class="p"><h3>{title}</h3><div class="b">{lead}{rest}</div></div>'
+    '<div class="comments">{records}</div></div><div class="s"><div class="widget">{noise}</div></div>',
+    "comments_as_list": '<div class="m">{h1}{lead}{rest}<h3>Views</h3><ol>{items}</ol></div>',
+    "microdata": '<div class="b">{h1}<div itemprop="articleBody">{lead}{rest}</div></div><div>{remarks}{remarks}</div>',
+    "headlines_in_furniture": '<div class="b">{h1}{lead}{rest}</div><aside><h1>{noise}</h1>{remarks}</aside>',
 }
 
 
@@ -58,6 +67,7 @@ def unmarked_page(layout, n):
         rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
         menu="<ul>" + "".join(f'<li><a href="/{at}">{prose(n + at, 2)}</a>' for at in range(5)) + "</ul>",
         records="".join(f'<div class="k"><h4>{comment[:5]}</h4><p>{comment}</p></div>' for comment in comments),
+        items="".join(f"<li><h4>{comment[:5]}</h4><p>{comment}</p></li>" for comment in comments),
         remarks="".join(f"<p>{comment}</p>" for comment in comments),
         noise=prose(9000 + n, 15),
         fixed=prose(7, 120),
@@ -128,6 +138,11 @@ def test_articles_in_unmarked_layouts(layout):
     assert as_one_host(sources) == list(articles)
 
 
+def test_a_plain_list_under_a_standing_heading_belongs_to_the_article():
+    sources = [f"<div><h1>Dish {n}</h1><p>Story {n}<h3>Steps</h3><ol><li>a{n}<li>b{n}</ol></div>" for n in range(20)]
+    assert all(text.endswith(f"a{n} b{n}") for n, text in enumerate(as_one_host(sources)))
+
+
 def test_versions_of_one_article_keep_the_paragraphs_that_they_share():
     sources = [f"<article><h1>Title</h1><p>start<p>version {n}<p>end</article>" for n in range(20)]
     assert as_one_host(sources) == [f"Title start version {n} end" for n in range(20)]
