@@ -28,6 +28,7 @@ from starsift.llm.arrays import records, slices
 from starsift.llm.columns import let, nest, text_bytes, unnest
 from starsift.llm.fragments import MAX_WINDOW, find_fragments
 from starsift.llm.interval_tree import maximal_groups
+from starsift.llm.whole_repeats import whole_repeats
 from starsift.operators.skew import HotKeys
 from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
@@ -47,14 +48,19 @@ _Report = Callable[[Iterator[tuple], Sequence[bytes], Sequence[bytes]], Iterator
 def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
     """List repeated strings with all their occurrences: ``repeat_id``, ``length``, ``doc_id`` and ``start``, in bytes.
 
-    A repeat has at least ``min_length`` bytes and is maximal within its fragment, so a long passage
-    comes as a chain of overlapping repeats. Around an anchor with more than ``max_suffixes``
-    different fragments, every repeated window is listed on its own.
+    A repeat has at least ``min_length`` bytes and cannot be extended either way without losing an
+    occurrence. Every string of that length that occurs twice lies in a repeat with just its
+    occurrences. A long string is left out if its occurrences are only those that two others have in common.
+    A repeated row is a repeat as a whole; null and short texts have none.
     """
-    index = _Index.build(_keyed(docs.select("doc_id", "text")), min_length, max_suffixes)
-    found = index.repeats().withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    keyed = _keyed(docs.select("doc_id", "text"))
+    found = _Index.build(keyed, min_length, max_suffixes).repeats()
+    found = found.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     start = F.col("start") + F.col("offset") + F.col("turn") * _period(min_length)
-    return found.select("repeat_id", "length", "doc_id", start.alias("start"))
+    place = {"document": _document(), "start": start, "end": start + F.col("length")}
+    parts = found.withColumns(place).select("repeat_id", *place)
+    whole = whole_repeats(parts, keyed.select("document", _body().alias("body")))
+    return whole.select("repeat_id", (F.col("end") - F.col("start")).alias("length"), "document.doc_id", "start")
 
 
 def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:

@@ -74,17 +74,48 @@ def test_odd_rows_and_the_exact_length(spark):
     assert_extras_survive(result)
 
 
-def test_each_repeat_lists_all_its_occurrences(spark):
-    bodies = {doc_id: text.encode() for doc_id, text in tangled_texts()}
+def places_by_repeat(repeats):
     groups = defaultdict(list)
-    for row in maximal_repeats(table(spark, tangled_texts()), 24).collect():
+    for row in repeats.collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
-    assert max(map(len, groups.values())) > 5
-    for (_, length), places in groups.items():
+    return sorted((length, sorted(places)) for (_, length), places in groups.items())
+
+
+@pytest.mark.parametrize("max_suffixes", [1000, 3])
+def test_repeats_are_maximal_and_list_all_their_occurrences(spark, eager_salting, max_suffixes):
+    bodies = {doc_id: text.encode() for doc_id, text in tangled_texts()}
+
+    def occurrences(string):
+        pattern = re.compile(b"(?=%s)" % re.escape(string))
+        return [(n, match.start()) for n, body in bodies.items() for match in pattern.finditer(body)]
+
+    def agree(places, offset):
+        there = {bodies[n][at + offset] if 0 <= at + offset < len(bodies[n]) else None for n, at in places}
+        return len(there) == 1 and None not in there
+
+    def extended(length, places):
+        while agree(places, -1):
+            length, places = length + 1, [(n, at - 1) for n, at in places]
+        while agree(places, length):
+            length += 1
+        return length, places
+
+    repeats = places_by_repeat(maximal_repeats(table(spark, tangled_texts()), 24, max_suffixes))
+    assert max(len(places) for _, places in repeats) > 5 and len(set(map(str, repeats))) == len(repeats)
+    for length, places in repeats:
         doc_id, start = places[0]
-        pattern = re.compile(b"(?=%s)" % re.escape(bodies[doc_id][start : start + length]))
-        assert len(places) > 1
-        assert sorted(places) == [(n, match.start()) for n, body in bodies.items() for match in pattern.finditer(body)]
+        assert len(places) > 1 and extended(length, places) == (length, places)
+        assert places == occurrences(bodies[doc_id][start : start + length])
+    windows = {body[at : at + 24] for body in bodies.values() for at in range(len(body) - 23)}
+    assert all(extended(24, places) in repeats for places in map(occurrences, windows) if len(places) > 1)
+
+
+def test_a_long_passage_is_one_repeat_although_its_middle_occurs_more_often(spark):
+    passage, copy = (prose(seed, 5000).encode("ascii", "replace").decode() for seed in (1, 2))
+    rows = [(1, f"1{passage}2"), (2, f"33{passage}"), (3, f"4{passage[9000:12000]}5"), (4, copy), (4, copy), (5, None)]
+    expected = [(len(passage), [(1, 1), (2, 2)]), (3000, [(1, 9001), (2, 9002), (3, 1)]), (len(copy), [(4, 0)] * 2)]
+    assert places_by_repeat(maximal_repeats(with_extras(table(spark, rows)))) == sorted(expected)
+    assert maximal_repeats(table(spark, [])).collect() == []
 
 
 def test_removal_leaves_valid_text(spark):
