@@ -50,11 +50,15 @@ def likeness(one: Column, other: Column) -> Column:
 def matches(one: Column, other: Column) -> Column:
     """Locate what two texts share: each mark's ``position`` in the one, and its first ``other_position``."""
 
-    def locate(mark: Column, hashes: Column) -> Column:
-        found = F.get(other, (F.array_position(hashes, mark["hash"]) - 1).cast("int"))
-        return F.struct(mark["position"].alias("position"), found["position"].alias("other_position"))
+    def locate(mark: Column, ascending: Column) -> Column:
+        def position_if_equal(found: Column) -> Column:
+            return F.when(found["hash"] == mark["hash"], found["position"])
 
-    located = let(other["hash"], lambda hashes: F.transform(one, lambda mark: locate(mark, hashes)))
+        other_position = let(F.get(ascending, _count_below(ascending, mark["hash"])), position_if_equal)
+        return F.struct(mark["position"].alias("position"), other_position.alias("other_position"))
+
+    by_hash = F.transform(other, lambda mark: F.struct(mark["hash"].alias("hash"), mark["position"].alias("position")))
+    located = let(F.sort_array(by_hash), lambda ascending: F.transform(one, lambda mark: locate(mark, ascending)))
     return F.filter(located, lambda match: match["other_position"].isNotNull())
 
 
@@ -92,5 +96,14 @@ def _chosen_positions(hashes: Column, window: int) -> Column:
     return F.transform(chosen, lambda rank: F.bitwise_not(rank).bitwiseAND(F.lit(_POSITION_BITS)).cast("int"))
 
 
+def _count_below(ascending: Column, value: Column) -> Column:
+    """Count the marks whose hash is less than ``value``, by binary search."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, below + step - 1)["hash"] < value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(_POSITION_BITS.bit_length()))]), F.lit(0), advance)
+
+
 def _mark(hashes: Column, position: Column) -> Column:
     return F.struct(position.alias("position"), hashes[position].alias("hash"))

@@ -43,6 +43,15 @@ def test_twelve_shared_words_are_always_found_and_located(spark):
     assert all({match.position - match.other_position for match in row[0]} == {23} for row in found.collect())
 
 
+def test_matches_name_the_first_place_also_in_very_long_and_empty_texts(spark):
+    book, refrain = prose(1, 150_000), prose(2, 40)
+    pairs = [(f"{book} {refrain}", f"{refrain} {refrain} {book}"), (refrain, None), ("", refrain), (refrain, "x")]
+    marks = local_table(spark, pairs, "a string, b string").select(*(winnow(F.col(n)).alias(n) for n in "ab"))
+    for one, other, found in marks.select("a", "b", matches(F.col("a"), F.col("b"))).collect():
+        first = {mark.hash: mark.position for mark in reversed(other)}
+        assert list(map(tuple, found)) == [(mark.position, first[mark.hash]) for mark in one if mark.hash in first]
+
+
 def test_likeness(spark):
     ideographs = "".join(map(chr, range(0x4E00, 0x4F00)))
     pairs = [(prose(1, 900), prose(1, 900)), (prose(1, 900), prose(1, 450)), (ideographs, ideographs[:128])]
