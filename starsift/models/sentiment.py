@@ -93,8 +93,8 @@ def _fit(examples: DataFrame, classes: int) -> NaiveBayesModel | None:
     placeholders = spark.range(classes, numPartitions=1).select(
         F.col("id").alias("label"), F.lit(_NEGLIGIBLE_WEIGHT).alias("weight")
     )
-    # Every task hands in totals for all terms, so a huge scan is run as fewer, longer tasks.
-    spread = use_all_cores(examples).coalesce(shuffle_partitions(spark))
+    # Every task hands in totals for all terms, so a huge scan is run as fewer, longer tasks, though on all cores.
+    spread = use_all_cores(examples).coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     weighted = spread.withColumn("weight", weights[F.col("label")]).unionByName(placeholders, allowMissingColumns=True)
     return NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(_with_features(weighted))
 

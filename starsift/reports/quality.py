@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,11 +105,12 @@ def duplicate_impact(df: DataFrame) -> DataFrame:
     )
     distinct_rows = df.groupBy(*REVIEW_COLUMNS).agg(review_count())
     tallies = [
-        distinct_rows.groupBy("star_rating").agg(*sums("review_count"), review_count("distinct_row_count")),
-        current.groupBy("star_rating").agg(review_count("deduplicated_count")),
-        opinions.groupBy("star_rating").agg(review_count("opinion_count")),
+        distinct_rows.select("star_rating", "review_count", F.lit(1).alias("distinct_row_count")),
+        current.select("star_rating", F.lit(1).alias("deduplicated_count")),
+        opinions.select("star_rating", F.lit(1).alias("opinion_count")),
     ]
-    counts = reduce(lambda left, right: left.join(right, "star_rating", "left"), tallies).fillna(0)
+    marks = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    counts = marks.groupBy("star_rating").agg(*sums(*marks.drop("star_rating").columns)).fillna(0)
     all_ratings = Window.partitionBy()
     return counts.withColumns(
         {

@@ -49,6 +49,11 @@ def test_a_report_reads_only_its_own_columns_once(plan_of):
     assert schemas == ["struct<review_id:string,product_id:string,star_rating:string,review_date:string>"]
 
 
+def test_the_ways_of_counting_duplicates_are_totalled_together(plan_of):
+    plan = plan_of("duplicate_impact")
+    assert "Join" not in plan and plan.count("hashpartitioning(star_rating") == 1
+
+
 @pytest.mark.parametrize("name", ["top_products_sample", "top_products_full"])
 def test_top_lists_do_not_sort_all_products(plan_of, name):
     plan = plan_of(name)
