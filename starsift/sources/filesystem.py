@@ -66,6 +66,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Give the bytes of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """Read the first line of a UTF-8 file, which may be compressed; empty for an empty file."""
     filesystem, location = _locate(spark, path)

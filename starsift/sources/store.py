@@ -16,19 +16,23 @@ import re
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import KeySet
 from starsift.sources.buckets import find_bucketed, read_bucketed, write_bucketed
-from starsift.sources.filesystem import create_marker, join_path, list_names, literal_path
+from starsift.sources.filesystem import create_marker, folder_size, join_path, list_names, literal_path
 from starsift.sources.tables import empty_table, write_table
 
-# The changes of a keyed table are merged after this many batches, those merges after as many merges, and so on.
+# A table's batches are merged when there are this many, those merges after as many merges, and so on.
 MERGE_FAN_IN = 16
+# Batches of a log that together are larger than this are not worth rewriting.
+MERGED_LOG_BYTES = 256 << 20
 
 _FOLDER = re.compile(r"(?:batch|merged)=(\d+)")
+_LOG_FOLDER = re.compile(r"batch=(\d+)(?:-(\d+))?")
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 
 
@@ -92,17 +96,59 @@ class _Table:
 
 @dataclass(frozen=True)
 class LogTable(_Table):
-    """A table to which batches add rows."""
+    """A table to which batches add rows.
+
+    Runs of small batches are merged, so that a reader opens few files however long a stream has run.
+    ``batch=16-32`` holds the rows of batches 16 to 31, and is committed with batch 32.
+    """
 
     partition_by: tuple[str, ...] = ()
 
     def write(self, store: Store, rows: DataFrame) -> DataFrame:
         """Add rows with the coming commit and return them as stored."""
+        self._merge_recent(store)
         return write_table(rows, self._folder(store, store.batch_count), self.partition_by)
 
     def read(self, store: Store) -> DataFrame:
         """Give the rows of all committed batches."""
-        folders = self._committed_folders(store)
+        return self._scan(store, list(self._layers(store).values()))
+
+    def superseded(self, store: Store) -> list[str]:
+        """List the folders that no new reader needs, for a retention job to remove."""
+        current = set(self._layers(store).values())
+        return [folder for folder in self._runs(store).values() if folder not in current]
+
+    def _merge_recent(self, store: Store) -> None:
+        """Merge the longest run of committed batches that is due and small enough."""
+        end = store.batch_count
+        span = _span(end)
+        while span > 1:
+            recent = [folder for run, folder in self._layers(store).items() if run.start >= end - span]
+            sizes = accumulate(folder_size(store.spark, folder) for folder in recent)
+            if len(recent) > 1 and all(size <= MERGED_LOG_BYTES for size in sizes):
+                merged = f"{self._folder(store, end - span)}-{end}"
+                write_table(self._scan(store, recent).coalesce(1), merged, self.partition_by)
+                return
+            span //= MERGE_FAN_IN
+
+    def _runs(self, store: Store) -> dict[range, str]:
+        """Give each committed folder under the batches that it holds."""
+        base, runs = join_path(store.root, self.name), {}
+        for name in filter(None, map(_LOG_FOLDER.fullmatch, list_names(store.spark, base))):
+            first, written_in = int(name[1]), int(name[2] or name[1])
+            if written_in < store.batch_count:
+                runs[range(first, max(written_in, first + 1))] = join_path(base, name[0])
+        return runs
+
+    def _layers(self, store: Store) -> dict[range, str]:
+        """Choose the fewest runs that hold every batch once."""
+        runs, layers, covered = self._runs(store), {}, 0
+        for run in sorted(runs, key=lambda run: (run.start, -run.stop)):
+            if run.start >= covered:
+                layers[run], covered = runs[run], run.stop
+        return layers
+
+    def _scan(self, store: Store, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(store.spark, self.schema)
         reader = store.spark.read.schema(self.schema).option("basePath", join_path(store.root, self.name))

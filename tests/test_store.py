@@ -73,6 +73,34 @@ def test_a_keyed_table_stays_right_and_shallow_through_merges(spark, tmp_path, m
     assert_rows(KEYED.lookup(store, Batch(frame(spark, [(wanted, 0)] * 2)).keys("key")), expected[wanted])
 
 
+@pytest.mark.parametrize("partition_by", [(), ("value",)])
+def test_small_batches_of_a_log_are_merged_also_after_a_stop(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    log, store, expected = LogTable("log", SCHEMA, partition_by), Store(spark, str(tmp_path)), []
+    for batch, rows in enumerate([[(0, 0), (0, 0)], [], [(2, 1)], [(3, None)], [(4, 1)]]):
+        if batch == 4:
+            log.write(store, frame(spark, [(9, 9)]))
+            store = Store(spark, str(tmp_path))
+            assert_rows(log.read(store), expected)
+        log.write(store, frame(spark, rows))
+        store.commit(f"batch-{batch}")
+        expected += rows
+        assert_rows(log.read(store), expected)
+    assert {file.split("/log/")[1].split("/")[0] for file in log.read(store).inputFiles()} == {"batch=0-4", "batch=4"}
+    superseded = {f"batch={run}" for run in (0, 1, "0-2", 2, 3)}
+    assert {folder.split("/")[-1] for folder in log.superseded(store)} == superseded
+
+
+def test_large_batches_of_a_log_are_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(store_module, "MERGED_LOG_BYTES", 100)
+    store = Store(spark, str(tmp_path))
+    for batch in range(3):
+        LOG.write(store, frame(spark, [(batch, 0)]))
+        store.commit(f"batch-{batch}")
+    assert LOG.superseded(store) == [] and LOG.read(store).count() == 3
+
+
 @pytest.fixture
 def large_store(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buckets, "BUCKET_ROWS", 1000)
