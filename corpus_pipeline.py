@@ -2,19 +2,26 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns of the documents.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.exact_dedup import drop_duplicates
 from starsift.llm.near_dedup import drop_near_duplicates
-from starsift.llm.packing import pack_pieces
+from starsift.llm.packing import assemble_sequences, pack_pieces
 from starsift.llm.quality import keep_good_documents
 from starsift.llm.queries import documents, quality_model, training_pieces
 from starsift.llm.suffix_dedup import remove_repeats
+from starsift.session import build_session
+from starsift.sources.filesystem import exists
 from starsift.sources.workspace import materialize
 
 
@@ -61,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a folder's documents and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    if exists(spark, options.output):
+        raise SystemExit(f"{options.output} must be a new folder")
+    assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
