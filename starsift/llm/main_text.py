@@ -232,8 +232,9 @@ def _is_furniture(part: Part, page: Part) -> bool:
 
 
 def _changing_headlines(part: Part) -> int:
+    """Count the headlines of the page being read that say something else on other pages."""
     headlines = (inner for inner in part.walk() if inner.tag == "h1")
-    return sum(slot.label == TEXT and slot.checksum is None for headline in headlines for slot in headline.children)
+    return sum(slot.checksum is None for headline in headlines for slot in headline.children if slot.blocks)
 
 
 def _is_region(part: Part) -> bool:

@@ -138,6 +138,12 @@ def test_articles_in_unmarked_layouts(layout):
     assert as_one_host(sources) == list(articles)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_host_may_have_two_layouts(layout):
+    sources, articles = zip(*(page(layout if n % 2 else "semantic", n) for n in range(11, 31)))
+    assert as_one_host(sources) == list(articles)
+
+
 def test_a_plain_list_under_a_standing_heading_belongs_to_the_article():
     sources = [f"<div><h1>Dish {n}</h1><p>Story {n}<h3>Steps</h3><ol><li>a{n}<li>b{n}</ol></div>" for n in range(20)]
     assert all(text.endswith(f"a{n} b{n}") for n, text in enumerate(as_one_host(sources)))
