@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import records, slices
 from starsift.llm.columns import nest, unnest
 from starsift.llm.main_text import article_blocks
-from starsift.llm.wrappers import Part, pruned, read_page, unite
+from starsift.llm.wrappers import Part, read_page, unite
 from starsift.operators.skew import HotKeys
 from starsift.sources.workspace import materialize_measured
 
-# The most parts that a wrapper remembers. A page's other parts are judged by what that page shows.
-MAX_WRAPPER_PARTS = 1000
 # Wrappers are broadcast up to this total size. Beyond it, the pages are shuffled to them.
 BROADCAST_BYTES = 32 << 20
 
@@ -33,9 +31,10 @@ _EXPRESSIONS = "host string, shape string, wrapper string, pages long"
 _PAGE_BYTES_AT_ONCE = 4 << 20
 
 
-def infer_wrappers(pages: DataFrame, max_parts: int = MAX_WRAPPER_PARTS) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Give each ``host`` its ``wrapper``, the same as a readable ``expression``, and its number of ``pages``.
 
+    A wrapper keeps every part of every page, so it grows with the variety of its host's markup.
     The result does not depend on the order or partitioning of the pages. Those without a host
     are listed under the empty one.
     """
@@ -55,7 +54,7 @@ def infer_wrappers(pages: DataFrame, max_parts: int = MAX_WRAPPER_PARTS) -> Data
 
     sources = pages.select(_host().alias("host"), _html(F.col("html")).alias("html"))
     shapes = sources.mapInArrow(total_by_shape, _EXPRESSIONS)
-    wrappers = _generalize(_generalize(shapes, _HOST_SLICES, max_parts), 1, max_parts)
+    wrappers = _generalize(_generalize(shapes, _HOST_SLICES), 1)
     return wrappers.select("host", "wrapper", spell_out("wrapper").alias("expression"), "pages")
 
 
@@ -103,14 +102,14 @@ def _html(html: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(html, F.lit("")))
 
 
-def _generalize(expressions: DataFrame, slice_count: int, max_parts: int) -> DataFrame:
+def _generalize(expressions: DataFrame, slice_count: int) -> DataFrame:
     """Align the expressions in each slice of a host one after another, in the order of their shapes, into one."""
 
     def wrappers(rows: Iterator[tuple]) -> Iterator[tuple[str, str, Part]]:
         for (host, number), of_slice in groupby(rows, itemgetter(0, 1)):
             of_shapes = ((Part.from_json(row[3]) for row in alike) for _, alike in groupby(of_slice, itemgetter(2)))
-            totals = (pruned(reduce(lambda *pair: unite(pair), parts), max_parts) for parts in of_shapes)
-            yield host, str(number), reduce(lambda *pair: pruned(unite(pair), max_parts), totals)
+            totals = (reduce(lambda *pair: unite(pair), parts) for parts in of_shapes)
+            yield host, str(number), reduce(lambda *pair: unite(pair), totals)
 
     sliced = expressions.select("host", F.pmod(F.hash("shape"), F.lit(slice_count)).alias("slice"), "shape", "wrapper")
     ordered = sliced.repartition("host", "slice").sortWithinPartitions("host", "slice", "shape")

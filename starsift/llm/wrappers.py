@@ -152,16 +152,6 @@ def unite(parts: Sequence[Part], on_one_page: bool = False) -> Part:
     return united
 
 
-def pruned(wrapper: Part, max_parts: int) -> Part:
-    """Forget the parts that the fewest pages have, until at most ``max_parts`` are left."""
-    supports = sorted((part.pages for part in wrapper.walk()), reverse=True)
-
-    def prune(part: Part) -> Part:
-        return replace(part, children=[prune(child) for child in part.children if child.pages > supports[max_parts]])
-
-    return prune(wrapper) if len(supports) > max_parts else wrapper
-
-
 def _enclose(label: str, children: Sequence[Part]) -> Part:
     part = Part(label, children, blocks=[])
     for child in children:

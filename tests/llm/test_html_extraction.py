@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from starsift.llm import html_extraction, queries
 from starsift.llm.html_extraction import extract_main_text, infer_wrappers
 from starsift.llm.main_text import article_blocks
-from starsift.llm.wrappers import Part, pruned, read_page, unite
+from starsift.llm.wrappers import Part, read_page, unite
 from starsift.sources.tables import local_table
 from tests.llm.corpus import assert_extras_survive, bag, prose, with_extras
 
@@ -101,6 +102,21 @@ def as_one_host(sources):
     return [" ".join(blocks[at] for at in article_blocks(unite([wrapper, own]))) for own, blocks in pages]
 
 
+def pruned(wrapper: Part, max_parts: int) -> Part:
+    """Forget the parts that the fewest pages have, until at most ``max_parts`` are left."""
+    supports = sorted((part.pages for part in wrapper.walk()), reverse=True)
+
+    def prune(part: Part) -> Part:
+        return replace(part, children=[prune(child) for child in part.children if child.pages > supports[max_parts]])
+
+    return prune(wrapper) if len(supports) > max_parts else wrapper
+
+
+def class_name(n):
+    """Spell a number in letters, as digits do not count in class names."""
+    return "z" + str(n).translate(str.maketrans("0123456789", "bcfgjkqvwx"))
+
+
 def pages_table(spark, rows, partitions=3):
     return local_table(spark, rows, "url string, html string, expected string").repartition(partitions)
 
@@ -168,8 +184,10 @@ def test_any_markup_gives_a_selection_of_its_own_words_in_order(soups):
 @given(st.lists(SOUP, min_size=2))
 def test_aligning_keeps_every_block_of_the_page(soups):
     *others, (own, blocks) = (read_page("".join(soup)) for soup in soups)
-    wrapper = Part.from_json(pruned(unite([other for other, _ in others]), 10).to_json())
-    assert sorted(at for part in unite([wrapper, own]).walk() for at in part.blocks or ()) == list(range(len(blocks)))
+    whole = unite([other for other, _ in others])
+    for wrapper in (whole, pruned(whole, 10)):
+        united = unite([Part.from_json(wrapper.to_json()), own])
+        assert sorted(at for part in united.walk() for at in part.blocks or ()) == list(range(len(blocks)))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, html_extraction.BROADCAST_BYTES])
@@ -188,6 +206,29 @@ def test_it_takes_the_other_pages_to_see_through_opaque_markup():
     assert alone(source) != article
 
 
+def test_a_template_of_over_a_thousand_parts_is_kept_whole(spark):
+    links = "".join(f'<div class="{class_name(at)}"><a href="/{at}">Topic {at}</a></div>' for at in range(600))
+    pages = (unmarked_page("notices_as_paragraphs", n) for n in range(1, 13))
+    rows = [("http://large.example.org/", f"<nav>{links}</nav>{source}", article) for source, article in pages]
+    whole = unite([read_page(source)[0] for _, source, _ in rows])
+    assert len(list(whole.walk())) > 1200
+    assert infer_wrappers(pages_table(spark, rows)).first().wrapper == whole.to_json()
+    result = extract_main_text(pages_table(spark, rows)).collect()
+    assert len(result) == len(rows) and all(row.text == row.expected for row in result)
+
+
+def test_every_layout_of_a_host_with_many_loses_its_notices(spark):
+    def row(layout, n):
+        title, blocks = prose(n, 5), [prose(100 * n + at, 25) for at in range(2)]
+        body = "".join(f"<p>{block}" for block in [*blocks, prose(-1, 20)])
+        source = f'<div class="{class_name(layout)}"><h1>{title}</h1>{body}</div>'
+        return f"http://varied.example.org/{n}", source, " ".join([title, *blocks])
+
+    rows = [row(n % 250, n) for n in range(2, 2002)]
+    result = extract_main_text(pages_table(spark, rows)).collect()
+    assert len(result) == len(rows) and sum(row.text != row.expected for row in result) == 0
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [(f"http://Mixed.example.org/{n}", *page(layout, n)) for layout in LAYOUTS for n in range(20)]
     one, other = (infer_wrappers(pages_table(spark, rows, partitions)).collect() for partitions in (1, 7))
