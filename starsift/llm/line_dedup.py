@@ -15,8 +15,8 @@ from starsift.llm.patience import common_blocks, moved_blocks
 from starsift.operators.skew import HotKeys, salted_join
 from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
-# Shorter blocks, such as headings and greetings, recur without being copied.
-MIN_BLOCK_BYTES = 100
+# Anything shorter than a sentence, such as a closing brace or a greeting, recurs without being copied.
+MIN_BLOCK_BYTES = 20
 # A line is rare if at most this many different texts have it.
 RARE_LINE_TEXTS = 50
 
@@ -30,7 +30,7 @@ def remove_shared_blocks(
 
     Lines end at line feeds and are compared without the spaces around them; tabs and carriage
     returns count as spaces. Blank lines are not compared, and go only from inside a block. A block
-    needs ``min_block_bytes`` in its lines.
+    needs ``min_block_bytes`` in its lines, but a later copy of a whole text is cut however short it is.
 
     A text is aligned with the earliest holder of each of its rare lines. Common and short lines are
     also looked up as whole blocks, so a passage is found however many documents repeat it or its
@@ -43,9 +43,8 @@ def remove_shared_blocks(
     texts, row_count = _distinct_texts(docs)
     aligned = _aligned_lines(_partners(texts, min_block_bytes, rare_line_texts), texts, min_block_bytes)
     # A later copy of a text would align with its first holder from end to end.
-    is_long = F.aggregate("lines.bytes", F.lit(0), lambda total, size: total + size) >= max(min_block_bytes, 1)
     every_line = F.sequence(F.array_min("lines.number"), F.array_max("lines.number"))
-    whole = F.when(is_long & (F.col("copies") > 1), every_line)
+    whole = F.when((F.size("lines") > 0) & (F.col("copies") > 1), every_line)
     cuts = texts.select("digest", "first_id", "place", whole.alias("whole")).join(aligned, "place", "left")
     cuts = materialize(cuts.dropna(how="all", subset=["whole", "aligned"]).drop("place"), "line-cuts")
 

@@ -15,17 +15,18 @@ from tests.llm.corpus import assert_extras_survive, bag, odd_documents, prose, t
 
 
 def lines(*seeds):
-    """Lines of about 70 bytes, so that two make a block and one does not."""
+    """Lines of about 70 bytes, so that it takes two to make a block of 100."""
     return "\n".join(prose(seed, 20)[:62] + "." for seed in seeds)
 
 
-def copied_lines(docs, min_block_bytes=100):
-    """Lay each text on every earlier line that it has, and give the numbers of the lines in long enough matches."""
-    seen, copied = defaultdict(list), {}
+def copied_lines(docs, min_block_bytes=20):
+    """Lay each text on every earlier line that it has, and number the lines in long matches and in whole copies."""
+    seen, texts, copied = defaultdict(list), set(), {}
     for doc_id, text in sorted(docs):
         numbered = [(number, line.strip(" \t\r")) for number, line in enumerate(text.split("\n"))]
         numbers, own = [number for number, line in numbered if line], [line for _, line in numbered if line]
-        found = set()
+        found = set(range(numbers[0], numbers[-1] + 1) if own and text in texts else ())
+        texts.add(text)
         for start, line in enumerate(own):
             for other, at in seen[line]:
                 block = commonprefix([own[start:], other[at:]])
@@ -59,8 +60,9 @@ def test_moved_and_doubled_blocks_are_found_after_the_alignment():
     assert len(list(moved_blocks(backwards, range(50_000), []))) == 50_000
 
 
+@pytest.mark.parametrize("min_block_bytes", [20, 100])
 @pytest.mark.parametrize("rare_line_texts", [0, 12, 1000])
-def test_every_copied_block_goes_whichever_lines_count_as_rare(spark, eager_salting, rare_line_texts):
+def test_every_copied_block_goes_whichever_lines_count_as_rare(spark, eager_salting, rare_line_texts, min_block_bytes):
     rng = random.Random(0)
     stock = [f"{n:02}" + "x" * rng.choice([1, 20, 45, 60, 97, 98]) for n in range(60)]
 
@@ -69,8 +71,8 @@ def test_every_copied_block_goes_whichever_lines_count_as_rare(spark, eager_salt
         return "\n".join(dict.fromkeys(line for run in runs for line in run))
 
     docs = [(n, text()) for n in range(80)]
-    rows = remove_shared_blocks(table(spark, docs), rare_line_texts=rare_line_texts).collect()
-    assert {row.doc_id: row.removed_lines for row in rows} == copied_lines(docs)
+    rows = remove_shared_blocks(table(spark, docs), min_block_bytes, rare_line_texts).collect()
+    assert {row.doc_id: row.removed_lines for row in rows} == copied_lines(docs, min_block_bytes)
 
 
 def test_blocks_go_from_the_later_document_only(spark):
@@ -82,10 +84,27 @@ def test_blocks_go_from_the_later_document_only(spark):
         (5, lines(1, 2, 3, 4, 5, 6), ""),
         (6, lines(6, 1, 40), lines(6, 1, 40)),
     ]
-    rows = remove_shared_blocks(table(spark, [case[:2] for case in cases])).collect()
+    docs = table(spark, [case[:2] for case in cases])
+    rows = remove_shared_blocks(docs, min_block_bytes=100).collect()
     assert {row.doc_id: row.text for row in rows} == {doc_id: left for doc_id, _, left in cases}
     assert {row.doc_id: row.removed_lines for row in rows}[3] == [0, 1, 3, 4, 5]
 
+    by_default = {doc_id: left for doc_id, _, left in cases} | {2: lines(10, 11, 12, 13), 6: lines(40)}
+    assert {row.doc_id: row.text for row in remove_shared_blocks(docs).collect()} == by_default
+
+
+@pytest.mark.parametrize("holders", [2, 60])
+def test_a_lone_shared_sentence_goes_and_a_lone_trivial_line_stays(spark, holders):
+    sentence = "All rights reserved.\n"
+    docs = [(n, f"{lines(n)}\n{sentence}{lines(100 + n)}\n}}\n{lines(200 + n)}") for n in range(holders)]
+    expected = {n: text.replace(sentence, "") if n else text for n, text in docs}
+    assert {row.doc_id: row.text for row in remove_shared_blocks(table(spark, docs)).collect()} == expected
+
+
+def test_a_later_copy_is_cut_however_short(spark):
+    rows = remove_shared_blocks(table(spark, enumerate(["ok", "ok", "a\n\nb", "a\n\nb", " ", " ", None, None])))
+    assert [row.text for row in rows.orderBy("doc_id").collect()] == ["ok", "", "a\n\nb", "", " ", " ", None, None]
+
 
 def test_a_passage_in_very_many_documents_stays_only_in_the_first(spark, eager_salting):
     rows = remove_shared_blocks(table(spark, [(n, lines(n, 1, 2, 1000 + n)) for n in range(10, 300)])).collect()
