@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.sampling import every_nth, hash_sample
+from starsift.operators.sampling import every_nth
 from starsift.reports import (
     co_reviews,
     customers,
@@ -140,13 +140,13 @@ def monthly_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of every product in the one-seventh sample."""
-    return products.product_stats(hash_sample(valid_reviews(spark, data_dir)))
+    """The statistics of every product, over all its reviews."""
+    return products.product_stats(valid_reviews(spark, data_dir), count="review_count")
 
 
 def filter_min_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of the products with at least twenty sampled reviews."""
-    return products.filter_min_reviews(product_stats(spark, data_dir))
+    """The statistics of the products with at least twenty reviews."""
+    return products.filter_min_reviews(product_stats(spark, data_dir), count="review_count")
 
 
 def top_products_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT *
 FROM {product_stats}
-WHERE sample_review_count >= 20
+WHERE review_count >= 20

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import sort_by_key, sort_by_sentiment
-from starsift.reports import customers, helpfulness, overview, products, samples, trends, verified
+from starsift.reports import customers, helpfulness, overview, products, queries, samples, trends, verified
 from starsift.sources.tables import register_reviews, valid_reviews
-from tests.support import assert_rows, clean_table, raw_table, review, rows_of
+from tests.support import assert_rows, clean_table, raw_table, review, rows_of, write_data_dir
 
 
 def test_the_standard_reports_add_up_to_the_valid_reviews(spark, sample_dir):
@@ -23,6 +23,19 @@ def test_the_standard_reports_add_up_to_the_valid_reviews(spark, sample_dir):
     assert labels == {"Positive": stars[4] + stars[5], "Neutral": stars[3], "Negative": stars[1] + stars[2]}
 
 
+def test_the_product_queries_count_every_valid_review(spark, tmp_path):
+    sizes = {"p1": 20, "p2": 19, "p3": 1}
+    reviews = [
+        review(review_id=f"{product}-{n}", product_id=product, helpful_votes=2, total_votes=4)
+        for product, size in sizes.items()
+        for n in range(size)
+    ]
+    data_dir = write_data_dir(tmp_path, reviews)
+    expected = [(product, "Alpha", size, 5.0, 2 * size, 0.5) for product, size in sizes.items()]
+    assert_rows(queries.product_stats(spark, data_dir), expected)
+    assert_rows(queries.filter_min_reviews(spark, data_dir), expected[:1])
+
+
 def test_percentages_divide_before_they_multiply(spark):
     reviews = clean_table(spark, [review(star_rating=4)] * 23 + [review(star_rating=1)] * 137)
     assert_rows(overview.rating_distribution(reviews), [(1, 137, 85.63), (4, 23, 14.37)], ordered=True)
