@@ -18,11 +18,15 @@ from starsift.functions.measures import (
     rounded_rating,
     sums,
 )
+from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import sort_by_key, sort_by_sentiment
+from starsift.operators.skew import shuffle_partitions
 
 # What each dimension of the cube adds to ``rolled_up`` when a row leaves it out.
 CUBE_DIMENSIONS = {"product_category": 4, "review_year": 2, "verified_purchase": 1}
 
+_ALL_ROLLED_UP = sum(CUBE_DIMENSIONS.values())
+
 
 def dataset_overview(df: DataFrame) -> DataFrame:
     """Describe the clean reviews in one row, with exact numbers of customers and products."""
@@ -50,12 +54,13 @@ def review_cube(df: DataFrame) -> DataFrame:
 
     ``rolled_up`` tells a dimension that is left out from one that is null; see ``CUBE_DIMENSIONS``.
 
-    A plain ``cube`` with a distinct count would shuffle every review eight times. Here each
-    customer's totals are brought together first, at most one row per cell of the result, and the
-    eight subsets are formed where they lie.
+    A plain ``cube`` with a distinct count would hold every customer in eight groups per review.
+    Here all measures, the customers too, are first made counts per cell of the three dimensions
+    that can simply be added up. Only those few cells are copied to the eight subsets.
     """
     totals = ("review_count", "rating_sum", "positive_count", "voted_count", "helpfulness_sum")
-    per_customer = df.groupBy("customer_id", "product_category", review_year(), "verified_purchase").agg(
+    dated = df.withColumn("review_year", review_year())
+    cells = dated.groupBy(*CUBE_DIMENSIONS).agg(
         *rating_totals(),
         F.count_if(is_positive()).alias("positive_count"),
         F.count("helpfulness_ratio").alias("voted_count"),
@@ -66,12 +71,10 @@ def review_cube(df: DataFrame) -> DataFrame:
         for name, bit in CUBE_DIMENSIONS.items()
     ]
     return (
-        per_customer.repartition("customer_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
-        .groupBy("customer_id", "rolled_up", *kept_dimensions)
-        .agg(*sums(*totals))
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums(*totals), F.count("customer_id").alias("unique_customers"))
+        cells.unionByName(_new_customers(dated), allowMissingColumns=True)
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(_ALL_ROLLED_UP))))
+        .groupBy("rolled_up", *kept_dimensions)
+        .agg(*sums(*totals), F.zeroifnull(F.sum(F.get("new_customers", "rolled_up"))).alias("unique_customers"))
         .select(
             "rolled_up",
             *CUBE_DIMENSIONS,
@@ -84,6 +87,34 @@ def review_cube(df: DataFrame) -> DataFrame:
     )
 
 
+def _new_customers(dated: DataFrame) -> DataFrame:
+    """Count each customer in just one cell of every group that they are in: ``new_customers``, by ``rolled_up``.
+
+    Among a customer's sorted cells, a group begins where its dimensions change. An order by two
+    dimensions serves that pair and the first of them alone, so three orders cover all subsets.
+    However many reviews a customer has, they come to at most one row per cell.
+    """
+    names = list(CUBE_DIMENSIONS)
+    begins = {0: F.lit(True)}
+    for outer, inner in zip(names, names[1:] + names[:1]):
+        own_cells = Window.partitionBy("customer_id").orderBy(outer, inner)
+        rolled_up, changed = _ALL_ROLLED_UP, F.row_number().over(own_cells) == 1
+        begins[rolled_up] = changed
+        for name in (outer, inner):
+            rolled_up -= CUBE_DIMENSIONS[name]
+            changed |= ~F.lag(name).over(own_cells).eqNullSafe(F.col(name))
+            begins[rolled_up] = changed
+    flags = {f"begins_{rolled_up}": begins[rolled_up] for rolled_up in sorted(begins)}
+    visits = filter_known_customer(dated).select("customer_id", *names).distinct()
+    # These rows compress so well that Spark, left to choose, would merge partitions beyond what sorts in memory.
+    return (
+        visits.repartition(shuffle_partitions(dated.sparkSession), "customer_id")
+        .withColumns(flags)
+        .groupBy(*names)
+        .agg(F.array(*map(F.count_if, flags)).alias("new_customers"))
+    )
+
+
 def _shares(df: DataFrame, key: str) -> DataFrame:
     """Count by a key with at most five values; their total comes from the same pass."""
     total = F.sum("count").over(Window.partitionBy())

@@ -54,6 +54,11 @@ def test_the_ways_of_counting_duplicates_are_totalled_together(plan_of):
     assert "Join" not in plan and plan.count("hashpartitioning(star_rating") == 1
 
 
+def test_the_cube_copies_cells_to_its_subsets_and_not_customers(plan_of):
+    copied = re.findall(r"\) (?:Generate|Expand).*\nInput.*", plan_of("review_cube"))
+    assert copied and not any("customer_id" in step for step in copied)
+
+
 @pytest.mark.parametrize("name", ["top_products_sample", "top_products_full"])
 def test_top_lists_do_not_sort_all_products(plan_of, name):
     plan = plan_of(name)
