@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import clamp, mean_from_totals, rating_totals, sums
+from starsift.functions.measures import clamp, mean_from_totals, rating_totals, rounded, sums
 from starsift.models.holdout import HOLDOUT_START, split_by_date
 from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.skew import HotKeys
@@ -38,11 +38,15 @@ _SAVED = {
 
 @dataclass(frozen=True)
 class RatingModel:
-    """The overall mean, null without training reviews, and tables with ``product_offset`` and ``customer_offset``."""
+    """The overall mean, null without training reviews, and tables with ``product_offset`` and ``customer_offset``.
+
+    A model that was just fitted also has ``opinions``, the rating totals per known customer and product.
+    """
 
     mean: float | None
     products: DataFrame
     customers: DataFrame
+    opinions: DataFrame | None = None
 
     def save(self, path: str) -> None:
         """Write the model as three Parquet tables under ``path``."""
@@ -66,7 +70,7 @@ class RatingModel:
     def expected_rating(self) -> Column:
         """Give the rating, from 1 to 5, for a row with both offsets. A missing offset counts as 0."""
         offset = F.zeroifnull("product_offset") + F.zeroifnull("customer_offset")
-        return clamp(F.round(offset + F.lit(self.mean), 4), MIN_RATING, MAX_RATING)
+        return clamp(rounded(offset + F.lit(self.mean), 4), MIN_RATING, MAX_RATING)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a ``customer_id`` and a ``product_id``, known or not."""
@@ -137,7 +141,8 @@ def fit_rating_model(df: DataFrame, damping: float = 4.0, tolerance: float = 0.1
         F.col("solution").alias("product_offset"),
     )
     explained = hot_products.join(authored, products.select("product_id", "product_offset"))
-    return RatingModel(totals["mean"], products, customer_offsets(explained, excess - count * F.col("product_offset")))
+    customers = customer_offsets(explained, excess - count * F.col("product_offset"))
+    return RatingModel(totals["mean"], products, customers, authored)
 
 
 def _product_system(pairs: DataFrame, hot_customers: HotKeys, damping: float) -> DataFrame:

@@ -7,30 +7,38 @@ The lists are the exact leaders by that score, although far from every pair is s
 stand by merit on *shelves*, one per category and one for all. As no bonus is negative, a leader
 must be among the customer's first unreviewed products on the shelf of a category that they like,
 or on the shelf for all.
+
+Those candidates are not shuffled as rows. Each is a *ticket*, one whole number that sorts by score
+and then by rank on the shelf for all, so a customer's list is the start of one short sorted array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import commonest, mean_from_totals, rating_totals
+from starsift.functions.measures import commonest, mean_from_totals
 from starsift.models.ratings import RatingModel, fit_rating_model
-from starsift.operators.cleaning import filter_known_customer
 from starsift.operators.ranking import top_per_group, with_running_total
-from starsift.operators.skew import salted_join
+from starsift.operators.skew import KeySet, partitions_for, salted_join
 from starsift.schema import MAX_RATING, NEUTRAL_RATING
-from starsift.session import run_together
-from starsift.sources.workspace import materialize, materialize_counted
+from starsift.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # The most, in stars, that a liking for its category can add to a product's score.
 CATEGORY_BONUS = 0.75
 # Stars per unit of the logarithm of a product's reviews. Of two good products, the better known is likelier taken up.
 POPULARITY_BONUS = 0.05
+# The most products that are sent to every executor.
+BROADCAST_PRODUCTS = 500_000
 
 _ALL = "all"
 # Most products tie in merit with many others. A hash of the id divides each tie into this many chunks.
 _LOTS = 1024
+# A shelf's first so many products are its *front*. The bits of one number tell which of them a customer has reviewed.
+_FRONT = 64
+# A ticket's low bits hold the rank on the shelf for all, and those above them the negated score in thousandths.
+_RANK_BITS = 40
+_OWN_SHELF = ["customer_id", "shelf"]
 
 
 def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
@@ -40,28 +48,44 @@ def product_recommendations(df: DataFrame, k: int = 10) -> DataFrame:
     main ``reason``. A category earns a bonus only if the customer's mean rating in it is above 3,
     and more with each product that shows so. Needs ``product_category``.
     """
-    all_opinions = filter_known_customer(df).groupBy("customer_id", "product_id").agg(*rating_totals())
-    model, (opinions, opinion_count) = run_together(
-        df.sparkSession, lambda: fit_rating_model(df), lambda: materialize_counted(all_opinions, "opinions")
+    model = fit_rating_model(df)
+    in_front, looks_deeper = F.col("rank") <= _FRONT, F.bit_count("taken") + k > _FRONT
+    merits = materialize(product_merits(df, model), "merits")
+    shelves, stocked = materialize_measured(_shelves(merits), "shelves", in_front=F.count_if(in_front))
+    tastes, counted = materialize_measured(
+        _tastes(_reviewed(model.opinions, shelves)), "tastes", rows=F.count("*"), deeper=F.count_if(looks_deeper)
     )
-    shelves = materialize(_shelves(product_merits(df, model)), "shelves")
-    ranks = shelves.select("product_id", "shelf", "rank")
-    placed = salted_join(opinions, ranks, ["product_id"], row_count=opinion_count)
-    places, place_count = materialize_counted(_first_free_places(*materialize_counted(placed, "reviewed"), k), "places")
-
-    scored = (
-        salted_join(places, shelves, ["shelf", "rank"], row_count=place_count)
-        .groupBy("customer_id", "product_id", "product_offset", "merit", "lot")
-        .agg(F.max("bonus").alias("bonus"))
-        .withColumn("score", F.rint((F.col("merit") + F.col("bonus")) * 1000) / 1000)
+
+    offered, offered_count = shelves.where(in_front), stocked["in_front"]
+    fronts = offered.groupBy("shelf").agg(F.sort_array(F.collect_list("ticket")).alias("front"))
+    served = tastes.where(~looks_deeper).withColumn("tickets", F.lit(None).cast("array<long>"))
+    # Whoever has fewer than k products left at a front is served from the whole shelf.
+    if counted["deeper"]:
+        unserved = tastes.where(looks_deeper)
+        opinions = KeySet(unserved.select("customer_id"), counted["deeper"]).filter(model.opinions, has_hot_keys=True)
+        places = _first_free_places(*materialize_counted(_reviewed(opinions, shelves), "reviewed"), unserved, k)
+        places, place_count = materialize_counted(places, "places")
+        found = materialize(salted_join(places, shelves, ["shelf", "rank"], row_count=place_count), "deep-products")
+        tickets = found.groupBy(*_OWN_SHELF, "bonus").agg(F.collect_list("ticket").alias("tickets"))
+        served = served.unionByName(tickets, allowMissingColumns=True)
+        offered, offered_count = offered.unionByName(found.select(*offered.columns)), offered_count + place_count
+
+    # The rows are brought together while they are narrow, before they get their tickets.
+    served = served.repartition(partitions_for(df.sparkSession, counted["rows"]), "customer_id")
+    lists = _leaders(_look_up(served.sortWithinPartitions("customer_id"), fronts, "shelf", offered_count), k)
+    # A plain explode would have every list built again for its filter. Empty lists drop out at the last join.
+    picks = (
+        lists.join(model.customers, "customer_id", "left")
+        .select("customer_id", "customer_offset", F.posexplode_outer("picks").alias("place", "pick"))
+        .withColumn("overall_rank", F.pmod("pick", 1 << _RANK_BITS))
     )
-    order = [F.desc("score"), F.desc("merit"), "lot", "product_id"]
-    reason = F.when(F.col("bonus") > 0, "favourite_category").otherwise("top_rated").alias("reason")
-    predicted = model.expected_rating().alias("predicted_rating")
-    return (
-        top_per_group(scored, ["customer_id"], order, k)
-        .join(model.customers, "customer_id", "left")
-        .select("customer_id", "position", "product_id", predicted, "score", reason)
+    return _look_up(picks, offered.drop("shelf", "rank").distinct(), "overall_rank", offered_count).select(
+        "customer_id",
+        (F.col("place") + 1).alias("position"),
+        "product_id",
+        model.expected_rating().alias("predicted_rating"),
+        (-F.shiftright("pick", _RANK_BITS) / 1000).alias("score"),
+        F.when(F.col("pick") < F.col("ticket"), "favourite_category").otherwise("top_rated").alias("reason"),
     )
 
 
@@ -81,37 +105,86 @@ def product_merits(df: DataFrame, model: RatingModel) -> DataFrame:
 
 
 def _shelves(products: DataFrame) -> DataFrame:
-    """Put each product on its shelves, with a ``rank`` from 1 by merit on each."""
+    """Put each product on its shelves, with a ``rank`` from 1 by merit on each and its ``ticket`` before any bonus."""
     shelf = F.explode(F.array_compact(F.array(F.lit(_ALL), F.concat(F.lit("category "), "product_category"))))
     chunks = {"demerit": -F.col("merit"), "lot": F.pmod(F.xxhash64("product_id"), _LOTS)}
     shelved = products.withColumn("shelf", shelf).withColumns(chunks)
     ranked = with_running_total(shelved, ["shelf"], list(chunks), ["product_id"], F.lit(1))
-    return ranked.select("shelf", F.col("running_total").alias("rank"), "product_id", "product_offset", "merit", "lot")
+    rank = F.col("running_total")
+    overall_rank = F.max(F.when(F.col("shelf") == _ALL, rank)).over(Window.partitionBy("product_id"))
+    ticket = F.shiftleft(F.rint(1000 * F.col("demerit")).cast("long"), _RANK_BITS) + F.col("overall_rank")
+    return ranked.withColumn("overall_rank", overall_rank).select(
+        "shelf", rank.alias("rank"), "product_id", "product_offset", "overall_rank", ticket.alias("ticket")
+    )
 
 
-def _first_free_places(reviewed: DataFrame, row_count: int, k: int) -> DataFrame:
-    """Give the ranks of a customer's first ``k`` unreviewed products on each shelf that matters, and its ``bonus``.
+def _reviewed(opinions: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Give each opinion once per ``shelf`` of its product, with the product's ``rank`` there."""
+    return salted_join(opinions, shelves.select("product_id", "shelf", "rank"), ["product_id"])
 
-    Each of those lies at most ``k`` ranks behind the top or behind a product that they did review,
-    and no further down than ``k`` plus the number of their products on the shelf.
+
+def _tastes(reviewed: DataFrame) -> DataFrame:
+    """Give the shelves that matter to each customer, with their ``bonus`` in thousandths of a star.
+
+    ``reach`` counts the products that they have reviewed there, and ``taken`` marks those at the front.
     """
-    own_shelf = ["customer_id", "shelf"]
     # Opinions are added up in whole thousandths, so that the sum does not depend on row order.
     opinion = F.rint(1000 * (mean_from_totals() - NEUTRAL_RATING) / (MAX_RATING - NEUTRAL_RATING))
-    liking = F.rint(CATEGORY_BONUS * F.sum(opinion) / (F.count("*") + 1)) / 1000
-    tastes = (
-        reviewed.groupBy(*own_shelf)
-        .agg(F.count("*").alias("reach"), F.when(F.col("shelf") == _ALL, 0).otherwise(liking).alias("bonus"))
+    liking = F.rint(CATEGORY_BONUS * F.sum(opinion) / (F.count("*") + 1)).cast("long")
+    mark = F.expr(f"IF(rank <= {_FRONT}, shiftleft(1L, int(rank) - 1), 0L)")
+    return (
+        reviewed.groupBy(*_OWN_SHELF)
+        .agg(
+            F.count("*").alias("reach"),
+            F.when(F.col("shelf") == _ALL, 0).otherwise(liking).alias("bonus"),
+            F.bit_or(mark).alias("taken"),
+        )
         .where((F.col("shelf") == _ALL) | (F.col("bonus") > 0))
     )
-    taken = salted_join(reviewed.select(*own_shelf, "rank"), tastes, own_shelf, row_count=row_count)
+
+
+def _first_free_places(reviewed: DataFrame, row_count: int, tastes: DataFrame, k: int) -> DataFrame:
+    """Give the ranks of a customer's first ``k`` unreviewed products on each shelf in ``tastes``, and its ``bonus``.
+
+    Each of those lies at most ``k`` ranks behind the top or behind a product that they did review,
+    and no further down than ``k`` plus the number of their products on the shelf.
+    """
+    taken = salted_join(reviewed.select(*_OWN_SHELF, "rank"), tastes, _OWN_SHELF, row_count=row_count)
     last_needed = F.col("reach") + k
     behind = F.posexplode(F.sequence("rank", F.least(F.col("rank") + k, last_needed))).alias("distance", "rank")
     free = (
         taken.where(F.col("rank") <= last_needed)
         .unionByName(tastes.withColumn("rank", F.lit(0)))
-        .select(*own_shelf, "bonus", behind)
-        .groupBy(*own_shelf, "bonus", "rank")
+        .select(*_OWN_SHELF, "bonus", behind)
+        .groupBy(*_OWN_SHELF, "bonus", "rank")
         .agg(F.min("distance").alias("distance"))
     )
-    return free.where(F.col("distance") > 0).drop("distance")
+    return top_per_group(free.where(F.col("distance") > 0), _OWN_SHELF, ["rank"], k).drop("distance", "position")
+
+
+def _leaders(served: DataFrame, k: int) -> DataFrame:
+    """Give each customer's ``picks``: the best ``k`` tickets of their shelves, each with its bonus, in order.
+
+    A shelf that brings no ``tickets`` takes the first ``k`` of its ``front`` that are not ``taken``.
+    """
+    free = F.filter(F.slice("front", 1, F.bit_count("taken") + k), lambda _, place: F.bit_get("taken", place) == 0)
+    raised = F.transform("tickets", lambda ticket: ticket - F.shiftleft("bonus", _RANK_BITS))
+    # A window passes over the sorted rows once, where a grouping would sort them again with all their tickets.
+    own_rows = Window.partitionBy("customer_id").orderBy("customer_id")
+    all_own_rows = own_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = served.withColumn("tickets", F.coalesce("tickets", F.slice(free, 1, k))).select(
+        "customer_id",
+        F.row_number().over(own_rows).alias("row"),
+        F.collect_list(raised).over(all_own_rows).alias("raised"),
+        F.collect_list(F.when(F.col("bonus") > 0, F.col("tickets"))).over(all_own_rows).alias("outdone"),
+    )
+    # A product of a liked category may also have come from the shelf for all, without its bonus.
+    picks = F.slice(F.sort_array(F.array_except(F.flatten("raised"), F.flatten("outdone"))), 1, k)
+    return gathered.where(F.col("row") == 1).select("customer_id", picks.alias("picks"))
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, product_count: int) -> DataFrame:
+    """Join ``rows`` to a ``table`` about at most ``product_count`` products, without a shuffle if those are few."""
+    if product_count <= BROADCAST_PRODUCTS:
+        return rows.join(F.broadcast(table), key)
+    return salted_join(rows, table, [key])
