@@ -11,7 +11,7 @@ thereby put together again, while a small, distinct one keeps a topic of its own
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,11 @@ _HALF_EVIDENCE = 5
 # A word far less telling than a topic's best one would only pad its name.
 _MIN_TELLING = 0.05
 _MEASURED = ("star_rating", "helpfulness_ratio")
+# So many reviews are scored at once; their scores then stay in the processor's cache.
+_SCORED_TOGETHER = 1024
+
+# From the slots of a batch of reviews to each one's cluster, or null.
+_Assignment = Callable[[pa.Array], pa.Array]
 
 
 def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed: int = 0) -> DataFrame:
@@ -47,20 +52,20 @@ def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed:
     no other review has, make a row whose ``topic`` is null. Needs ``review_headline``,
     ``review_body`` and ``product_category``.
     """
-    words = F.array_except(tokens(review_text()), F.lit(StopWordsRemover.loadDefaultStopWords("english")))
     category = F.pmod(F.hash("product_category"), _CATEGORY_SLOTS).alias("category")
-    worded = df.select(words.alias("words"), category, *_MEASURED)
+    worded = df.select(_content_words(review_text()).alias("words"), category, *_MEASURED)
     documents, total = materialize_counted(worded.withColumn("slots", F.transform("words", _slot)), "review-words")
     slot_weights = materialize(_slot_weights(documents), "word-weights")
     weights, known = np.zeros(WORD_SLOTS, np.float32), slot_weights.toArrow()
     weights[known["slot"].to_numpy()] = known["weight"].to_numpy()
 
-    assign = _first_clusters(weights, topics * CLUSTERS_PER_TOPIC, seed)
+    clusters = topics * CLUSTERS_PER_TOPIC
+    assign = _first_clusters(weights, clusters, seed)
     for step in range(2 * TRAINING_STEPS):
-        centres = _centres(documents, assign, weights)
+        centres = _centres(documents, assign, clusters, weights)
         assign = _nearest_cluster(_merge_alike(centres, topics) if step == TRAINING_STEPS else centres, weights)
 
-    assigned = documents.withColumn("topic", assign("slots"))
+    assigned = documents.withColumn("topic", F.arrow_udf(assign, "int")("slots"))
     report = assigned.groupBy("topic").agg(
         review_count(),
         (F.count("*") / total).alias("review_share"),
@@ -72,6 +77,12 @@ def review_topics(df: DataFrame, topics: int = TOPICS, top_words: int = 8, seed:
     return materialize(named, "topics").orderBy(F.desc("review_count"), "topic")
 
 
+def _content_words(text: Column) -> Column:
+    """List a text's distinct words without the stop words, which ``array_except`` would hash anew for every text."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.array_distinct(F.filter(tokens(text), lambda word: ~word.isin(stop_words)))
+
+
 def _slot(word: Column) -> Column:
     return F.pmod(F.hash(word), WORD_SLOTS)
 
@@ -94,13 +105,12 @@ def _slot_weights(documents: DataFrame) -> DataFrame:
     return counts.groupBy("slot").agg(weight.alias("weight"))
 
 
-def _first_clusters(weights: np.ndarray, clusters: int, seed: int) -> Callable[[str], Column]:
+def _first_clusters(weights: np.ndarray, clusters: int, seed: int) -> _Assignment:
     """Make the start: a review follows the word that wins a weighted draw, which is the same in every review."""
     random = np.random.RandomState(seed)
     draws = (weights**2 / random.exponential(size=len(weights))).astype(np.float32)
     homes = random.randint(clusters, size=len(weights), dtype=np.int32)
 
-    @F.arrow_udf("int")
     def first_cluster(slots: pa.Array) -> pa.Array:
         flat, rows = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
         best, chosen = np.zeros(len(slots), np.float32), np.zeros(len(slots), np.int32)
@@ -111,30 +121,54 @@ def _first_clusters(weights: np.ndarray, clusters: int, seed: int) -> Callable[[
     return first_cluster
 
 
-def _nearest_cluster(centres: np.ndarray, weights: np.ndarray) -> Callable[[str], Column]:
-    """Make the function from a review's slots to the centre with the greatest cosine; null if it shares no word."""
+def _nearest_cluster(centres: np.ndarray, weights: np.ndarray) -> _Assignment:
+    """Make the function from a review's slots to the centre with the greatest cosine; null if it shares no word.
+
+    Votes are added for all clusters at once: those of all first words, of all second ones and so on.
+    The reviews are taken longest first, so those that still have a word are always the leading ones.
+    """
     used = np.flatnonzero(weights)
-    votes = _unit(centres)[:, used] * weights[used]
+    # One row per slot in use, and a last one of zeros for all others. Without centres, nothing gets a vote.
+    votes = np.zeros((len(used) + 1, max(len(centres), 1)), np.float32)
+    votes[:-1, : len(centres)] = (_unit(centres)[:, used] * weights[used]).T
+    vote_rows = np.full(WORD_SLOTS, len(used), np.int32)
+    vote_rows[used] = np.arange(len(used))
 
-    @F.arrow_udf("int")
     def nearest_cluster(slots: pa.Array) -> pa.Array:
-        flat, rows = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
-        best, chosen, by_slot = np.zeros(len(slots)), np.zeros(len(slots), np.int32), np.zeros(WORD_SLOTS)
-        for cluster, own_votes in enumerate(votes):
-            by_slot[used] = own_votes
-            score = np.bincount(rows, by_slot[flat], len(slots))
-            chosen[score > best] = cluster
-            best = np.maximum(best, score)
+        flat, lengths = vote_rows[slots.flatten().to_numpy()], slots.value_lengths().to_numpy()
+        starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)
+        best, chosen = np.zeros(len(slots)), np.zeros(len(slots), np.int32)
+        for first in range(0, len(slots), _SCORED_TOGETHER):
+            rows = longest_first[first : first + _SCORED_TOGETHER]
+            scores, own_starts = np.zeros((len(rows), votes.shape[1])), starts[rows]
+            for place, left in enumerate(np.searchsorted(-lengths[rows], -np.arange(lengths[rows[0]]))):
+                scores[:left] += votes.take(flat[own_starts[:left] + place], axis=0)
+            chosen[rows] = scores.argmax(axis=1)
+            best[rows] = scores[np.arange(len(rows)), chosen[rows]]
         return pa.array(chosen, mask=best == 0)
 
     return nearest_cluster
 
 
-def _centres(documents: DataFrame, assign: Callable[[str], Column], weights: np.ndarray) -> np.ndarray:
-    """Add up the weighted words of each cluster that has reviews. At most one count per cluster and slot comes back."""
-    assigned = documents.select(assign("slots").alias("cluster"), "slots")
-    counts = assigned.select("cluster", F.explode("slots").alias("slot")).groupBy("cluster", "slot").count().toArrow()
-    cluster, slot, count = (column.to_numpy() for column in counts.drop_null().columns)
+def _centres(documents: DataFrame, assign: _Assignment, clusters: int, weights: np.ndarray) -> np.ndarray:
+    """Add up the weighted words of each cluster that has reviews. At most one count per cluster and slot comes back.
+
+    A task counts the words of its reviews as it assigns them, so no word becomes a row of its own.
+    """
+
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(clusters * WORD_SLOTS, np.int64)
+        for batch in batches:
+            chosen = assign(batch["slots"])
+            slots, homes = batch["slots"].filter(chosen.is_valid()), chosen.drop_null().to_numpy().astype(np.int64)
+            cells = np.repeat(homes * WORD_SLOTS, slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
+            np.add.at(counts, cells, 1)
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch([*np.divmod(filled, WORD_SLOTS), counts[filled]], ["cluster", "slot", "count"])
+
+    by_task = documents.select("slots").mapInArrow(count_slots, "cluster long, slot long, count long")
+    totals = by_task.groupBy("cluster", "slot").sum("count").toArrow()
+    cluster, slot, count = (column.to_numpy() for column in totals.columns)
     present, row = np.unique(cluster, return_inverse=True)
     centres = np.zeros((len(present), WORD_SLOTS), np.float32)
     centres[row, slot] = count * weights[slot]
