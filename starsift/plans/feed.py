refresh_monthly_trend: prepare a backlog once, not every week

Symptom: Catching up on eight weeks of changes read 24.7 million rows for 2 million reviews and 250,000 changes.
Evidence: Every week scanned all 1.92 million starting reviews, and ran its own jobs to choose their buckets and to find the latest logged week.
Fix: Do that once per run. The starting reviews that the backlog names go to a narrow scratch table, which each week searches instead. Keys are still broadcast in portions, and each week is still merged and committed on its own. merge_review_feed shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 834 s, shuffle 2.95 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 1.68 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4483 -> 3723 s, shuffle 20.03 -> 11.98 GB, spill 0.00 -> 0.00 GB, read 44.81 -> 13.53 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1061 -> 866 s, shuffle 2.85 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 1.63 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,9 @@ arrives. The outcome therefore depends neither on batch boundaries nor on repeat
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +42,52 @@ RESTATEMENTS = ReportTable(
 # What totals over the current reviews are made from.
 CONTRIBUTION = ("product_id", "review_date", "star_rating", "helpful_votes")
 
+# The columns of a stored review that tell whether a change wins over it, and what is then taken back.
+_PRIOR_STATES = replace(
+    REVIEW_STATES,
+    schema="review_id string, change_id bigint, changed_at timestamp, deleted boolean, "
+    "product_id string, review_date date, star_rating int, helpful_votes int",
+)
+
 _START = "start"
 _EPOCH = date(1970, 1, 1)
 _DAYS_TO_FIRST_MONDAY = 4
 
 
-def apply_by_period(store: Store, feed: DataFrame, apply: Callable[[Store, Batch], object], days: int = 7) -> None:
+def apply_by_period(
+    store: Store,
+    feed: DataFrame,
+    apply: Callable[[Store, Batch], object],
+    days: int = 7,
+    searched: KeyedTable | None = None,
+) -> None:
     """Apply a stored feed in order of arrival, with one commit per period of ``days`` UTC days.
 
     Weeks start on Mondays. A period is skipped if the store has it already, and applied anew if its
     rows have changed, so the same call serves for a first run, a restart and catching up.
+
+    ``searched`` is a table in which ``apply`` looks up each batch's keys. If several periods are
+    due, its large first batch is read once for all of them, and they share the excerpt.
     """
     day = time_slot("received_at", SECONDS_PER_DAY)
     period = day - F.pmod(day - _DAYS_TO_FIRST_MONDAY, days)
     periods = feed.groupBy(period).agg(F.count("*"), F.sum(F.hash("change_id"))).collect()
+    due = []
     for first, size, checksum in sorted(periods):
-        first_day = _EPOCH + timedelta(first)
-        label = f"{first_day}_{days}-days_{size}-rows_{checksum:x}"
+        label = f"{_EPOCH + timedelta(first)}_{days}-days_{size}-rows_{checksum:x}"
         if not store.has(label):
-            begin, end = (F.timestamp_seconds(F.lit(bound * SECONDS_PER_DAY)) for bound in (first, first + days))
-            rows = feed.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
-            apply(store, Batch(rows, size, first_day))
-            store.commit(label)
+            due.append((first, size, label))
+
+    excerpt = None
+    if searched and len(due) > 1:
+        firsts, sizes, _ = zip(*due)
+        backlog = Batch(_received(feed, firsts[0], firsts[-1] + days).where(period.isin(*firsts)), sum(sizes))
+        # The keys go out in portions the size of one period, however many periods have piled up.
+        excerpt = searched.excerpt(store, backlog.keys(searched.key[0]), keys_per_run=max(sizes))
+
+    for first, size, label in due:
+        apply(store, Batch(_received(feed, first, first + days), size, _EPOCH + timedelta(first), excerpt))
+        store.commit(label)
 
 
 def merge_changes(store: Store, batch: Batch) -> DataFrame:
@@ -74,7 +100,7 @@ def merge_changes(store: Store, batch: Batch) -> DataFrame:
     changes = usable_changes(batch.rows)
     content = [name for name in changes.columns if name not in ("review_id", *order)]
     arrived = changes.select("review_id", F.struct(F.struct(*order).alias("order"), *content).alias("new"))
-    stored = REVIEW_STATES.versions(store, batch.keys("review_id")).select(
+    stored = _PRIOR_STATES.versions(store, batch.keys("review_id"), batch.excerpt).select(
         "review_id", F.struct(F.struct(*order).alias("order"), _contribution(-1).alias("replaced")).alias("old")
     )
     winners = (
@@ -104,7 +130,7 @@ def merge_review_feed(reviews: DataFrame, feed: DataFrame, store_dir: str, days:
         _write_starting_reviews(store, reviews)
         FEED_QUARANTINE.write(store, FEED_QUARANTINE.read(store), 0)
         store.commit(_START)
-    apply_by_period(store, feed, _merge_and_quarantine, days)
+    apply_by_period(store, feed, _merge_and_quarantine, days, searched=_PRIOR_STATES)
     return store
 
 
@@ -121,12 +147,14 @@ def refresh_monthly_trend(reviews: DataFrame, feed: DataFrame, store_dir: str) -
     turn up for a week before the latest are logged under the latest, in which they took effect.
     Read the results with :func:`stored_trend` and ``RESTATEMENTS``.
     """
-    store = Store(reviews.sparkSession, store_dir)
-    if not store.has(_START):
+    store, latest_week = Store(reviews.sparkSession, store_dir), None
+    if store.has(_START):
+        latest_week = MONTHLY_TOTALS.read(store).agg(F.max("week_start").cast("string")).first()[0]
+    else:
         MONTHLY_TOTALS.write(store, monthly_totals(_write_starting_reviews(store, reviews)))
         RESTATEMENTS.write(store, RESTATEMENTS.read(store))
         store.commit(_START)
-    apply_by_period(store, feed, _restate_months)
+    apply_by_period(store, feed, partial(_restate_months, latest_week=latest_week), searched=_PRIOR_STATES)
     return store
 
 
@@ -136,6 +164,11 @@ def stored_trend(store: Store) -> DataFrame:
     return trend_from_totals(totals.where(F.col("review_count") > 0))
 
 
+def _received(feed: DataFrame, from_day: int, until_day: int) -> DataFrame:
+    begin, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (from_day, until_day))
+    return feed.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
+
+
 def _contribution(sign: int) -> Column:
     return F.when(~F.col("deleted"), F.struct(*CONTRIBUTION, F.lit(sign).alias("sign")))
 
@@ -157,15 +190,15 @@ def _merge_and_quarantine(store: Store, batch: Batch) -> None:
     )
 
 
-def _restate_months(store: Store, batch: Batch) -> None:
+def _restate_months(store: Store, batch: Batch, latest_week: str | None) -> None:
+    """Apply a week, and log it no earlier than under the ``latest_week`` that the store had before this run."""
     corrections = merge_changes(store, batch).select(
         month_number().alias("month"),
         F.col("sign").alias("review_count"),
         (F.col("sign") * F.col("star_rating")).alias("rating_sum"),
     )
     totals = MONTHLY_TOTALS.read(store)
-    latest = totals.agg(F.max("week_start").cast("string")).first()[0]
-    week = F.lit(max(batch.first_day.isoformat(), latest or "")).cast("date")
+    week = F.lit(max(batch.first_day.isoformat(), latest_week or "")).cast("date")
     is_resumed = F.col("week_start") == week
     before = totals.select(
         month_number(F.to_date("year_month")).alias("month"),

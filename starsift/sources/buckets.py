@@ -7,6 +7,7 @@ A table that fits in one bucket is stored as plain files.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -49,16 +50,18 @@ def read_bucketed(spark: SparkSession, paths: Sequence[str], schema: str) -> Dat
     return spark.read.schema(schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
 
 
-def find_bucketed(paths: Sequence[str], schema: str, wanted: KeySet, has_hot_keys: bool = False) -> DataFrame:
+def find_bucketed(
+    paths: Sequence[str], schema: str, wanted: KeySet, has_hot_keys: bool = False, keys_per_run: float = math.inf
+) -> DataFrame:
     """Give the rows of some tables that have one of the ``wanted`` values in the column that they are bucketed by.
 
-    A table of several buckets is never shuffled: if the keys are too many for one broadcast, they
-    are sent out for one run of buckets after another.
+    A table of several buckets is never shuffled: if the keys are too many for one broadcast, or more
+    than ``keys_per_run``, they are sent out for one run of buckets after another.
     """
     spark = wanted.keys.sparkSession
     layouts = {path: [name for name in list_names(spark, path) if name.startswith(_LAYOUT)] for path in paths}
     plain = wanted.filter(read_bucketed(spark, [path for path in paths if not layouts[path]], schema), has_hot_keys)
-    bucketed = (_find(join_path(path, name), schema, wanted) for path in paths for name in layouts[path])
+    bucketed = (_find(join_path(path, name), schema, wanted, keys_per_run) for path in paths for name in layouts[path])
     return reduce(DataFrame.unionByName, bucketed, plain)
 
 
@@ -66,7 +69,7 @@ def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), buckets).cast("int")
 
 
-def _find(folder: str, schema: str, wanted: KeySet) -> DataFrame:
+def _find(folder: str, schema: str, wanted: KeySet, keys_per_run: float) -> DataFrame:
     spark, (column,) = wanted.keys.sparkSession, wanted.keys.columns
     keys = wanted.keys.distinct().withColumn("bucket", _bucket(column, int(folder.rpartition(_LAYOUT)[2])))
     stored = set(list_names(spark, folder))
@@ -77,7 +80,7 @@ def _find(folder: str, schema: str, wanted: KeySet) -> DataFrame:
         own_keys = keys.where(F.col("bucket").isin(run)).drop("bucket")
         return KeySet(own_keys, sum(map(sizes.get, run))).filter(rows, has_hot_keys=True)
 
-    runs = list(_runs(sizes))
+    runs = list(_runs(sizes, min(keys_per_run, skew.BROADCAST_KEY_LIMIT)))
     if len(runs) == 1:
         return find_in(runs[0])
     keys, found = materialize(keys.orderBy("bucket"), "keys"), scratch_folder(spark, "found")
@@ -86,11 +89,11 @@ def _find(folder: str, schema: str, wanted: KeySet) -> DataFrame:
     return read_bucketed(spark, [found], schema)
 
 
-def _runs(sizes: dict[int, int]) -> Iterator[list[int]]:
+def _runs(sizes: dict[int, int], limit: float) -> Iterator[list[int]]:
     """Divide buckets into runs whose keys can be broadcast together."""
     run, total = [], 0
     for bucket, size in sorted(sizes.items()):
-        if run and total + size > skew.BROADCAST_KEY_LIMIT:
+        if run and total + size > limit:
             yield run
             run, total = [], 0
         run.append(bucket)

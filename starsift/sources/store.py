@@ -25,6 +25,7 @@ from starsift.operators.skew import KeySet
 from starsift.sources.buckets import find_bucketed, read_bucketed, write_bucketed
 from starsift.sources.filesystem import create_marker, folder_size, join_path, list_names, literal_path
 from starsift.sources.tables import empty_table, write_table
+from starsift.sources.workspace import scratch_folder
 
 # A table's batches are merged when there are this many, those merges after as many merges, and so on.
 MERGE_FAN_IN = 16
@@ -38,11 +39,15 @@ _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are applied in one commit. A period of the feed comes with its size and first day."""
+    """Rows that are applied in one commit. A period of the feed comes with its size and first day.
+
+    One of several periods may also bring a :meth:`KeyedTable.excerpt` that covers its keys.
+    """
 
     rows: DataFrame
     known_size: int | None = None
     first_day: date | None = None
+    excerpt: str | None = None
 
     @cached_property
     def size(self) -> int:
@@ -215,11 +220,26 @@ class KeyedTable(_Table):
         """Give the current rows that have one of the ``wanted`` values in the first key column."""
         return self._newest(self.versions(store, wanted)).drop("written_in")
 
-    def versions(self, store: Store, wanted: KeySet) -> DataFrame:
-        """Give the rows that match ``wanted``, current and superseded, with the batch they were ``written_in``."""
+    def versions(self, store: Store, wanted: KeySet, excerpt: str | None = None) -> DataFrame:
+        """Give the rows that match ``wanted``, current and superseded, with the batch they were ``written_in``.
+
+        An :meth:`excerpt` that covers ``wanted`` is searched in place of the first batch.
+        """
         layers = self._layers(store, store.batch_count - 1)
+        if excerpt:
+            layers[-1] = excerpt
         return find_bucketed(layers, f"{self.schema}, written_in int", wanted, has_hot_keys=len(self.key) > 1)
 
+    def excerpt(self, store: Store, wanted: KeySet, keys_per_run: int) -> str:
+        """Copy the committed first batch's rows that match ``wanted`` to a scratch folder, and name that folder.
+
+        The first batch never changes, so the copy serves all later lookups among these keys.
+        """
+        first, folder = self._folder(store, 0), scratch_folder(store.spark, "excerpt")
+        rows = find_bucketed([first], f"{self.schema}, written_in int", wanted, len(self.key) > 1, keys_per_run)
+        write_bucketed(rows, folder, self.key[0])
+        return folder
+
     def superseded(self, store: Store) -> list[str]:
         """List the folders that no new reader needs, for a retention job to remove."""
         current = self._layers(store, store.batch_count - 1)

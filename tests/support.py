@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,6 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.cleaning import clean_reviews
@@ -101,20 +102,29 @@ def stop_at_commit(nth: int, after_marker: bool = False) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+def rows_moved(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Give a list that, after the block, holds the rows that each of its stages shuffled or stored."""
-    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    return per_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Give a list that, after the block, holds the rows that each of its stages read from files."""
+    return per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def per_stage(spark: SparkSession, counter: Callable[[JavaObject], int]) -> Iterator[list[int]]:
+    """Give a list that, after the block, holds a counter of each of its stages."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+        counts.append(counter(context._jsc.sc().statusStore().lastStageAttempt(number)))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

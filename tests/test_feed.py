@@ -10,6 +10,8 @@ from starsift.definitions import definition
 from starsift.operators import skew
 from starsift.plans import feed, history
 from starsift.reports.trends import monthly_trend
+from starsift.sources import buckets
+from starsift.sources import store as store_module
 from starsift.sources.store import Store
 from starsift.sources.tables import review_feed, valid_reviews
 from tests.support import (
@@ -22,10 +24,33 @@ from tests.support import (
     feed_table,
     review,
     rows_of,
+    rows_read,
     stop_at_commit,
+    write_data_dir,
 )
 
 WEEK = 7 * 24 * 60
+STORED = 8000
+
+
+@pytest.fixture
+def backlog_dir(tmp_path, monkeypatch):
+    """Made-up reviews that fill several buckets, and four weeks of changes with nulls, repeats and late arrivals."""
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", STORED // 8)
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    reviews = [review(review_id=f"r{n}", review_date=f"2014-{n % 12 + 1}") for n in range(STORED)]
+    reviews += [review(review_id=None), review(review_id="r0", review_date="2015", product_title=None)] * 2
+    edits = [change(n, n // 50 * WEEK, review_id=f"r{n % 170}", star_rating=n % 4 + 1) for n in range(200)]
+    odd = [
+        change(200, 1, "delete", review_id="r900"),
+        change(201, 0, delay=3 * WEEK, review_id="r900"),
+        change(202, WEEK, review_id="r901", star_rating="x"),
+        change(203, 2 * WEEK, "delete", review_id="r901"),
+        change(204, WEEK, "delete", review_id=None),
+        change(205, 2 * WEEK, review_id=None),
+        change(206, 3 * WEEK, review_id="", product_title=None),
+    ]
+    return write_data_dir(tmp_path / "data", reviews, edits + odd * 2)
 
 
 def test_the_latest_change_decides_whenever_it_arrives(spark, tmp_path):
@@ -114,6 +139,27 @@ def test_half_a_week_and_then_all_of_it_leave_the_same_as_one_run(spark, tmp_pat
     assert_rows(feed.FEED_QUARANTINE.read(merged).select("change_id"), [(3,)])
 
 
+@pytest.mark.parametrize("job", [feed.refresh_monthly_trend, feed.merge_review_feed])
+def test_the_weeks_of_a_backlog_share_one_search_of_the_starting_reviews(spark, tmp_path, backlog_dir, job):
+    reviews, changes = valid_reviews(spark, backlog_dir), review_feed(spark, backlog_dir)
+    job(reviews, changes.limit(0), str(tmp_path / "store"))
+    with rows_read(spark) as read:
+        store = job(reviews, changes, str(tmp_path / "store"))
+    if job is feed.refresh_monthly_trend:
+        assert_matches_sql(feed.RESTATEMENTS.read(store), definition("refresh_monthly_trend"), backlog_dir)
+    assert_matches_sql(feed.current_reviews(store), definition("merge_review_feed"), backlog_dir)
+    assert STORED <= sum(read) < 2 * STORED
+
+
+def test_changes_for_earlier_weeks_are_logged_under_the_latest(spark, tmp_path):
+    start = clean_table(spark, [review(review_id=key) for key in "abcd"])
+    deletes = [change(week, week * WEEK, "delete", review_id=key) for week, key in enumerate("abcd")]
+    for changes in (deletes[2:3], deletes):
+        store = feed.refresh_monthly_trend(start, feed_table(spark, changes), str(tmp_path))
+    expected = [(date(2015, 9, 21), "2014-03", 4, 1, 5.0), (date(2015, 9, 28), "2014-03", 1, 0, None)]
+    assert_rows(feed.RESTATEMENTS.read(store), expected)
+
+
 def test_a_flood_of_changes_in_one_instant_is_numbered_across_tasks(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     store = history.update_version_history(feed_table(spark, [change(n, 0) for n in range(1, 401)]), str(tmp_path))
