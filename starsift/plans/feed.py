merge_review_feed: store the starting reviews in one shuffle

Symptom: Starting a store wrote all reviews twice and shuffled them twice.
Evidence: After deduplication, 1.92 million rows were stored only to be counted, then read back and shuffled again (139 MB) to reach their buckets.
Fix: Bucket the starting table by the hash that deduplication has already partitioned it by, so its tasks write the buckets directly. The number of buckets follows Spark's size estimate. Existing stores stay readable, and refresh_monthly_trend shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 895 s, shuffle 4.66 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.20 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4113 -> 3045 s, shuffle 28.27 -> 20.03 GB, spill 0.00 -> 0.00 GB, read 26.85 -> 13.83 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1062 -> 1026 s, shuffle 4.51 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.11 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -179,7 +179,8 @@ def _write_starting_reviews(store: Store, reviews: DataFrame) -> DataFrame:
         "changed_at": F.lit(None).cast("timestamp"),
         "deleted": F.lit(False),
     }
-    return REVIEW_STATES.write(store, deduplicate_reviews(reviews.select(*CLEAN_COLUMNS)).withColumns(untouched))
+    current = deduplicate_reviews(reviews.select(*CLEAN_COLUMNS))
+    return REVIEW_STATES.write(store, current.withColumns(untouched), grouped=True)
 
 
 def _merge_and_quarantine(store: Store, batch: Batch) -> None:

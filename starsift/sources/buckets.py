@@ -1,6 +1,7 @@
 """Parquet tables laid out by a hash of one column, so that a lookup reads only the buckets of its keys.
 
-    table/buckets=<how many>/bucket=<number>/
+    table/buckets=<how many>/bucket=<number>/       by xxhash64
+    table/partitions=<how many>/bucket=<number>/    by the hash with which Spark partitions a shuffle
 
 A table that fits in one bucket is stored as plain files.
 """
@@ -8,6 +9,7 @@ A table that fits in one bucket is stored as plain files.
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -16,29 +18,39 @@ from pyspark.sql import functions as F
 
 from starsift.operators import skew
 from starsift.operators.skew import KeySet
+from starsift.session import overriding
 from starsift.sources.filesystem import join_path, list_names, literal_path
 from starsift.sources.tables import empty_table, write_table
 from starsift.sources.workspace import materialize, materialize_counted, scratch_folder
 
 BUCKET_ROWS = 500_000
+# The size of a bucket whose rows are not counted.
+BUCKET_BYTES = 16 << 20
 # Beyond this many, buckets grow instead. It bounds the folders that are listed and the counts that are collected.
 MAX_BUCKETS = 1 << 16
 
-_LAYOUT = "buckets="
+_HASHES = {"buckets": F.xxhash64, "partitions": F.hash}
+# A task that was given several small partitions writes to this many buckets at once before it has to sort.
+_OPEN_FILES = 16
 
 
-def write_bucketed(rows: DataFrame, path: str, column: str, row_count: int | None = None) -> DataFrame:
+def write_bucketed(
+    rows: DataFrame, path: str, column: str, row_count: int | None = None, grouped: bool = False
+) -> DataFrame:
     """Write rows by bucket of ``column``, sorted within each, and return them as stored.
 
     ``row_count`` only sizes the buckets and may be rough. Without it the rows are stored and counted first.
+    Rows that have just been ``grouped`` by ``column`` are neither counted nor shuffled again.
     """
+    if grouped:
+        return _write_grouped(rows, path, column)
     if row_count is None:
         rows, row_count = materialize_counted(rows, "unbucketed")
     buckets = min(-(-row_count // BUCKET_ROWS), MAX_BUCKETS)
     if buckets <= 1:
         return write_table(rows, path)
     # Rebalancing splits the bucket of a hot key among tasks.
-    placed = rows.withColumn("bucket", _bucket(column, buckets)).hint("rebalance", "bucket")
+    placed = rows.withColumn("bucket", _bucket(column, "buckets", buckets)).hint("rebalance", "bucket")
     ordered = placed.withColumn("buckets", F.lit(buckets)).sortWithinPartitions("buckets", "bucket", column)
     return write_table(ordered, path, ["buckets", "bucket"]).select(*rows.columns)
 
@@ -59,19 +71,38 @@ def find_bucketed(
     than ``keys_per_run``, they are sent out for one run of buckets after another.
     """
     spark = wanted.keys.sparkSession
-    layouts = {path: [name for name in list_names(spark, path) if name.startswith(_LAYOUT)] for path in paths}
+    layouts = {path: [name for name in list_names(spark, path) if name.partition("=")[0] in _HASHES] for path in paths}
     plain = wanted.filter(read_bucketed(spark, [path for path in paths if not layouts[path]], schema), has_hot_keys)
     bucketed = (_find(join_path(path, name), schema, wanted, keys_per_run) for path in paths for name in layouts[path])
     return reduce(DataFrame.unionByName, bucketed, plain)
 
 
-def _bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), buckets).cast("int")
+def _bucket(column: str, layout: str, buckets: int) -> Column:
+    return F.pmod(_HASHES[layout](column), buckets).cast("int")
+
+
+def _write_grouped(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write rows from the partitions that they are in, with as many buckets as Spark's estimate of their size needs.
+
+    The number of buckets divides that of the shuffle partitions, so each partition of the grouping
+    lies in one bucket. Rows that are partitioned otherwise reach the right buckets too, in more files.
+    """
+    partitions = skew.shuffle_partitions(rows.sparkSession)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    needed = min(size // BUCKET_BYTES + 1, partitions, MAX_BUCKETS)
+    buckets = next(count for count in range(needed, partitions + 1) if partitions % count == 0)
+    if buckets == 1:
+        return write_table(rows, path)
+    layout = {"partitions": F.lit(buckets), "bucket": _bucket(column, "partitions", buckets)}
+    placed = rows.sortWithinPartitions(column).withColumns(layout)
+    with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}):
+        return write_table(placed, path, list(layout)).select(*rows.columns)
 
 
 def _find(folder: str, schema: str, wanted: KeySet, keys_per_run: float) -> DataFrame:
     spark, (column,) = wanted.keys.sparkSession, wanted.keys.columns
-    keys = wanted.keys.distinct().withColumn("bucket", _bucket(column, int(folder.rpartition(_LAYOUT)[2])))
+    layout, buckets = posixpath.basename(folder).split("=")
+    keys = wanted.keys.distinct().withColumn("bucket", _bucket(column, layout, int(buckets)))
     stored = set(list_names(spark, folder))
     sizes = {bucket: size for bucket, size in keys.groupBy("bucket").count().collect() if f"bucket={bucket}" in stored}
 

@@ -191,13 +191,14 @@ class KeyedTable(_Table):
 
     key: tuple[str, ...]
 
-    def write(self, store: Store, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    def write(self, store: Store, rows: DataFrame, row_count: int | None = None, grouped: bool = False) -> DataFrame:
         """Replace these keys' rows with the coming commit; return them as stored, with any further columns.
 
-        A rough ``row_count`` saves counting them.
+        A rough ``row_count`` saves counting them. So does ``grouped``, for the result of a grouping by the
+        first key column, which also needs no further shuffle.
         """
         number, numbered = store.batch_count, rows.withColumn("written_in", F.lit(store.batch_count))
-        stored = write_bucketed(numbered, self._folder(store, number), self.key[0], row_count)
+        stored = write_bucketed(numbered, self._folder(store, number), self.key[0], row_count, grouped)
         if _span(number) > 1:
             recent = [self._folder(store, number), *self._layers(store, number - 1, after=number - _span(number))]
             write_bucketed(self._newest(self._scan(store, recent)), self._folder(store, number, "merged"), self.key[0])

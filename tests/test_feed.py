@@ -23,6 +23,7 @@ from tests.support import (
     clean_table,
     feed_table,
     review,
+    rows_moved,
     rows_of,
     rows_read,
     stop_at_commit,
@@ -37,6 +38,7 @@ STORED = 8000
 def backlog_dir(tmp_path, monkeypatch):
     """Made-up reviews that fill several buckets, and four weeks of changes with nulls, repeats and late arrivals."""
     monkeypatch.setattr(buckets, "BUCKET_ROWS", STORED // 8)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
     monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     reviews = [review(review_id=f"r{n}", review_date=f"2014-{n % 12 + 1}") for n in range(STORED)]
     reviews += [review(review_id=None), review(review_id="r0", review_date="2015", product_title=None)] * 2
@@ -151,6 +153,18 @@ def test_the_weeks_of_a_backlog_share_one_search_of_the_starting_reviews(spark,
     assert STORED <= sum(read) < 2 * STORED
 
 
+def test_the_starting_reviews_are_read_shuffled_and_stored_once(spark, tmp_path, backlog_dir):
+    reviews, no_changes = valid_reviews(spark, backlog_dir), feed_table(spark, [])
+    with rows_read(spark) as read:
+        feed.merge_review_feed(reviews, no_changes, str(tmp_path / "first"))
+    with rows_moved(spark) as moved:
+        store = feed.merge_review_feed(reviews, no_changes, str(tmp_path / "second"))
+    stored = feed.current_reviews(store).drop("last_change_id")
+    assert_matches_sql(stored, definition("deduplicate_reviews"), backlog_dir)
+    assert sum(read) < 1.1 * STORED and sum(moved) == 2 * STORED
+    assert sorted(file.split("/")[-2] for file in stored.inputFiles()) == [f"bucket={n}" for n in range(8)]
+
+
 def test_changes_for_earlier_weeks_are_logged_under_the_latest(spark, tmp_path):
     start = clean_table(spark, [review(review_id=key) for key in "abcd"])
     deletes = [change(week, week * WEEK, "delete", review_id=key) for week, key in enumerate("abcd")]

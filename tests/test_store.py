@@ -125,3 +125,21 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_base(spark, large_s
         found = KEYED.lookup(large_store, Batch(spark.range(1, 1001).toDF("key")).keys("key"))
         assert_rows(found, [(key, -key) for key in range(1, 1001)])
     assert 0 < sum(moved) < 10_000
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_grouped_rows_are_found_in_their_bucket_under_other_settings(spark, tmp_path, monkeypatch, setting, scattered):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 4000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(1000).selectExpr("id % 500 AS key").groupBy("key").count().toDF("key", "value")
+    store = Store(spark, str(tmp_path))
+    stored = KEYED.write(store, rows.repartition(3) if scattered else rows, grouped=True)
+    store.commit("base")
+    assert len(stored.inputFiles()) == (3 * 4 if scattered else 8)
+
+    setting("spark.sql.shuffle.partitions", 5)
+    everything = KEYED.lookup(store, Batch(spark.range(1000).toDF("key")).keys("key"))
+    assert_rows(everything, [(key, 2) for key in range(500)])
+    found = KEYED.lookup(store, Batch(frame(spark, [(7, 0)])).keys("key"))
+    assert_rows(found, [(7, 2)])
+    assert len(found.inputFiles()) == len(stored.inputFiles()) / 4
