@@ -20,7 +20,7 @@ from starsift.operators.ranking import sort_by_key, sort_by_sentiment, sort_summ
 from starsift.operators.sampling import hash_bucket
 from starsift.reports.products import SAMPLE_COUNT, filter_min_reviews, most_reviewed_first
 from starsift.schema import MIN_VOTES, TOP_PRODUCTS
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import checkpoint, materialize
 
 _CELL = ("month", "star_rating", "verified_purchase", "is_voted")
 _PRODUCT = ("product_id", "product_title")
@@ -49,17 +49,21 @@ def standard_reports(df: DataFrame) -> dict[str, DataFrame]:
     positive = percentage(F.col("positive_count"), count).alias("positive_review_percent")
 
     labels = {"sentiment_label": sentiment_of(F.col("star_rating")), "year_month": month_label(F.col("month"))}
-    cells = totals.where(F.isnotnull("month")).withColumns(labels)
+    # The cells are set apart once, so that their five reports do not each scan the totals of all products.
+    cells = checkpoint(totals.where(F.isnotnull("month")).select(*_CELL, *_TOTALS)).withColumns(labels)
+    # Ratings and months are few, so one task adds them up without a shuffle. The flag may be any text.
+    gathered = cells.coalesce(1)
     verified = _by(cells, "verified_purchase").select("verified_purchase", count, rating, helpfulness, positive)
-    voted = _by(cells.where("is_voted"), "star_rating").select("star_rating", count, helpfulness)
+    voted = _by(gathered.where("is_voted"), "star_rating").select("star_rating", count, helpfulness)
     products = totals.where(F.isnotnull("product_id")).select(
         *_PRODUCT, count.alias(SAMPLE_COUNT), rating, "total_helpful_votes", helpfulness
     )
     ranked = filter_min_reviews(products).orderBy(*most_reviewed_first(SAMPLE_COUNT))
-    months = _by(cells, "year_month").select("year_month", count, rating)
+    months = _by(gathered, "year_month").select("year_month", count, rating)
+    sentiments = _by(gathered, "sentiment_label").select("sentiment_label", *shares)
     return {
-        "rating_distribution": sort_by_key(_by(cells, "star_rating").select("star_rating", *shares), "star_rating"),
-        "sentiment_summary": sort_by_sentiment(_by(cells, "sentiment_label").select("sentiment_label", *shares)),
+        "rating_distribution": sort_summary(_by(gathered, "star_rating").select("star_rating", *shares), "star_rating"),
+        "sentiment_summary": sort_by_sentiment(sentiments.repartition(1)),
         "verified_purchase_analysis": sort_by_key(verified, "verified_purchase"),
         "helpfulness_by_rating": sort_summary(voted, "star_rating"),
         "monthly_review_trend": sort_summary(months, "year_month"),
